@@ -3,8 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playcounts.functions.times import matches
 from playcounts.schemas import RECORD_FIELDS, RECORD_SCHEMA
 
+# What the apps send nearly always: the four fields in order, as ASCII strings without escapes.
+_PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
+_PLAIN_OBJECT = r"\{" + ", ?".join(f'"{name}": ?{_PLAIN_STRING}' for name in RECORD_FIELDS) + r"\}"
+
 _WRAPPER_SCHEMA = f"items ARRAY<STRUCT<{RECORD_SCHEMA}>>, unreadable STRING"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -21,13 +26,32 @@ def encode_payload() -> Column:
 def decode_payload(value: Column) -> Column:
     """The record in a payload, or null unless the bytes are exactly one strict JSON object.
 
-    ``from_json`` stops after the first value, so it would take two messages glued together for one
-    good message. The payload is therefore parsed as the first item of a list whose second item is
-    a seal, a hash of the payload. The parser finds the seal in second place only if nothing but
-    white space follows the object.
+    Decoding is most of the work of any job on the topic. Cutting a plain payload at its quotes takes
+    a fraction of the time that setting up a JSON parser does, so only the others are parsed.
     """
     text = value.cast("string")
-    seal = F.xxhash64(value).cast("string")
+    return F.when(matches(text, _PLAIN_OBJECT), _cut_at_quotes(text)).when(
+        F.is_valid_utf8(text), _parse_one_object(text)
+    )
+
+
+def _cut_at_quotes(text: Column) -> Column:
+    """In a plain object, every fourth quote closes a value."""
+    return F.struct(
+        *(
+            F.substring_index(F.substring_index(text, '"', 4 * place), '"', -1).alias(name)
+            for place, name in enumerate(RECORD_FIELDS, start=1)
+        )
+    )
+
+
+def _parse_one_object(text: Column) -> Column:
+    """``from_json`` stops after the first value, and would take two glued messages for a good one.
+
+    The text is therefore parsed as the first item of a list whose second item is a seal, a hash of
+    the text. The seal is found in second place only if nothing but white space follows the object.
+    """
+    seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"user_id":"'), seal, F.lit('"}]}'))
 
     def unwrap(parsed: Column) -> Column:
@@ -36,8 +60,7 @@ def decode_payload(value: Column) -> Column:
         return F.when(sealed, F.get(items, 0))
 
     # Going through a one-item list names the parsed value, so that it is parsed only once.
-    record = F.transform(F.array(F.from_json(wrapped, _WRAPPER_SCHEMA, _STRICT_JSON)), unwrap)[0]
-    return F.when(F.is_valid_utf8(text), record)
+    return F.transform(F.array(F.from_json(wrapped, _WRAPPER_SCHEMA, _STRICT_JSON)), unwrap)[0]
 
 
 def payload_digest(value: Column | str) -> Column:

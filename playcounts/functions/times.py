@@ -36,6 +36,13 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"^(?:{pattern})\z")
 
 
+def read_as_utc(text: Column) -> Column:
+    """The instant of a date or time without a zone, whose shape has been checked. Else null."""
+    since_epoch = text.try_cast("timestamp_ntz") - _zoneless_epoch()
+    micros = F.call_function("div", since_epoch, F.expr("INTERVAL '0.000001' SECOND"))
+    return F.timestamp_micros(micros)
+
+
 def parse_instant(text: Column, strict: bool = False) -> Column:
     """The instant that an ISO 8601 text names, or null. Never raises, also in ANSI mode.
 
@@ -43,14 +50,13 @@ def parse_instant(text: Column, strict: bool = False) -> Column:
     Spark's cast would guess at, such as ``2025`` or ``21:00:00``, are refused, as is the year 0.
     """
     zoneless = _DATE + (_CLOCK if strict else f"(?:{_CLOCK})?")
-    since_epoch = text.try_cast("timestamp_ntz") - _zoneless_epoch()
     # The cast only sees a zone that comes after seconds.
     with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(
         F.overlay(text, F.lit(":00"), 17, 0)
     )
     return (
         F.when(text.startswith("0000"), None)
-        .when(matches(text, zoneless), F.timestamp_seconds(since_epoch.cast("decimal(18, 6)")))
+        .when(matches(text, zoneless), read_as_utc(text))
         .when(matches(text, _DATE + _CLOCK + _ZONE), with_seconds.try_cast("timestamp"))
     )
 

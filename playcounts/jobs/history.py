@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import utc_date
-from playcounts.operators.decoding import split_rejects, timed_plays, with_play_time
+from playcounts.operators.decoding import as_reject, decode_messages, timed_plays, with_play_time
 from playcounts.schemas import MESSAGE_KEY, PLAY_FIELDS, RECORD_FIELDS
+from playcounts.storage.scratch import cached
 from playcounts.storage.tables import Table, by_day
 
 
@@ -25,15 +26,16 @@ class PlayHistory:
         """Add the plays of the archive that the history lacks."""
         unreadable = with_play_time(records).where(F.col("played_at").isNull())
         self.unreadable_records.replace(unreadable.select(*RECORD_FIELDS, "reason"))
-        self._insert(timed_plays(records), "archive")
+        self._insert(timed_plays(records).distinct(), "archive")
 
     def merge_messages(self, messages: DataFrame) -> None:
         """Add the plays of the topic that the history lacks."""
-        plays, rejects = split_rejects(messages)
-        self.rejected_messages.insert_missing(rejects, MESSAGE_KEY)
-        self._insert(plays, "topic")
+        outcomes = decode_messages(messages).select(*PLAY_FIELDS, as_reject()).distinct()
+        with cached(outcomes):
+            rejects = outcomes.where(F.col("reject").isNotNull()).select("reject.*")
+            self.rejected_messages.insert_missing(rejects, MESSAGE_KEY)
+            self._insert(outcomes.where(F.col("reject").isNull()).drop("reject"), "topic")
 
     def _insert(self, plays: DataFrame, origin: str) -> None:
-        different = plays.select(*PLAY_FIELDS).distinct()
-        rows = different.withColumns({"day": utc_date("played_at"), "origin": F.lit(origin)})
+        rows = plays.withColumns({"day": utc_date("played_at"), "origin": F.lit(origin)})
         self.plays.insert_missing(rows, PLAY_FIELDS)

@@ -28,47 +28,63 @@ def segment_listeners(
 ) -> Segmentation:
     """Cluster listeners with k-means by the share of each listed genre in their plays.
 
-    The different mixes are clustered, weighted by their listeners, so equal mixes share a segment.
+    Equal mixes share a segment. There are ``count`` segments, unless there are fewer mixes.
     """
-    places = range(len(genres))
+    shares = [F.count_if(F.col("genre") == genre) / F.count("*") for genre in genres]
     listeners = materialize(
         records.where(F.col("user_id").isNotNull() & F.col("genre").isin(*genres))
         .groupBy("user_id")
-        .agg(
-            F.count("*").alias("plays"),
-            _vector([F.count_if(F.col("genre") == genre) / F.count("*") for genre in genres], "mix"),
-        )
+        .agg(F.count("*").alias("plays"), _vector(shares).alias("mix"))
     )
-    placed = _assign(listeners, count, seed)
-    # One row per segment.
-    centres = materialize(
-        placed.groupBy("segment").agg(
-            F.count("*").alias("listeners"),
-            _vector([F.avg(F.col("mix")[place]) for place in places], "centre"),
-        )
-    )
-    squares = F.zip_with("mix", "centre", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    names = F.lit(list(genres)).cast("array<string>")
+    mixes, different = materialize_and_sum(listeners.groupBy("mix").count(), F.lit(1))
+    if different > count:
+        placed = _k_means(listeners, mixes, count, seed)
+    else:
+        each_alone = top_rows(mixes, [F.asc("mix")], count)
+        numbers = each_alone.select("mix", (F.col("position") - 1).alias("segment"))
+        placed = listeners.join(F.broadcast(numbers), "mix")
+    placed, centres = fill_empty_segments(placed, min(count, different), len(genres))
+
+    mean_mix = F.map_from_arrays(F.lit(list(genres)).cast("array<string>"), "centre")
     return Segmentation(
-        placed.join(F.broadcast(centres), "segment").select(
-            "user_id", "plays", "segment", distance.alias("distance")
-        ),
-        centres.select("segment", "listeners", F.map_from_arrays(names, "centre").alias("mean_mix")),
+        _with_distance(placed, centres).select("user_id", "plays", "segment", "distance"),
+        centres.select("segment", "listeners", mean_mix.alias("mean_mix")),
     )
 
 
-def _vector(entries: list[Column], name: str) -> Column:
-    return F.array(*entries).cast("array<double>").alias(name)
+def fill_empty_segments(placed: DataFrame, count: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """K-means can leave a segment empty. Give each such one the mix that fits its own the worst.
 
+    Returns the listeners and one row for each of the ``count`` segments, with its ``centre``.
+    """
+    centres = _centres(placed, width)
+    used = {row.segment for row in centres.select("segment").take(count)}
+    for empty in sorted(set(range(count)) - used):
+        misfit = _with_distance(placed, centres).orderBy(F.desc("distance"), "mix").first()
+        moves = F.col("mix") == F.lit(misfit.mix)
+        placed = placed.withColumn("segment", F.when(moves, empty).otherwise(F.col("segment")))
+        centres = _centres(placed, width)
+    return placed, centres
 
-def _assign(listeners: DataFrame, count: int, seed: int) -> DataFrame:
-    mixes, different = materialize_and_sum(listeners.groupBy("mix").count(), F.lit(1))
-    if different <= count:
-        each_alone = top_rows(mixes, [F.asc("mix")], count)
-        segments = each_alone.select("mix", (F.col("position") - 1).alias("segment"))
-        return listeners.join(F.broadcast(segments), "mix")
+
+def _vector(entries: list[Column]) -> Column:
+    return F.array(*entries).cast("array<double>")
+
+
+def _k_means(listeners: DataFrame, mixes: DataFrame, count: int, seed: int) -> DataFrame:
+    """Learn from the different mixes, each weighted by its listeners, and place the listeners."""
     features = array_to_vector(F.col("mix"))
     k_means = KMeans(k=count, seed=seed, weightCol="count", predictionCol="segment", tol=1e-3)
     model = k_means.fit(mixes.withColumn("features", features))
-    return model.transform(listeners.withColumn("features", features))
+    return model.transform(listeners.withColumn("features", features)).drop("features")
+
+
+def _centres(placed: DataFrame, width: int) -> DataFrame:
+    centre = _vector([F.avg(F.col("mix")[place]) for place in range(width)]).alias("centre")
+    return materialize(placed.groupBy("segment").agg(F.count("*").alias("listeners"), centre))
+
+
+def _with_distance(placed: DataFrame, centres: DataFrame) -> DataFrame:
+    squares = F.zip_with("mix", "centre", lambda own, mean: (own - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return placed.join(F.broadcast(centres), "segment").withColumn("distance", distance)

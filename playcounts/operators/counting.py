@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import MINUTE, period_start, plus_seconds, utc_label
-from playcounts.operators.decoding import REJECT_FIELDS, decode_messages
+from playcounts.operators.decoding import as_reject, decode_messages
 from playcounts.operators.ranking import top_rows
 from playcounts.schemas import COUNT_KEY
 from playcounts.storage.scratch import cached
@@ -52,9 +52,8 @@ def counts_and_rejects(messages: DataFrame) -> Iterator[tuple[DataFrame, DataFra
     Both come out of a single aggregation, in which plays fold into their minute while each reject
     stays a group of its own. Only that small result is kept while the two are written.
     """
-    reject = F.when(F.col("reason").isNotNull(), F.struct(*REJECT_FIELDS)).alias("reject")
     minute = period_start("played_at", MINUTE).alias("window_start")
-    with cached(decode_messages(messages).groupBy(minute, "genre", reject).count()) as groups:
+    with cached(decode_messages(messages).groupBy(minute, "genre", as_reject()).count()) as groups:
         counts = groups.where(F.col("reject").isNull()).select(
             "window_start",
             plus_seconds("window_start", MINUTE).alias("window_end"),

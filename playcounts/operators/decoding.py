@@ -1,5 +1,7 @@
 """From raw messages and records to typed plays. Works on static and streaming DataFrames."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +20,30 @@ REJECT_SCHEMA = (
 )
 
 
+# Putting these two expressions together takes hundreds of calls into the JVM, which a stream would
+# repeat for every batch.
+@cache
+def _record() -> Column:
+    return decode_payload(F.col("value"))
+
+
+@cache
+def _played_at(strict: bool) -> Column:
+    return parse_instant(F.col("timestamp"), strict)
+
+
 def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
     """Add a column that is costly to compute, such that it is computed once per row.
 
     Catalyst copies a projected expression into every filter that it pushes down. It cannot push a
-    filter through the output of a generator, so the column is made by one that yields one row.
+    filter through the output of a generator, so the column passes one that yields one row.
     """
-    return rows.withColumn(name, F.explode(F.array(parse)))
+    return rows.withColumn(name, parse).withColumn(name, F.explode(F.array(name)))
 
 
 def with_play_time(records: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``played_at``, and a ``reason`` for the records whose time cannot be read."""
-    timed = with_parsed(records, "played_at", parse_instant(F.col("timestamp"), strict))
+    timed = with_parsed(records, "played_at", _played_at(strict))
     reason = F.when(F.col("timestamp").isNull(), MISSING_TIMESTAMP).when(
         F.col("played_at").isNull(), BAD_TIMESTAMP
     )
@@ -46,12 +60,17 @@ def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
 
     No message makes this fail. ``strict`` also refuses times that are a bare date.
     """
-    parsed = with_parsed(messages, "record", decode_payload(F.col("value")))
+    parsed = with_parsed(messages, "record", _record())
     timed = with_play_time(parsed.select("*", "record.*"), strict)
     reason = F.when(F.col("record").isNull(), BAD_JSON).otherwise(F.col("reason"))
     return timed.select(*messages.columns, *PLAY_FIELDS, reason.alias("reason"))
 
 
+def as_reject() -> Column:
+    """A decoded message as the struct ``reject``, which is null if the message holds a play."""
+    return F.when(F.col("reason").isNotNull(), F.struct(*REJECT_FIELDS)).alias("reject")
+
+
 def message_plays(messages: DataFrame, strict: bool = False) -> DataFrame:
     """The messages that hold a play, with the play's fields added."""
     return decode_messages(messages, strict).where(F.col("played_at").isNotNull()).drop("reason")

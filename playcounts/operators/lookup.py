@@ -55,15 +55,20 @@ class Lookup:
         self._hot = None if size <= BROADCAST_BYTES else self._heaviest(weight)
 
     def join(
-        self, rows: DataFrame, how: str = "inner", columns: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        columns: Mapping[str, str] | None = None,
+        on: str | None = None,
     ) -> DataFrame:
         """Add the table's columns to the rows, with an ``inner`` or ``left`` join.
 
         ``columns`` picks which to add and maps them to new names. If it renames the key, the rows
-        are matched on their column of that name.
+        are matched on their column of that name. ``on`` may name another unique column to match on.
         """
-        names = {self._key: self._key, **(columns or {name: name for name in self.table.columns})}
-        key = names[self._key]
+        on = on or self._key
+        names = {on: on, **(columns or {name: name for name in self.table.columns})}
+        key = names[on]
         picked = [F.col(name).alias(new_name) for name, new_name in names.items()]
         if self._hot is None:
             return rows.join(F.broadcast(self.table.select(picked)), key, how)

@@ -6,6 +6,7 @@ has its own way of doing without the pairs of frequent items.
 """
 
 import math
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,21 +90,24 @@ def nearest_sets(
             "item", "code", is_signed.alias("is_signed")
         )
     )
-    pairs = materialize(
-        _pairs_by_items(coded, min_shared)
-        .unionByName(_pairs_by_signature(sets.table, count, min_shared))
-        .groupBy("code", "other_code")
-        .agg(F.max("matched").alias("matched"))
-    )
-
-    by_code = Lookup(sets.table, "code", weight="size")
-    other = {name: f"other_{name}" for name in ("code", "size", "signature")} | {"set_id": "other_id"}
+    pairs = _pairs_by_items(coded, min_shared)
+    if frequent_items.key_count >= min_shared:
+        pairs = pairs.unionByName(_pairs_by_signature(sets.table, count, min_shared))
+        pairs = pairs.groupBy("code", "other_code").agg(F.max("matched").alias("matched"))
+
+    other = {name: f"other_{name}" for name in ("code", "size", "signature")}
+    described = sets.join(materialize(pairs), on="code")
+    described = sets.join(described, columns=other | {"set_id": "other_id"}, on="code")
     signed_by_both = F.array_size(F.array_intersect("signature", "other_signature"))
+    both_ways = [
+        F.struct(F.col(one).alias("set_id"), F.col(two).alias("other_id"))
+        for one, two in permutations(["set_id", "other_id"])
+    ]
+    likeness = jaccard(F.col("shared"), F.col("size"), F.col("other_size")).alias("jaccard")
     scored = (
-        by_code.join(by_code.join(pairs), columns=other)
-        .withColumn("shared", F.col("matched") + signed_by_both)
+        described.withColumn("shared", F.col("matched") + signed_by_both)
         .where(F.col("shared") >= min_shared)
-        .withColumn("jaccard", jaccard(F.col("shared"), F.col("size"), F.col("other_size")))
+        .select(F.inline(F.array(*both_ways)), "shared", likeness)
     )
     nearest = top_rows(scored, [F.desc("jaccard"), F.asc("other_id")], count, per=["set_id"])
     return nearest.select("set_id", "position", "other_id", "shared", "jaccard")
@@ -133,24 +137,22 @@ def _signature_size(code: str) -> Column:
     return F.col(code) % (SIGNATURE_SIZE + 1)
 
 
+def _lower_code_first() -> list[Column]:
+    codes = ("code", "other_code")
+    return [F.least(*codes).alias("code"), F.greatest(*codes).alias("other_code")]
+
+
 def _pairs_by_items(coded: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs of sets, both ways round, with the shared items that are not in both signatures."""
+    """Pairs of sets, with the number of shared items that are not in both their signatures."""
     unsigned = coded.where(~F.col("is_signed")).drop("is_signed")
     others = coded.withColumnRenamed("code", "other_code")
-    at_most = F.col("matched") + F.least(_signature_size("low"), _signature_size("high"))
-    both_ways = [
-        F.struct(F.col(one).alias("code"), F.col(two).alias("other_code"))
-        for one, two in (("low", "high"), ("high", "low"))
-    ]
+    at_most = F.col("matched") + F.least(_signature_size("code"), _signature_size("other_code"))
     return (
         tiled_join(unsigned, others, "item")
         .where(F.col("is_signed") | (F.col("code") < F.col("other_code")))
-        .groupBy(
-            F.least("code", "other_code").alias("low"), F.greatest("code", "other_code").alias("high")
-        )
+        .groupBy(_lower_code_first())
         .agg(F.count("*").alias("matched"))
         .where(at_most >= min_shared)
-        .select(F.inline(F.array(*both_ways)), "matched")
     )
 
 
@@ -172,7 +174,7 @@ def _pairs_by_signature(sets: DataFrame, count: int, min_shared: int) -> DataFra
             "item_no",
         )
         .where(F.col("code") != F.col("other_code"))
-        .select("code", "other_code", F.lit(0).alias("matched"))
+        .select(*_lower_code_first(), F.lit(0).alias("matched"))
     )
 
 

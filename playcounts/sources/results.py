@@ -8,7 +8,7 @@ so here both are null.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcounts.functions.times import matches, parse_instant
+from playcounts.functions.times import matches, read_as_utc
 from playcounts.operators.decoding import with_parsed
 from playcounts.schemas import COUNT_FIELDS
 from playcounts.storage.files import CSV_DIALECT
@@ -17,24 +17,25 @@ OK, HEADER, DAMAGED = "ok", "header", "damaged"
 
 HEADER_LINE = ",".join(COUNT_FIELDS)
 
-_TIME = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+_TIME = r"(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
 _COUNT = r"\d{1,12}"
 
 
-def _with_status(records: DataFrame, fields: list[Column], is_header: Column) -> DataFrame:
-    """Check and type the four text fields of each record."""
-    start, end, genre, count = fields
+def _with_status(records: DataFrame, has_four_fields: Column) -> DataFrame:
+    """Check and type the four count columns, which come as the texts of a ``line``'s fields."""
+    start, end, genre, count = map(F.col, COUNT_FIELDS)
     typed = F.struct(
-        F.when(matches(start, _TIME), parse_instant(start)).alias("window_start"),
-        F.when(matches(end, _TIME), parse_instant(end)).alias("window_end"),
+        F.when(matches(start, _TIME), read_as_utc(start)).alias("window_start"),
+        F.when(matches(end, _TIME), read_as_utc(end)).alias("window_end"),
         F.nullif(genre, F.lit("")).alias("genre"),
-        F.when(matches(count, _COUNT), count.try_cast("bigint")).alias("count"),
+        F.when(has_four_fields & matches(count, _COUNT), count.try_cast("bigint")).alias("count"),
     )
     is_ok = (
         F.col("typed.window_start").isNotNull()
         & F.col("typed.window_end").isNotNull()
         & F.col("typed.count").isNotNull()
     )
+    is_header = F.col("line") == HEADER_LINE
     columns = {"status": F.when(is_ok, OK).when(is_header, HEADER).otherwise(DAMAGED)}
     columns |= {name: F.when(is_ok, F.col("typed")[name]) for name in COUNT_FIELDS}
     return with_parsed(records, "typed", typed).withColumns(columns).drop("typed")
@@ -56,19 +57,18 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
     A line is judged on its own and cannot spoil another.
     """
     line = F.col("line")
-    times, count = F.substring_index(line, ",", 2), F.substring_index(line, ",", -1)
-    genre_length = F.length(line) - F.length(times) - F.length(count) - 2
-    fields = F.array(
+    times, last = F.substring_index(line, ",", 2), F.substring_index(line, ",", -1)
+    between = F.length(line) - F.length(times) - F.length(last) - 2
+    fields = (
         F.substring_index(times, ",", 1),
         F.substring_index(times, ",", -1),
-        line.substr(F.length(times) + 2, genre_length),
-        count,
+        F.when(between >= 0, line.substr(F.length(times) + 2, between)),
+        last,
     )
-    texts = F.when(genre_length >= 0, F.array_compact(F.transform(fields, _unquote)))
-    split = with_parsed(lines, "texts", texts)
-    # A field that cannot be read leaves the list short, and so the record without a count.
-    in_order = [F.get("texts", place) for place in range(len(COUNT_FIELDS))]
-    return _with_status(split, in_order, line == HEADER_LINE).drop("texts")
+    texts = lines.withColumns(dict(zip(COUNT_FIELDS, fields, strict=True))).withColumns(
+        {name: _unquote(F.col(name)) for name in COUNT_FIELDS}
+    )
+    return _with_status(texts, has_four_fields=F.col("genre").isNotNull())
 
 
 def read_result_files(spark: SparkSession, path: str) -> DataFrame:
@@ -85,11 +85,11 @@ def read_result_files(spark: SparkSession, path: str) -> DataFrame:
         .options(header=False, columnNameOfCorruptRecord="misshapen")
         .csv(path)
     )
-    start, end, genre, count = (F.col(name) for name in COUNT_FIELDS)
-    count = F.regexp_replace(count, r"\r\z", "")
-    joined = F.array_join(F.array(start, end, genre, count), ",", "")
-    line = F.coalesce(F.regexp_replace("misshapen", r"\r?\n?\z", ""), joined)
-    records = with_parsed(records.withColumn("file", F.col("_metadata.file_path")), "line", line)
-    fields = [start, end, genre, F.when(F.col("misshapen").isNull(), count)]
-    checked = _with_status(records.where(F.col("line") != ""), fields, F.col("line") == HEADER_LINE)
+    records = records.withColumns(
+        {"file": F.col("_metadata.file_path"), "count": F.regexp_replace("count", r"\r\z", "")}
+    )
+    rejoined = F.array_join(F.array(*COUNT_FIELDS), ",", "")
+    line = F.coalesce(F.regexp_replace("misshapen", r"\r?\n?\z", ""), rejoined)
+    texts = with_parsed(records, "line", line).where(F.col("line") != "")
+    checked = _with_status(texts, has_four_fields=F.col("misshapen").isNull())
     return checked.select("file", "line", "status", *COUNT_FIELDS)

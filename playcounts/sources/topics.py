@@ -27,7 +27,9 @@ REQUEST_TIMEOUT_MS = 5_000
 AVAILABILITY_ATTEMPTS = 30
 AVAILABILITY_PAUSE_SECONDS = 2.0
 
+# The most messages that one task reads, and the fewest for which a task is worth starting.
 MESSAGES_PER_SEGMENT = 1_000_000
+_SMALLEST_SEGMENT = 5_000
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Batching:
     """When a stream cuts a batch.
 
     With a ``size``, that is when so many messages are waiting, and after ``max_wait`` seconds at
-    the latest. Without one, each batch takes whatever has arrived.
+    the latest. Without one, a batch takes whatever has arrived every ``max_wait`` seconds.
     """
 
     size: int | None = None
@@ -234,17 +236,17 @@ class FolderTopic(Topic):
                 (pending / name).set_modified(stamp)
 
 
-def replay(messages: DataFrame, root: str, min_batches: int = 3) -> tuple[FolderTopic, Batching]:
+def replay(messages: DataFrame, root: str, batches: int = 3) -> tuple[FolderTopic, Batching]:
     """Turn stored messages into a topic, so that a streaming job can go over them again.
 
-    The batching that comes with it gives each core one segment per batch. Segments have a greatest
-    size, so more messages make more batches rather than larger ones.
+    The batching that comes with it cuts them into so many ``batches``, in arrival order. Nobody
+    waits for the single batches of a replay, so a few large ones are the cheapest way through. Each
+    has a segment for every core, and more as segments reach their greatest size.
     """
     spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    total = messages.count()
-    segments = max(min_batches * cores, math.ceil(total / MESSAGES_PER_SEGMENT))
-    topic = FolderTopic(spark, root, segment_size=max(1, math.ceil(total / segments)))
-    topic.restore(messages, segments)
-    per_batch = max(1, min(cores, total // min_batches))
-    return topic, Batching(size=topic.segment_size * per_batch)
+    batch_size = max(1, math.ceil(messages.count() / batches))
+    for_all_cores = min(spark.sparkContext.defaultParallelism, batch_size // _SMALLEST_SEGMENT)
+    segments = max(for_all_cores, math.ceil(batch_size / MESSAGES_PER_SEGMENT))
+    topic = FolderTopic(spark, root, segment_size=math.ceil(batch_size / segments))
+    topic.restore(messages, segments * batches)
+    return topic, Batching(size=topic.segment_size * segments)

@@ -28,6 +28,9 @@ CSV_DIALECT = {
 # A CSV file whose fields may hold line breaks is read by one task, so none may grow without bound.
 CSV_ROWS_PER_FILE = 2_000_000
 
+# For writes whose end is recorded elsewhere, and which need no ``_SUCCESS`` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 class Location:
     """A file or folder, handled through the Hadoop file system of its URI."""
@@ -95,8 +98,9 @@ class Location:
 class OwnFolder(Location):
     """A uniquely named place that this run made, and so the only kind that it may remove."""
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    def remove(self, entry: str | None = None) -> None:
+        """Remove the folder, or one of the entries that were written to it."""
+        self._files.delete((self / entry if entry else self)._path, True)
 
     def remove_when_spark_ends(self) -> None:
         self._files.deleteOnExit(self._path)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playcounts.errors import PlayCountsError
-from playcounts.storage.files import Location
+from playcounts.storage.files import UNMARKED, Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,9 +23,13 @@ def _shared_folder(spark: SparkSession) -> str:
     raise PlayCountsError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
+def _unused_place(spark: SparkSession, purpose: str) -> OwnFolder:
+    return Location(spark, _shared_folder(spark)).new_folder(f"playcounts-{purpose}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir``, which is removed when the application ends."""
-    folder = Location(spark, _shared_folder(spark)).new_folder(f"playcounts-{purpose}")
+    folder = _unused_place(spark, purpose)
     folder.make_folder()
     folder.remove_when_spark_ends()
     return folder.path
@@ -37,10 +41,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors, lets each reader prune columns, and
     tells the optimizer the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _unused_place(rows.sparkSession, "step")
+    try:
+        rows.write.options(**UNMARKED).parquet(folder.path)
+    finally:
+        folder.remove_when_spark_ends()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_and_sum(rows: DataFrame, *terms: Column) -> tuple[DataFrame, *tuple[float, ...]]:

@@ -9,18 +9,22 @@ import json
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playcounts.functions.times import utc_date
-from playcounts.storage.files import Location, OwnFolder, file_reader, file_writer
+from playcounts.functions.times import utc_date, utc_hour
+from playcounts.storage.files import UNMARKED, Location, OwnFolder, file_reader, file_writer
 from playcounts.storage.scratch import cached
 
 # Called with the written rows before they take effect; raises to call the write off.
 Check = Callable[[DataFrame], None]
 
+# Says, given the name of a timestamp column, how a table is divided: ``by_day`` or ``by_hour``.
+Division = Callable[[str], Column]
+
 # Names a write so that it is applied only once: a stream's batch id, or any text for a single load.
 Load = int | str
 
@@ -36,6 +40,11 @@ def by_day(instant: str) -> Column:
     return utc_date(instant).cast("string")
 
 
+def by_hour(instant: str) -> Column:
+    """Divide a table by the UTC hour of a timestamp column, where a day is too much to rewrite."""
+    return F.format_string("%sT%02d", by_day(instant), utc_hour(instant))
+
+
 @dataclass
 class _Version:
     """What a table consists of at one moment."""
@@ -77,7 +86,7 @@ class Table:
         self._schema = schema
         self._format = file_format
         self._newest_seen = 0
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._own_writes: dict[str, tuple[OwnFolder, set[str]]] = {}
         self._recently_listed: deque[set[str]] = deque(maxlen=VERSIONS_KEPT + 1)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -139,15 +148,17 @@ class Table:
     def insert_missing(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
         """Add the rows whose key the table lacks, without rewriting any. Null equals null.
 
-        The rows must differ in their key, and a key must always fall into the same part.
+        The rows must differ in their key, and a key must always fall into the same part. They are
+        read twice, so cache them if they are costly.
         """
         version = self._current()
         if version.has_applied(load):
             return
-        with cached(rows):
+        if version.folders:
             stored = self._read(version, self.parts_of(rows), rows.schema)
             same_key = [rows[name].eqNullSafe(stored[name]) for name in key]
-            written = self._write(rows.join(stored, same_key, "left_anti"))
+            rows = rows.join(stored, same_key, "left_anti")
+        written = self._write(rows)
         grown = {part: version.folders.get(part, []) + new for part, new in written.items()}
         self._commit(version, version.folders | grown, rows.schema, load)
 
@@ -170,7 +181,7 @@ class Table:
         if schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         paths = [
-            f"{self._root.path}/data/{folder}/{_PART}={part}"
+            f"{self._root.path}/{folder}"
             for part in (version.folders if parts is None else parts)
             for folder in version.folders.get(part, ())
         ]
@@ -194,15 +205,16 @@ class Table:
         self._commit(version, kept | written, rows.schema, load)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write to a new folder, and return each part's place relative to the table."""
         folder = (self._root / "data").new_folder("write")
-        name = folder.path.rpartition("/")[2]
-        self._own_folders[name] = folder
         rows = rows.withColumn(_PART, self._part)
         if self._is_divided:
             # Few files for a quiet day, and many tasks for a busy one.
             rows = rows.hint("rebalance", _PART)
-        file_writer(rows, self._format).partitionBy(_PART).save(folder.path)
-        return {entry.removeprefix(f"{_PART}="): [name] for entry in folder.names()}
+        file_writer(rows, self._format).options(**UNMARKED).partitionBy(_PART).save(folder.path)
+        place = folder.path.removeprefix(f"{self._root.path}/")
+        self._own_writes[place] = (folder, set(entries := folder.names()))
+        return {entry.removeprefix(f"{_PART}="): [f"{place}/{entry}"] for entry in entries}
 
     def _commit(
         self, base: _Version, folders: dict[str, list[str]], schema: StructType, load: Load | None
@@ -221,6 +233,12 @@ class Table:
 
     def _remove_own_stale_folders(self, version: _Version) -> None:
         """Keep a long-running stream from filling the disk with parts that it has replaced."""
-        self._recently_listed.append({name for names in version.folders.values() for name in names})
-        for name in set(self._own_folders).difference(*self._recently_listed):
-            self._own_folders.pop(name).remove()
+        self._recently_listed.append(set(chain.from_iterable(version.folders.values())))
+        in_use = set().union(*self._recently_listed)
+        for place, (folder, entries) in list(self._own_writes.items()):
+            for entry in [entry for entry in entries if f"{place}/{entry}" not in in_use]:
+                folder.remove(entry)
+                entries.remove(entry)
+            if not entries:
+                folder.remove()
+                del self._own_writes[place]

@@ -85,7 +85,8 @@ class StreamJob(ABC):
         """
         stop = stop or threading.Event()
         deadline = time.monotonic() + (math.inf if duration is None else duration)
-        with self._started(batching, processingTime=f"{POLL_SECONDS} seconds") as queries:
+        interval = POLL_SECONDS if batching.size else batching.max_wait
+        with self._started(batching, processingTime=f"{interval} seconds") as queries:
             while all(query.isActive for query in queries) and time.monotonic() < deadline:
                 if stop.wait(POLL_SECONDS):
                     break

@@ -9,7 +9,7 @@ from playcounts.operators.decoding import message_plays
 from playcounts.operators.ranking import top_rows, with_rank_and_share
 from playcounts.sources.topics import Topic
 from playcounts.storage.scratch import materialize_and_sum
-from playcounts.storage.tables import Table, by_day
+from playcounts.storage.tables import Division, Table, by_day
 from playcounts.streaming.base import BatchwiseJob
 
 
@@ -42,14 +42,23 @@ class GenreRankingStream(BatchwiseJob):
 class HourlyTrackChartStream(BatchwiseJob):
     """Keeps the most played tracks of every hour in ``output/charts``.
 
-    ``output/counts`` has the plays of all tracks, so one can climb into a chart from below.
+    ``output/counts`` has the plays of all tracks, so one can climb into a chart from below. A batch
+    redoes the periods that it touches. ``divide`` sets these: ``by_day``, or ``by_hour`` on a busy
+    topic.
     """
 
     _SCHEMA = "hour_start TIMESTAMP, position INT, track_id STRING, plays BIGINT"
 
-    def __init__(self, topic: Topic, output: str, checkpoint: str, size: int = CHART_SIZE):
-        self._counts = Table(topic.spark, f"{output}/counts", by_day("hour_start"))
-        self.charts = Table(topic.spark, f"{output}/charts", by_day("hour_start"), self._SCHEMA)
+    def __init__(
+        self,
+        topic: Topic,
+        output: str,
+        checkpoint: str,
+        size: int = CHART_SIZE,
+        divide: Division = by_day,
+    ):
+        self._counts = Table(topic.spark, f"{output}/counts", divide("hour_start"))
+        self.charts = Table(topic.spark, f"{output}/charts", divide("hour_start"), self._SCHEMA)
         self._size = size
         super().__init__(topic, checkpoint, [self._counts, self.charts])
 
@@ -58,14 +67,14 @@ class HourlyTrackChartStream(BatchwiseJob):
         counts = count_plays(plays, HOUR, keys=["track_id"]).select(
             F.col("window_start").alias("hour_start"), "track_id", "count"
         )
-        days = self._counts.merge(
+        touched = self._counts.merge(
             counts, lambda rows: merge_partials(rows, ["hour_start", "track_id"]), batch_id
         )
         order = [F.desc("count"), F.asc("track_id")]
-        charts = top_rows(self._counts.read(days), order, self._size, per=["hour_start"]).select(
+        charts = top_rows(self._counts.read(touched), order, self._size, per=["hour_start"]).select(
             "hour_start", "position", "track_id", F.col("count").alias("plays")
         )
-        self.charts.replace(charts, days, batch_id)
+        self.charts.replace(charts, touched, batch_id)
 
 
 class SurgeAlertStream(BatchwiseJob):

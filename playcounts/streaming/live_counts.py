@@ -9,7 +9,8 @@ from playcounts.operators.counting import count_plays, merge_partials
 from playcounts.operators.decoding import message_plays
 from playcounts.schemas import COUNT_SCHEMA, PLAY_FIELDS
 from playcounts.sources.topics import Topic
-from playcounts.storage.tables import Table, by_day
+from playcounts.storage.scratch import cached
+from playcounts.storage.tables import Division, Table, by_day
 from playcounts.streaming.base import BatchwiseJob
 from playcounts.streaming.final_counts import LATENESS_ALLOWANCE
 
@@ -74,18 +75,19 @@ class DedupeStream(BatchwiseJob):
     """Stores each play once, however often and however much later its message is sent again.
 
     Equal bytes hold the same play time, so a batch is compared only with the digests stored for
-    the days of its own plays.
+    the periods of its own plays. ``divide`` sets these: ``by_day``, or ``by_hour`` on a busy topic.
     """
 
     _SCHEMA = "digest BINARY, user_id STRING, track_id STRING, genre STRING, played_at TIMESTAMP"
 
-    def __init__(self, topic: Topic, output: str, checkpoint: str):
-        self.plays = Table(topic.spark, output, by_day("played_at"), self._SCHEMA)
+    def __init__(self, topic: Topic, output: str, checkpoint: str, divide: Division = by_day):
+        self.plays = Table(topic.spark, output, divide("played_at"), self._SCHEMA)
         super().__init__(topic, checkpoint, [self.plays])
 
     def store(self, messages: DataFrame, batch_id: int) -> None:
-        plays = message_plays(messages).select(payload_digest("value").alias("digest"), *PLAY_FIELDS)
-        self.plays.insert_missing(plays.distinct(), ["digest"], batch_id)
+        digest = payload_digest("value").alias("digest")
+        with cached(message_plays(messages).select(digest, *PLAY_FIELDS).distinct()) as plays:
+            self.plays.insert_missing(plays, ["digest"], batch_id)
 
     def counts(self) -> DataFrame:
         """The different plays so far, per minute and genre."""
