@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playcounts.functions.times import period_start
 from playcounts.operators.counting import CHART_SIZE, merge_partials, top_genres
+from playcounts.operators.ranking import enumerate_rows
 from playcounts.schemas import COUNT_FIELDS, COUNT_KEY, COUNT_SCHEMA
 from playcounts.sources.results import DAMAGED, OK, read_result_files
 from playcounts.storage.files import file_reader, file_writer
@@ -38,6 +39,13 @@ def analyze_records(records: DataFrame, size: int = CHART_SIZE) -> Analysis:
     return Analysis(top_genres(tally.where(F.col("status") == OK), size), damaged)
 
 
+def import_result_files(spark: SparkSession, results_path: str, output: str) -> DataFrame:
+    """``import_results`` for the CSV files at a path; ``line_no`` counts each file's records."""
+    numbered = enumerate_rows(read_result_files(spark, results_path), per=["file"])
+    records = numbered.withColumn("line_no", F.col("row_no") + 1).drop("row_no")
+    return import_results(records, output)
+
+
 def import_results(records: DataFrame, output: str) -> DataFrame:
     """Load result records that carry a status into tables, and return what became of each.
 
@@ -50,11 +58,12 @@ def import_results(records: DataFrame, output: str) -> DataFrame:
     quarantine = Table(spark, f"{output}/quarantine", part=F.col("status"))
     counts.replace(records.where(F.col("status") == OK).drop("line", "status"))
     quarantine.replace(records.where(F.col("status") != OK).drop(*COUNT_FIELDS))
+    whence = records.drop("line", "status", *COUNT_FIELDS).columns
     return (
         counts.read()
         .withColumn("status", F.lit(OK))
         .unionByName(quarantine.read(), allowMissingColumns=True)
-        .select(records.drop("line").columns)
+        .select(*whence, "status", *COUNT_FIELDS)
     )
 
 

@@ -76,10 +76,10 @@ def with_row_number(
     )
 
 
-def enumerate_rows(rows: DataFrame) -> DataFrame:
+def enumerate_rows(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, from 0, in the order that the rows have, for instance after ``orderBy``.
 
     The provisional ids are written down first, so a task that is run again cannot change them.
     """
     marked = materialize(rows.withColumn("mark", F.monotonically_increasing_id()))
-    return with_row_number(marked, "mark").drop("mark")
+    return with_row_number(marked, "mark", per).drop("mark")

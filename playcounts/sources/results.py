@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playcounts.functions.times import matches, read_as_utc
 from playcounts.operators.decoding import with_parsed
 from playcounts.schemas import COUNT_FIELDS
-from playcounts.storage.files import CSV_DIALECT
+from playcounts.storage.files import CSV_DIALECT, Location
 
 OK, HEADER, DAMAGED = "ok", "header", "damaged"
 
@@ -77,6 +77,8 @@ def read_result_files(spark: SparkSession, path: str) -> DataFrame:
     Lines may end in LF or CR LF, and empty lines are passed over. ``file`` names where a record
     comes from, and ``line`` shows what was read there.
     """
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"there are no results at {path}")
     schema = ", ".join(f"{name} STRING" for name in (*COUNT_FIELDS, "misshapen"))
     records = (
         spark.read.schema(schema)

@@ -5,8 +5,8 @@ import math
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 Output = BatchFolder | Table
 BatchHandler = Callable[[DataFrame, int], None]
 
-POLL_SECONDS = 0.1
+POLL_SECONDS = 0.05
 
 
 def checkpointed_writer(
@@ -67,11 +67,12 @@ class StreamJob(ABC):
     def writers(self, messages: DataFrame) -> list[DataStreamWriter]:
         """The job's streaming queries over the messages, ready to start."""
 
-    def drain(self, batching: Batching = Batching()) -> None:
-        """Process all that the topic holds now, an incomplete last batch too, and return."""
-        with self._started(replace(batching, max_wait=0), availableNow=True) as queries:
-            for query in queries:
-                query.awaitTermination()
+    def drain(self, batching: Batching = Batching(), stop: threading.Event | None = None) -> None:
+        """Process all that the topic holds now, an incomplete last batch too, and return.
+
+        Setting ``stop`` ends the run after the batch in progress.
+        """
+        self._run(replace(batching, max_wait=0), None, stop, availableNow=True)
 
     def follow(
         self,
@@ -83,41 +84,56 @@ class StreamJob(ABC):
 
         The batch in progress is finished first. Messages still waiting are left to the next run.
         """
-        stop = stop or threading.Event()
-        deadline = time.monotonic() + (math.inf if duration is None else duration)
         interval = POLL_SECONDS if batching.size else batching.max_wait
-        with self._started(batching, processingTime=f"{interval} seconds") as queries:
-            while all(query.isActive for query in queries) and time.monotonic() < deadline:
-                if stop.wait(POLL_SECONDS):
-                    break
-            for query in queries:
-                _stop_between_batches(query)
-                query.awaitTermination()
+        self._run(batching, duration, stop, processingTime=f"{interval} seconds")
 
     def on_ended(self, query: StreamingQuery) -> None:
         """Called for each query that has ended without an error."""
-        log.info("Stream on %s ended with: %s", self.topic, query.status["message"])
+        log.info("Stream on %s ended", self.topic)
 
-    @contextmanager
-    def _started(self, batching: Batching, **trigger: bool | str) -> Iterator[list[StreamingQuery]]:
+    def _run(
+        self,
+        batching: Batching,
+        duration: float | None,
+        stop: threading.Event | None,
+        **trigger: bool | str,
+    ) -> None:
+        stop = stop or threading.Event()
+        deadline = time.monotonic() + (math.inf if duration is None else duration)
         with ExitStack() as running:
             queries = []
             for writer in self.writers(self.topic.read_stream(batching)):
                 queries.append(writer.trigger(**trigger).start())
                 running.callback(queries[-1].stop)
-            yield queries
+            while _are_working(queries) and time.monotonic() < deadline:
+                if stop.wait(POLL_SECONDS):
+                    break
+            for query in queries:
+                _stop_between_batches(query)
+                query.awaitTermination()
         for query in queries:
             self.on_ended(query)
 
 
+def _are_working(queries: Sequence[StreamingQuery]) -> bool:
+    """Whether any query is still running, and none has failed."""
+    is_running = any(query.isActive for query in queries)
+    return is_running and all(query.exception() is None for query in queries)
+
+
 def _stop_between_batches(query: StreamingQuery) -> None:
     def last_report() -> str | None:
         progress = query.lastProgress
         return progress.timestamp if progress else None
 
-    seen = last_report()
-    while query.isActive and query.status["isDataAvailable"] and last_report() == seen:
-        time.sleep(POLL_SECONDS / 10)
+    def is_in_batch() -> bool:
+        status = query.status
+        return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
+
+    if is_in_batch():
+        seen = last_report()
+        while is_in_batch() and last_report() == seen:
+            time.sleep(POLL_SECONDS / 10)
     query.stop()
 
 
