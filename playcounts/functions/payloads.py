@@ -1,4 +1,9 @@
-"""The JSON payload of a message: from a play record to bytes and back."""
+"""The JSON payload of a message: from a play record to bytes and back.
+
+Decoding is most of the work of any job on the topic. Nearly all payloads are plain: the four fields
+in order, as ASCII strings without escapes. Cutting a field out of those takes a fraction of the
+time that setting up a JSON parser does, so only the other payloads are parsed.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,8 +11,7 @@ from pyspark.sql import functions as F
 from playcounts.functions.times import matches
 from playcounts.schemas import RECORD_FIELDS, RECORD_SCHEMA
 
-# What the apps send nearly always: the four fields in order, as ASCII strings without escapes.
-_PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
+_PLAIN_STRING = r'"[ !#-\[\]-~]*"'
 _PLAIN_OBJECT = r"\{" + ", ?".join(f'"{name}": ?{_PLAIN_STRING}' for name in RECORD_FIELDS) + r"\}"
 
 _WRAPPER_SCHEMA = f"items ARRAY<STRUCT<{RECORD_SCHEMA}>>, unreadable STRING"
@@ -23,46 +27,40 @@ def encode_payload() -> Column:
     return F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def decode_payload(value: Column) -> Column:
-    """The record in a payload, or null unless the bytes are exactly one strict JSON object.
+def parse_unless_plain(value: Column) -> Column:
+    """What the JSON parser makes of a payload, for ``parsed_record``; null for a plain payload.
 
-    Decoding is most of the work of any job on the topic. Cutting a plain payload at its quotes takes
-    a fraction of the time that setting up a JSON parser does, so only the others are parsed.
+    ``from_json`` stops after the first value, and would take two glued messages for a good one. The
+    text is therefore parsed as the first item of a list whose second item is a seal, a hash of the
+    text. The seal is found in second place only if nothing but white space follows the object.
     """
-    text = value.cast("string")
-    return F.when(matches(text, _PLAIN_OBJECT), _cut_at_quotes(text)).when(
-        F.is_valid_utf8(text), _parse_one_object(text)
-    )
-
-
-def _cut_at_quotes(text: Column) -> Column:
-    """In a plain object, every fourth quote closes a value."""
-    return F.struct(
-        *(
-            F.substring_index(F.substring_index(text, '"', 4 * place), '"', -1).alias(name)
-            for place, name in enumerate(RECORD_FIELDS, start=1)
-        )
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    wrapped = F.concat(
+        F.lit('{"items":['), text, F.lit(',{"user_id":"'), _seal(value), F.lit('"}]}')
     )
+    return F.when(~matches(text, _PLAIN_OBJECT), F.from_json(wrapped, _WRAPPER_SCHEMA, _STRICT_JSON))
 
 
-def _parse_one_object(text: Column) -> Column:
-    """``from_json`` stops after the first value, and would take two glued messages for a good one.
+def parsed_record(value: Column, parsed: Column) -> Column:
+    """The record in a parsed payload, or null unless its bytes are one strict JSON object."""
+    is_sealed = F.get(parsed["items"], 1)["user_id"] == _seal(value)
+    is_whole = parsed.isNotNull() & parsed["unreadable"].isNull() & is_sealed
+    return F.when(is_whole & F.is_valid_utf8(value.cast("string")), F.get(parsed["items"], 0))
 
-    The text is therefore parsed as the first item of a list whose second item is a seal, a hash of
-    the text. The seal is found in second place only if nothing but white space follows the object.
-    """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"user_id":"'), seal, F.lit('"}]}'))
-
-    def unwrap(parsed: Column) -> Column:
-        items = parsed["items"]
-        sealed = parsed["unreadable"].isNull() & (F.get(items, 1)["user_id"] == seal)
-        return F.when(sealed, F.get(items, 0))
 
-    # Going through a one-item list names the parsed value, so that it is parsed only once.
-    return F.transform(F.array(F.from_json(wrapped, _WRAPPER_SCHEMA, _STRICT_JSON)), unwrap)[0]
+def plain_field(value: Column, name: str) -> Column:
+    """A field of a plain payload, in which every key and value pair has four quotes."""
+    text, place = value.cast("string"), RECORD_FIELDS.index(name)
+    fields_after = len(RECORD_FIELDS) - 1 - place
+    if place < fields_after:
+        return F.substring_index(F.substring_index(text, '"', 4 * (place + 1)), '"', -1)
+    return F.substring_index(F.substring_index(text, '"', -4 * fields_after - 2), '"', 1)
 
 
 def payload_digest(value: Column | str) -> Column:
     """The payload's SHA-256: 32 bytes that stand in for it when messages are compared."""
     return F.unhex(F.sha2(value, 256))
+
+
+def _seal(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")

@@ -43,6 +43,17 @@ def read_as_utc(text: Column) -> Column:
     return F.timestamp_micros(micros)
 
 
+def _has_usual_shape(text: Column) -> Column:
+    """Whether a text, if the cast accepts it, is spelled like ``2025-10-17T18:35:52.901243``.
+
+    Nearly all are, and this is much cheaper than a pattern: between a year of four digits and a
+    fraction of six, only fields of two digits fill 26 bytes.
+    """
+    fenced_fraction = F.concat(F.lit("1"), F.substring_index(text, ".", -1), F.lit("1"))
+    has_six_digits = fenced_fraction.try_cast("int").between(1_000000_1, 1_999999_1)
+    return (F.octet_length(text) == 26) & (F.instr(text, "-") == 5) & has_six_digits
+
+
 def parse_instant(text: Column, strict: bool = False) -> Column:
     """The instant that an ISO 8601 text names, or null. Never raises, also in ANSI mode.
 
@@ -56,7 +67,7 @@ def parse_instant(text: Column, strict: bool = False) -> Column:
     )
     return (
         F.when(text.startswith("0000"), None)
-        .when(matches(text, zoneless), read_as_utc(text))
+        .when(_has_usual_shape(text) | matches(text, zoneless), read_as_utc(text))
         .when(matches(text, _DATE + _CLOCK + _ZONE), with_seconds.try_cast("timestamp"))
     )
 

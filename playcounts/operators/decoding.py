@@ -5,9 +5,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.functions.payloads import decode_payload
+from playcounts.functions.payloads import parse_unless_plain, parsed_record, plain_field
 from playcounts.functions.times import parse_instant
-from playcounts.schemas import MESSAGE_ENVELOPE, PLAY_FIELDS
+from playcounts.schemas import MESSAGE_ENVELOPE, PLAY_FIELDS, RECORD_FIELDS
 
 BAD_JSON = "bad_json"
 MISSING_TIMESTAMP = "missing_timestamp"
@@ -20,11 +20,17 @@ REJECT_SCHEMA = (
 )
 
 
-# Putting these two expressions together takes hundreds of calls into the JVM, which a stream would
-# repeat for every batch.
+# Putting the expressions of these two together takes hundreds of calls into the JVM, which a stream
+# would repeat for every batch.
 @cache
-def _record() -> Column:
-    return decode_payload(F.col("value"))
+def _payload_steps() -> tuple[Column, Column, dict[str, Column]]:
+    value, parsed, record = F.col("value"), F.col("parsed"), F.col("record")
+    fields = {
+        name: F.when(parsed.isNull(), plain_field(value, name)).otherwise(record[name])
+        for name in RECORD_FIELDS
+    }
+    fields["is_object"] = parsed.isNull() | record.isNotNull()
+    return parse_unless_plain(value), parsed_record(value, parsed), fields
 
 
 @cache
@@ -41,6 +47,16 @@ def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
     return rows.withColumn(name, parse).withColumn(name, F.explode(F.array(name)))
 
 
+def with_record(messages: DataFrame) -> DataFrame:
+    """Add the payload's four fields as text, and ``is_object``; where that is false they are null.
+
+    Each field is a column of its own, so a job pays only for those that it uses.
+    """
+    parsed, record, fields = _payload_steps()
+    unpacked = with_parsed(messages, "parsed", parsed).withColumn("record", record)
+    return unpacked.withColumns(fields).drop("parsed", "record")
+
+
 def with_play_time(records: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``played_at``, and a ``reason`` for the records whose time cannot be read."""
     timed = with_parsed(records, "played_at", _played_at(strict))
@@ -52,7 +68,8 @@ def with_play_time(records: DataFrame, strict: bool = False) -> DataFrame:
 
 def timed_plays(records: DataFrame, strict: bool = False) -> DataFrame:
     """The records with a readable time, as plays."""
-    return with_play_time(records, strict).where(F.col("played_at").isNotNull()).select(*PLAY_FIELDS)
+    timed = with_play_time(records, strict)
+    return timed.where(F.col("played_at").isNotNull()).select(*PLAY_FIELDS)
 
 
 def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -60,9 +77,8 @@ def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
 
     No message makes this fail. ``strict`` also refuses times that are a bare date.
     """
-    parsed = with_parsed(messages, "record", _record())
-    timed = with_play_time(parsed.select("*", "record.*"), strict)
-    reason = F.when(F.col("record").isNull(), BAD_JSON).otherwise(F.col("reason"))
+    timed = with_play_time(with_record(messages), strict)
+    reason = F.when(F.col("is_object"), F.col("reason")).otherwise(BAD_JSON)
     return timed.select(*messages.columns, *PLAY_FIELDS, reason.alias("reason"))
 
 

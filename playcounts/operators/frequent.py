@@ -1,54 +1,56 @@
-"""The frequent values of a column, in one pass and in memory of fixed size."""
+"""The frequent values of a column: estimated for reports, or counted to keep them from one task."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.storage.scratch import materialize_and_sum
+# A key with more rows than this is hot, if it is among the ``HOT_KEYS`` that have the most.
+HOT_KEY_ROWS = 100_000
+HOT_KEYS = 10_000
+
+# A frequent-items sketch with n counters errs by at most this, divided by n, of all rows.
+_SKETCH_ERROR = 3.5
+
+# The tasks' sketches are merged in so many groups first, so that no task merges them all.
+_MERGE_GROUPS = 1_000
+
+
+def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any.
+
+    An ordinary key has at most ``HOT_KEY_ROWS`` rows, or one in ``HOT_KEYS`` of all, so one task
+    can take it whole. Finding the hot ones costs a count that reads only the key's column.
+    """
+    fingerprint = F.xxhash64(key)
+    sizes = rows.groupBy(fingerprint).count().where(F.col("count") > HOT_KEY_ROWS)
+    hot = [row[0] for row in sizes.orderBy(F.desc("count")).take(HOT_KEYS)]
+    if not hot:
+        return rows, None
+    is_hot = fingerprint.isin(hot)
+    return rows.where(~is_hot), rows.where(is_hot)
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """Every non-null text with at least ``share`` of the rows, with ``estimate`` and ``total``.
+    """Every non-null value with at least ``share`` of the rows, with ``estimate`` and ``total``.
 
-    An estimate is never too high, and too low by less than ``error`` times the total; no value
-    below ``share - error`` is reported. Each task keeps a Misra-Gries summary of ``1 / error``
-    counters. Such summaries add up with the same bound (Agarwal et al., PODS 2012), however the rows
-    are ordered or divided.
+    An estimate is off by at most ``error`` times the total, so no value below ``share - 2 * error``
+    is reported. Each task keeps one sketch of fixed size, and the bound holds for their union
+    however the rows are ordered or divided.
     """
-    if not 0 < error < share <= 1:
-        raise ValueError("the error must lie between zero and the share")
-    counters = math.ceil(1 / error)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Yields the task's counters, and its number of rows under the null value."""
-        values, counts, seen = pa.array([], pa.string()), np.zeros(0, np.int64), 0
-        for batch in batches:
-            seen += batch.num_rows
-            # The values so far come first and differ, so they keep their places as their codes.
-            encoded = pc.dictionary_encode(pa.concat_arrays([values, batch[0].cast(pa.string())]))
-            merged = np.bincount(encoded.indices.to_numpy())
-            merged[: len(counts)] += counts - 1
-            if len(merged) > counters:
-                merged -= np.partition(merged, -counters - 1)[-counters - 1]
-            values, counts = encoded.dictionary.filter(merged > 0), merged[merged > 0]
-        yield pa.record_batch(
-            [pa.concat_arrays([values, pa.nulls(1, pa.string())]), np.append(counts, seen)],
-            names=[column, "count"],
-        )
-
-    is_value = F.col(column).isNotNull()
-    summaries = (
-        rows.select(column).where(is_value).mapInArrow(summarise, f"{column} STRING, count BIGINT")
-    )
-    summaries, total = materialize_and_sum(summaries, F.when(~is_value, F.col("count")))
+    if not 0 < 2 * error < share <= 1:
+        raise ValueError("the error must lie between zero and half the share")
+    counters = F.lit(math.ceil(_SKETCH_ERROR / error))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), counters)
+    union = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     return (
-        summaries.where(is_value)
-        .groupBy(column)
-        .agg(F.sum("count").alias("estimate"), F.lit(total).cast("bigint").alias("total"))
-        .where(F.col("estimate") >= (share - error) * total)
+        rows.where(F.col(column).isNotNull())
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Without a key, Spark would take the union of no sketches in an empty task, and fail.
+        .groupBy(F.lit("all"))
+        .agg(union.alias("sketch"), F.sum("total").alias("total"))
+        .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", counters)), "total")
+        .toDF(column, "estimate", "total")
+        .where(F.col("estimate") >= (share - error) * F.col("total"))
     )

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Each step is written to shared scratch space, which cuts lineage."""
+"""Iterative graph algorithms. Their steps are written to shared scratch space to cut lineage."""
 
 from itertools import count
 
@@ -8,36 +8,58 @@ from pyspark.sql import functions as F
 from playcounts.operators.lookup import Lookup
 from playcounts.storage.scratch import materialize, materialize_and_sum
 
+# The code of a node that PageRank adds to the graph. Those of real nodes are never negative.
+_HUB = -1
+
+_ITERATIONS_PER_WRITE = 5
+
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Add the weighted PageRank as ``score`` to ``nodes``, which has one row per ``node``.
 
-    ``edges`` has ``source``, ``target`` and ``weight``. A node without outgoing edges gives its score
-    to all nodes alike. Scores start equal and always add up to 1.
-
-    A score is ``base + damping * received``, with the same base for all: an equal part of whatever
-    did not travel along an edge. So only ``received`` is stored, and its sum gives the next base.
+    ``edges`` has ``source``, ``target`` and ``weight``. A node without outgoing edges gives its
+    score to all nodes alike. Scores start equal and always add up to 1.
     """
-    nodes, node_count = materialize_and_sum(nodes, F.lit(1))
-    edges = edges.withColumnRenamed("source", "node")
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("out"), F.count("*").alias("degree"))
-    senders = Lookup(nodes.select("node").join(outgoing, "node", "left"), "node", weight="degree")
-    share = (F.col("weight") / F.col("out")).alias("share")
-
-    received = nodes.select("node", F.lit(0.0).alias("received"))
-    base = 1 / max(node_count, 1)
-    with senders.pin(materialize(senders.join(edges).select("node", "target", share))) as join:
-        for _ in range(iterations):
-            passed_on = F.zeroifnull(F.sum(F.col("share") * F.col("received")))
-            received, total = materialize_and_sum(
-                join(received, "left")
-                .groupBy(F.col("target").alias("node"))
-                .agg((base * F.sum("share") + damping * passed_on).alias("received")),
-                F.col("received"),
-            )
-            base = (1 - damping * total) / max(node_count, 1)
-    score = base + damping * F.zeroifnull("received")
-    return nodes.join(received, "node", "left").withColumn("score", score).drop("received")
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out"))
+    degrees = edges.select(F.explode(F.array("source", "target")).alias("node")).groupBy("node")
+    described = nodes.join(outgoing, "node", "left").join(degrees.count(), "node", "left")
+    coded = Lookup(described.withColumn("code", F.monotonically_increasing_id()), "node", "count")
+    flows = materialize(_flows(coded, edges))
+
+    senders = Lookup(flows.groupBy("code").count(), "code", weight="count")
+    from_hub = F.col("code") == _HUB
+    passed_on = damping * F.col("score") + F.when(from_hub, 1 - damping).otherwise(0)
+    receiver = F.col("receiver").alias("code")
+    scores = flows.where(from_hub).groupBy(receiver).agg(F.sum("share").alias("score"))
+    with senders.pin(flows) as join:
+        for left in reversed(range(iterations)):
+            received = F.sum(F.col("share") * passed_on).alias("score")
+            scores = join(scores, "inner").groupBy(receiver).agg(received)
+            if left % _ITERATIONS_PER_WRITE == 0:
+                scores = materialize(scores)
+    return coded.table.join(scores, "code").select(*nodes.columns, "score")
+
+
+def _flows(nodes: Lookup, edges: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``code`` gives to each ``receiver``.
+
+    The hub's score is the sum of those of the nodes without outgoing edges: it receives whatever
+    they do, and gives to all nodes alike. An iteration is so one join and one sum, with no total to
+    fetch in between.
+    """
+    along_edges = nodes.join(edges, columns={"node": "source", "code": "code", "out": "out"})
+    receiving = {"node": "target", "code": "receiver", "out": "onward"}
+    flows = nodes.join(along_edges, columns=receiving).select(
+        "code", "receiver", "onward", (F.col("weight") / F.col("out")).alias("share")
+    )
+    to_all = nodes.table.select(F.lit(_HUB), "code", "out", F.lit(1 / max(nodes.key_count, 1)))
+    flows = flows.union(to_all)
+    to_hub = (
+        flows.where(F.col("onward").isNull())
+        .groupBy("code", F.lit(_HUB).alias("receiver"))
+        .agg(F.sum("share").alias("share"))
+    )
+    return flows.drop("onward").unionByName(to_hub)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

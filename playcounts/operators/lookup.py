@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
+from playcounts.operators.frequent import HOT_KEYS
 from playcounts.storage.scratch import cached, materialize, materialize_and_sum
 
 BROADCAST_BYTES = 32 * 2**20
-HOT_KEYS = 10_000
 
 _BYTES_PER_VALUE = 16
 

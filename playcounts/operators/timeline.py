@@ -1,22 +1,33 @@
 """Work along the time axis of each listener or genre.
 
-A window over a listener would put all plays of a shared account into one task. Everything here
-first cuts time into slots and works inside them; only a row or two per slot ever meet per listener,
-and their number follows the calendar, not the number of plays.
+A window over a listener takes a single shuffle, but would put all plays of a shared account into
+one task. The time of such hot listeners is cut into slots instead. Only a row or two per slot ever
+meet per listener, and their number follows the calendar, not the number of plays.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import MICROS_PER_SECOND, MINUTE, period_number, plus_seconds
+from playcounts.operators.decoding import timed_plays
+from playcounts.operators.frequent import split_hot_keys
 
 # Silence of more than this ends a session, and parts two plays that follow each other.
 SESSION_GAP = 30 * MINUTE
 
-# Four weeks of one account's plays spread over some 4,000 slots of this length.
-SLOT = 10 * MINUTE
+# Four weeks of one account's plays spread over some 40,000 slots of this length.
+SLOT = MINUTE
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def per_listener(records: DataFrame, whole: Step, in_slots: Step) -> DataFrame:
+    """Apply ``whole`` to the plays of ordinary listeners, and ``in_slots`` to those of hot ones."""
+    ordinary, hot = split_hot_keys(records.where(F.col("user_id").isNotNull()), "user_id")
+    result = whole(timed_plays(ordinary))
+    return result if hot is None else result.unionByName(in_slots(timed_plays(hot)))
 
 
 def _within(earlier: Column, later: Column, gap: int) -> Column:
@@ -38,43 +49,46 @@ def in_overlapping_slots(
     )
 
 
-def with_previous_play(
-    plays: DataFrame, fields: Sequence[str], max_gap: int = SESSION_GAP, slot: int = SLOT
-) -> DataFrame:
+def play_sequences(records: DataFrame, fields: Sequence[str], gap: int = SESSION_GAP) -> DataFrame:
     """Each different play of a listener, with the one before it as the struct ``previous``.
 
     Plays are told apart, and ordered, by ``played_at`` and then by ``fields``. ``previous`` is null
-    if the listener had been silent for more than ``max_gap`` seconds.
+    if the listener had been silent for more than ``gap`` seconds.
     """
     order = ["played_at", *fields]
     play = F.struct(*order)
-    in_slot = Window.partitionBy("user_id", period_number("played_at", slot)).orderBy(*order)
-    linked = (
-        plays.where(F.col("user_id").isNotNull())
-        .select("user_id", *order)
-        .distinct()
-        .select(
-            "*",
-            F.lag(play).over(in_slot).alias("previous"),
-            F.lead("played_at").over(in_slot).alias("next_at"),
+    in_time = Window.partitionBy("user_id").orderBy(*order)
+
+    def whole(plays: DataFrame) -> DataFrame:
+        linked = plays.select("user_id", *order, F.lag(play).over(in_time).alias("previous"))
+        return linked.where(~F.col("previous").eqNullSafe(play))
+
+    def in_slots(plays: DataFrame) -> DataFrame:
+        in_slot = Window.partitionBy("user_id", "slot").orderBy(*order)
+        linked = (
+            plays.select("user_id", *order)
+            .distinct()
+            .withColumn("slot", period_number("played_at", SLOT))
+            .withColumn("previous", F.lag(play).over(in_slot))
+            .withColumn("next_at", F.lead("played_at").over(in_slot))
         )
-    )
-    # The first play of a slot follows the last play of an earlier slot.
-    at_edge = F.col("previous").isNull() | F.col("next_at").isNull()
-    across_slots = F.lag(play).over(Window.partitionBy("user_id").orderBy(*order))
-    edges = linked.where(at_edge).withColumn("previous", F.coalesce("previous", across_slots))
-    is_near = _within(F.col("previous.played_at"), F.col("played_at"), max_gap)
-    return (
-        linked.where(~at_edge)
-        .unionByName(edges)
-        .select("user_id", *order, F.when(is_near, F.col("previous")).alias("previous"))
+        # The first play of a slot follows the last play of an earlier slot.
+        at_edge = F.col("previous").isNull() | F.col("next_at").isNull()
+        across_slots = F.coalesce("previous", F.lag(play).over(in_time))
+        edges = linked.where(at_edge).withColumn("previous", across_slots)
+        return linked.where(~at_edge).unionByName(edges).drop("slot", "next_at")
+
+    is_near = _within(F.col("previous.played_at"), F.col("played_at"), gap)
+    return per_listener(records, whole, in_slots).withColumn(
+        "previous", F.when(is_near, F.col("previous"))
     )
 
 
 def number_runs(spans: DataFrame, per: str, start: str, end: str, gap: int) -> DataFrame:
-    """Add ``run_no``, from 1: spans of a key share it if no pause over ``gap`` seconds parts them.
+    """Add ``run_no``, from 1: a key's spans share it if no pause over ``gap`` seconds parts them.
 
-    Spans may overlap. They must be summaries, of which a key has a bounded number per slot of time.
+    Spans may overlap. One task takes all spans of a key, so those of a hot key must be summaries,
+    of which there is a bounded number per slot of time.
     """
     in_time = Window.partitionBy(per).orderBy(start, end)
     reached = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -88,20 +102,22 @@ def number_runs(spans: DataFrame, per: str, start: str, end: str, gap: int) -> D
 
 def session_slot(gap: int) -> Column:
     """A play's ``slot``, short enough that a listener's plays in it belong to one session."""
-    return period_number("played_at", gap).alias("slot")
+    return period_number("played_at", min(gap, SLOT)).alias("slot")
+
+
+def session_extent() -> list[Column]:
+    """Aggregates that give a group of plays its first and last play time, and its size."""
+    return [
+        F.min("played_at").alias("session_start"),
+        F.max("played_at").alias("session_end"),
+        F.count("*").alias("plays"),
+    ]
 
 
 def session_pieces(plays: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """First play, last play and number of plays for each listener and ``session_slot``."""
-    return (
-        plays.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", session_slot(gap))
-        .agg(
-            F.min("played_at").alias("session_start"),
-            F.max("played_at").alias("session_end"),
-            F.count("*").alias("plays"),
-        )
-    )
+    """The ``session_extent`` of each listener's plays in each ``session_slot``."""
+    heard = plays.where(F.col("user_id").isNotNull())
+    return heard.groupBy("user_id", session_slot(gap)).agg(*session_extent())
 
 
 def join_sessions(pieces: DataFrame, gap: int = SESSION_GAP) -> DataFrame:

@@ -4,15 +4,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcounts.functions.payloads import decode_payload
 from playcounts.jobs.intake import backfill_counts
 from playcounts.jobs.publish import publish_records
 from playcounts.operators.counting import count_plays, label_windows
-from playcounts.operators.decoding import timed_plays, with_parsed
+from playcounts.operators.decoding import timed_plays, with_record
 from playcounts.plans.sql_terms import STREAMED, TIMED, window_labels
 from playcounts.reports.topic_health import counts_by_batch
-from playcounts.sources.datasets import read_messages, read_records
-from playcounts.sources.topics import MESSAGES_PER_SEGMENT, Batching, FolderTopic, replay
+from playcounts.schemas import RECORD_FIELDS
+from playcounts.sources.datasets import read_messages, read_records, replay_messages
+from playcounts.sources.topics import MESSAGES_PER_SEGMENT, Batching, FolderTopic
 from playcounts.storage.scratch import scratch_folder
 from playcounts.streaming.counting import CountingStream, count_and_rank, publish_and_count
 
@@ -21,8 +21,8 @@ def publish_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every archived record as a JSON message, and return the topic read back."""
     topic = FolderTopic(spark, scratch_folder(spark, "publish"))
     publish_records(read_records(spark, data_dir), topic)
-    return with_parsed(topic.read(), "record", decode_payload(F.col("value"))).select(
-        "topic", F.col("msg_key").cast("string"), F.col("value").cast("string"), "record.*"
+    return with_record(topic.read()).select(
+        "topic", F.col("msg_key").cast("string"), F.col("value").cast("string"), *RECORD_FIELDS
     )
 
 
@@ -56,7 +56,7 @@ ARCHIVE_MINUTE_COUNTS_SQL = f"""
 def stream_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into CSV results, and return them summed per minute and genre."""
     work = scratch_folder(spark, "counting")
-    topic, batching = replay(read_messages(spark, data_dir), work)
+    topic, batching = replay_messages(spark, data_dir, work)
     stream = CountingStream(topic, f"{work}/output", f"{work}/checkpoint")
     stream.drain(batching)
     return label_windows(stream.counts())
@@ -75,7 +75,7 @@ def stream_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, which is returned summed, ends up as that of an unbroken run.
     """
     work = scratch_folder(spark, "restart")
-    topic, batching = replay(read_messages(spark, data_dir), work)
+    topic, batching = replay_messages(spark, data_dir, work)
     notice = "broken off by the restart drill"
 
     def fresh_start() -> CountingStream:
@@ -108,7 +108,7 @@ SUMMED_LEDGER_SQL = f"""
 def topic_to_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a ledger, and return the 20 most played genres in that ledger."""
     work = scratch_folder(spark, "top-genres")
-    topic, batching = replay(read_messages(spark, data_dir), work)
+    topic, batching = replay_messages(spark, data_dir, work)
     return count_and_rank(topic, f"{work}/output", f"{work}/checkpoint", batching)
 
 

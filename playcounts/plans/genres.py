@@ -202,7 +202,7 @@ AUDIENCE_OVERLAP_SQL = """
 
 def genre_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often listeners stay in a genre, or move to another, from one play to the next."""
-    return genre_habits.transitions(timed_plays(read_records(spark, data_dir)))
+    return genre_habits.transitions(read_records(spark, data_dir))
 
 
 GENRE_TRANSITIONS_SQL = f"""

@@ -67,7 +67,7 @@ LISTENER_RETENTION_SQL = f"""
 
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's sessions, which end after more than half an hour of silence."""
-    return listeners.sessions(timed_plays(read_records(spark, data_dir)))
+    return listeners.sessions(read_records(spark, data_dir))
 
 
 LISTENING_SESSIONS_SQL = f"""
@@ -79,7 +79,7 @@ LISTENING_SESSIONS_SQL = f"""
 
 def excessive_play_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that have played ten or more times within some 60 seconds."""
-    return listeners.play_bursts(timed_plays(read_records(spark, data_dir)))
+    return listeners.play_bursts(read_records(spark, data_dir))
 
 
 PLAY_BURSTS_SQL = f"""

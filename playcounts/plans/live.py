@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playcounts.operators.counting import label_windows
 from playcounts.plans.sql_terms import STREAMED, numbered_sessions, window_labels
-from playcounts.sources.datasets import read_ledger, read_messages, read_records
-from playcounts.sources.topics import Topic, replay
+from playcounts.sources.datasets import read_ledger, read_records, replay_messages
+from playcounts.sources.topics import Topic
 from playcounts.storage.scratch import scratch_folder
 from playcounts.streaming.base import StreamJob
 from playcounts.streaming.final_counts import FinalCountStream
@@ -24,9 +24,14 @@ from playcounts.streaming.live_sessions import SessionStream
 Job = TypeVar("Job", bound=StreamJob)
 
 
-def _drained(spark: SparkSession, data_dir: str, make: Callable[[Topic, str, str], Job]) -> Job:
+def _drained(
+    spark: SparkSession,
+    data_dir: str,
+    make: Callable[[Topic, str, str], Job],
+    in_order: bool = False,
+) -> Job:
     work = scratch_folder(spark, "live")
-    topic, batching = replay(read_messages(spark, data_dir), work)
+    topic, batching = replay_messages(spark, data_dir, work, in_order)
     job = make(topic, f"{work}/output", f"{work}/checkpoint")
     job.drain(batching)
     return job
@@ -34,7 +39,8 @@ def _drained(spark: SparkSession, data_dir: str, make: Callable[[Topic, str, str
 
 def stream_final_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of the minutes that have closed after a wait of ten minutes for late plays."""
-    return label_windows(_drained(spark, data_dir, FinalCountStream).minutes.read().drop("batch_id"))
+    stream = _drained(spark, data_dir, FinalCountStream, in_order=True)
+    return label_windows(stream.minutes.read().drop("batch_id"))
 
 
 CLOSED_MINUTES_SQL = f"""

@@ -91,12 +91,12 @@ SIMILAR_TRACKS_SQL = """
 
 def track_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's PageRank over the moves from one track to the next."""
-    return track_flow.flow_rank(timed_plays(read_records(spark, data_dir)))
+    return track_flow.flow_rank(read_records(spark, data_dir))
 
 
 def track_sequence_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's group of tracks that are regularly played one after another."""
-    return track_flow.sequence_groups(timed_plays(read_records(spark, data_dir)))
+    return track_flow.sequence_groups(read_records(spark, data_dir))
 
 
 _MOVES = f"""{TIMED},

@@ -14,7 +14,7 @@ from playcounts.functions.times import (
     utc_label,
     zone_offset,
 )
-from playcounts.operators.timeline import SESSION_GAP, with_previous_play
+from playcounts.operators.timeline import SESSION_GAP, play_sequences
 from playcounts.schemas import GENRES
 
 
@@ -94,11 +94,11 @@ def audience_overlap(records: DataFrame, genres: Sequence[str] = GENRES) -> Data
     )
 
 
-def transitions(plays: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
+def transitions(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """How often a play of one genre is followed by a play of another, or of the same."""
     leaving = F.sum("transitions").over(Window.partitionBy("from_genre"))
     return (
-        with_previous_play(plays, ["track_id", "genre"], max_gap)
+        play_sequences(records, ["track_id", "genre"], gap)
         .where(F.col("previous").isNotNull())
         .groupBy(F.col("previous.genre").alias("from_genre"), F.col("genre").alias("to_genre"))
         .agg(F.count("*").alias("transitions"))

@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import MICROS_PER_SECOND, MINUTE, monday_of, utc_date
+from playcounts.operators.lookup import Lookup
 from playcounts.operators.timeline import (
     SESSION_GAP,
-    SLOT,
     in_overlapping_slots,
     number_runs,
+    per_listener,
+    session_extent,
     session_pieces,
     session_slot,
 )
 
+# A hot listener's bursts are counted in slots of so many spans; one span's plays are seen twice.
+_SPANS_PER_SLOT = 5
+
 
 def _by_listeners(plays: DataFrame) -> DataFrame:
     return plays.where(F.col("user_id").isNotNull())
@@ -98,49 +103,64 @@ def retention(plays: DataFrame) -> DataFrame:
     )
 
 
-def sessions(plays: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+def sessions(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each listener's sessions, numbered from 1. Silence of over ``gap`` seconds ends one."""
-    runs = number_runs(session_pieces(plays, gap), "user_id", "session_start", "session_end", gap)
-    numbers = runs.select("user_id", "slot", F.col("run_no").cast("int").alias("session_no"))
-    return (
-        plays.select("*", session_slot(gap))
-        .join(numbers, ["user_id", "slot"])
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("played_at").alias("session_start"),
-            F.max("played_at").alias("session_end"),
-            F.count("*").alias("plays"),
-            F.count_distinct("track_id").alias("tracks"),
-            F.count_distinct("genre").alias("genres"),
+    session = ["user_id", F.col("run_no").cast("int").alias("session_no")]
+    variety = {"tracks": "track_id", "genres": "genre"}
+
+    def whole(plays: DataFrame) -> DataFrame:
+        sizes = (
+            F.array_size(F.collect_set(of)).cast("bigint").alias(name)
+            for name, of in variety.items()
         )
-    )
+        numbered = number_runs(plays, "user_id", "played_at", "played_at", gap)
+        return numbered.groupBy(session).agg(*session_extent(), *sizes)
+
+    def in_slots(plays: DataFrame) -> DataFrame:
+        sizes = (F.count_distinct(of).alias(name) for name, of in variety.items())
+        pieces = session_pieces(plays, gap)
+        runs = number_runs(pieces, "user_id", "session_start", "session_end", gap)
+        slots = runs.select(F.concat_ws(" ", "slot", "user_id").alias("piece"), "run_no", "plays")
+        marked = plays.withColumn("piece", F.concat_ws(" ", session_slot(gap), "user_id"))
+        numbered = Lookup(slots, "piece", weight="plays").join(marked)
+        return numbered.groupBy(session).agg(*session_extent(), *sizes)
 
+    return per_listener(records, whole, in_slots)
 
-def play_bursts(plays: DataFrame, seconds: int = MINUTE, min_plays: int = 10) -> DataFrame:
+
+def play_bursts(records: DataFrame, seconds: int = MINUTE, min_plays: int = 10) -> DataFrame:
     """The listeners with ``min_plays`` different plays within some span of so many seconds."""
-    different = _by_listeners(plays).select("user_id", "track_id", "played_at").distinct()
-    in_time = Window.partitionBy("user_id", "slot").orderBy("micros")
-    # Two running counts take linear time, where Spark would count a sliding frame anew for each row.
-    until_end, until_start = (
-        F.count("*").over(in_time.rangeBetween(Window.unboundedPreceding, reach - 1))
-        for reach in (seconds * MICROS_PER_SECOND, 0)
-    )
-    standing = F.struct((-F.col("in_span")).alias("deficit"), "played_at")
-    return (
-        in_overlapping_slots(different, "played_at", max(SLOT, seconds), look_ahead=seconds)
-        .withColumn("micros", F.unix_micros("played_at"))
-        .withColumn("in_span", until_end - until_start)
-        .where(~F.col("is_copy"))
-        .groupBy("user_id")
-        .agg(F.min(standing).alias("peak"), F.count("*").alias("plays"))
-        .select(
-            "user_id",
-            (-F.col("peak.deficit")).alias("peak_plays"),
-            F.col("peak.played_at").alias("peak_start"),
-            "plays",
+    play = ["user_id", "track_id", "played_at"]
+
+    def count_spans(plays: DataFrame, *per: str) -> DataFrame:
+        in_time = Window.partitionBy(*per).orderBy("micros")
+        # Two running counts take linear time; Spark would count a sliding frame anew for each row.
+        until_end, until_start = (
+            F.count("*").over(in_time.rangeBetween(Window.unboundedPreceding, reach - 1))
+            for reach in (seconds * MICROS_PER_SECOND, 0)
         )
-        .where(F.col("peak_plays") >= min_plays)
-    )
+        timed = plays.withColumn("micros", F.unix_micros("played_at"))
+        return timed.withColumn("in_span", until_end - until_start)
+
+    def peaks(spans: DataFrame) -> DataFrame:
+        standing = F.struct((-F.col("in_span")).alias("deficit"), "played_at")
+        peak = F.min(F.when(F.col("in_span") >= min_plays, standing))
+        return spans.groupBy("user_id").agg(
+            (-peak["deficit"]).alias("peak_plays"),
+            peak["played_at"].alias("peak_start"),
+            F.count("*").alias("plays"),
+        )
+
+    def whole(plays: DataFrame) -> DataFrame:
+        return peaks(count_spans(plays.select(play).repartition("user_id").distinct(), "user_id"))
+
+    def in_slots(plays: DataFrame) -> DataFrame:
+        slotted = in_overlapping_slots(
+            plays.select(play).distinct(), "played_at", _SPANS_PER_SLOT * seconds, 0, seconds
+        )
+        return peaks(count_spans(slotted, "user_id", "slot").where(~F.col("is_copy")))
+
+    return per_listener(records, whole, in_slots).where(F.col("peak_plays").isNotNull())
 
 
 def daily_audience_sketches(plays: DataFrame, precision: int = 14) -> DataFrame:

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from playcounts.operators.graph import connected_components, page_rank
 from playcounts.operators.lookup import Lookup
-from playcounts.operators.timeline import with_previous_play
+from playcounts.operators.timeline import play_sequences
 from playcounts.storage.scratch import materialize
 
 
-def _tracks_and_moves(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _tracks_and_moves(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The graph of listening: nodes with ``plays`` and ``moves_in``, and edges weighted by moves."""
     before = F.col("previous.track_id")
     arrivals = materialize(
-        with_previous_play(plays.where(F.col("track_id").isNotNull()), ["track_id"])
+        play_sequences(records.where(F.col("track_id").isNotNull()), ["track_id"])
         .groupBy(
             F.nullif(before, F.col("track_id")).alias("source"), F.col("track_id").alias("target")
         )
@@ -30,20 +30,20 @@ def _tracks_and_moves(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tracks, arrivals.where(is_move)
 
 
-def flow_rank(plays: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def flow_rank(records: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each track's PageRank in the graph of moves: how strongly listening flows towards it."""
-    tracks, moves = _tracks_and_moves(plays)
+    tracks, moves = _tracks_and_moves(records)
     ranked = page_rank(tracks, moves, iterations, damping)
     return ranked.select(F.col("node").alias("track_id"), "score", "moves_in")
 
 
-def sequence_groups(plays: DataFrame, min_moves: int = 2, one_play_in: int = 10) -> DataFrame:
+def sequence_groups(records: DataFrame, min_moves: int = 2, one_play_in: int = 10) -> DataFrame:
     """Albums and playlists: groups of tracks that chains of regular moves hold together.
 
     Two tracks are linked if the moves between them, either way, number ``min_moves`` and at least
     one for every ``one_play_in`` plays of each. A group is named after its first track id.
     """
-    tracks, moves = _tracks_and_moves(plays)
+    tracks, moves = _tracks_and_moves(records)
     tracks = Lookup(tracks, "node", weight="plays")
     ends = ("source", "target")
     pairs = (

@@ -60,7 +60,7 @@ def weekly_risers(plays: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     return chart.select("week_start", "position", "track_id", "plays", "previous_plays", "gain")
 
 
-def heavy_tracks(records: DataFrame, share: float = 0.001, error: float = 0.0001) -> DataFrame:
+def heavy_tracks(records: DataFrame, share: float = 0.001, error: float = 0.0002) -> DataFrame:
     """The tracks with at least ``share`` of all plays, found without a count for every track."""
     return heavy_hitters(records, "track_id", share, error).withColumnsRenamed(
         {"estimate": "estimated_plays", "total": "total_plays"}

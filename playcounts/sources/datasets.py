@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playcounts.schemas import COUNT_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA
+from playcounts.sources.topics import Batching, Topic, replay
 
 RESULT_LINE_SCHEMA = "file_id BIGINT, line_no BIGINT, line STRING"
 
@@ -24,6 +25,13 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "play_messages", MESSAGE_SCHEMA)
 
 
+def replay_messages(
+    spark: SparkSession, data_dir: str, work: str, in_order: bool = False
+) -> tuple[Topic, Batching]:
+    """``play_messages`` as a topic that a stream reads in several batches; see ``replay``."""
+    return replay(spark, f"{data_dir}/play_messages.parquet", work, in_order=in_order)
+
+
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """``count_ledger``: partial counts per batch, minute and genre."""
     return _read(spark, data_dir, "count_ledger", f"batch_id BIGINT, {COUNT_SCHEMA}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playcounts.errors import SourceUnavailableError
 from playcounts.schemas import DEFAULT_TOPIC, MESSAGE_ENVELOPE, MESSAGE_KEY, MESSAGE_SCHEMA
-from playcounts.storage.files import Location
+from playcounts.storage.files import UNMARKED, Location
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,9 @@ AVAILABILITY_PAUSE_SECONDS = 2.0
 
 # The most messages that one task reads, and the fewest for which a task is worth starting.
 MESSAGES_PER_SEGMENT = 1_000_000
-_SMALLEST_SEGMENT = 5_000
+_SMALLEST_SEGMENT = 12_000
+
+_ARRIVAL_ORDER = ("received_at", *MESSAGE_KEY)
 
 
 @dataclass(frozen=True)
@@ -206,22 +208,10 @@ class FolderTopic(Topic):
             F.current_timestamp().alias("received_at"),
             "value",
         )
-        self._deliver(messages, self.segment_size)
-
-    def restore(self, messages: DataFrame, segments: int) -> None:
-        """Append stored messages as they are, such that a stream meets them in arrival order."""
-        self._deliver(messages.repartitionByRange(segments, "received_at", *MESSAGE_KEY))
-
-    def is_available(self) -> bool:
-        return self._root.exists()
-
-    def _open(self) -> str:
-        """Like a broker, a reachable root creates a topic when it is first asked for."""
-        self.wait_until_available(attempts=1)
-        self._folder.make_folder()
-        return self._folder.path
+        self.restore(messages)
 
-    def _deliver(self, messages: DataFrame, rows_per_file: int = 0) -> None:
+    def restore(self, messages: DataFrame) -> None:
+        """Append stored messages as they are. A stream meets them in the order that they have."""
         rows = messages.select(
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("binary").alias("msg_key"),
@@ -229,24 +219,46 @@ class FolderTopic(Topic):
             "value",
         )
         with self._folder.publishing(f"delivery-{len(self._folder.names()):09d}") as pending:
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(pending.path)
+            writer = rows.write.options(**UNMARKED, maxRecordsPerFile=self.segment_size)
+            writer.parquet(pending.path)
             # A stream orders files by the time they were changed, but tasks end in any order.
             segments = pending.names()
             for stamp, name in enumerate(segments, start=int(time.time() * 1000) - len(segments)):
                 (pending / name).set_modified(stamp)
 
+    def is_available(self) -> bool:
+        return self._root.exists()
+
+    def _open(self) -> str:
+        """Like a broker, a reachable root creates a topic when it is first asked for."""
+        self.wait_until_available(attempts=1)
+        self._folder.make_folder()
+        return self._folder.path
+
 
-def replay(messages: DataFrame, root: str, batches: int = 3) -> tuple[FolderTopic, Batching]:
-    """Turn stored messages into a topic, so that a streaming job can go over them again.
+def replay(
+    spark: SparkSession, path: str, work: str, batches: int = 3, in_order: bool = False
+) -> tuple[FolderTopic, Batching]:
+    """The Parquet table of messages at a path as a topic, and a batching of so many ``batches``.
 
-    The batching that comes with it cuts them into so many ``batches``, in arrival order. Nobody
-    waits for the single batches of a replay, so a few large ones are the cheapest way through. Each
-    has a segment for every core, and more as segments reach their greatest size.
+    Nobody waits for the single batches of a replay, so a few large ones are the cheapest way
+    through. A table with enough files is streamed where it lies. Otherwise, or if the messages must
+    come ``in_order`` of arrival, they are first cut into segments in the folder ``work``.
     """
-    spark = messages.sparkSession
-    batch_size = max(1, math.ceil(messages.count() / batches))
-    for_all_cores = min(spark.sparkContext.defaultParallelism, batch_size // _SMALLEST_SEGMENT)
-    segments = max(for_all_cores, math.ceil(batch_size / MESSAGES_PER_SEGMENT))
-    topic = FolderTopic(spark, root, segment_size=math.ceil(batch_size / segments))
-    topic.restore(messages, segments * batches)
-    return topic, Batching(size=topic.segment_size * segments)
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    if len(messages.inputFiles()) >= batches and not in_order:
+        root, _, name = path.rstrip("/").rpartition("/")
+        topic = FolderTopic(spark, root or ".", name)
+    else:
+        batch_size = max(1, math.ceil(messages.count() / batches))
+        for_all_cores = min(spark.sparkContext.defaultParallelism, batch_size // _SMALLEST_SEGMENT)
+        segments = max(for_all_cores, math.ceil(batch_size / MESSAGES_PER_SEGMENT))
+        if in_order:
+            topic = FolderTopic(spark, work)
+            messages = messages.repartitionByRange(segments * batches, *_ARRIVAL_ORDER)
+            topic.restore(messages.sortWithinPartitions(*_ARRIVAL_ORDER))
+        else:
+            topic = FolderTopic(spark, work, segment_size=math.ceil(batch_size / segments))
+            topic.restore(messages)
+    files_per_batch = max(1, math.ceil(len(topic.read().inputFiles()) / batches))
+    return topic, Batching(size=topic.segment_size * files_per_batch)
