@@ -6,28 +6,43 @@ import threading
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playcounts.errors import PlayCountsError
-from playcounts.jobs import intake, publish, results
+from playcounts.jobs import intake, ledger, publish, results
 from playcounts.operators.counting import CHART_SIZE
 from playcounts.plans.catalog import named_plans
-from playcounts.schemas import DEFAULT_TOPIC, RECORD_SCHEMA
+from playcounts.schemas import DEFAULT_TOPIC, LEDGER_SCHEMA, RECORD_SCHEMA
 from playcounts.sources.topics import (
     DEFAULT_BOOTSTRAP_SERVERS,
+    MESSAGES_PER_SEGMENT,
     Batching,
     FolderTopic,
     KafkaTopic,
     Topic,
 )
-from playcounts.storage.files import FORMATS, file_writer
-from playcounts.streaming import counting
+from playcounts.storage.files import FORMATS, file_reader, file_writer
+from playcounts.storage.tables import Table
+from playcounts.streaming import counting, final_counts, live_charts, live_counts, live_sessions
+from playcounts.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], None]
 
+LIVE_VIEWS = {
+    "final-minutes": final_counts.FinalCountStream,
+    "current-minutes": live_counts.MinuteUpsertStream,
+    "sliding-counts": live_counts.SlidingCountStream,
+    "deduplicated-plays": live_counts.DedupeStream,
+    "sessions": live_sessions.SessionStream,
+    "track-charts": live_charts.HourlyTrackChartStream,
+    "genre-ranking": live_charts.GenreRankingStream,
+    "surge-alerts": live_charts.SurgeAlertStream,
+}
+
 
 def produce(spark: SparkSession, options: Namespace) -> None:
     """Publish generated or stored play records to the topic."""
@@ -45,12 +60,20 @@ def produce(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Count the topic's plays per minute and genre, and append each batch to the results."""
-    job = _counting_stream(spark, options)
-    with _stop_on_signal() as stop:
-        if not options.once:
-            job.follow(_batching(options), options.duration, stop)
-        if not stop.is_set():
-            job.drain(_batching(options), stop)
+    _keep_running(_counting_stream(spark, options), options)
+
+
+def live(spark: SparkSession, options: Namespace) -> None:
+    """Keep one of the live views of the topic current."""
+    inputs = {}
+    if options.view == "genre-ranking":
+        inputs["ledger"] = _ledger(spark, options)
+    if options.view == "surge-alerts":
+        if not options.archive:
+            raise ValueError("surge alerts need --archive to tell what is usual")
+        inputs["archive"] = spark.read.schema(RECORD_SCHEMA).parquet(options.archive)
+    places = (options.output_path, options.checkpoint_location)
+    _keep_running(LIVE_VIEWS[options.view](_topic(spark, options), *places, **inputs), options)
 
 
 def demo(spark: SparkSession, options: Namespace) -> None:
@@ -97,13 +120,28 @@ def import_csv(spark: SparkSession, options: Namespace) -> None:
     outcome.groupBy("status").count().show()
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge a ledger of partial counts into a table with one row per window and genre."""
+    counts = _ledger(spark, options)
+    if options.hourly_before:
+        ledger.downsample(counts, options.hourly_before, options.output_path)
+    else:
+        ledger.compact_ledger(counts, options.output_path)
+
+
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Write a ledger to a table without the rows that replayed batches wrote twice."""
+    ledger.drop_replayed_rows(_ledger(spark, options), options.output_path)
+
+
+def show(spark: SparkSession, options: Namespace) -> None:
+    """Show the current rows of a table that a job keeps, or store them as plain Parquet."""
+    _show_or_store(Table(spark, options.table_path).read(), options)
+
+
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run a named job or report on a folder of data sets, and show or store its result."""
-    result = named_plans()[options.name](spark, options.data_dir)
-    if options.output_path:
-        file_writer(result, "parquet").save(options.output_path)
-    else:
-        result.show(truncate=60)
+    _show_or_store(named_plans()[options.name](spark, options.data_dir), options)
 
 
 def build_parser() -> ArgumentParser:
@@ -128,17 +166,21 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--records", help="Parquet table of records to send; else generated ones")
     options.add_argument("--seed", type=int, help="makes generated ids and genres repeatable")
 
-    options = _with_stream(add(stream), "./output", "./checkpoint")
+    options = _with_ending(_with_stream(add(stream), "./output", "./checkpoint"))
     options.add_argument("--format", choices=FORMATS, default="csv", help="format of the results")
-    options.add_argument("--duration", type=float, help="seconds to run for; else until stopped")
-    options.add_argument("--once", action="store_true", help="count what is there now, and end")
+    options.add_argument("--strict", action="store_true", help="refuse times that are a bare date")
+
+    options = _with_ending(_with_stream(add(live)))
+    options.add_argument("view", choices=LIVE_VIEWS, metavar="VIEW", help="%(choices)s")
+    options.add_argument("--archive", help="Parquet table of records, for surge-alerts")
+    _with_ledger(options, "--ledger", "counts for genre-ranking to start from")
 
     options = _with_stream(add(demo), "./demo_output", "./demo_checkpoint")
     options.add_argument("--rate", type=float, default=1, help="messages per second")
     options.add_argument(
         "--duration", type=float, default=counting.TIMED_RUN_SECONDS, help="seconds to run for"
     )
-    options.set_defaults(format="csv")
+    options.set_defaults(format="csv", strict=False)
 
     options = _with_results(add(analyze))
     options.add_argument("--top", type=int, default=CHART_SIZE, help="genres to show")
@@ -157,6 +199,19 @@ def build_parser() -> ArgumentParser:
     options = _with_results(add(import_csv))
     options.add_argument("--output-path", required=True, help="folder for counts and quarantine")
 
+    options = _with_ledger(add(compact), "ledger", "folder of partial counts")
+    options.add_argument("--output-path", required=True, help="table to replace")
+    options.add_argument(
+        "--hourly-before", type=datetime.fromisoformat, help="keep only hours before this UTC time"
+    )
+
+    options = _with_ledger(add(repair), "ledger", "folder of partial counts")
+    options.add_argument("--output-path", required=True, help="table to replace")
+
+    options = add(show)
+    options.add_argument("table_path", help="folder of the table")
+    options.add_argument("--output-path", help="new folder for the rows, as Parquet")
+
     options = add(run)
     options.add_argument("name", choices=sorted(named_plans()), metavar="NAME", help="%(choices)s")
     options.add_argument("--data-dir", required=True, help="folder that holds the data sets")
@@ -183,13 +238,23 @@ def _with_topic(options: ArgumentParser) -> ArgumentParser:
     place.add_argument("--bootstrap-servers", default=DEFAULT_BOOTSTRAP_SERVERS, help="of Kafka")
     place.add_argument("--topic-folder", help="existing folder that stands in for the broker")
     options.add_argument("--topic", "--input-topic", default=DEFAULT_TOPIC, help="topic name")
+    options.add_argument(
+        "--segment-size",
+        type=int,
+        default=MESSAGES_PER_SEGMENT,
+        help="most messages in one file of a topic folder; batches hold whole files",
+    )
     return options
 
 
-def _with_stream(options: ArgumentParser, output: str, checkpoint: str) -> ArgumentParser:
+def _with_stream(
+    options: ArgumentParser, output: str | None = None, checkpoint: str | None = None
+) -> ArgumentParser:
     _with_topic(options)
-    options.add_argument("--output-path", default=output, help="folder for results and quarantine")
-    options.add_argument("--checkpoint-location", default=checkpoint, help="folder for progress")
+    options.add_argument("--output-path", default=output, required=not output, help="for results")
+    options.add_argument(
+        "--checkpoint-location", default=checkpoint, required=not checkpoint, help="for progress"
+    )
     options.add_argument("--batch-size", type=int, help="messages that make a batch")
     options.add_argument(
         "--max-wait", type=float, default=Batching.max_wait, help="seconds until a batch is cut"
@@ -197,6 +262,18 @@ def _with_stream(options: ArgumentParser, output: str, checkpoint: str) -> Argum
     return options
 
 
+def _with_ending(options: ArgumentParser) -> ArgumentParser:
+    options.add_argument("--duration", type=float, help="seconds to run for; else until stopped")
+    options.add_argument("--once", action="store_true", help="take what is there now, and end")
+    return options
+
+
+def _with_ledger(options: ArgumentParser, name: str, purpose: str) -> ArgumentParser:
+    options.add_argument(name, help=purpose)
+    options.add_argument("--ledger-format", choices=FORMATS, default="csv", help="of those counts")
+    return options
+
+
 def _with_results(options: ArgumentParser) -> ArgumentParser:
     options.add_argument(
         "results_path", nargs="?", default="./demo_output/results", help="CSV file or folder"
@@ -206,7 +283,7 @@ def _with_results(options: ArgumentParser) -> ArgumentParser:
 
 def _topic(spark: SparkSession, options: Namespace) -> Topic:
     if options.topic_folder:
-        topic = FolderTopic(spark, options.topic_folder, options.topic)
+        topic = FolderTopic(spark, options.topic_folder, options.topic, options.segment_size)
     else:
         topic = KafkaTopic(spark, options.bootstrap_servers, options.topic)
     topic.wait_until_available()
@@ -219,7 +296,28 @@ def _batching(options: Namespace) -> Batching:
 
 def _counting_stream(spark: SparkSession, options: Namespace) -> counting.CountingStream:
     places = (options.output_path, options.checkpoint_location)
-    return counting.CountingStream(_topic(spark, options), *places, options.format)
+    return counting.CountingStream(_topic(spark, options), *places, options.format, options.strict)
+
+
+def _keep_running(job: StreamJob, options: Namespace) -> None:
+    """A run that ends by itself takes in what is pending; one that is told to stop leaves it."""
+    with _stop_on_signal() as stop:
+        if not options.once:
+            job.follow(_batching(options), options.duration, stop)
+        if not stop.is_set():
+            job.drain(_batching(options), stop)
+
+
+def _ledger(spark: SparkSession, options: Namespace) -> DataFrame:
+    reader = file_reader(spark, options.ledger_format, LEDGER_SCHEMA)
+    return reader.load([options.ledger] if options.ledger else [])
+
+
+def _show_or_store(rows: DataFrame, options: Namespace) -> None:
+    if options.output_path:
+        file_writer(rows, "parquet").save(options.output_path)
+    else:
+        rows.show(truncate=60)
 
 
 @contextmanager

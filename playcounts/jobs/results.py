@@ -3,14 +3,14 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import period_start
 from playcounts.operators.counting import CHART_SIZE, merge_partials, top_genres
 from playcounts.operators.ranking import enumerate_rows
 from playcounts.schemas import COUNT_FIELDS, COUNT_KEY, COUNT_SCHEMA
-from playcounts.sources.results import DAMAGED, OK, read_result_files
+from playcounts.sources.results import DAMAGED, HEADER, OK, read_result_files
 from playcounts.storage.files import file_reader, file_writer
 from playcounts.storage.scratch import materialize_and_sum
 from playcounts.storage.tables import Table
@@ -39,6 +39,28 @@ def analyze_records(records: DataFrame, size: int = CHART_SIZE) -> Analysis:
     return Analysis(top_genres(tally.where(F.col("status") == OK), size), damaged)
 
 
+def audit_files(records: DataFrame, file: str = "file") -> DataFrame:
+    """Per file of result records that carry a status: how many are good, damaged or repeated.
+
+    A restart that appended records again shows as many ``repeated_plays``, which the analysis
+    counts twice. A few equal records also occur by chance.
+    """
+    copies = records.groupBy(file, "status", *COUNT_FIELDS).agg(F.count("*").alias("copies"))
+
+    def total(status: str, amount: Column) -> Column:
+        return F.sum(F.when(F.col("status") == status, amount).otherwise(0))
+
+    written, again = F.col("copies"), F.col("copies") - 1
+    return copies.groupBy(file).agg(
+        *(total(status, written).alias(f"{status}_records") for status in (OK, HEADER, DAMAGED)),
+        total(OK, again).alias("repeated_records"),
+        total(OK, written * F.col("count")).alias("plays"),
+        total(OK, again * F.col("count")).alias("repeated_plays"),
+        F.min("window_start").alias("first_window"),
+        F.max("window_start").alias("last_window"),
+    )
+
+
 def import_result_files(spark: SparkSession, results_path: str, output: str) -> DataFrame:
     """``import_results`` for the CSV files at a path; ``line_no`` counts each file's records."""
     numbered = enumerate_rows(read_result_files(spark, results_path), per=["file"])

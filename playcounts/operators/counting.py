@@ -46,14 +46,17 @@ def count_plays(
 
 
 @contextmanager
-def counts_and_rejects(messages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+def counts_and_rejects(
+    messages: DataFrame, strict: bool = False
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Minute counts per genre and the rejected messages, from one pass over the messages.
 
     Both come out of a single aggregation, in which plays fold into their minute while each reject
     stays a group of its own. Only that small result is kept while the two are written.
     """
     minute = period_start("played_at", MINUTE).alias("window_start")
-    with cached(decode_messages(messages).groupBy(minute, "genre", as_reject()).count()) as groups:
+    decoded = decode_messages(messages, strict)
+    with cached(decoded.groupBy(minute, "genre", as_reject()).count()) as groups:
         counts = groups.where(F.col("reject").isNull()).select(
             "window_start",
             plus_seconds("window_start", MINUTE).alias("window_end"),

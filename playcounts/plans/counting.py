@@ -1,11 +1,11 @@
 """The main flow: publish plays, count them per minute and genre, and rank the genres."""
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcounts.jobs.intake import backfill_counts
 from playcounts.jobs.publish import publish_records
+from playcounts.jobs.results import analyze_results
 from playcounts.operators.counting import count_plays, label_windows
 from playcounts.operators.decoding import timed_plays, with_record
 from playcounts.plans.sql_terms import STREAMED, TIMED, window_labels
@@ -15,6 +15,7 @@ from playcounts.sources.datasets import read_messages, read_records, replay_mess
 from playcounts.sources.topics import MESSAGES_PER_SEGMENT, Batching, FolderTopic
 from playcounts.storage.scratch import scratch_folder
 from playcounts.streaming.counting import CountingStream, count_and_rank, publish_and_count
+from playcounts.streaming.drill import crash_after_storing
 
 
 def publish_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,26 +77,14 @@ def stream_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = scratch_folder(spark, "restart")
     topic, batching = replay_messages(spark, data_dir, work)
-    notice = "broken off by the restart drill"
 
     def fresh_start() -> CountingStream:
         return CountingStream(topic, f"{work}/output", f"{work}/checkpoint", "parquet")
 
-    def break_off(_: DataFrame, batch_id: int) -> None:
-        if batch_id == 1:
-            raise RuntimeError(notice)
-
-    stream = fresh_start()
-    stream.after_batch = break_off
-    try:
-        stream.drain(batching)
-    except StreamingQueryException as failure:
-        if notice not in str(failure):
-            raise
+    crash_after_storing(fresh_start(), batching, batch_id=1)
     for _ in range(2):
-        stream = fresh_start()
-        stream.drain(batching)
-    return stream.counts()
+        fresh_start().drain(batching)
+    return fresh_start().counts()
 
 
 SUMMED_LEDGER_SQL = f"""
@@ -119,6 +108,26 @@ TOPIC_TOP_GENRES_SQL = f"""
     FROM streamed GROUP BY genre QUALIFY position <= 20"""
 
 
+def analyze_streamed_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into CSV results, and run the analysis on those files.
+
+    As in all CSV results, the analysis takes an empty genre for a missing one.
+    """
+    work = scratch_folder(spark, "analysis")
+    topic, batching = replay_messages(spark, data_dir, work)
+    stream = CountingStream(topic, f"{work}/output", f"{work}/checkpoint")
+    stream.drain(batching)
+    return analyze_results(spark, stream.ledger.path).ranking
+
+
+STREAMED_RESULTS_TOP_GENRES_SQL = f"""
+    WITH {STREAMED},
+    totals AS (SELECT nullif(genre, '') AS label, count(*) AS plays FROM streamed GROUP BY ALL)
+    SELECT row_number() OVER (ORDER BY plays DESC, label NULLS FIRST)::INT AS position,
+           label AS genre, plays AS total_plays
+    FROM totals QUALIFY position <= 20"""
+
+
 def backfill_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the counts from the whole topic, twice onto one table, which the rerun leaves equal."""
     messages, output = read_messages(spark, data_dir), scratch_folder(spark, "backfill")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playcounts.jobs.history import PlayHistory
 from playcounts.jobs.intake import audit_timestamps, sort_messages
 from playcounts.operators.decoding import split_rejects
+from playcounts.operators.recovery import recover_plays
 from playcounts.plans.sql_terms import STREAMED, TIMED
 from playcounts.reports import record_quality, topic_health
 from playcounts.sources.datasets import read_genre_list, read_messages, read_records
@@ -35,6 +36,12 @@ REJECTED_MESSAGES_SQL = f"""
     FROM messages WHERE reason IS NOT NULL"""
 
 
+def recover_quarantined_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays that a more lenient reading saves from the rejected messages."""
+    _, rejects = split_rejects(read_messages(spark, data_dir))
+    return recover_plays(rejects)
+
+
 def strict_timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many archived records have a time with a zone, without one, or none that is valid."""
     return audit_timestamps(read_records(spark, data_dir), scratch_folder(spark, "refused-times"))
@@ -101,6 +108,38 @@ MESSAGE_ACCOUNTS_SQL = f"""
     FROM copies GROUP BY partition_id"""
 
 
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of offsets that the copy of the topic lacks, to ask the broker for them again."""
+    return topic_health.offset_gaps(read_messages(spark, data_dir))
+
+
+OFFSET_GAPS_SQL = """
+    SELECT partition_id,
+           lag(msg_offset) OVER (PARTITION BY partition_id ORDER BY msg_offset) + 1 AS first_missing,
+           msg_offset - 1 AS last_missing, msg_offset - first_missing AS missing_offsets
+    FROM play_messages QUALIFY missing_offsets > 0"""
+
+
+def topic_archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how many plays have reached only the topic, only the archive, or both."""
+    messages, records = read_messages(spark, data_dir), read_records(spark, data_dir)
+    return topic_health.archive_coverage(messages, records)
+
+
+ARCHIVE_COVERAGE_SQL = f"""
+    WITH {TIMED}, {STREAMED},
+    archived AS (SELECT user_id, track_id, genre, played_at FROM timed),
+    received AS (SELECT user_id, track_id, genre, played_at FROM streamed),
+    placed AS (
+        SELECT played_at, 'both' AS place FROM (FROM archived INTERSECT FROM received)
+        UNION ALL SELECT played_at, 'topic' FROM (FROM received EXCEPT FROM archived)
+        UNION ALL SELECT played_at, 'archive' FROM (FROM archived EXCEPT FROM received))
+    SELECT date_trunc('hour', played_at) AS hour_start, count(*) FILTER (place = 'both') AS in_both,
+           count(*) FILTER (place = 'topic') AS only_in_topic,
+           count(*) FILTER (place = 'archive') AS only_in_archive
+    FROM placed GROUP BY hour_start"""
+
+
 def lateness_allowance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays and result rows that each waiting time for late data would lose."""
     return topic_health.lateness_losses(read_messages(spark, data_dir))

@@ -59,6 +59,26 @@ IMPORTED_RESULTS_SQL = f"""
     FROM result_lines LEFT JOIN good USING (file_id, line_no)"""
 
 
+def result_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each CSV result file, what it covers and how much of it is damaged or repeated."""
+    return results.audit_files(parse_result_lines(read_result_lines(spark, data_dir)), "file_id")
+
+
+RESULT_FILE_AUDIT_SQL = f"""
+    WITH marked AS (
+        SELECT *, status = 'ok' AND row_number() OVER (
+            PARTITION BY file_id, window_start, window_end, genre, count) > 1 AS is_repeat
+        FROM ({IMPORTED_RESULTS_SQL}))
+    SELECT file_id, count(*) FILTER (status = 'ok') AS ok_records,
+           count(*) FILTER (status = 'header') AS header_records,
+           count(*) FILTER (status = 'damaged') AS damaged_records,
+           count(*) FILTER (is_repeat) AS repeated_records,
+           coalesce(sum(count), 0)::BIGINT AS plays,
+           sum(if(is_repeat, count, 0))::BIGINT AS repeated_plays,
+           min(window_start) AS first_window, max(window_start) AS last_window
+    FROM marked GROUP BY file_id"""
+
+
 def export_counts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the merged ledger as CSV, and return the files read back."""
     path = f"{scratch_folder(spark, 'export')}/counts"

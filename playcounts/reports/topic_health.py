@@ -2,15 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcounts.functions.payloads import payload_digest
-from playcounts.functions.times import HOUR, MINUTE, arrived_late, period_start, seconds_between
+from playcounts.functions.times import (
+    HOUR,
+    MINUTE,
+    arrived_late,
+    floor_div,
+    period_start,
+    seconds_between,
+)
 from playcounts.operators.counting import count_plays
-from playcounts.operators.decoding import REJECT_REASONS, decode_messages, message_plays
-from playcounts.operators.ranking import with_row_number
-from playcounts.schemas import MESSAGE_KEY
+from playcounts.operators.decoding import (
+    REJECT_REASONS,
+    decode_messages,
+    message_plays,
+    timed_plays,
+)
+from playcounts.operators.ranking import ROWS_PER_BLOCK, with_row_number
+from playcounts.schemas import MESSAGE_KEY, PLAY_FIELDS
 
 ALLOWANCE_MINUTES = (0, 1, 5, 10, 60, 1440)
 
@@ -71,6 +83,49 @@ def account_for_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """Each range of offsets that has no message, between two messages of a partition.
+
+    Neighbours are found inside blocks of offsets and then between the ends of the blocks, so no
+    task sorts a whole partition.
+    """
+    offset = F.col("msg_offset")
+    placed = messages.select(*MESSAGE_KEY, floor_div(offset, ROWS_PER_BLOCK).alias("block"))
+    in_block = F.lag(offset).over(Window.partitionBy("partition_id", "block").orderBy(offset))
+    in_earlier_block = F.lag("last").over(Window.partitionBy("partition_id").orderBy("block"))
+    blocks = placed.groupBy("partition_id", "block").agg(
+        F.min(offset).alias("first"), F.max(offset).alias("last")
+    )
+    return (
+        placed.select("partition_id", in_block.alias("before"), offset)
+        .union(blocks.select("partition_id", in_earlier_block, "first"))
+        .where(F.col("before") + 1 < offset)
+        .select(
+            "partition_id",
+            (F.col("before") + 1).alias("first_missing"),
+            (offset - 1).alias("last_missing"),
+            (offset - F.col("before") - 1).alias("missing_offsets"),
+        )
+    )
+
+
+def archive_coverage(messages: DataFrame, records: DataFrame) -> DataFrame:
+    """Per hour of play time, the different plays that are in the topic, the archive or both."""
+    in_topic, in_archive = F.col("in_topic"), F.col("in_archive")
+    streamed = message_plays(messages).select(*PLAY_FIELDS, F.lit(True).alias("is_message"))
+    return (
+        streamed.unionByName(timed_plays(records).withColumn("is_message", F.lit(False)))
+        .groupBy(*PLAY_FIELDS)
+        .agg(F.max("is_message").alias("in_topic"), (~F.min("is_message")).alias("in_archive"))
+        .groupBy(period_start("played_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count_if(in_topic & in_archive).alias("in_both"),
+            F.count_if(~in_archive).alias("only_in_topic"),
+            F.count_if(~in_topic).alias("only_in_archive"),
+        )
+    )
+
+
 def lateness_losses(messages: DataFrame, minutes: Sequence[int] = ALLOWANCE_MINUTES) -> DataFrame:
     """What would be lost if minutes were closed after each of the given waiting times."""
     lost = {allowance: f"lost_after_{allowance}" for allowance in minutes}

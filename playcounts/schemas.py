@@ -21,3 +21,4 @@ MESSAGE_SCHEMA = "partition_id BIGINT, msg_offset BIGINT, received_at TIMESTAMP,
 COUNT_KEY = ("window_start", "window_end", "genre")
 COUNT_FIELDS = (*COUNT_KEY, "count")
 COUNT_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, genre STRING, count BIGINT"
+LEDGER_SCHEMA = f"batch_id BIGINT, {COUNT_SCHEMA}"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playcounts.schemas import COUNT_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA
+from playcounts.schemas import LEDGER_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA
 from playcounts.sources.topics import Batching, Topic, replay
 
 RESULT_LINE_SCHEMA = "file_id BIGINT, line_no BIGINT, line STRING"
@@ -34,7 +34,7 @@ def replay_messages(
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """``count_ledger``: partial counts per batch, minute and genre."""
-    return _read(spark, data_dir, "count_ledger", f"batch_id BIGINT, {COUNT_SCHEMA}")
+    return _read(spark, data_dir, "count_ledger", LEDGER_SCHEMA)
 
 
 def read_result_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ columns are filled for ``ok`` records only. Older writers spelled a null and an
 so here both are null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcounts.functions.times import matches, read_as_utc
+from playcounts.functions.times import WINDOW_FORMAT, matches, read_as_utc
 from playcounts.operators.decoding import with_parsed
 from playcounts.schemas import COUNT_FIELDS
 from playcounts.storage.files import CSV_DIALECT, Location
@@ -19,35 +21,26 @@ HEADER_LINE = ",".join(COUNT_FIELDS)
 
 _TIME = r"(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
 _COUNT = r"\d{1,12}"
+_GENRE = r'(?:[^",][^,]*|"(?:[^"]++|"")*+"|)'
+_RECORD = f'(?:{_TIME}|"{_TIME}"),(?:{_TIME}|"{_TIME}"),{_GENRE},(?:{_COUNT}|"{_COUNT}")'
 
 
-def _with_status(records: DataFrame, has_four_fields: Column) -> DataFrame:
-    """Check and type the four count columns, which come as the texts of a ``line``'s fields."""
-    start, end, genre, count = map(F.col, COUNT_FIELDS)
+def _with_status(records: DataFrame, is_well_formed: Column, texts: Sequence[Column]) -> DataFrame:
+    """Add the status, and the four count columns typed from the texts of a ``line``'s fields."""
+    start, end, genre, count = texts
     typed = F.struct(
-        F.when(matches(start, _TIME), read_as_utc(start)).alias("window_start"),
-        F.when(matches(end, _TIME), read_as_utc(end)).alias("window_end"),
-        F.nullif(genre, F.lit("")).alias("genre"),
-        F.when(has_four_fields & matches(count, _COUNT), count.try_cast("bigint")).alias("count"),
-    )
-    is_ok = (
-        F.col("typed.window_start").isNotNull()
-        & F.col("typed.window_end").isNotNull()
-        & F.col("typed.count").isNotNull()
+        read_as_utc(start).alias("window_start"),
+        read_as_utc(end).alias("window_end"),
+        genre.alias("genre"),
+        count.try_cast("bigint").alias("count"),
     )
+    is_ok = F.col("typed.window_start").isNotNull() & F.col("typed.window_end").isNotNull()
     is_header = F.col("line") == HEADER_LINE
     columns = {"status": F.when(is_ok, OK).when(is_header, HEADER).otherwise(DAMAGED)}
     columns |= {name: F.when(is_ok, F.col("typed")[name]) for name in COUNT_FIELDS}
-    return with_parsed(records, "typed", typed).withColumns(columns).drop("typed")
-
-
-def _unquote(field: Column) -> Column:
-    """The text of one CSV field, or null if this is more than one field or its quotes are off."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    closed = field.like('"%"') & ~F.replace(inner, F.lit('""')).contains('"')
-    return F.when(~field.startswith('"'), F.when(~field.contains(","), field)).when(
-        closed, F.replace(inner, F.lit('""'), F.lit('"'))
-    )
+    columns["genre"] = F.nullif(columns["genre"], F.lit(""))
+    parsed = with_parsed(records, "typed", F.when(is_well_formed, typed))
+    return parsed.withColumns(columns).drop("typed")
 
 
 def parse_result_lines(lines: DataFrame) -> DataFrame:
@@ -56,19 +49,21 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
     Only the genre can hold a comma, so it is whatever lies between the second comma and the last.
     A line is judged on its own and cannot spoil another.
     """
-    line = F.col("line")
-    times, last = F.substring_index(line, ",", 2), F.substring_index(line, ",", -1)
+    line, times, last, field = map(F.col, ("line", "times", "last", "field"))
+    quote = F.lit('"')
     between = F.length(line) - F.length(times) - F.length(last) - 2
-    fields = (
-        F.substring_index(times, ",", 1),
-        F.substring_index(times, ",", -1),
-        F.when(between >= 0, line.substr(F.length(times) + 2, between)),
-        last,
+    cut = lines.withColumns(
+        {"times": F.substring_index(line, ",", 2), "last": F.substring_index(line, ",", -1)}
+    ).withColumn("field", line.substr(F.length(times) + 2, between))
+    bare_times = F.replace(times, quote)
+    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), quote)
+    texts = (
+        F.left(bare_times, F.lit(len(WINDOW_FORMAT))),
+        F.substring(bare_times, len(WINDOW_FORMAT) + 2, len(WINDOW_FORMAT)),
+        F.when(field.startswith(quote), unquoted).otherwise(field),
+        F.replace(last, quote),
     )
-    texts = lines.withColumns(dict(zip(COUNT_FIELDS, fields, strict=True))).withColumns(
-        {name: _unquote(F.col(name)) for name in COUNT_FIELDS}
-    )
-    return _with_status(texts, has_four_fields=F.col("genre").isNotNull())
+    return _with_status(cut, matches(line, _RECORD), texts).drop("times", "last", "field")
 
 
 def read_result_files(spark: SparkSession, path: str) -> DataFrame:
@@ -93,5 +88,8 @@ def read_result_files(spark: SparkSession, path: str) -> DataFrame:
     rejoined = F.array_join(F.array(*COUNT_FIELDS), ",", "")
     line = F.coalesce(F.regexp_replace("misshapen", r"\r?\n?\z", ""), rejoined)
     texts = with_parsed(records, "line", line).where(F.col("line") != "")
-    checked = _with_status(texts, has_four_fields=F.col("misshapen").isNull())
+    start, end, genre, count = map(F.col, COUNT_FIELDS)
+    has_shapes = matches(start, _TIME) & matches(end, _TIME) & matches(count, _COUNT)
+    is_well_formed = F.col("misshapen").isNull() & has_shapes
+    checked = _with_status(texts, is_well_formed, (start, end, genre, count))
     return checked.select("file", "line", "status", *COUNT_FIELDS)

@@ -242,12 +242,13 @@ def replay(
     """The Parquet table of messages at a path as a topic, and a batching of so many ``batches``.
 
     Nobody waits for the single batches of a replay, so a few large ones are the cheapest way
-    through. A table with enough files is streamed where it lies. Otherwise, or if the messages must
-    come ``in_order`` of arrival, they are first cut into segments in the folder ``work``.
+    through. A flat folder with enough files is streamed where it lies. Otherwise, or if the messages
+    must come ``in_order`` of arrival, they are first cut into segments in the folder ``work``.
     """
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    if len(messages.inputFiles()) >= batches and not in_order:
-        root, _, name = path.rstrip("/").rpartition("/")
+    root, _, name = path.rstrip("/").rpartition("/")
+    folders = [file.split("/")[-2] for file in messages.inputFiles()]
+    if len(folders) >= batches and set(folders) == {name} and not in_order:
         topic = FolderTopic(spark, root or ".", name)
     else:
         batch_size = max(1, math.ceil(messages.count() / batches))

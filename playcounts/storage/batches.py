@@ -17,6 +17,7 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self.path = path
         self._folder = Location(spark, path)
+        self._folder.make_folder()
         self._format = file_format
         self._reader = file_reader(spark, file_format, f"{schema}, batch_id BIGINT")
 
@@ -37,4 +38,4 @@ class BatchFolder:
 
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
-        return self._reader.load([self.path] if self._folder.exists() else [])
+        return self._reader.load(self.path)

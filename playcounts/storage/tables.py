@@ -31,6 +31,12 @@ Load = int | str
 # How many further versions a replaced folder stays on disk, for the readers still using it.
 VERSIONS_KEPT = 20
 
+# A part that has been added to so many times is rewritten as one, so that small files do not pile up.
+FOLDERS_PER_PART = 32
+
+# The most rows of a load for which an 8-byte hash of each key is broadcast.
+BROADCAST_KEYS = 1_000_000
+
 _PART = "part"
 _WHOLE = "all"
 
@@ -45,6 +51,19 @@ def by_hour(instant: str) -> Column:
     return F.format_string("%sT%02d", by_day(instant), utc_hour(instant))
 
 
+def _lacking_in(stored: DataFrame, rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """Those of the ``size`` rows whose key is not stored.
+
+    For a small load, stored rows that cannot match are dropped in the scan instead of shuffled.
+    """
+    if size <= BROADCAST_KEYS:
+        wanted = F.broadcast(rows.select(F.xxhash64(*key).alias("wanted")))
+        stored = stored.join(wanted, F.xxhash64(*key) == F.col("wanted"), "left_semi")
+    stored = stored.select([F.col(name).alias(f"stored_{name}") for name in key])
+    same_key = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key]
+    return rows.join(stored, same_key, "left_anti")
+
+
 @dataclass
 class _Version:
     """What a table consists of at one moment."""
@@ -104,7 +123,7 @@ class Table:
         """The names of the parts that the rows belong to: one per day, for a table by day."""
         if not self._is_divided:
             return [_WHOLE]
-        return sorted(row[0] for row in rows.select(self._part).distinct().collect())
+        return sorted(self._rows_per_part(rows))
 
     def last_batch(self) -> int | None:
         """The id of the last streaming batch applied, if any."""
@@ -146,21 +165,27 @@ class Table:
         return parts
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
-        """Add the rows whose key the table lacks, without rewriting any. Null equals null.
+        """Add the rows whose key the table lacks, as new files. Null equals null.
 
         The rows must differ in their key, and a key must always fall into the same part. They are
-        read twice, so cache them if they are costly.
+        read more than once, so cache them if they are costly.
         """
         version = self._current()
         if version.has_applied(load):
             return
-        if version.folders:
-            stored = self._read(version, self.parts_of(rows), rows.schema)
-            same_key = [rows[name].eqNullSafe(stored[name]) for name in key]
-            rows = rows.join(stored, same_key, "left_anti")
-        written = self._write(rows)
-        grown = {part: version.folders.get(part, []) + new for part, new in written.items()}
-        self._commit(version, version.folders | grown, rows.schema, load)
+        folders = dict(version.folders)
+        if folders:
+            sizes = self._rows_per_part(rows)
+            stored = self._read(version, sizes, rows.schema)
+            rows = _lacking_in(stored, rows, key, sum(sizes.values()))
+            if crowded := [part for part in sizes if len(folders.get(part, ())) >= FOLDERS_PER_PART]:
+                rows = rows.unionByName(self._read(version, crowded, rows.schema))
+                folders = {part: folders[part] for part in folders.keys() - crowded}
+        grown = {part: folders.get(part, []) + new for part, new in self._write(rows).items()}
+        self._commit(version, folders | grown, rows.schema, load)
+
+    def _rows_per_part(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self._part).count().collect())
 
     def _current(self) -> _Version:
         versions = self._root / "versions"

@@ -32,16 +32,25 @@ class CountingStream(BatchwiseJob):
     """Appends each batch's own counts per minute and genre to the ledger ``output/results``.
 
     A minute that spans several batches has a partial count in each. Messages that hold no play go
-    to ``output/quarantine`` with their reason, and the stream goes on.
+    to ``output/quarantine`` with their reason, and the stream goes on. If it is ``strict``, so do
+    plays whose time is a bare date.
     """
 
-    def __init__(self, topic: Topic, output: str, checkpoint: str, file_format: str = "csv"):
+    def __init__(
+        self,
+        topic: Topic,
+        output: str,
+        checkpoint: str,
+        file_format: str = "csv",
+        strict: bool = False,
+    ):
+        self._strict = strict
         self.ledger = BatchFolder(topic.spark, f"{output}/results", COUNT_SCHEMA, file_format)
         self.quarantine = BatchFolder(topic.spark, f"{output}/quarantine", REJECT_SCHEMA)
         super().__init__(topic, checkpoint, [self.ledger, self.quarantine])
 
     def store(self, messages: DataFrame, batch_id: int) -> None:
-        with counts_and_rejects(messages) as (counts, rejects):
+        with counts_and_rejects(messages, self._strict) as (counts, rejects):
             self.ledger.add(batch_id, counts)
             self.quarantine.add(batch_id, rejects)
 

@@ -8,8 +8,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,18 +66,6 @@ def topic_of(spark, root, *deliveries):
     return topic
 
 
-def crash_after_storing(job, batch_id):
-    """Run a stream until that batch is stored, and fail before its progress is recorded."""
-
-    def crash(_, stored):
-        if stored == batch_id:
-            raise RuntimeError("crash staged by the test")
-
-    job.after_batch = crash
-    with pytest.raises(StreamingQueryException, match="staged by the test"):
-        job.drain(ONE_BY_ONE)
-
-
 def rows_of(result, *columns):
     """The rows as tuples in a list, with times as instants."""
     table = (result.select(*columns) if columns else result).toArrow()

@@ -44,6 +44,22 @@ def test_from_stored_records_to_ranking_export_and_import(spark, run, tmp_path):
     assert "|ok|2|" in run("import-csv @/export --output-path @/imported")
 
 
+def test_the_results_of_a_stream_feed_upkeep_and_a_live_view(spark, run, tmp_path):
+    records_of(spark, [record()] * 4).coalesce(1).write.parquet(str(tmp_path / "records"))
+    topic = "--topic-folder @ --segment-size 2"
+    run(f"produce {topic} --records @/records --unlimited")
+    run(f"stream {topic} --output-path @/out --checkpoint-location @/at --batch-size 2 --once")
+    run("compact @/out/results --output-path @/table")
+    assert "|pop|4|2|" in run("show @/table")
+    run("compact @/out/results --output-path @/table --hourly-before 2026-01-01")
+    assert "|hour|" in run("show @/table")
+    run("repair @/out/results --output-path @/table")
+    assert run("show @/table").count("|pop|2|1|") == 2
+    places = "--output-path @/ranking --checkpoint-location @/ranked"
+    run(f"live genre-ranking {topic} {places} --ledger @/out/results --once")
+    assert "|pop|8|4|1|" in run("show @/ranking")
+
+
 def test_generated_plays_are_ranked_and_backfilled(spark, run, tmp_path):
     run("produce --topic-folder @ --rate 1000 --total 25")
     printed = run("rank --topic-folder @ --output-path @/out --checkpoint-location @/at --top 1")

@@ -8,10 +8,10 @@ from playcounts.jobs.publish import publish_records
 from playcounts.sources.topics import Batching
 from playcounts.storage.batches import BatchFolder
 from playcounts.streaming.counting import CountingStream, count_and_rank, publish_and_count
+from playcounts.streaming.drill import crash_after_storing
 from tests.support import (
     ONE_BY_ONE,
     at,
-    crash_after_storing,
     messages_of,
     payload,
     record,
@@ -59,7 +59,7 @@ def test_each_batch_appends_its_own_counts_and_rejects(topic, start, tmp_path):
 
 @pytest.mark.parametrize("batch_id", [0, 2])
 def test_a_crash_neither_loses_nor_doubles_plays(topic, start, batch_id):
-    crash_after_storing(start(topic), batch_id)
+    assert crash_after_storing(start(topic), ONE_BY_ONE, batch_id)
     for _ in range(2):
         stream = start(topic)
         stream.drain(ONE_BY_ONE)

@@ -3,7 +3,8 @@ import random
 
 from playcounts.functions.payloads import encode_payload
 from playcounts.operators.decoding import decode_messages, split_rejects, with_record
-from playcounts.schemas import RECORD_FIELDS
+from playcounts.operators.recovery import recover_plays
+from playcounts.schemas import PLAY_FIELDS, RECORD_FIELDS
 from tests import awkward
 from tests.support import NOON, bag, messages_of, payload, records_of, rows_of
 
@@ -72,3 +73,25 @@ def test_each_message_is_a_play_or_a_reject(spark):
         (0, 1, NOON, "bad_timestamp", bare_date),
         (0, 2, NOON, "bad_json", b"{"),
     ]
+
+
+def test_plays_come_back_from_every_fault_that_leaves_no_doubt(spark):
+    # The faults are made up for the test.
+    times = {"": "2025-11-03T12:00", "epoch_seconds": "1762171200", "day_first": "03.11.2025 12:00"}
+    genre = 'café "7" $1 ' + "\\long" * 2_000
+    values, expected = [], []
+    for time_repair, time in times.items():
+        fields = dict(zip(RECORD_FIELDS, ("u1", None, genre, time)))
+        payloads = {
+            "": json.dumps(fields).encode(),
+            "latin_1": json.dumps(fields, ensure_ascii=False).encode("latin-1"),
+            "list": json.dumps(list(fields.values())).encode(),
+            "closing_brace": json.dumps(fields).encode()[:-1],
+        }
+        for payload_repair, value in payloads.items():
+            values.append(value)
+            if repairs := f"{payload_repair},{time_repair}".strip(","):
+                expected.append((repairs, "u1", None, genre, NOON))
+    beyond_repair = [None, b"", b"\x00\xff", payload()[:-5], b'{"timestamp": "31.11.2025"}', b"{}"]
+    _, rejects = split_rejects(messages_of(spark, values + beyond_repair))
+    assert rows_of(recover_plays(rejects), "repairs", *PLAY_FIELDS) == expected

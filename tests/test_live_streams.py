@@ -2,6 +2,7 @@
 
 import pytest
 
+from playcounts.streaming.drill import crash_after_storing
 from playcounts.streaming.final_counts import FinalCountStream
 from playcounts.streaming.live_charts import (
     GenreRankingStream,
@@ -14,7 +15,6 @@ from tests.support import (
     ONE_BY_ONE,
     at,
     counts_of,
-    crash_after_storing,
     messages_of,
     payload,
     record,
@@ -36,7 +36,7 @@ def watch(spark, tmp_path, places):
     def views(job_type, view, first, second, **settings):
         topic = topic_of(spark, tmp_path, first, second)
         job = job_type(topic, *places, **settings)
-        crash_after_storing(job, 0)
+        assert crash_after_storing(job, ONE_BY_ONE, batch_id=0)
         after_first = sorted(rows_of(view(job)))
         job = job_type(topic, *places, **settings)
         job.drain(ONE_BY_ONE)

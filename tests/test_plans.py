@@ -12,6 +12,7 @@ STATEMENTS = {
     counting.stream_restart_after_stop: counting.SUMMED_LEDGER_SQL,
     counting.timed_publish_and_count: counting.ARCHIVE_MINUTE_COUNTS_SQL,
     counting.topic_to_top_genres: counting.TOPIC_TOP_GENRES_SQL,
+    counting.analyze_streamed_results: counting.STREAMED_RESULTS_TOP_GENRES_SQL,
     counting.backfill_topic_counts: counting.COUNTS_BY_DAY_SQL,
     counting.minute_genre_counts: counting.ARCHIVE_MINUTE_COUNTS_SQL,
     counting.partial_counts_by_batch: counting.COUNTS_BY_BATCH_SQL,
@@ -20,12 +21,15 @@ STATEMENTS = {
     intake.strict_timestamp_audit: intake.TIMESTAMP_VERDICTS_SQL,
     intake.merge_new_plays: intake.PLAY_HISTORY_SQL,
     intake.message_accounting: intake.MESSAGE_ACCOUNTS_SQL,
+    intake.topic_offset_gaps: intake.OFFSET_GAPS_SQL,
+    intake.topic_archive_coverage: intake.ARCHIVE_COVERAGE_SQL,
     intake.lateness_allowance_report: intake.LATENESS_LOSSES_SQL,
     intake.play_field_profile: intake.FIELD_PROFILE_SQL,
     intake.genre_label_audit: intake.GENRE_LABELS_SQL,
     intake.fill_missing_genres: intake.FILLED_GENRES_SQL,
     upkeep.analyze_top_genres: upkeep.RESULTS_TOP_GENRES_SQL,
     upkeep.import_result_csv: upkeep.IMPORTED_RESULTS_SQL,
+    upkeep.result_file_audit: upkeep.RESULT_FILE_AUDIT_SQL,
     upkeep.export_counts_csv: upkeep.EXPORTED_COUNTS_SQL,
     upkeep.merge_partial_counts: upkeep.COMPACTED_LEDGER_SQL,
     upkeep.repair_replayed_batches: upkeep.REPAIRED_LEDGER_SQL,

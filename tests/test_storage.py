@@ -71,11 +71,23 @@ def test_rows_that_fail_their_check_are_never_published(spark, table):
     assert stored(table) == [(TODAY, 1), (TOMORROW, 2)]
 
 
-def test_only_missing_rows_are_inserted_and_null_equals_null(spark, table):
+@pytest.mark.parametrize("limit", [0, 100])
+def test_only_missing_rows_are_inserted_and_null_equals_null(spark, table, monkeypatch, limit):
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", limit)
     table.insert_missing(counts_of(spark, [(TODAY, None, 8), (TODAY, "", 9)]), COUNT_KEY)
     assert stored(table) == [(TODAY, 1), (TODAY, 9), (TOMORROW, 2)]
 
 
+def test_a_part_that_is_often_added_to_is_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_PART", 2)
+    files = []
+    for count in (3, 4):
+        table.insert_missing(counts_of(spark, [(TODAY, str(count), count)]), COUNT_KEY)
+        files.append(len(table.read(["2025-11-03"]).inputFiles()))
+    assert files == [2, 1]
+    assert stored(table) == [(TODAY, 1), (TODAY, 3), (TODAY, 4), (TOMORROW, 2)]
+
+
 def test_a_table_can_be_divided_by_hour(spark, tmp_path):
     hourly = Table(spark, str(tmp_path), by_hour("window_start"))
     hourly.replace(counts_of(spark, [(at(-1), "pop", 1), (at(), "pop", 1)]))

@@ -90,3 +90,9 @@ def test_a_table_is_copied_only_if_it_has_too_few_files(spark, tmp_path, files,
     assert len(job.batches) == 3
     assert sorted(offset for batch in job.batches for offset in batch) == list(range(30))
     assert (tmp_path / "work").exists() == is_copied
+
+
+def test_a_replay_keeps_columns_that_are_stored_as_folder_names(spark, tmp_path):
+    messages_of(spark, [b"{}"] * 30).write.parquet(f"{tmp_path}/table", partitionBy="partition_id")
+    topic, _ = replay(spark, f"{tmp_path}/table", f"{tmp_path}/work")
+    assert rows_of(topic.read(), "partition_id") == [(0,)] * 30
