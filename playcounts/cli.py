@@ -1,4 +1,4 @@
-"""The command line. Master, memory and connectors come from ``spark-submit`` or Spark's defaults."""
+"""The command line. Master, memory and connectors are set through ``spark-submit``."""
 
 import logging
 import signal

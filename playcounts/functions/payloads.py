@@ -1,8 +1,8 @@
 """The JSON payload of a message: from a play record to bytes and back.
 
 Decoding is most of the work of any job on the topic. Nearly all payloads are plain: the four fields
-in order, as ASCII strings without escapes. Cutting a field out of those takes a fraction of the
-time that setting up a JSON parser does, so only the other payloads are parsed.
+in order, as ASCII strings without escapes. Cutting a field out of those is cheaper than setting
+up a JSON parser, so only the other payloads are parsed.
 """
 
 from pyspark.sql import Column
@@ -38,7 +38,8 @@ def parse_unless_plain(value: Column) -> Column:
     wrapped = F.concat(
         F.lit('{"items":['), text, F.lit(',{"user_id":"'), _seal(value), F.lit('"}]}')
     )
-    return F.when(~matches(text, _PLAIN_OBJECT), F.from_json(wrapped, _WRAPPER_SCHEMA, _STRICT_JSON))
+    is_plain = matches(text, _PLAIN_OBJECT)
+    return F.when(~is_plain, F.from_json(wrapped, _WRAPPER_SCHEMA, _STRICT_JSON))
 
 
 def parsed_record(value: Column, parsed: Column) -> Column:

@@ -43,7 +43,8 @@ def _learn_risk(examples: DataFrame) -> Column:
             F.col("lapsed").cast("double").alias("label"),
         )
     )
-    terms = (F.col("habits")[place] * float(weight) for place, weight in enumerate(model.coefficients))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("habits")[place] * weight for place, weight in enumerate(weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
@@ -90,7 +91,7 @@ def _cases(plays: DataFrame, cutoff: datetime, recent_days: int, horizon_days: i
 
 
 def ranking_quality(predictions: DataFrame) -> float | None:
-    """The chance that a lapsed listener has a higher risk than another: the area under the ROC curve.
+    """The area under the ROC curve: how often a lapsed listener has a higher risk than another.
 
     None unless there are listeners of both kinds.
     """

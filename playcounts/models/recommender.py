@@ -34,8 +34,8 @@ def suggest(history: DataFrame, count: int = SUGGESTIONS) -> Suggestions:
     """The ``count`` best tracks that each listener has not played, or all such if there are fewer.
 
     A track's personal score is the number of listeners in the scene who play it, plus its share of
-    all listeners. That share is below one listener, so it settles ties and takes over where the scene
-    has nothing left to offer. The popular list, the baseline to beat, goes by the share alone.
+    all listeners. That share is below one listener, so it settles ties and takes over where the
+    scene has nothing left to offer. The popular list, the baseline to beat, goes by the share alone.
 
     Every track is in the running, but no listener is paired with every track: of a sorted chart, a
     listener with n tracks needs only the first n + ``count`` places.
@@ -50,10 +50,11 @@ def suggest(history: DataFrame, count: int = SUGGESTIONS) -> Suggestions:
         F.lit(None).alias("chart"), "track_id", F.lit(0).alias("count"), "degree"
     )
     share = F.col("degree") / (scenes.listeners.key_count + 1)
+    personal = (F.col("count") + share).alias("personal")
     entries = materialize(
         scenes.tracks.join(audiences, columns={"degree": "degree"})
         .unionByName(overall)
-        .select("chart", "track_id", (F.col("count") + share).alias("personal"), share.alias("popular"))
+        .select("chart", "track_id", personal, share.alias("popular"))
     )
     charts = materialize(enumerate_rows(entries.orderBy("chart", F.desc("personal"), "track_id")))
 
@@ -77,7 +78,7 @@ def suggest(history: DataFrame, count: int = SUGGESTIONS) -> Suggestions:
 def _places_to_consider(
     listeners: DataFrame, charts: DataFrame, track_count: int, count: int
 ) -> DataFrame:
-    """For each listener, the ``row_no`` of the leading places of their scene's and the overall chart.
+    """Per listener, each ``row_no`` that leads their scene's chart or the overall one.
 
     The overall chart sorts first, so it has the rows from 0.
     """

@@ -31,7 +31,9 @@ def find_scenes(records: DataFrame, sweeps: int = SWEEPS) -> Scenes:
     """
     ties = materialize(listened(records))
     listeners, tracks = propagate_labels(ties, "user_id", "track_id", sweeps)
-    return Scenes(ties, Lookup(listeners, "user_id", "degree"), Lookup(tracks, "track_id", "degree"))
+    return Scenes(
+        ties, Lookup(listeners, "user_id", "degree"), Lookup(tracks, "track_id", "degree")
+    )
 
 
 def list_members(scenes: Scenes) -> DataFrame:

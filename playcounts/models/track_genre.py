@@ -24,8 +24,8 @@ def predict_genres(
     their other tracks, and each listener speaks for a genre by how far their taste for it is above
     average. A track without listeners gets the most common genre.
 
-    ``held_out`` is a condition on ``track_id``. The labels of those tracks are hidden from the model,
-    so that ``held_out_accuracy`` can be taken on them.
+    ``held_out`` is a condition on ``track_id``. The labels of those tracks are hidden from the
+    model, so that ``held_out_accuracy`` can be taken on them.
     """
     if not genres:
         raise ValueError("there are no genres to choose from")

@@ -13,14 +13,14 @@ def propagate_labels(
     """The ``community`` and ``degree`` of each node of the left side, and of the right side.
 
     ``edges`` has one row for each different pair of the columns ``left`` and ``right``, and should
-    be materialized. Every right node starts as a community. The sides then take turns, and each node
-    joins the community to which it has the most edges beyond what chance would give.
+    be materialized. Every right node starts as a community. The sides then take turns, and each
+    node joins the community to which it has the most edges beyond what chance would give.
 
     While one side holds still, the choices of the other are independent and together maximise the
-    bipartite modularity (Barber, Physical Review E 76, 2007). So no turn makes it worse, and a track
-    that everyone plays does not draw everyone into one community.
+    bipartite modularity (Barber, Physical Review E 76, 2007). So no turn makes it worse, and a
+    track that everyone plays does not draw everyone into one community.
     """
-    nodes = {side: Lookup(_singletons(edges, side), side, weight="degree") for side in (left, right)}
+    nodes = {side: Lookup(_singletons(edges, side), side, "degree") for side in (left, right)}
     for side, lookup in nodes.items():
         edges = lookup.join(edges, columns={"degree": f"{side}_degree"})
     edges = materialize(edges)
@@ -35,7 +35,8 @@ def propagate_labels(
 
 
 def _singletons(edges: DataFrame, side: str) -> DataFrame:
-    return edges.groupBy(side).agg(F.xxhash64(side).alias("community"), F.count("*").alias("degree"))
+    own_community = F.xxhash64(side).alias("community")
+    return edges.groupBy(side).agg(own_community, F.count("*").alias("degree"))
 
 
 def _choose(side: str, other_labels: DataFrame, join: Joiner) -> DataFrame:

@@ -108,5 +108,6 @@ class Lookup:
     def _heaviest(self, weight: str) -> DataFrame:
         order = [F.desc(weight), F.asc(self._key)]
         size = F.sum(_row_bytes(self.table)).over(Window.orderBy(order))
-        heaviest = self.table.orderBy(order).limit(HOT_KEYS).withColumn("fits", size <= BROADCAST_BYTES)
-        return materialize(heaviest.where("fits").drop("fits"))
+        heaviest = self.table.orderBy(order).limit(HOT_KEYS)
+        fitting = heaviest.withColumn("fits", size <= BROADCAST_BYTES).where("fits")
+        return materialize(fitting.drop("fits"))

@@ -20,7 +20,7 @@ Repair = tuple[str, Column, Column]
 
 
 def recover_plays(rejects: DataFrame) -> DataFrame:
-    """The plays that can be saved from rejected messages, each with the ``repairs`` that it took."""
+    """The plays that can be saved from rejected messages, with the ``repairs`` that each took."""
     records = with_record(_repair(rejects, "value", _payload_repairs(F.col("value"))))
     plays = with_play_time(_repair(records, "timestamp", _time_repairs(F.col("timestamp"))))
     repairs = F.concat_ws(",", "value_repair", "timestamp_repair").alias("repairs")
@@ -29,9 +29,10 @@ def recover_plays(rejects: DataFrame) -> DataFrame:
 
 def _payload_repairs(value: Column) -> list[Repair]:
     text = value.cast("string")
+    as_object = F.regexp_replace(text, _LIST_OF_FIELDS, _AS_OBJECT)
     repairs = [
         ("latin_1", ~F.is_valid_utf8(text), F.decode(value, "ISO-8859-1")),
-        ("list", matches(text, _LIST_OF_FIELDS), F.regexp_replace(text, _LIST_OF_FIELDS, _AS_OBJECT)),
+        ("list", matches(text, _LIST_OF_FIELDS), as_object),
         ("closing_brace", text.like('{%"'), F.concat(text, F.lit("}"))),
     ]
     return [(name, applies, repaired.cast("binary")) for name, applies, repaired in repairs]

@@ -59,7 +59,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
             .repartition(max(needed, shuffle_width(rows)), *tile)
         )
 
-    across, down = lay_out(left, "tile_row", "tile_column"), lay_out(right, "tile_column", "tile_row")
+    across = lay_out(left, "tile_row", "tile_column")
+    down = lay_out(right, "tile_column", "tile_row")
     return across.join(down.hint("merge"), tile).drop("tile_row", "tile_column")
 
 
@@ -160,7 +161,7 @@ def _pairs_by_signature(sets: DataFrame, count: int, min_shared: int) -> DataFra
     """The pairs that can be among the nearest without sharing anything but signed items.
 
     Sets with the same signature then all share equally much with a given set, and the smaller ones
-    are more like it. Only the ``count`` smallest matter, and one more in case that set is among them.
+    are more like it. Only the ``count`` smallest matter, plus one in case it is among them.
     """
     signed = sets.where(F.array_size("signature") >= min_shared)
     smallest = top_rows(signed, [F.asc("size"), F.asc("set_id")], count + 1, per=["signature"])
@@ -198,8 +199,9 @@ def similar_pairs(members: DataFrame, threshold: float, min_size: int) -> DataFr
 
     candidates = materialize(_pairs_by_rare_items(shareable.where(is_rare), threshold))
     pair = ["set_id", "other_id"]
+    common = shareable.where(~is_rare).select("set_id", "item")
     common_matches = (
-        tiled_join(candidates.select(pair), shareable.where(~is_rare).select("set_id", "item"), "set_id")
+        tiled_join(candidates.select(pair), common, "set_id")
         .join(shareable.select(F.col("set_id").alias("other_id"), "item"), ["other_id", "item"])
         .groupBy(pair)
         .count()
@@ -246,8 +248,9 @@ def _pairs_by_rare_items(rare: DataFrame, threshold: float) -> DataFrame:
     comes_first = (F.col("cutoff") < F.col("other_cutoff")) | (
         (F.col("cutoff") == F.col("other_cutoff")) & (F.col("set_id") < F.col("other_id"))
     )
+    others = rare.select("item", *other).withColumnsRenamed(other)
     return (
-        tiled_join(rare.drop("frequency"), rare.select("item", *other).withColumnsRenamed(other), "item")
+        tiled_join(rare.drop("frequency"), others, "item")
         .where(comes_first & (jaccard(F.least(size, other_size), size, other_size) >= threshold))
         .groupBy("set_id", "other_id", "size", "other_size", "common")
         .agg(F.count("*").alias("matched"))

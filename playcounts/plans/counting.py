@@ -111,7 +111,8 @@ TOPIC_TOP_GENRES_SQL = f"""
 def analyze_streamed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into CSV results, and run the analysis on those files.
 
-    As in all CSV results, the analysis takes an empty genre for a missing one.
+    As in all CSV results, the analysis takes an empty genre for a missing one, and a window that
+    reaches outside the years 1 to 9999 for damaged.
     """
     work = scratch_folder(spark, "analysis")
     topic, batching = replay_messages(spark, data_dir, work)
@@ -122,14 +123,16 @@ def analyze_streamed_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAMED_RESULTS_TOP_GENRES_SQL = f"""
     WITH {STREAMED},
-    totals AS (SELECT nullif(genre, '') AS label, count(*) AS plays FROM streamed GROUP BY ALL)
+    totals AS (
+        SELECT nullif(genre, '') AS label, count(*) AS plays FROM streamed
+        WHERE year(minute) >= 1 AND year(minute + INTERVAL 1 MINUTE) <= 9999 GROUP BY ALL)
     SELECT row_number() OVER (ORDER BY plays DESC, label NULLS FIRST)::INT AS position,
            label AS genre, plays AS total_plays
     FROM totals QUALIFY position <= 20"""
 
 
 def backfill_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the counts from the whole topic, twice onto one table, which the rerun leaves equal."""
+    """Rebuild the counts from the whole topic, and then once more, which changes no row."""
     messages, output = read_messages(spark, data_dir), scratch_folder(spark, "backfill")
     backfill_counts(messages, output)
     return backfill_counts(messages, output).read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playcounts.operators.counting import count_plays
 from playcounts.operators.decoding import timed_plays
-from playcounts.plans.sql_terms import LEDGER, TIMED
+from playcounts.plans.sql_terms import LEDGER, TIMED, spelled
 from playcounts.reports import genre_counts, genre_habits
 from playcounts.schemas import GENRES
 from playcounts.sources.datasets import read_genre_list, read_ledger, read_records
@@ -49,7 +49,8 @@ def daily_genre_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_GENRE_CHART_SQL = f"""
     WITH {LEDGER},
-    days AS (SELECT minute::DATE AS day, genre, sum(plays)::BIGINT AS plays FROM loads GROUP BY ALL),
+    days AS (
+        SELECT minute::DATE AS day, genre, sum(plays)::BIGINT AS plays FROM loads GROUP BY ALL),
     ranked AS (
         SELECT *, plays / nullif(sum(plays) OVER (PARTITION BY day), 0) AS share,
                rank() OVER (PARTITION BY day ORDER BY plays DESC)::INT AS rank
@@ -149,7 +150,9 @@ GENRE_SPIKES_SQL = f"""
     FROM compared WHERE plays >= 5 AND 12 * plays >= previous_hour"""
 
 
-def local_hour_genre_counts(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+def local_hour_genre_counts(
+    spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """The archive's plays per genre and hour on the clock of a time zone."""
     return genre_habits.plays_by_local_hour(timed_plays(read_records(spark, data_dir)), zone)
 
@@ -160,7 +163,7 @@ LOCAL_HOUR_COUNTS_SQL = f"""
         SELECT genre, timezone('{LOCAL_ZONE}', timezone('UTC', played_at)) AS clock,
                date_diff('minute', played_at, clock) AS ahead
         FROM timed)
-    SELECT strftime(clock, '%Y-%m-%d %H:00') AS local_hour,
+    SELECT {spelled("clock", "%Y-%m-%d %H:00")} AS local_hour,
            printf('%s%02d:%02d', if(ahead < 0, '-', '+'), abs(ahead) // 60, abs(ahead) % 60)
                AS utc_offset,
            genre, count(*) AS plays

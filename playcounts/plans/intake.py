@@ -115,7 +115,8 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OFFSET_GAPS_SQL = """
     SELECT partition_id,
-           lag(msg_offset) OVER (PARTITION BY partition_id ORDER BY msg_offset) + 1 AS first_missing,
+           lag(msg_offset) OVER (PARTITION BY partition_id ORDER BY msg_offset) + 1
+               AS first_missing,
            msg_offset - 1 AS last_missing, msg_offset - first_missing AS missing_offsets
     FROM play_messages QUALIFY missing_offsets > 0"""
 

@@ -1,4 +1,4 @@
-"""Common table expressions that the ``_SQL`` statements share. Their timestamps are zoneless UTC."""
+"""Common table expressions that the ``_SQL`` statements share. Times are zoneless UTC."""
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?"
@@ -18,11 +18,15 @@ def instant_of(text: str) -> str:
         END"""
 
 
+def spelled(instant: str, layout: str = "%Y-%m-%d %H:%M:%S") -> str:
+    """An instant as text. As in ISO 8601, a year of five digits has a sign."""
+    return rf"regexp_replace(strftime({instant}, '{layout}'), '^\d{{5}}', '+\0')"
+
+
 def window_labels(start: str, minutes: int = 1) -> str:
     """The columns ``window_start`` and ``window_end`` as text."""
-    return f"""
-        strftime({start}, '%Y-%m-%d %H:%M:%S') AS window_start,
-        strftime({start} + INTERVAL {minutes} MINUTE, '%Y-%m-%d %H:%M:%S') AS window_end"""
+    end = f"{start} + INTERVAL {minutes} MINUTE"
+    return f"{spelled(start)} AS window_start, {spelled(end)} AS window_end"
 
 
 def numbered_sessions(plays: str) -> str:
@@ -36,7 +40,7 @@ def numbered_sessions(plays: str) -> str:
             FROM pauses WINDOW so_far AS (PARTITION BY user_id ORDER BY played_at))"""
 
 
-# ``records`` has all rows of ``plays`` with ``played_at``; ``timed`` has those where it is not null.
+# ``records`` has all rows of ``plays`` with ``played_at``; ``timed`` has those that have one.
 TIMED = f"""
     records AS (SELECT *, {instant_of('"timestamp"')} AS played_at FROM plays),
     timed AS (

@@ -57,7 +57,8 @@ TRENDING_TRACKS_SQL = f"""
         FROM weeks AS later LEFT JOIN weeks AS earlier
             ON earlier.week_start = later.week_start - 7 AND earlier.track_id = later.track_id)
     SELECT week_start,
-           row_number() OVER (PARTITION BY week_start ORDER BY gain DESC, track_id)::INT AS position,
+           row_number() OVER (PARTITION BY week_start ORDER BY gain DESC, track_id)::INT
+               AS position,
            track_id, plays, previous_plays, gain
     FROM gains WHERE gain > 0 QUALIFY position <= 20"""
 

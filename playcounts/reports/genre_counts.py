@@ -158,7 +158,8 @@ def minute_series(
         in_overlapping_slots(series, "window_start", DAY, look_back=(average_minutes - 1) * MINUTE)
         .withColumns({"moving_average": recent / average_minutes, "day_total": today})
         .where(~F.col("is_copy"))
-        .select("window_start", "genre", F.col("count").alias("plays"), "moving_average", "day_total")
+        .withColumnRenamed("count", "plays")
+        .select("window_start", "genre", "plays", "moving_average", "day_total")
     )
 
 

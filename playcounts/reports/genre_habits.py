@@ -75,10 +75,12 @@ def audience_overlap(records: DataFrame, genres: Sequence[str] = GENRES) -> Data
         .count()
     )
     # With a combination that nobody has, every pair gets its row even if there are no listeners.
-    nobody = records.sparkSession.range(1).select(F.array().alias("played"), F.lit(0).alias("count"))
+    nobody = records.sparkSession.range(1).select(
+        F.array().alias("played"), F.lit(0).alias("count")
+    )
     pairs = F.lit([list(pair) for pair in combinations(sorted(genres), 2)])
-    plays_a, plays_b = (F.array_contains("played", F.col("pair")[side]) for side in (0, 1))
-    audiences = {"listeners_a": plays_a, "listeners_b": plays_b, "listeners_both": plays_a & plays_b}
+    in_a, in_b = (F.array_contains("played", F.col("pair")[side]) for side in (0, 1))
+    audiences = {"listeners_a": in_a, "listeners_b": in_b, "listeners_both": in_a & in_b}
     either = F.col("listeners_a") + F.col("listeners_b") - F.col("listeners_both")
     return (
         combination_sizes.unionByName(nobody)

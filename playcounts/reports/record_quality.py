@@ -17,7 +17,8 @@ def profile_fields(records: DataFrame, genres: Sequence[str] = GENRES) -> DataFr
     Equal values are counted together first, so each rule runs once per different value.
     """
     field, value = F.col("field"), F.col("value")
-    values = records.unpivot([], list(RECORD_FIELDS), "field", "value").groupBy(field, value).count()
+    cells = records.unpivot([], list(RECORD_FIELDS), "field", "value")
+    values = cells.groupBy(field, value).count()
     # These rows count nothing, and give each field its line even if there are no records.
     blanks = records.sparkSession.range(1).select(
         F.explode(F.lit(list(RECORD_FIELDS))).alias("field"), F.lit(0).alias("count")

@@ -54,6 +54,11 @@ def account_for_messages(messages: DataFrame) -> DataFrame:
         F.max("msg_offset").alias("last_offset"),
     )
     is_play = F.col("reason").isNull()
+    rejects = (
+        F.sum(F.when(F.col("reason") == reason, F.col("copies"))).alias(reason)
+        for reason in REJECT_REASONS
+    )
+    earliest = F.min(F.struct("received_at", "partition_id"))
     outcomes = (
         decode_messages(messages)
         .groupBy(
@@ -61,12 +66,9 @@ def account_for_messages(messages: DataFrame) -> DataFrame:
             F.when(is_play, payload_digest("value")),
             F.when(~is_play, F.col("partition_id")),
         )
-        .agg(F.min(F.struct("received_at", "partition_id")).alias("first"), F.count("*").alias("n"))
+        .agg(earliest.alias("first"), F.count("*").alias("copies"))
         .groupBy("first.partition_id")
-        .agg(
-            F.count_if(is_play).alias("originals"),
-            *(F.sum(F.when(F.col("reason") == why, F.col("n"))).alias(why) for why in REJECT_REASONS),
-        )
+        .agg(F.count_if(is_play).alias("originals"), *rejects)
     )
     plays = F.col("messages") - sum(F.col(reason) for reason in REJECT_REASONS)
     holes = F.col("last_offset") - F.col("first_offset") - (F.col("messages") - 1)

@@ -13,7 +13,7 @@ from playcounts.storage.scratch import materialize
 
 
 def _tracks_and_moves(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The graph of listening: nodes with ``plays`` and ``moves_in``, and edges weighted by moves."""
+    """The graph: nodes with ``plays`` and ``moves_in``, and edges weighted by moves."""
     before = F.col("previous.track_id")
     arrivals = materialize(
         play_sequences(records.where(F.col("track_id").isNotNull()), ["track_id"])

@@ -149,7 +149,8 @@ class KafkaTopic(Topic):
         return self.as_messages(self.spark.readStream.load(format="kafka", **options))
 
     def send(self, payloads: DataFrame) -> None:
-        payloads.select("value").write.save(format="kafka", mode="append", **self.producer_options())
+        writer = payloads.select("value").write.mode("append")
+        writer.save(format="kafka", **self.producer_options())
 
     def is_available(self) -> bool:
         for server in self.bootstrap_servers.split(","):
@@ -220,7 +221,8 @@ class FolderTopic(Topic):
         )
         with self._folder.publishing(f"delivery-{len(self._folder.names()):09d}") as pending:
             writer = rows.write.options(**UNMARKED, maxRecordsPerFile=self.segment_size)
-            writer.parquet(pending.path)
+            # Nearly all payloads differ, so trying a dictionary on them would only cost time.
+            writer.option("parquet.enable.dictionary#value", False).parquet(pending.path)
             # A stream orders files by the time they were changed, but tasks end in any order.
             segments = pending.names()
             for stamp, name in enumerate(segments, start=int(time.time() * 1000) - len(segments)):
@@ -242,8 +244,8 @@ def replay(
     """The Parquet table of messages at a path as a topic, and a batching of so many ``batches``.
 
     Nobody waits for the single batches of a replay, so a few large ones are the cheapest way
-    through. A flat folder with enough files is streamed where it lies. Otherwise, or if the messages
-    must come ``in_order`` of arrival, they are first cut into segments in the folder ``work``.
+    through. A flat folder with enough files is streamed where it lies. Otherwise, or if the
+    messages must come ``in_order`` of arrival, they are first cut into segments under ``work``.
     """
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
     root, _, name = path.rstrip("/").rpartition("/")

@@ -15,10 +15,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
+    context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if context.master.startswith("local"):
         return Path(tempfile.gettempdir()).as_uri()
     raise PlayCountsError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 

@@ -31,7 +31,7 @@ Load = int | str
 # How many further versions a replaced folder stays on disk, for the readers still using it.
 VERSIONS_KEPT = 20
 
-# A part that has been added to so many times is rewritten as one, so that small files do not pile up.
+# A part that was added to so many times is rewritten as one, so that small files do not pile up.
 FOLDERS_PER_PART = 32
 
 # The most rows of a load for which an 8-byte hash of each key is broadcast.
@@ -178,7 +178,8 @@ class Table:
             sizes = self._rows_per_part(rows)
             stored = self._read(version, sizes, rows.schema)
             rows = _lacking_in(stored, rows, key, sum(sizes.values()))
-            if crowded := [part for part in sizes if len(folders.get(part, ())) >= FOLDERS_PER_PART]:
+            crowded = [part for part in sizes if len(folders.get(part, ())) >= FOLDERS_PER_PART]
+            if crowded:
                 rows = rows.unionByName(self._read(version, crowded, rows.schema))
                 folders = {part: folders[part] for part in folders.keys() - crowded}
         grown = {part: folders.get(part, []) + new for part, new in self._write(rows).items()}

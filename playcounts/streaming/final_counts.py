@@ -23,8 +23,8 @@ class FinalCountStream(StreamJob):
     """Appends a minute's counts to ``output/minutes`` once ``allowance`` seconds have passed.
 
     Open minutes live in Spark's state store, and leave it when the watermark closes them. Whether a
-    play is on time is decided from its own arrival time before it can move the watermark. The result
-    therefore does not depend on where batches are cut, and a clock that is a year ahead closes
+    play is on time is decided from its own arrival time before it can move the watermark. So the
+    result does not depend on where batches are cut, and a clock that is a year ahead closes
     nothing. Messages that are ``late``, ``future_dated`` or no play go to ``output/set_aside``.
     """
 
@@ -53,7 +53,7 @@ class FinalCountStream(StreamJob):
         super().on_ended(query)
         operators = [state for batch in query.recentProgress for state in batch.stateOperators]
         if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            log.warning("%d counts missed their minute: %s was read out of order", dropped, self.topic)
+            log.warning("%s was read out of order; %d counts were lost", self.topic, dropped)
 
     def _append(self, rows: DataFrame, folder: BatchFolder, name: str) -> DataStreamWriter:
         def store(batch: DataFrame, batch_id: int) -> None:

@@ -36,7 +36,10 @@ READABLE_TIMES = [
     "1969-12-31T23:59:59.999999",
     "1970-01-01T00:00:00",
     "2026-11-03T12:00:00",
+    "1582-10-10T12:00:00",
 ]
+# What devices send for "no time". Their windows and weeks reach outside the years 1 to 9999.
+EXTREME_TIMES = ["0001-01-01T00:00:00", "0001-01-01T00:00:00+02:00", "9999-12-31T23:59:59.999999"]
 UNREADABLE_TIMES = [
     "",
     "now",
@@ -125,7 +128,7 @@ def csv_line(genre, count):
 
 def records():
     draw = random.Random(1)
-    times = [*READABLE_TIMES, *UNREADABLE_TIMES, None]
+    times = [*READABLE_TIMES, *EXTREME_TIMES, *UNREADABLE_TIMES, None]
     rows = [tuple(map(draw.choice, (LISTENERS, TRACKS, LABELS, times))) for _ in range(300)]
     # Pauses on both sides of the limits of a burst and of a session, across several midnights.
     pauses = [0, 0, 1, 5, 59.999999, 60, 1_799.999999, 1_800, 1_800.000001, 7_200]

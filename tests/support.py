@@ -95,9 +95,9 @@ def assert_same_table(actual, expected):
 
 
 def _in_order(table):
-    """Sorted by its exact columns, with times as microseconds since 1970."""
+    """Sorted by its exact columns, with dates and times as numbers, which have no last year."""
     columns = [
-        column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+        column.cast(f"int{column.type.bit_width}") if pa.types.is_temporal(column.type) else column
         for column in table.columns
     ]
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]

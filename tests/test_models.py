@@ -81,7 +81,9 @@ def test_suggestions_are_new_and_beat_the_most_popular_tracks(past_and_later):
 
     audiences = Counter(track for tracks in played.values() for track in tracks)
     chart = sorted(audiences, key=lambda track: (-audiences[track], track))
-    popular = {user: [track for track in chart if track not in played[user]][:10] for user in played}
+    popular = {
+        user: [track for track in chart if track not in played[user]][:10] for user in played
+    }
     rates = [
         np.mean([not played_later[user].isdisjoint(lists[user]) for user in played])
         for lists in (suggested, popular)
