@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playcounts.errors import PlayCountsError
@@ -15,6 +16,7 @@ from playcounts.jobs import intake, ledger, publish, results
 from playcounts.operators.counting import CHART_SIZE
 from playcounts.plans.catalog import named_plans
 from playcounts.schemas import DEFAULT_TOPIC, LEDGER_SCHEMA, RECORD_SCHEMA
+from playcounts.session import session_builder
 from playcounts.sources.topics import (
     DEFAULT_BOOTSTRAP_SERVERS,
     MESSAGES_PER_SEGMENT,
@@ -224,10 +226,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playcounts").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("playcounts").getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         options.command(spark, options)
-    except (PlayCountsError, FileNotFoundError, ValueError) as error:
+    except (PlayCountsError, AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0

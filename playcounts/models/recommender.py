@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcounts.models.scenes import find_scenes
-from playcounts.operators.lookup import Lookup, shuffle_width
+from playcounts.operators.lookup import Lookup
 from playcounts.operators.ranking import enumerate_rows, top_rows
 from playcounts.reports.affinity import listened
+from playcounts.session import shuffle_width
 from playcounts.storage.scratch import materialize
 
 SUGGESTIONS = 10
@@ -35,7 +36,7 @@ def suggest(history: DataFrame, count: int = SUGGESTIONS) -> Suggestions:
 
     A track's personal score is the number of listeners in the scene who play it, plus its share of
     all listeners. That share is below one listener, so it settles ties and takes over where the
-    scene has nothing left to offer. The popular list, the baseline to beat, goes by the share alone.
+    scene has nothing left to offer. The popular list, the baseline to beat, goes by share alone.
 
     Every track is in the running, but no listener is paired with every track: of a sorted chart, a
     listener with n tracks needs only the first n + ``count`` places.
@@ -98,7 +99,7 @@ def _places_to_consider(
         .join(listeners)
         .select("user_id", F.inline(ranges))
         .select("user_id", piece, "last")
-        .repartition(shuffle_width(listeners), "user_id", "piece")
+        .repartition(shuffle_width(listeners.sparkSession), "user_id", "piece")
         .select("user_id", F.explode(places).alias("row_no"))
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from playcounts.operators.frequent import HOT_KEYS
+from playcounts.session import shuffle_width
 from playcounts.storage.scratch import cached, materialize, materialize_and_sum
 
 BROADCAST_BYTES = 32 * 2**20
@@ -18,11 +19,6 @@ _BYTES_PER_VALUE = 16
 Joiner = Callable[[DataFrame, str], DataFrame]
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row takes."""
     size = F.lit(_BYTES_PER_VALUE * len(rows.columns))
@@ -93,7 +89,8 @@ class Lookup:
             return
 
         hot_keys = F.broadcast(self._hot.select(key))
-        others = rows.join(hot_keys, key, "left_anti").repartition(shuffle_width(rows), key)
+        width = shuffle_width(rows.sparkSession)
+        others = rows.join(hot_keys, key, "left_anti").repartition(width, key)
         with (
             cached(rows.join(hot_keys, key, "left_semi")) as hot,
             cached(others.sortWithinPartitions(key)) as cold,

@@ -11,8 +11,9 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playcounts.operators.lookup import Lookup, shuffle_width
+from playcounts.operators.lookup import Lookup
 from playcounts.operators.ranking import top_rows
+from playcounts.session import shuffle_width
 from playcounts.storage.scratch import materialize
 
 # An item in more sets than this is frequent.
@@ -56,7 +57,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
                 F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).alias(own),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
             )
-            .repartition(max(needed, shuffle_width(rows)), *tile)
+            .repartition(max(needed, shuffle_width(rows.sparkSession)), *tile)
         )
 
     across = lay_out(left, "tile_row", "tile_column")

@@ -171,6 +171,7 @@ class FolderTopic(Topic):
     """
 
     _SCHEMA = f"topic STRING, msg_key BINARY, {MESSAGE_SCHEMA}"
+    _DELIVERY = "delivery-{:09d}"
 
     # ``monotonically_increasing_id`` counts a task's rows in its lowest 33 bits.
     _OFFSETS_PER_DELIVERY = 2**33
@@ -186,6 +187,7 @@ class FolderTopic(Topic):
         self.segment_size = segment_size
         self._root = Location(spark, root)
         self._folder = self._root / name
+        self._deliveries = 0
 
     def __str__(self) -> str:
         return f"topic {self.name} in {self._root.path}"
@@ -201,32 +203,29 @@ class FolderTopic(Topic):
         return reader.parquet(self._open())
 
     def send(self, payloads: DataFrame) -> None:
-        delivery = len(self._folder.names())
         in_task = F.monotonically_increasing_id() % self._OFFSETS_PER_DELIVERY
         messages = payloads.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (in_task + delivery * self._OFFSETS_PER_DELIVERY).alias("msg_offset"),
+            (in_task + self._count_deliveries() * self._OFFSETS_PER_DELIVERY).alias("msg_offset"),
             F.current_timestamp().alias("received_at"),
             "value",
         )
         self.restore(messages)
 
-    def restore(self, messages: DataFrame) -> None:
-        """Append stored messages as they are. A stream meets them in the order that they have."""
+    def restore(self, messages: DataFrame, in_order: bool = False) -> None:
+        """Append stored messages as they are. If ``in_order``, a stream meets them as sorted."""
         rows = messages.select(
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("binary").alias("msg_key"),
             *MESSAGE_ENVELOPE,
             "value",
         )
-        with self._folder.publishing(f"delivery-{len(self._folder.names()):09d}") as pending:
+        with self._folder.publishing(self._DELIVERY.format(self._count_deliveries())) as pending:
             writer = rows.write.options(**UNMARKED, maxRecordsPerFile=self.segment_size)
             # Nearly all payloads differ, so trying a dictionary on them would only cost time.
             writer.option("parquet.enable.dictionary#value", False).parquet(pending.path)
-            # A stream orders files by the time they were changed, but tasks end in any order.
-            segments = pending.names()
-            for stamp, name in enumerate(segments, start=int(time.time() * 1000) - len(segments)):
-                (pending / name).set_modified(stamp)
+            if in_order:
+                _date_by_name(pending)
 
     def is_available(self) -> bool:
         return self._root.exists()
@@ -237,6 +236,18 @@ class FolderTopic(Topic):
         self._folder.make_folder()
         return self._folder.path
 
+    def _count_deliveries(self) -> int:
+        while (self._folder / self._DELIVERY.format(self._deliveries)).exists():
+            self._deliveries += 1
+        return self._deliveries
+
+
+def _date_by_name(folder: Location) -> None:
+    """A stream orders files by the time they were changed, but tasks end in any order."""
+    names = folder.names()
+    for stamp, name in enumerate(names, start=int(time.time() * 1000) - len(names)):
+        (folder / name).set_modified(stamp)
+
 
 def replay(
     spark: SparkSession, path: str, work: str, batches: int = 3, in_order: bool = False
@@ -259,7 +270,7 @@ def replay(
         if in_order:
             topic = FolderTopic(spark, work)
             messages = messages.repartitionByRange(segments * batches, *_ARRIVAL_ORDER)
-            topic.restore(messages.sortWithinPartitions(*_ARRIVAL_ORDER))
+            topic.restore(messages.sortWithinPartitions(*_ARRIVAL_ORDER), in_order=True)
         else:
             topic = FolderTopic(spark, work, segment_size=math.ceil(batch_size / segments))
             topic.restore(messages)

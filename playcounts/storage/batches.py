@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playcounts.storage.files import Location, file_reader, file_writer
+from playcounts.storage.files import UNMARKED, Location, file_reader, file_writer
 
 _PREFIX = "batch_id="
 
@@ -20,6 +20,9 @@ class BatchFolder:
         self._folder.make_folder()
         self._format = file_format
         self._reader = file_reader(spark, file_format, f"{schema}, batch_id BIGINT")
+        for name in (self._folder / f"{_PREFIX}0").names():
+            if not name.endswith(f".{file_format}"):
+                raise ValueError(f"{path} holds batches in another format than {file_format}")
 
     def add(self, batch_id: int, rows: DataFrame) -> bool:
         """Store the batch's rows and return true, unless the batch has been stored before."""
@@ -27,8 +30,7 @@ class BatchFolder:
         if (self._folder / name).exists():
             return False
         with self._folder.publishing(name) as pending:
-            # Rebalanced, a small batch makes one file and not one for each task.
-            file_writer(rows.hint("rebalance"), self._format).save(pending.path)
+            file_writer(rows, self._format).options(**UNMARKED).save(pending.path)
         return True
 
     def last_batch(self) -> int | None:

@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playcounts.errors import PlayCountsError
+from playcounts.session import temporary_settings
 from playcounts.storage.files import UNMARKED, Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -60,8 +63,13 @@ def materialize_and_sum(rows: DataFrame, *terms: Column) -> tuple[DataFrame, *tu
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors during a block. Lost parts are computed again."""
-    rows.persist()
+    """Keep the rows on the executors during a block. Lost parts are computed again.
+
+    By default a cached result keeps all the session's shuffle partitions, so every step on a small
+    streaming batch would start thousands of tasks. Here adaptive execution may merge them.
+    """
+    with temporary_settings(rows.sparkSession, {_MERGE_CACHED_PARTITIONS: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playcounts.errors import CheckpointMismatchError
+from playcounts.session import temporary_settings
 from playcounts.sources.topics import Batching, Topic
 from playcounts.storage.batches import BatchFolder
 from playcounts.storage.files import Location
@@ -62,6 +63,8 @@ class StreamJob(ABC):
         self.spark = topic.spark
         self.topic = topic
         self.checkpoint = checkpoint
+        # Spark settings for this job alone: a query keeps those that it was started with.
+        self.settings: dict[str, str | int] = {}
 
     @abstractmethod
     def writers(self, messages: DataFrame) -> list[DataStreamWriter]:
@@ -103,14 +106,14 @@ class StreamJob(ABC):
         with ExitStack() as running:
             queries = []
             for writer in self.writers(self.topic.read_stream(batching)):
-                queries.append(writer.trigger(**trigger).start())
+                with temporary_settings(self.spark, self.settings):
+                    queries.append(writer.trigger(**trigger).start())
                 running.callback(queries[-1].stop)
             while _are_working(queries) and time.monotonic() < deadline:
                 if stop.wait(POLL_SECONDS):
                     break
             for query in queries:
                 _stop_between_batches(query)
-                query.awaitTermination()
         for query in queries:
             self.on_ended(query)
 
@@ -122,6 +125,11 @@ def _are_working(queries: Sequence[StreamingQuery]) -> bool:
 
 
 def _stop_between_batches(query: StreamingQuery) -> None:
+    """Stop the query when the batch in progress is done, or raise the error that has ended it.
+
+    The stop may interrupt the start of a further batch. That is no error: the next run does it.
+    """
+
     def last_report() -> str | None:
         progress = query.lastProgress
         return progress.timestamp if progress else None
@@ -134,6 +142,8 @@ def _stop_between_batches(query: StreamingQuery) -> None:
         seen = last_report()
         while is_in_batch() and last_report() == seen:
             time.sleep(POLL_SECONDS / 10)
+    if failure := query.exception():
+        raise failure
     query.stop()
 
 

@@ -10,6 +10,7 @@ from playcounts.functions.times import MINUTE, arrived_late
 from playcounts.operators.counting import count_plays
 from playcounts.operators.decoding import REJECT_FIELDS, REJECT_SCHEMA, decode_messages
 from playcounts.schemas import COUNT_SCHEMA
+from playcounts.session import SHUFFLE_PARTITIONS
 from playcounts.sources.topics import Topic
 from playcounts.storage.batches import BatchFolder
 from playcounts.streaming.base import StreamJob, checkpointed_writer
@@ -18,6 +19,11 @@ log = logging.getLogger(__name__)
 
 LATENESS_ALLOWANCE = 10 * MINUTE
 
+# Every shuffle partition is a state store that writes files in each batch. Tasks count their own
+# plays before the shuffle, so far fewer stores than cores keep up.
+_CORES_PER_STATE_STORE = 16
+_MIN_STATE_STORES = 4
+
 
 class FinalCountStream(StreamJob):
     """Appends a minute's counts to ``output/minutes`` once ``allowance`` seconds have passed.
@@ -35,6 +41,8 @@ class FinalCountStream(StreamJob):
         self.minutes = BatchFolder(self.spark, f"{output}/minutes", COUNT_SCHEMA)
         self.set_aside = BatchFolder(self.spark, f"{output}/set_aside", REJECT_SCHEMA)
         self._allowance = allowance
+        cores = self.spark.sparkContext.defaultParallelism
+        self.settings[SHUFFLE_PARTITIONS] = max(_MIN_STATE_STORES, cores // _CORES_PER_STATE_STORE)
 
     def writers(self, messages: DataFrame) -> list[DataStreamWriter]:
         untimely = F.when(F.col("played_at") > F.col("received_at"), "future_dated").when(
@@ -46,7 +54,8 @@ class FinalCountStream(StreamJob):
         others = judged.where(F.col("reason").isNotNull()).select(*REJECT_FIELDS)
         return [
             self._append(closed, self.minutes, "minutes"),
-            self._append(others, self.set_aside, "set_aside"),
+            # Rebalanced, these few rows make one file and not one for each task.
+            self._append(others.hint("rebalance"), self.set_aside, "set_aside"),
         ]
 
     def on_ended(self, query: StreamingQuery) -> None:

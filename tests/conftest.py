@@ -2,25 +2,23 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from playcounts.operators import frequent, lookup
+from playcounts.session import session_builder
 from tests import awkward
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         # Half an hour off and with summer time: any dependence on the session's zone will show.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # These two only save time: on building expressions, and on compiling each stream's code.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

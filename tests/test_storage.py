@@ -36,6 +36,20 @@ def test_a_batch_is_stored_only_once(spark, tmp_path, file_format):
     assert (folder.last_batch(), rows_of(folder.read(), "batch_id", "count")) == (10, [(9, 1)])
 
 
+def test_batches_of_one_folder_share_their_format(spark, tmp_path):
+    BatchFolder(spark, str(tmp_path), COUNT_SCHEMA, "csv").add(0, counts_of(spark, []))
+    with pytest.raises(ValueError, match="another format"):
+        BatchFolder(spark, str(tmp_path), COUNT_SCHEMA, "parquet")
+
+
+def test_a_small_cached_result_is_one_partition_and_the_session_is_left_alone(spark):
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    earlier = spark.conf.get(setting)
+    with scratch.cached(spark.range(100).groupBy(F.col("id") % 50).count()) as groups:
+        assert set(rows_of(groups, F.spark_partition_id())) == {(0,)}
+        assert spark.conf.get(setting) == earlier
+
+
 def test_a_merge_rewrites_only_the_days_that_it_touches(spark, table):
     untouched = table.read(["2025-11-04"]).inputFiles()
     assert table.merge(counts_of(spark, [(TODAY, None, 5)]), merge_partials) == ["2025-11-03"]
