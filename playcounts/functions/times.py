@@ -50,7 +50,7 @@ def _has_usual_shape(text: Column) -> Column:
     fraction of six, only fields of two digits fill 26 bytes.
     """
     fenced_fraction = F.concat(F.lit("1"), F.substring_index(text, ".", -1), F.lit("1"))
-    has_six_digits = fenced_fraction.try_cast("int").between(1_000000_1, 1_999999_1)
+    has_six_digits = F.floor(fenced_fraction.try_cast("int") / 10**7) == 1
     return (F.octet_length(text) == 26) & (F.instr(text, "-") == 5) & has_six_digits
 
 
@@ -78,9 +78,9 @@ def timestamp_verdict(text: Column, instant: Column) -> Column:
         F.when(text.isNull(), "missing")
         .when(instant.isNull() & matches(text, f"{_DATE}{_CLOCK}{_ZONE}?"), "impossible")
         .when(instant.isNull(), "malformed")
-        .when(matches(text, _DATE + _CLOCK), "naive")
-        .when(matches(text, _DATE), "date_only")
-        .otherwise("zoned")
+        .when(F.octet_length(text) == len("yyyy-MM-dd"), "date_only")
+        .when(text.endswith("Z") | F.substring(text, -len("+HH:mm"), 1).isin("+", "-"), "zoned")
+        .otherwise("naive")
     )
 
 

@@ -7,6 +7,7 @@ from playcounts.functions.times import timestamp_verdict, utc_date
 from playcounts.operators.counting import counts_and_rejects
 from playcounts.operators.decoding import split_rejects, with_parsed, with_play_time
 from playcounts.schemas import COUNT_FIELDS, RECORD_FIELDS
+from playcounts.storage.scratch import materialize
 from playcounts.storage.tables import Table, by_day
 
 
@@ -41,16 +42,21 @@ def backfill_counts(messages: DataFrame, output: str, file_format: str = "parque
 def audit_timestamps(records: DataFrame, refused_path: str) -> DataFrame:
     """Count the records by how their time stands against strict ISO 8601.
 
-    Records that a strict reader would refuse are written to ``refused_path`` with their verdict.
+    Records that a strict reader would refuse are written to ``refused_path`` with their verdict,
+    equal ones as one row with their number of ``copies``. One pass over the records gives both.
     """
     verdict = timestamp_verdict(F.col("timestamp"), F.col("played_at"))
-    judged = with_parsed(with_play_time(records), "verdict", verdict)
     is_accepted = F.col("verdict").isin("zoned", "naive")
-    refused = judged.where(~is_accepted).select(*RECORD_FIELDS, "verdict")
-    Table(records.sparkSession, refused_path).replace(refused)
     instant = F.when(is_accepted, F.col("played_at"))
-    return judged.groupBy("verdict").agg(
-        F.count("*").alias("row_count"),
-        F.min(instant).alias("earliest"),
-        F.max(instant).alias("latest"),
+    if_refused = [F.when(~is_accepted, F.col(name)).alias(name) for name in RECORD_FIELDS]
+    groups = materialize(
+        with_parsed(with_play_time(records), "verdict", verdict)
+        .groupBy(*if_refused, "verdict")
+        .agg(F.count("*").alias("copies"), F.min(instant).alias("from"), F.max(instant).alias("to"))
+    )
+    Table(records.sparkSession, refused_path).replace(groups.where(~is_accepted).drop("from", "to"))
+    return groups.groupBy("verdict").agg(
+        F.sum("copies").alias("row_count"),
+        F.min("from").alias("earliest"),
+        F.max("to").alias("latest"),
     )

@@ -59,7 +59,7 @@ def suggest(history: DataFrame, count: int = SUGGESTIONS) -> Suggestions:
     )
     charts = materialize(enumerate_rows(entries.orderBy("chart", F.desc("personal"), "track_id")))
 
-    wanted = _places_to_consider(scenes.listeners.table, charts, scenes.tracks.key_count, count)
+    wanted = _places_to_consider(scenes.listeners, charts, scenes.tracks.key_count, count)
     demand = wanted.groupBy("row_no").agg(F.count("*").alias("demand"))
     unplayed = materialize(
         Lookup(charts.join(demand, "row_no"), "row_no", weight="demand")
@@ -77,7 +77,7 @@ def suggest(history: DataFrame, count: int = SUGGESTIONS) -> Suggestions:
 
 
 def _places_to_consider(
-    listeners: DataFrame, charts: DataFrame, track_count: int, count: int
+    listeners: Lookup, charts: DataFrame, track_count: int, count: int
 ) -> DataFrame:
     """Per listener, each ``row_no`` that leads their scene's chart or the overall one.
 
@@ -95,11 +95,10 @@ def _places_to_consider(
     piece = F.explode(F.sequence("first", "last", F.lit(_PLACES_PER_ROW))).alias("piece")
     places = F.sequence("piece", F.least("last", F.col("piece") + _PLACES_PER_ROW - 1))
     return (
-        Lookup(extents, "community", weight="length")
-        .join(listeners)
+        listeners.join_summary(listeners.table, extents, "community", weight="length")
         .select("user_id", F.inline(ranges))
         .select("user_id", piece, "last")
-        .repartition(shuffle_width(listeners.sparkSession), "user_id", "piece")
+        .repartition(shuffle_width(charts.sparkSession), "user_id", "piece")
         .select("user_id", F.explode(places).alias("row_no"))
     )
 

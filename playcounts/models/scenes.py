@@ -30,10 +30,7 @@ def find_scenes(records: DataFrame, sweeps: int = SWEEPS) -> Scenes:
     weight. Genre labels are not used.
     """
     ties = materialize(listened(records))
-    listeners, tracks = propagate_labels(ties, "user_id", "track_id", sweeps)
-    return Scenes(
-        ties, Lookup(listeners, "user_id", "degree"), Lookup(tracks, "track_id", "degree")
-    )
+    return Scenes(ties, *propagate_labels(ties, "user_id", "track_id", sweeps))
 
 
 def list_members(scenes: Scenes) -> DataFrame:

@@ -7,9 +7,7 @@ from playcounts.operators.lookup import Joiner, Lookup
 from playcounts.storage.scratch import materialize
 
 
-def propagate_labels(
-    edges: DataFrame, left: str, right: str, sweeps: int
-) -> tuple[DataFrame, DataFrame]:
+def propagate_labels(edges: DataFrame, left: str, right: str, sweeps: int) -> tuple[Lookup, Lookup]:
     """The ``community`` and ``degree`` of each node of the left side, and of the right side.
 
     ``edges`` has one row for each different pair of the columns ``left`` and ``right``, and should
@@ -26,7 +24,7 @@ def propagate_labels(
     edges = materialize(edges)
 
     with nodes[left].pin(edges) as from_left, nodes[right].pin(edges) as from_right:
-        right_labels = nodes[right].table
+        right_labels = nodes[right]
         left_labels = _choose(left, right_labels, from_right)
         for _ in range(sweeps):
             right_labels = _choose(right, left_labels, from_left)
@@ -39,17 +37,17 @@ def _singletons(edges: DataFrame, side: str) -> DataFrame:
     return edges.groupBy(side).agg(own_community, F.count("*").alias("degree"))
 
 
-def _choose(side: str, other_labels: DataFrame, join: Joiner) -> DataFrame:
+def _choose(side: str, others: Lookup, join: Joiner) -> Lookup:
     """The best community for each node of one side, given the labels of the other side."""
-    volumes = other_labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    volumes = Lookup(volumes, "community", weight="volume")
+    volumes = others.table.groupBy("community").agg(F.sum("degree").alias("volume"))
     votes = (
-        join(other_labels.drop("degree"), "inner")
+        join(others.table.drop("degree"))
         .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
         .count()
     )
-    by_chance = F.col("degree") * (F.col("volume") / max(volumes.total_weight, 1))
+    by_chance = F.col("degree") * (F.col("volume") / max(others.total_weight, 1))
     # Too small to outweigh a real difference, this settles ties the same way in every run.
     nudge = F.xxhash64("community") / 2.0**63 * 1e-9
     best = F.max_by("community", F.col("count") - by_chance + nudge).alias("community")
-    return materialize(volumes.join(votes).groupBy(side).agg(best, F.max("degree").alias("degree")))
+    weighed = others.join_summary(votes, volumes, "community", weight="volume")
+    return Lookup(weighed.groupBy(side).agg(best, F.max("degree").alias("degree")), side, "degree")

@@ -34,7 +34,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     with senders.pin(flows) as join:
         for left in reversed(range(iterations)):
             received = F.sum(F.col("share") * passed_on).alias("score")
-            scores = join(scores, "inner").groupBy(receiver).agg(received)
+            scores = join(scores).groupBy(receiver).agg(received)
             if left % _ITERATIONS_PER_WRITE == 0:
                 scores = materialize(scores)
     return coded.table.join(scores, "code").select(*nodes.columns, "score")

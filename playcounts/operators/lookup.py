@@ -15,8 +15,8 @@ BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_VALUE = 16
 
-# Joins fixed rows with a table of values per key; the second argument is ``inner`` or ``left``.
-Joiner = Callable[[DataFrame, str], DataFrame]
+# Joins fixed rows with a table of values per key.
+Joiner = Callable[[DataFrame], DataFrame]
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -76,6 +76,15 @@ class Lookup:
         cold = tried.where(is_cold).select(rows.columns)
         return done.unionByName(cold.join(self.table.select(picked), key, how))
 
+    def join_summary(self, rows: DataFrame, summary: DataFrame, key: str, weight: str) -> DataFrame:
+        """Add the columns of a summary that has at most one small row for each row of this table.
+
+        The size that was measured holds for the summary too, which spares writing a small one.
+        """
+        if self._hot is None:
+            return rows.join(F.broadcast(summary), key)
+        return Lookup(summary, key, weight).join(rows)
+
     @contextmanager
     def pin(self, rows: DataFrame) -> Iterator[Joiner]:
         """Lay rows out once for an iteration that joins them with new values again and again.
@@ -85,7 +94,7 @@ class Lookup:
         """
         key = self._key
         if self._hot is None:
-            yield lambda values, how: rows.join(F.broadcast(values), key, how)
+            yield lambda values: rows.join(F.broadcast(values), key)
             return
 
         hot_keys = F.broadcast(self._hot.select(key))
@@ -96,9 +105,9 @@ class Lookup:
             cached(others.sortWithinPartitions(key)) as cold,
         ):
 
-            def join(values: DataFrame, how: str) -> DataFrame:
+            def join(values: DataFrame) -> DataFrame:
                 hot_values = F.broadcast(values.join(hot_keys, key, "left_semi"))
-                return hot.join(hot_values, key, how).unionByName(cold.join(values, key, how))
+                return hot.join(hot_values, key).unionByName(cold.join(values, key))
 
             yield join
 
