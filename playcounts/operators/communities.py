@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from playcounts.operators.lookup import Joiner, Lookup
 from playcounts.storage.scratch import materialize
 
+# A community with fewer nodes than this on a side is a fragment, which nodes leave if they can.
+MIN_MEMBERS = 4
+
 
 def propagate_labels(edges: DataFrame, left: str, right: str, sweeps: int) -> tuple[Lookup, Lookup]:
     """The ``community`` and ``degree`` of each node of the left side, and of the right side.
@@ -15,8 +18,9 @@ def propagate_labels(edges: DataFrame, left: str, right: str, sweeps: int) -> tu
     node joins the community to which it has the most edges beyond what chance would give.
 
     While one side holds still, the choices of the other are independent and together maximise the
-    bipartite modularity (Barber, Physical Review E 76, 2007). So no turn makes it worse, and a
-    track that everyone plays does not draw everyone into one community.
+    bipartite modularity (Barber, Physical Review E 76, 2007), so a track that everyone plays does
+    not draw everyone into one community. Left at that, a heavy listener would keep a few rare
+    tracks as a community of their own; the size asked of a community therefore rises each sweep.
     """
     nodes = {side: Lookup(_singletons(edges, side), side, "degree") for side in (left, right)}
     for side, lookup in nodes.items():
@@ -25,10 +29,10 @@ def propagate_labels(edges: DataFrame, left: str, right: str, sweeps: int) -> tu
 
     with nodes[left].pin(edges) as from_left, nodes[right].pin(edges) as from_right:
         right_labels = nodes[right]
-        left_labels = _choose(left, right_labels, from_right)
-        for _ in range(sweeps):
-            right_labels = _choose(right, left_labels, from_left)
-            left_labels = _choose(left, right_labels, from_right)
+        left_labels = _choose(left, right_labels, from_right, min_members=1)
+        for sweep in range(1, sweeps + 1):
+            right_labels = _choose(right, left_labels, from_left, min(sweep, MIN_MEMBERS))
+            left_labels = _choose(left, right_labels, from_right, min(sweep, MIN_MEMBERS))
     return left_labels, right_labels
 
 
@@ -37,17 +41,22 @@ def _singletons(edges: DataFrame, side: str) -> DataFrame:
     return edges.groupBy(side).agg(own_community, F.count("*").alias("degree"))
 
 
-def _choose(side: str, others: Lookup, join: Joiner) -> Lookup:
+def _choose(side: str, others: Lookup, join: Joiner, min_members: int) -> Lookup:
     """The best community for each node of one side, given the labels of the other side."""
-    volumes = others.table.groupBy("community").agg(F.sum("degree").alias("volume"))
+    sizes = others.table.groupBy("community").agg(
+        F.sum("degree").alias("volume"), F.count("*").alias("members")
+    )
     votes = (
         join(others.table.drop("degree"))
         .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
         .count()
     )
-    by_chance = F.col("degree") * (F.col("volume") / max(others.total_weight, 1))
+    by_chance = F.col("volume") / max(others.total_weight, 1)
+    pull = F.col("count") / F.col("degree") - by_chance
+    # More than any two pulls differ by, so a fragment wins only against other fragments.
+    handicap = F.when(F.col("members") < min_members, 2).otherwise(0)
     # Too small to outweigh a real difference, this settles ties the same way in every run.
     nudge = F.xxhash64("community") / 2.0**63 * 1e-9
-    best = F.max_by("community", F.col("count") - by_chance + nudge).alias("community")
-    weighed = others.join_summary(votes, volumes, "community", weight="volume")
+    best = F.max_by("community", pull - handicap + nudge).alias("community")
+    weighed = others.join_summary(votes, sizes, "community", weight="volume")
     return Lookup(weighed.groupBy(side).agg(best, F.max("degree").alias("degree")), side, "degree")

@@ -93,6 +93,8 @@ class Topic(ABC):
 class KafkaTopic(Topic):
     """A Kafka topic. Spark must have its ``spark-sql-kafka-0-10`` connector on the class path."""
 
+    connector = "kafka"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -142,15 +144,16 @@ class KafkaTopic(Topic):
         )
 
     def read(self) -> DataFrame:
-        return self.as_messages(self.spark.read.load(format="kafka", **self.consumer_options()))
+        options = self.consumer_options()
+        return self.as_messages(self.spark.read.load(format=self.connector, **options))
 
     def read_stream(self, batching: Batching) -> DataFrame:
         options = self.consumer_options(batching)
-        return self.as_messages(self.spark.readStream.load(format="kafka", **options))
+        return self.as_messages(self.spark.readStream.load(format=self.connector, **options))
 
     def send(self, payloads: DataFrame) -> None:
         writer = payloads.select("value").write.mode("append")
-        writer.save(format="kafka", **self.producer_options())
+        writer.save(format=self.connector, **self.producer_options())
 
     def is_available(self) -> bool:
         for server in self.bootstrap_servers.split(","):

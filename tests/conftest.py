@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         # Half an hour off and with summer time: any dependence on the session's zone will show.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny jobs: keep their code, and write no checksum files.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
