@@ -3,11 +3,10 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
-from playcounts.operators.frequent import HOT_KEYS
 from playcounts.session import shuffle_width
 from playcounts.storage.scratch import cached, materialize, materialize_and_sum
 
@@ -15,6 +14,9 @@ BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_VALUE = 16
 
+# One salt of a key gets at most one in so many of the rows of an average shuffle partition.
+_SALTS_PER_PARTITION = 4
+
 # Joins fixed rows with a table of values per key.
 Joiner = Callable[[DataFrame], DataFrame]
 
@@ -36,19 +38,24 @@ def _row_bytes(rows: DataFrame) -> Column:
 class Lookup:
     """A table with one row per key, written down and measured so that it can be joined safely.
 
-    Up to ``BROADCAST_BYTES`` the table is broadcast. Beyond that, only its ``HOT_KEYS`` heaviest
-    keys are: their rows are joined where they lie, and just the others go through a shuffle join,
-    in which no key then has more than one in ``HOT_KEYS`` of the rows.
+    Up to ``BROADCAST_BYTES`` the table is broadcast. Beyond that the join is a salted shuffle: the
+    rows of a key that would fill much of a partition are dealt out over several salts, and its row
+    of the table is copied to each.
 
     ``weight`` names the column that says, at least roughly, how many rows carry the key.
     """
 
     def __init__(self, table: DataFrame, key: str, weight: str):
         self._key = key
+        self._width = shuffle_width(table.sparkSession)
         self.table, size, self.key_count, self.total_weight = materialize_and_sum(
             table, _row_bytes(table), F.lit(1), F.col(weight)
         )
-        self._hot = None if size <= BROADCAST_BYTES else self._heaviest(weight)
+        self._hot = None
+        if size > BROADCAST_BYTES:
+            share = F.col(weight) / max(self.total_weight, 1)
+            salts = F.ceil(share * self._width * _SALTS_PER_PARTITION)
+            self._hot = materialize(self.table.withColumn("salts", salts).where(F.col("salts") > 1))
 
     def join(
         self,
@@ -65,16 +72,12 @@ class Lookup:
         on = on or self._key
         names = {on: on, **(columns or {name: name for name in self.table.columns})}
         key = names[on]
-        picked = [F.col(name).alias(new_name) for name, new_name in names.items()]
+        values = self.table.select([F.col(name).alias(new) for name, new in names.items()])
         if self._hot is None:
-            return rows.join(F.broadcast(self.table.select(picked)), key, how)
-
-        hot = F.broadcast(self._hot.select(*picked, F.lit(True).alias("is_hot")))
-        tried = rows.join(hot, key, "left")
-        is_cold = F.col("is_hot").isNull() & F.col(key).isNotNull()
-        done = tried.where(~is_cold if how == "left" else F.col("is_hot")).drop("is_hot")
-        cold = tried.where(is_cold).select(rows.columns)
-        return done.unionByName(cold.join(self.table.select(picked), key, how))
+            return rows.join(F.broadcast(values), key, how)
+        dealt = self._salted(rows, key, on, _one_salt(key))
+        copies = self._salted(values, key, on, _every_salt())
+        return dealt.join(copies, [key, "salt"], how).drop("salt")
 
     def join_summary(self, rows: DataFrame, summary: DataFrame, key: str, weight: str) -> DataFrame:
         """Add the columns of a summary that has at most one small row for each row of this table.
@@ -97,23 +100,34 @@ class Lookup:
             yield lambda values: rows.join(F.broadcast(values), key)
             return
 
-        hot_keys = F.broadcast(self._hot.select(key))
-        width = shuffle_width(rows.sparkSession)
-        others = rows.join(hot_keys, key, "left_anti").repartition(width, key)
-        with (
-            cached(rows.join(hot_keys, key, "left_semi")) as hot,
-            cached(others.sortWithinPartitions(key)) as cold,
-        ):
+        place = [key, "salt"]
+        dealt = self._salted(rows, key, key, _one_salt(key)).repartition(self._width, *place)
+        with cached(dealt.sortWithinPartitions(place)) as laid_out:
 
             def join(values: DataFrame) -> DataFrame:
-                hot_values = F.broadcast(values.join(hot_keys, key, "left_semi"))
-                return hot.join(hot_values, key).unionByName(cold.join(values, key))
+                copies = self._salted(values, key, key, _every_salt())
+                return laid_out.join(copies, place).drop("salt")
 
             yield join
 
-    def _heaviest(self, weight: str) -> DataFrame:
-        order = [F.desc(weight), F.asc(self._key)]
-        size = F.sum(_row_bytes(self.table)).over(Window.orderBy(order))
-        heaviest = self.table.orderBy(order).limit(HOT_KEYS)
-        fitting = heaviest.withColumn("fits", size <= BROADCAST_BYTES).where("fits")
-        return materialize(fitting.drop("fits"))
+    def _salted(self, rows: DataFrame, key: str, on: str, salt: Column) -> DataFrame:
+        """Add ``salt``, which may use the number of ``salts`` that the row's key has.
+
+        Hot keys are fewer than the salts of all partitions, and only their hashes are broadcast.
+        """
+        hot = self._hot.groupBy(F.xxhash64(on).alias("hot_key")).agg(F.max("salts").alias("salts"))
+        marked = rows.join(F.broadcast(hot), F.xxhash64(key) == F.col("hot_key"), "left")
+        return marked.fillna(1, "salts").select(*rows.columns, salt.alias("salt"))
+
+
+def _one_salt(key: str) -> Column:
+    """Taken from the row's task: unlike a random one it survives a retry, and it parts equal rows.
+
+    A null key matches nothing, so its rows may take any salt.
+    """
+    task = F.spark_partition_id()
+    return F.when(F.col(key).isNull(), task).otherwise(task % F.col("salts"))
+
+
+def _every_salt() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("salts") - 1))

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -6,10 +7,17 @@ from pyspark.sql import functions as F
 
 from playcounts.operators import frequent, ranking
 from playcounts.operators.lookup import Lookup
+from playcounts.session import temporary_settings
 from tests.support import bag, frame, rows_of
 
 KEYS = [*["hot"] * 100, *map(str, range(60)), None, None]
 
+# Keeps Spark from broadcasting and merging what is small only in a test.
+NO_SHORTCUTS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def test_row_numbers_pass_over_holes_and_the_ends_of_blocks(spark):
     offsets = sorted([*random.Random(6).sample(range(-500, 500), 200), 2**62, 2**62 + 1])
@@ -33,6 +41,28 @@ def test_a_lookup_is_a_join(spark, at_either_size, how):
     assert bag(Lookup(table, "key", "count").join(rows, how)) == bag(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, as_if_large, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
+    rows = spark.range(24_000, numPartitions=48).select(key)
+    with temporary_settings(spark, NO_SHORTCUTS):
+        joined = Lookup(rows.dropna().groupBy("key").count(), "key", "count").join(rows, "left")
+        rows_per_task = bag(joined, F.spark_partition_id())
+    assert rows_per_task.total() == 24_000
+    assert max(rows_per_task.values()) < 2 * 24_000 / 8
+
+
+def test_only_the_values_are_shuffled_to_pinned_rows(spark, as_if_large):
+    rows = frame(spark, [(key,) for key in KEYS], "key STRING").dropna()
+    sizes = Lookup(rows.groupBy("key").count(), "key", "count")
+    with temporary_settings(spark, NO_SHORTCUTS), sizes.pin(rows) as join:
+        for _ in range(2):
+            joined = join(sizes.table)
+            assert bag(joined)["hot", 100] == 100
+        plan = join(sizes.table)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(key.*salt.*ENSURE_REQUIREMENTS", plan)) == 1
+
+
 def test_a_table_of_unknown_size_is_not_broadcast(spark):
     table = spark.range(1).withColumn("tracks", F.array(F.lit("t1")))
     with pytest.raises(ValueError, match="cannot be checked"):
