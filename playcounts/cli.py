@@ -326,8 +326,9 @@ def _show_or_store(rows: DataFrame, options: Namespace) -> None:
 def _stop_on_signal() -> Iterator[threading.Event]:
     """An event that Ctrl-C or a request to terminate sets, so that work can end cleanly."""
     stop = threading.Event()
+    # A handler that set the event itself could interrupt a wait that holds the event's lock.
     earlier = {
-        number: signal.signal(number, lambda *_: stop.set())
+        number: signal.signal(number, lambda *_: threading.Thread(target=stop.set).start())
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:

@@ -88,6 +88,8 @@ class MinuteCounts:
 
     def add_messages(self, messages: DataFrame, load: str) -> None:
         """Add the messages' plays to their rows, unless a load of that name was applied before."""
+        if self.table.has_applied(load):
+            return
         is_new = F.col("load") == load
 
         def combine(rows: DataFrame) -> DataFrame:

@@ -36,11 +36,16 @@ def recommend_tracks(spark: SparkSession, data_dir: str, cutoff: datetime = CUTO
     return suggestions.personal
 
 
-def listener_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listener's segment, out of eight, by their mix of genres."""
+def listener_taste_segments(
+    spark: SparkSession, data_dir: str, summary_path: str | None = None
+) -> DataFrame:
+    """Each listener's segment, out of eight, by their mix of genres.
+
+    The segments' sizes and mean mixes go to a table at ``summary_path``, or else to scratch space.
+    """
     genres = read_genre_list(spark, data_dir)
     segmentation = segments.segment_listeners(read_records(spark, data_dir), genres)
-    summary = Table(spark, scratch_folder(spark, "segments"))
+    summary = Table(spark, summary_path or scratch_folder(spark, "segments"))
     summary.replace(segmentation.segments)
     log.info("The size and mean mix of each segment are in %s", summary.path)
     return segmentation.listeners

@@ -70,7 +70,9 @@ def read_result_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of a CSV result file, or of all such files in a folder and below it.
 
     Lines may end in LF or CR LF, and empty lines are passed over. ``file`` names where a record
-    comes from, and ``line`` shows what was read there.
+    comes from, and ``line`` shows what was read there. Since a quoted genre may span lines, each
+    file is read by one task, and a quote that is left open makes one damaged record of all lines
+    up to the next quote.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"there are no results at {path}")

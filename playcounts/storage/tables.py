@@ -129,6 +129,9 @@ class Table:
         """The id of the last streaming batch applied, if any."""
         return self._current().last_batch
 
+    def has_applied(self, load: Load) -> bool:
+        return self._current().has_applied(load)
+
     def replace(
         self,
         rows: DataFrame,
@@ -154,7 +157,8 @@ class Table:
         """Update and insert rows, and return the names of the parts concerned.
 
         ``combine`` gets the stored rows of these parts together with the changes, and reduces them
-        to one row per key.
+        to one row per key. The parts are returned also for a load that was applied before, so that
+        a replayed batch can still refresh what is derived from them.
         """
         version = self._current()
         with cached(changes):

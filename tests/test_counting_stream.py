@@ -1,7 +1,9 @@
 import threading
 import time
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from playcounts.errors import CheckpointMismatchError, ReconciliationError
 from playcounts.jobs.publish import publish_records
@@ -57,6 +59,25 @@ def test_each_batch_appends_its_own_counts_and_rejects(topic, start, tmp_path):
     assert headers == ["window_start,window_end,genre,count"] * 3
 
 
+def test_a_strict_stream_sets_bare_dates_aside(spark, tmp_path):
+    topic = topic_of(spark, tmp_path, [payload(), b'{"timestamp": "2025-11-03"}'])
+    stream = CountingStream(topic, f"{tmp_path}/output", f"{tmp_path}/checkpoint", strict=True)
+    stream.drain()
+    assert counted(stream) == [(at(), "pop", 1)]
+    assert rows_of(stream.quarantine.read(), "reason") == [("bad_timestamp",)]
+
+
+def test_a_crash_between_the_two_writes_of_a_batch_is_made_good(topic, start):
+    stream = start(topic)
+    stream.quarantine.add = Mock(side_effect=OSError("staged by the test"))
+    with pytest.raises(StreamingQueryException, match="staged by the test"):
+        stream.drain()
+    stream = start(topic)
+    stream.drain()
+    assert counted(stream) == WHOLE_COUNTS
+    assert rows_of(stream.quarantine.read(), "reason") == [("bad_json",)]
+
+
 @pytest.mark.parametrize("batch_id", [0, 2])
 def test_a_crash_neither_loses_nor_doubles_plays(topic, start, batch_id):
     assert crash_after_storing(start(topic), ONE_BY_ONE, batch_id)

@@ -1,6 +1,5 @@
 """``KafkaTopic`` from end to end, with a stand-in for Spark's connector that needs no broker."""
 
-import json
 from datetime import UTC, datetime
 
 import pytest
