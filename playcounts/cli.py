@@ -138,7 +138,11 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 
 def show(spark: SparkSession, options: Namespace) -> None:
     """Show the current rows of a table that a job keeps, or store them as plain Parquet."""
-    _show_or_store(Table(spark, options.table_path).read(), options)
+    table = Table(spark, options.table_path)
+    if options.unused:
+        print(*table.unused_folders(), sep="\n")
+    else:
+        _show_or_store(table.read(), options)
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
@@ -212,6 +216,7 @@ def build_parser() -> ArgumentParser:
 
     options = add(show)
     options.add_argument("table_path", help="folder of the table")
+    options.add_argument("--unused", action="store_true", help="list its replaced folders instead")
     options.add_argument("--output-path", help="new folder for the rows, as Parquet")
 
     options = add(run)

@@ -129,6 +129,16 @@ class Table:
         """The id of the last streaming batch applied, if any."""
         return self._current().last_batch
 
+    def unused_folders(self) -> list[str]:
+        """Folders of data that the current version does not list, which earlier runs leave behind.
+
+        Whoever looks after the table may remove them when no job is reading or writing it.
+        """
+        in_use = set(chain.from_iterable(self._current().folders.values()))
+        writes = (f"data/{name}" for name in (self._root / "data").names())
+        found = (f"{write}/{part}" for write in writes for part in (self._root / write).names())
+        return [f"{self._root.path}/{folder}" for folder in found if folder not in in_use]
+
     def has_applied(self, load: Load) -> bool:
         return self._current().has_applied(load)
 

@@ -25,6 +25,7 @@ Output = BatchFolder | Table
 BatchHandler = Callable[[DataFrame, int], None]
 
 POLL_SECONDS = 0.05
+INSPECTION_SECONDS = 30
 
 
 def checkpointed_writer(
@@ -90,9 +91,8 @@ class StreamJob(ABC):
         interval = POLL_SECONDS if batching.size else batching.max_wait
         self._run(batching, duration, stop, processingTime=f"{interval} seconds")
 
-    def on_ended(self, query: StreamingQuery) -> None:
-        """Called for each query that has ended without an error."""
-        log.info("Stream on %s ended", self.topic)
+    def inspect(self, query: StreamingQuery) -> None:
+        """Called for each query every ``INSPECTION_SECONDS``, and once more when it has ended."""
 
     def _run(
         self,
@@ -109,13 +109,19 @@ class StreamJob(ABC):
                 with temporary_settings(self.spark, self.settings):
                     queries.append(writer.trigger(**trigger).start())
                 running.callback(queries[-1].stop)
-            while _are_working(queries) and time.monotonic() < deadline:
-                if stop.wait(POLL_SECONDS):
-                    break
+            self._wait(queries, deadline, stop)
             for query in queries:
                 _stop_between_batches(query)
-        for query in queries:
-            self.on_ended(query)
+                self.inspect(query)
+        log.info("Stream on %s ended", self.topic)
+
+    def _wait(self, queries: list[StreamingQuery], deadline: float, stop: threading.Event) -> None:
+        inspected = time.monotonic()
+        while _are_working(queries) and time.monotonic() < deadline and not stop.wait(POLL_SECONDS):
+            if time.monotonic() - inspected >= INSPECTION_SECONDS:
+                inspected = time.monotonic()
+                for query in queries:
+                    self.inspect(query)
 
 
 def _are_working(queries: Sequence[StreamingQuery]) -> bool:

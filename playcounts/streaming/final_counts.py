@@ -41,6 +41,7 @@ class FinalCountStream(StreamJob):
         self.minutes = BatchFolder(self.spark, f"{output}/minutes", COUNT_SCHEMA)
         self.set_aside = BatchFolder(self.spark, f"{output}/set_aside", REJECT_SCHEMA)
         self._allowance = allowance
+        self._last_warned_batch = -1
         cores = self.spark.sparkContext.defaultParallelism
         self.settings[SHUFFLE_PARTITIONS] = max(_MIN_STATE_STORES, cores // _CORES_PER_STATE_STORE)
 
@@ -58,11 +59,13 @@ class FinalCountStream(StreamJob):
             self._append(others.hint("rebalance"), self.set_aside, "set_aside"),
         ]
 
-    def on_ended(self, query: StreamingQuery) -> None:
-        super().on_ended(query)
-        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            log.warning("%s was read out of order; %d counts were lost", self.topic, dropped)
+    def inspect(self, query: StreamingQuery) -> None:
+        """Warn of batches with on-time plays whose minute had closed: a partition lagged behind."""
+        for batch in query.recentProgress:
+            lost = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if lost and batch.batchId > self._last_warned_batch:
+                self._last_warned_batch = batch.batchId
+                log.warning("Batch %d came out of order and lost %d counts", batch.batchId, lost)
 
     def _append(self, rows: DataFrame, folder: BatchFolder, name: str) -> DataStreamWriter:
         def store(batch: DataFrame, batch_id: int) -> None:

@@ -55,6 +55,7 @@ def test_the_results_of_a_stream_feed_upkeep_and_a_live_view(spark, run, tmp_pat
     assert "|hour|" in run("show @/table")
     run("repair @/out/results --output-path @/table")
     assert run("show @/table").count("|pop|2|1|") == 2
+    assert len(run("show @/table --unused").splitlines()) == 2
     places = "--output-path @/ranking --checkpoint-location @/ranked"
     run(f"live genre-ranking {topic} {places} --ledger @/out/results --once")
     assert "|pop|8|4|1|" in run("show @/ranking")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from playcounts.streaming import base
 from playcounts.streaming.drill import crash_after_storing
 from playcounts.streaming.final_counts import FinalCountStream
 from playcounts.streaming.live_charts import (
@@ -137,3 +138,10 @@ def test_a_minute_is_emitted_once_when_it_closes(spark, tmp_path, places):
     assert sorted(rows_of(job.set_aside.read(), "reason")) == [("future_dated",), ("late",)]
     state = spark.read.format("statestore").load(f"{job.checkpoint}/minutes")
     assert rows_of(state, "key.window.start") == [(at(11),)]
+
+
+def test_a_lagging_partition_is_reported_once(spark, tmp_path, places, caplog, monkeypatch):
+    monkeypatch.setattr(base, "INSPECTION_SECONDS", 0.2)
+    deliveries = ([(payload(at(minute)), at(minute))] for minute in (60, 61, 0, 62))
+    FinalCountStream(topic_of(spark, tmp_path, *deliveries), *places).drain(ONE_BY_ONE)
+    assert caplog.text.count("Batch 2 came out of order and lost 1 counts") == 1

@@ -119,6 +119,13 @@ def test_a_run_removes_only_what_it_wrote_and_replaced_itself(spark, table, tmp_
     assert stored(table) == [(TODAY, 3)]
 
 
+def test_replaced_parts_are_listed_as_unused(spark, table, tmp_path):
+    assert table.unused_folders() == []
+    (first_written,) = tmp_path.glob("data/*/part=2025-11-03")
+    table.merge(counts_of(spark, [(TODAY, None, 5)]), merge_partials)
+    assert table.unused_folders() == [str(first_written)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(ConcurrentWriteError):
         with Location(spark, str(tmp_path)).publishing("entry") as pending:
