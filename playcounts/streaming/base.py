@@ -27,6 +27,11 @@ BatchHandler = Callable[[DataFrame, int], None]
 POLL_SECONDS = 0.05
 INSPECTION_SECONDS = 30
 
+# A stop while the very first batch is being noted leaves a temporary file, for which Spark would
+# refuse the checkpoint for good. ``checkpointed_writer`` checks the checkpoint instead. Spark reads
+# this from the caller's session after a query has started, so it must hold for the whole run.
+_ACCEPT_LEFTOVERS = {"spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false"}
+
 
 def checkpointed_writer(
     rows: DataFrame, checkpoint: str, outputs: Sequence[Output], store: BatchHandler
@@ -103,7 +108,7 @@ class StreamJob(ABC):
     ) -> None:
         stop = stop or threading.Event()
         deadline = time.monotonic() + (math.inf if duration is None else duration)
-        with ExitStack() as running:
+        with temporary_settings(self.spark, _ACCEPT_LEFTOVERS), ExitStack() as running:
             queries = []
             for writer in self.writers(self.topic.read_stream(batching)):
                 with temporary_settings(self.spark, self.settings):

@@ -87,6 +87,15 @@ def test_a_crash_neither_loses_nor_doubles_plays(topic, start, batch_id):
         assert counted(stream) == WHOLE_COUNTS
 
 
+def test_a_stream_stopped_while_noting_its_first_batch_starts_again(topic, start, tmp_path):
+    offsets = tmp_path / "checkpoint" / "offsets"
+    offsets.mkdir(parents=True)
+    (offsets / ".0.half-written.tmp").touch()
+    stream = start(topic)
+    stream.drain()
+    assert counted(stream) == WHOLE_COUNTS
+
+
 def test_ledger_and_checkpoint_must_belong_together(topic, start):
     start(topic).drain()
     with pytest.raises(CheckpointMismatchError, match="does not know"):
