@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -49,7 +52,19 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.options(**UNMARKED).parquet(folder.path)
     finally:
         folder.remove_when_spark_ends()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _STEP_FOLDERS[written] = folder
+    return written
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the files of results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop may pass its first input too.
+    """
+    for step in steps:
+        if folder := _STEP_FOLDERS.pop(step, None):
+            folder.remove()
 
 
 def materialize_and_sum(rows: DataFrame, *terms: Column) -> tuple[DataFrame, *tuple[float, ...]]:
