@@ -147,9 +147,11 @@ def hamming_components(fingerprints: DataFrame, radius: int, bucket_size: int) -
 
 def _cover(pending: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Each fingerprint once for every mask that covers the free bits of its present one."""
-    families = pa.table({"mask": masks, "family": [covering_masks(radius, m) for m in masks]})
-    return (
-        pending.join(F.broadcast(pending.sparkSession.createDataFrame(families)), "mask")
-        .select("fingerprint", F.explode("family").alias("mask"))
-        .withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    )
+    families = [covering_masks(radius, mask) for mask in masks]
+    if len(masks) == 1:
+        paired = pending.withColumn("family", F.lit(families[0]).cast("array<long>"))
+    else:
+        table = pending.sparkSession.createDataFrame(pa.table({"mask": masks, "family": families}))
+        paired = pending.join(F.broadcast(table), "mask")
+    entries = paired.select("fingerprint", F.explode("family").alias("mask"))
+    return entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
