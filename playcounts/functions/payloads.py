@@ -31,22 +31,21 @@ def parse_unless_plain(value: Column) -> Column:
     """What the JSON parser makes of a payload, for ``parsed_record``; null for a plain payload.
 
     ``from_json`` stops after the first value, and would take two glued messages for a good one. The
-    text is therefore parsed as the first item of a list whose second item is a seal, a hash of the
-    text. The seal is found in second place only if nothing but white space follows the object.
+    text is therefore parsed as an item of a list, between two seals that hold a hash of the text.
+    They are found in first and third place only if the text is one value with white space around.
     """
     text = F.coalesce(value.cast("string"), F.lit(""))
-    wrapped = F.concat(
-        F.lit('{"items":['), text, F.lit(',{"user_id":"'), _seal(value), F.lit('"}]}')
-    )
+    seal = F.concat(F.lit('{"user_id":"'), _seal(value), F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
     is_plain = matches(text, _PLAIN_OBJECT)
     return F.when(~is_plain, F.from_json(wrapped, _WRAPPER_SCHEMA, _STRICT_JSON))
 
 
 def parsed_record(value: Column, parsed: Column) -> Column:
     """The record in a parsed payload, or null unless its bytes are one strict JSON object."""
-    is_sealed = F.get(parsed["items"], 1)["user_id"] == _seal(value)
-    is_whole = parsed.isNotNull() & parsed["unreadable"].isNull() & is_sealed
-    return F.when(is_whole & F.is_valid_utf8(value.cast("string")), F.get(parsed["items"], 0))
+    opens, closes = (F.get(parsed["items"], at)["user_id"] == _seal(value) for at in (0, 2))
+    is_whole = parsed.isNotNull() & parsed["unreadable"].isNull() & opens & closes
+    return F.when(is_whole & F.is_valid_utf8(value.cast("string")), F.get(parsed["items"], 1))
 
 
 def plain_field(value: Column, name: str) -> Column:

@@ -73,6 +73,9 @@ NOT_ONE_OBJECT = [
     payload() + payload(),
     payload() + b"," + payload(),
     payload() + b"]}",
+    b'],"items":[' + payload(),
+    payload() + b'],"items":[{},' + payload(),
+    payload() + b'],"other":[{}',
     payload() + b" x",
     b"\xef\xbb\xbf" + payload(),
     payload().replace(b'"', b"'"),
