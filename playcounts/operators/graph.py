@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcounts.operators.lookup import Lookup
-from playcounts.storage.scratch import materialize, materialize_and_sum
+from playcounts.storage.scratch import materialize, materialize_and_sum, release
 
 # The code of a node that PageRank adds to the graph. Those of real nodes are never negative.
 _HUB = -1
@@ -31,12 +31,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     passed_on = damping * F.col("score") + F.when(from_hub, 1 - damping).otherwise(0)
     receiver = F.col("receiver").alias("code")
     scores = flows.where(from_hub).groupBy(receiver).agg(F.sum("share").alias("score"))
+    written = scores
     with senders.pin(flows) as join:
         for left in reversed(range(iterations)):
             received = F.sum(F.col("share") * passed_on).alias("score")
             scores = join(scores).groupBy(receiver).agg(received)
             if left % _ITERATIONS_PER_WRITE == 0:
                 scores = materialize(scores)
+                release(written)
+                written = scores
+    if iterations:
+        release(flows)
+    senders.release()
     return coded.table.join(scores, "code").select(*nodes.columns, "score")
 
 
@@ -74,9 +80,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     for step in count():
         merger = Lookup(_pick_neighbours(links, step), "node", weight="degree")
         mergers.append(merger.table.select("node", "component"))
-        links, remaining = materialize_and_sum(_contract(links, merger), F.lit(1))
+        contracted, remaining = materialize_and_sum(_contract(links, merger), F.lit(1))
+        release(links)
+        links = contracted
         if not remaining:
             break
+    release(links)
 
     components = mergers.pop()
     for earlier in reversed(mergers):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from playcounts.session import shuffle_width
-from playcounts.storage.scratch import cached, materialize, materialize_and_sum
+from playcounts.storage.scratch import cached, materialize, materialize_and_sum, release
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -57,6 +57,10 @@ class Lookup:
             salts = F.ceil(share * self._width * _SALTS_PER_PARTITION)
             self._hot = materialize(self.table.withColumn("salts", salts).where(F.col("salts") > 1))
 
+    def release(self) -> None:
+        """Free the table's files, once every result that was joined with it has been written."""
+        release(self.table, *([] if self._hot is None else [self._hot]))
+
     def join(
         self,
         rows: DataFrame,
@@ -75,7 +79,7 @@ class Lookup:
         values = self.table.select([F.col(name).alias(new) for name, new in names.items()])
         if self._hot is None:
             return rows.join(F.broadcast(values), key, how)
-        dealt = self._salted(rows, key, on, _one_salt(key))
+        dealt = self._salted(rows, key, on, _one_salt(rows, key))
         copies = self._salted(values, key, on, _every_salt())
         return dealt.join(copies, [key, "salt"], how).drop("salt")
 
@@ -101,8 +105,8 @@ class Lookup:
             return
 
         place = [key, "salt"]
-        dealt = self._salted(rows, key, key, _one_salt(key)).repartition(self._width, *place)
-        with cached(dealt.sortWithinPartitions(place)) as laid_out:
+        dealt = self._salted(rows, key, key, _one_salt(rows, key))
+        with cached(dealt.repartition(self._width, *place).sortWithinPartitions(place)) as laid_out:
 
             def join(values: DataFrame) -> DataFrame:
                 copies = self._salted(values, key, key, _every_salt())
@@ -120,13 +124,14 @@ class Lookup:
         return marked.fillna(1, "salts").select(*rows.columns, salt.alias("salt"))
 
 
-def _one_salt(key: str) -> Column:
-    """Taken from the row's task: unlike a random one it survives a retry, and it parts equal rows.
+def _one_salt(rows: DataFrame, key: str) -> Column:
+    """Taken from the row and its task, so that unlike a random one it survives a retry.
 
-    A null key matches nothing, so its rows may take any salt.
+    The row spreads a key that sits in one task, and the task parts equal rows. A null key matches
+    nothing, so its rows may take any salt.
     """
-    task = F.spark_partition_id()
-    return F.when(F.col(key).isNull(), task).otherwise(task % F.col("salts"))
+    draw = F.hash(F.spark_partition_id(), *rows.columns)
+    return F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, F.col("salts")))
 
 
 def _every_salt() -> Column:

@@ -1,7 +1,7 @@
 """Working space for intermediate results, on storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
@@ -67,13 +67,18 @@ def release(*steps: DataFrame) -> None:
             folder.remove()
 
 
-def materialize_and_sum(rows: DataFrame, *terms: Column) -> tuple[DataFrame, *tuple[float, ...]]:
-    """Like ``materialize``, followed by the sum of each term, which is taken in the same pass."""
+def with_sums(rows: DataFrame, *terms: Column) -> tuple[DataFrame, Callable[[], list[float]]]:
+    """The same rows, and a function that gives the sum of each term once they have been computed."""
     observation = Observation()
     sums = {f"sum_{place}": F.sum(term) for place, term in enumerate(terms)}
-    written = materialize(rows.observe(observation, *(sums[name].alias(name) for name in sums)))
-    observed = observation.get
-    return written, *(observed.get(name) or 0 for name in sums)
+    watched = rows.observe(observation, *(sums[name].alias(name) for name in sums))
+    return watched, lambda: [total or 0 for total in map(observation.get.get, sums)]
+
+
+def materialize_and_sum(rows: DataFrame, *terms: Column) -> tuple[DataFrame, *tuple[float, ...]]:
+    """Like ``materialize``, followed by the sum of each term, which is taken in the same pass."""
+    watched, sums = with_sums(rows, *terms)
+    return materialize(watched), *sums()
 
 
 @contextmanager

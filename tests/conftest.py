@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playcounts.operators import frequent, lookup
 from playcounts.session import session_builder
@@ -33,7 +34,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sets", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +51,23 @@ def empty_dir(samples, tmp_path_factory):
     return awkward.write_empty_data_sets(samples / "sf0.001", tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """A list that gets the physical plan of everything that the test writes, scratch steps too."""
+    plans = []
+
+    def noting(write):
+        def note_and_write(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return note_and_write
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+    return plans
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Lower the size limits, so that small data takes the paths meant for large and skewed data."""

@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from playcounts.sources.topics import Batching, FolderTopic
 NOON = datetime(2025, 11, 3, 12, tzinfo=UTC)
 
 # With ``topic_of``, this makes each delivery a batch of its own.
-ONE_BY_ONE = Batching(size=1)
+ONE_BY_ONE = Batching(segments=1)
 
 
 def at(minutes=0, **offset):
@@ -77,6 +78,24 @@ def bag(result, *columns):
     return Counter(rows_of(result, *columns))
 
 
+@contextmanager
+def measuring(spark):
+    """Gives a counter that holds the rows ``read`` and ``written`` by the block's jobs afterwards."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    earlier, rows = stages(), Counter()
+    newest = earlier.next().stageId() if earlier.hasNext() else -1
+    yield rows
+    later = stages()
+    while later.hasNext() and (stage := later.next()).stageId() > newest:
+        rows.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
 def run_sql(statement, data_dir):
     """DuckDB's result of a statement over the data sets in a folder."""
     with duckdb.connect() as database:
