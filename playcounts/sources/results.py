@@ -1,6 +1,6 @@
 """CSV results of any age and origin, in which records may be damaged.
 
-Both readers give every record a ``status``: ``ok``, ``header`` or ``damaged``. The four count
+Every record gets a ``status``: ``ok``, ``header`` or ``damaged``. The four count
 columns are filled for ``ok`` records only. Older writers spelled a null and an empty genre alike,
 so here both are null.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from playcounts.functions.times import WINDOW_FORMAT, matches, read_as_utc
 from playcounts.operators.decoding import with_parsed
 from playcounts.schemas import COUNT_FIELDS
-from playcounts.storage.files import CSV_DIALECT, Location
+from playcounts.sources.csv_records import read_csv_records
+from playcounts.storage.files import Location
 
 OK, HEADER, DAMAGED = "ok", "header", "damaged"
 
@@ -66,32 +67,14 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
     return _with_status(cut, matches(line, _RECORD), texts).drop("times", "last", "field")
 
 
-def read_result_files(spark: SparkSession, path: str) -> DataFrame:
+def read_result_files(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """The records of a CSV result file, or of all such files in a folder and below it.
 
-    Lines may end in LF or CR LF, and empty lines are passed over. ``file`` names where a record
-    comes from, and ``line`` shows what was read there. Since a quoted genre may span lines, each
-    file is read by one task, and a quote that is left open makes one damaged record of all lines
-    up to the next quote.
+    ``file`` names where a record comes from, and ``line`` is its raw text. If ``numbered``,
+    ``line_no`` counts each file's records from 1. A blank line is a damaged record. A line that
+    begins like a record or a header always starts one, so an open quote cannot swallow it.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"there are no results at {path}")
-    schema = ", ".join(f"{name} STRING" for name in (*COUNT_FIELDS, "misshapen"))
-    records = (
-        spark.read.schema(schema)
-        .options(**CSV_DIALECT, multiLine=True, recursiveFileLookup=True)
-        # Headers are told by their text, since files that were glued together hold several.
-        .options(header=False, columnNameOfCorruptRecord="misshapen")
-        .csv(path)
-    )
-    records = records.withColumns(
-        {"file": F.col("_metadata.file_path"), "count": F.regexp_replace("count", r"\r\z", "")}
-    )
-    rejoined = F.array_join(F.array(*COUNT_FIELDS), ",", "")
-    line = F.coalesce(F.regexp_replace("misshapen", r"\r?\n?\z", ""), rejoined)
-    texts = with_parsed(records, "line", line).where(F.col("line") != "")
-    start, end, genre, count = map(F.col, COUNT_FIELDS)
-    has_shapes = matches(start, _TIME) & matches(end, _TIME) & matches(count, _COUNT)
-    is_well_formed = F.col("misshapen").isNull() & has_shapes
-    checked = _with_status(texts, is_well_formed, (start, end, genre, count))
-    return checked.select("file", "line", "status", *COUNT_FIELDS)
+    record_start = f'"?{_TIME}"?,|{HEADER_LINE}'
+    return parse_result_lines(read_csv_records(spark, path, record_start, numbered))
