@@ -1,13 +1,13 @@
 """A second, more lenient reading of quarantined messages.
 
-Only faults that leave no doubt about the play are repaired. A time that is missing or does not
-exist is never guessed.
+Only faults that have one obvious reading are repaired. A time that is missing or does not exist is
+never guessed, and a repaired one is held against the message's arrival.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.functions.times import matches, utc_label
+from playcounts.functions.times import HOUR, MINUTE, matches, seconds_between, utc_label
 from playcounts.operators.decoding import with_play_time, with_record
 from playcounts.schemas import MESSAGE_ENVELOPE, PLAY_FIELDS, RECORD_FIELDS
 
@@ -15,23 +15,37 @@ _LIST_OF_FIELDS = r"\[" + ",".join([r'\s*(null|"(?:[^"\\]++|\\.)*+")\s*'] * 4) +
 _AS_OBJECT = "{" + ",".join(f'"{name}":${no}' for no, name in enumerate(RECORD_FIELDS, 1)) + "}"
 _DAY_FIRST = r"^(\d{2})\.(\d{2})\.(\d{4})"
 
+# The bytes of a character of two, three or four bytes in UTF-8, each read as a Latin-1 character.
+_UTF_8_SEQUENCE = r"[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
+
 # The name of a repair, the condition for trying it, and the repaired value.
 Repair = tuple[str, Column, Column]
 
 
-def recover_plays(rejects: DataFrame) -> DataFrame:
-    """The plays that can be saved from rejected messages, with the ``repairs`` that each took."""
+def recover_plays(rejects: DataFrame, max_delay: int = HOUR, max_lead: int = MINUTE) -> DataFrame:
+    """The plays that can be saved from rejected messages, with the ``repairs`` that each took.
+
+    A play is ``doubtful`` if its time was repaired, and then lies more than ``max_delay`` seconds
+    before its arrival or ``max_lead`` seconds after it. Such plays should not be counted unseen.
+    """
     records = with_record(_repair(rejects, "value", _payload_repairs(F.col("value"))))
     plays = with_play_time(_repair(records, "timestamp", _time_repairs(F.col("timestamp"))))
-    repairs = F.concat_ws(",", "value_repair", "timestamp_repair").alias("repairs")
-    return plays.where(F.col("reason").isNull()).select(*MESSAGE_ENVELOPE, repairs, *PLAY_FIELDS)
+    is_plausible = seconds_between("played_at", "received_at").between(-max_lead, max_delay)
+    return plays.where(F.col("reason").isNull()).select(
+        *MESSAGE_ENVELOPE,
+        F.concat_ws(",", "value_repair", "timestamp_repair").alias("repairs"),
+        *PLAY_FIELDS,
+        (F.col("timestamp_repair").isNotNull() & ~is_plausible).alias("doubtful"),
+    )
 
 
 def _payload_repairs(value: Column) -> list[Repair]:
     text = value.cast("string")
     as_object = F.regexp_replace(text, _LIST_OF_FIELDS, _AS_OBJECT)
+    as_latin_1 = F.decode(value, "ISO-8859-1")
     repairs = [
-        ("latin_1", ~F.is_valid_utf8(text), F.decode(value, "ISO-8859-1")),
+        # Bytes that hold any UTF-8 character are damaged UTF-8, which this reading would garble.
+        ("latin_1", ~F.is_valid_utf8(text) & ~as_latin_1.rlike(_UTF_8_SEQUENCE), as_latin_1),
         ("list", matches(text, _LIST_OF_FIELDS), as_object),
         ("closing_brace", text.like('{%"'), F.concat(text, F.lit("}"))),
     ]

@@ -4,6 +4,7 @@ import random
 from playcounts.functions.payloads import encode_payload
 from playcounts.operators.decoding import decode_messages, split_rejects, with_record
 from playcounts.operators.recovery import recover_plays
+from playcounts.plans.intake import quarantine_bad_messages, recover_quarantined_plays
 from playcounts.schemas import PLAY_FIELDS, RECORD_FIELDS
 from tests import awkward
 from tests.support import NOON, bag, messages_of, payload, records_of, rows_of
@@ -95,3 +96,20 @@ def test_plays_come_back_from_every_fault_that_leaves_no_doubt(spark):
     beyond_repair = [None, b"", b"\x00\xff", payload()[:-5], b'{"timestamp": "31.11.2025"}', b"{}"]
     _, rejects = split_rejects(messages_of(spark, values + beyond_repair))
     assert rows_of(recover_plays(rejects), "repairs", *PLAY_FIELDS) == expected
+
+
+def test_damaged_utf_8_is_refused_and_an_implausible_time_is_doubtful(spark):
+    # The faults are made up for the test.
+    stray_byte = payload().replace(b"pop", "música".encode() + b"\xff")
+    times = ["1762171190", "1760000000", "1762181200", "04.10.2025 12:00"]
+    values = [stray_byte, *(json.dumps({"timestamp": time}).encode() for time in times)]
+    _, rejects = split_rejects(messages_of(spark, values))
+    recovered = rows_of(recover_plays(rejects), "msg_offset", "doubtful")
+    assert recovered == [(1, False), (2, True), (3, True), (4, True)]
+
+
+def test_recovered_plays_all_come_from_the_quarantine(spark, awkward_dir):
+    recovered = recover_quarantined_plays(spark, awkward_dir)
+    place = ("partition_id", "msg_offset")
+    assert bag(recovered, *place) < bag(quarantine_bad_messages(spark, awkward_dir), *place)
+    assert set(rows_of(recovered, "repairs")) >= {("latin_1",), ("list",), ("closing_brace",)}
