@@ -98,4 +98,4 @@ def ranking_quality(predictions: DataFrame) -> float | None:
     if predictions.select("lapsed").distinct().count() < 2:
         return None
     scored = predictions.select("risk", F.col("lapsed").cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(scored)

@@ -10,9 +10,6 @@ from playcounts.operators.lookup import Lookup
 from playcounts.reports.affinity import listened
 from playcounts.storage.scratch import materialize
 
-# Turns of each side. Modularity gains little after this many.
-SWEEPS = 4
-
 
 @dataclass(frozen=True)
 class Scenes:
@@ -23,14 +20,14 @@ class Scenes:
     tracks: Lookup
 
 
-def find_scenes(records: DataFrame, sweeps: int = SWEEPS) -> Scenes:
+def find_scenes(records: DataFrame) -> Scenes:
     """Put every listener and every track that has a listener into one scene.
 
     A tie counts once however often it was played, so accounts that loop a track carry no extra
     weight. Genre labels are not used.
     """
     ties = materialize(listened(records))
-    return Scenes(ties, *propagate_labels(ties, "user_id", "track_id", sweeps))
+    return Scenes(ties, *propagate_labels(ties, "user_id", "track_id"))
 
 
 def list_members(scenes: Scenes) -> DataFrame:

@@ -1,16 +1,21 @@
 """Communities in a two-sided graph, such as that of listeners and the tracks they play."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcounts.operators.lookup import Joiner, Lookup
-from playcounts.storage.scratch import materialize
+from playcounts.storage.scratch import materialize, release, with_sums
 
 # A community with fewer nodes than this on a side is a fragment, which nodes leave if they can.
 MIN_MEMBERS = 4
 
+# Less than this is no gain in modularity, but rounding or the way ties are settled.
+_NO_GAIN = 1e-8
+
 
-def propagate_labels(edges: DataFrame, left: str, right: str, sweeps: int) -> tuple[Lookup, Lookup]:
+def propagate_labels(edges: DataFrame, left: str, right: str) -> tuple[Lookup, Lookup]:
     """The ``community`` and ``degree`` of each node of the left side, and of the right side.
 
     ``edges`` has one row for each different pair of the columns ``left`` and ``right``, and should
@@ -21,6 +26,8 @@ def propagate_labels(edges: DataFrame, left: str, right: str, sweeps: int) -> tu
     bipartite modularity (Barber, Physical Review E 76, 2007), so a track that everyone plays does
     not draw everyone into one community. Left at that, a heavy listener would keep a few rare
     tracks as a community of their own; the size asked of a community therefore rises each sweep.
+
+    Once that size is reached, sweeps go on until one brings no gain. That one is not kept.
     """
     nodes = {side: Lookup(_singletons(edges, side), side, "degree") for side in (left, right)}
     for side, lookup in nodes.items():
@@ -28,12 +35,21 @@ def propagate_labels(edges: DataFrame, left: str, right: str, sweeps: int) -> tu
     edges = materialize(edges)
 
     with nodes[left].pin(edges) as from_left, nodes[right].pin(edges) as from_right:
-        right_labels = nodes[right]
-        left_labels = _choose(left, right_labels, from_right, min_members=1)
-        for sweep in range(1, sweeps + 1):
-            right_labels = _choose(right, left_labels, from_left, min(sweep, MIN_MEMBERS))
-            left_labels = _choose(left, right_labels, from_right, min(sweep, MIN_MEMBERS))
-    return left_labels, right_labels
+        left_labels, modularity = _choose(left, nodes[right], from_right, min_members=1)
+        kept = [left_labels]
+        for sweep in count(1):
+            min_members = min(sweep, MIN_MEMBERS)
+            right_labels, _ = _choose(right, kept[0], from_left, min_members)
+            left_labels, reached = _choose(left, right_labels, from_right, min_members)
+            if sweep > MIN_MEMBERS and reached < modularity + _NO_GAIN:
+                break
+            for labels in kept:
+                labels.release()
+            kept, modularity = [left_labels, right_labels], reached
+    for labels in (left_labels, right_labels, *nodes.values()):
+        labels.release()
+    release(edges)
+    return kept[0], kept[1]
 
 
 def _singletons(edges: DataFrame, side: str) -> DataFrame:
@@ -41,8 +57,8 @@ def _singletons(edges: DataFrame, side: str) -> DataFrame:
     return edges.groupBy(side).agg(own_community, F.count("*").alias("degree"))
 
 
-def _choose(side: str, others: Lookup, join: Joiner, min_members: int) -> Lookup:
-    """The best community for each node of one side, given the labels of the other side."""
+def _choose(side: str, others: Lookup, join: Joiner, min_members: int) -> tuple[Lookup, float]:
+    """The best community for each node of one side, given the other side's, and the modularity."""
     sizes = others.table.groupBy("community").agg(
         F.sum("degree").alias("volume"), F.count("*").alias("members")
     )
@@ -57,6 +73,12 @@ def _choose(side: str, others: Lookup, join: Joiner, min_members: int) -> Lookup
     handicap = F.when(F.col("members") < min_members, 2).otherwise(0)
     # Too small to outweigh a real difference, this settles ties the same way in every run.
     nudge = F.xxhash64("community") / 2.0**63 * 1e-9
-    best = F.max_by("community", pull - handicap + nudge).alias("community")
+    merit = pull - handicap + nudge
+    best = F.max_by("community", merit).alias("community"), F.max_by(pull, merit).alias("pull")
     weighed = others.join_summary(votes, sizes, "community", weight="volume")
-    return Lookup(weighed.groupBy(side).agg(best, F.max("degree").alias("degree")), side, "degree")
+    chosen, pulls = with_sums(
+        weighed.groupBy(side).agg(*best, F.max("degree").alias("degree")),
+        F.col("pull") * F.col("degree"),
+    )
+    labels = Lookup(chosen.drop("pull"), side, "degree")
+    return labels, pulls()[0] / max(labels.total_weight, 1)

@@ -7,13 +7,12 @@ from datetime import timedelta
 
 import pytest
 
-from playcounts.operators.decoding import timed_plays
-from playcounts.reports import listeners, topic_health, tracks
+from playcounts.plans import intake, listeners, tracks
 from tests.support import at, messages_of, payload, record, records_of, rows_of
 
 
 @pytest.mark.parametrize("is_sorted", [False, True])
-def test_heavy_tracks_keep_their_bounds_in_any_order(spark, is_sorted):
+def test_heavy_tracks_keep_their_bounds_in_any_order(spark, tmp_path, is_sorted):
     exact = Counter({f"t{number}": 1 for number in range(120_000)})
     exact.update({"hit": 60_000, "": 300, **{f"near{plays}": plays for plays in range(50, 250, 5)}})
     total = exact.total()
@@ -21,14 +20,15 @@ def test_heavy_tracks_keep_their_bounds_in_any_order(spark, is_sorted):
     if not is_sorted:
         random.Random(10).shuffle(played)
     records = records_of(spark, [(None, track, None, None) for track in played]).coalesce(2)
-    found = rows_of(tracks.heavy_tracks(records))
+    records.write.parquet(f"{tmp_path}/plays.parquet")
+    found = rows_of(tracks.approx_heavy_tracks(spark, str(tmp_path)))
     assert {track for track, _, _ in found} >= {t for t in exact if exact[t] >= total / 1_000}
     for track, estimate, reported_total in found:
         assert exact[track] >= total / 2_000 >= abs(estimate - exact[track])
         assert reported_total == total
 
 
-def test_sketches_count_a_listener_once_in_each_period(spark):
+def test_sketches_count_a_listener_once_in_each_period(spark, tmp_path):
     draw = random.Random(11)
     audiences = {"pop": [f"u{number}" for number in range(30_000)], None: ["", "u1"], "": [""]}
     plays = [
@@ -42,19 +42,20 @@ def test_sketches_count_a_listener_once_in_each_period(spark):
             exact[*period, genre].append(user)
 
     rows = [record(moment, user, genre=genre) for moment, user, genre in plays]
-    timed = timed_plays(records_of(spark, [*rows, record(user=None)]))
-    found = rows_of(listeners.audience_rollup(listeners.daily_audience_sketches(timed)))
+    records_of(spark, [*rows, record(user=None)]).write.parquet(f"{tmp_path}/plays.parquet")
+    found = rows_of(listeners.approx_listener_rollup(spark, str(tmp_path)))
     assert len(found) == len(exact)
     for *key, count, estimate in found:
         assert count == len(exact[*key])
         assert estimate == pytest.approx(len(set(exact[*key])), rel=0.05)
 
 
-def test_delay_percentiles_are_close_in_rank(spark):
+def test_delay_percentiles_are_close_in_rank(spark, tmp_path):
     draw = random.Random(12)
     delays = sorted([*(round(draw.paretovariate(0.8), 3) for _ in range(30_000)), -3_600.0])
     values = [payload(at(seconds=-delay)) for delay in draw.sample(delays, len(delays))]
-    report = topic_health.delay_percentiles(messages_of(spark, [*values, None]))
+    messages_of(spark, [*values, None]).write.parquet(f"{tmp_path}/play_messages.parquet")
+    report = intake.approx_delay_percentiles(spark, str(tmp_path))
     ((hour, plays, *estimates, greatest),) = rows_of(report)
     assert (hour, plays, greatest) == (at(), len(delays), delays[-1])
     for quantile, estimate in zip((0.5, 0.95, 0.99), estimates):

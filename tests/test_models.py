@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playcounts.functions.times import instant_literal
 from playcounts.models import forecast, lapse, recommender, scenes, segments, track_genre
+from playcounts.operators import communities
 from playcounts.operators.decoding import timed_plays
 from playcounts.plans import learning
 from playcounts.plans.learning import CUTOFF
@@ -30,6 +32,13 @@ def past_and_later(spark, data_dir):
     return plays.where(is_past), plays.where(~is_past)
 
 
+@pytest.fixture
+def reported(caplog):
+    """Gives the figures that a model's plan has logged."""
+    caplog.set_level("INFO", learning.log.name)
+    return lambda: [entry.args for entry in caplog.records if entry.name == learning.log.name]
+
+
 def tracks_by_listener(rows):
     tracks = defaultdict(set)
     for user, track in rows_of(rows.select("user_id", "track_id").dropna()):
@@ -37,33 +46,54 @@ def tracks_by_listener(rows):
     return tracks
 
 
-def test_the_forecast_beats_the_mean_without_seeing_the_week(spark, data_dir, past_and_later):
+def test_the_forecast_beats_the_mean_without_seeing_the_week(
+    spark, data_dir, past_and_later, reported
+):
     week = learning.forecast_hourly_genre_plays(spark, data_dir).orderBy("genre", "hour_start")
     guess, baseline, actual = np.array(rows_of(week, "forecast", "baseline", "actual")).T
     errors = (abs(guess - actual).sum(), abs(baseline - actual).sum())
     assert len(guess) == 168 * len(GENRES) and guess.min() >= 0
     assert errors[0] <= 0.9 * errors[1]
-    assert forecast.forecast_errors(week) == pytest.approx(errors)
+    assert reported() == [pytest.approx(errors)]
+
+    plays = rows_of(timed_plays(read_records(spark, data_dir)), "genre", "played_at")
+    hourly = Counter((genre, (moment - CUTOFF) // timedelta(hours=1)) for genre, moment in plays)
+    counted = np.array([[hourly[genre, hour] for hour in range(-504, 168)] for genre in sorted(GENRES)])
+    assert list(actual) == list(counted[:, -168:].ravel())
+    assert baseline == pytest.approx(counted[:, :504].mean(axis=1).repeat(168))
     blind = forecast.forecast_week(past_and_later[0], CUTOFF).orderBy("genre", "hour_start")
     assert np.ravel(rows_of(blind, "forecast")) == pytest.approx(guess)
 
 
-def test_lapses_are_foreseen_without_seeing_the_week(spark, data_dir, past_and_later):
+def test_lapses_are_foreseen_without_seeing_the_week(spark, data_dir, past_and_later, reported):
     predictions = learning.predict_listener_lapse(spark, data_dir).orderBy("user_id")
     risk, lapsed = np.array(rows_of(predictions, "risk", "lapsed")).T
     quality = np.sign(np.subtract.outer(risk[lapsed == 1], risk[lapsed == 0])).mean() / 2 + 0.5
     assert quality >= 0.72 and 0 <= risk.min() <= risk.max() <= 1
-    assert lapse.ranking_quality(predictions) == pytest.approx(quality, abs=1e-3)
+    assert reported() == [pytest.approx((quality,))]
+
+    plays = rows_of(timed_plays(read_records(spark, data_dir)), "user_id", "played_at")
+    days = [(user, (moment - CUTOFF).days) for user, moment in plays if user is not None]
+    recent = Counter(user for user, day in days if -14 <= day < 0)
+    returned = {user for user, day in days if 0 <= day < 7}
+    assert set(rows_of(predictions, "user_id", "recent_plays", "lapsed")) == {
+        (user, count, user not in returned) for user, count in recent.items()
+    }
     blind = lapse.predict_lapses(past_and_later[0], CUTOFF).orderBy("user_id")
     assert np.ravel(rows_of(blind, "risk")) == pytest.approx(risk)
 
 
-def test_genres_are_told_without_the_held_out_labels(spark, data_dir):
+def test_genres_are_told_without_the_held_out_labels(spark, data_dir, reported):
     predictions = learning.predict_track_genre(spark, data_dir)
     judged = rows_of(predictions.where("held_out").dropna(), "known_genre", "predicted_genre")
     accuracy = np.mean([known == predicted for known, predicted in judged])
     assert accuracy >= 0.75
-    assert track_genre.held_out_accuracy(predictions) == pytest.approx(accuracy)
+    assert reported() == [pytest.approx((accuracy,))]
+
+    labels = Counter(rows_of(read_records(spark, data_dir), "track_id", "genre"))
+    for track, known in rows_of(predictions, "track_id", "known_genre"):
+        usual = max(sorted(GENRES), key=lambda genre: labels[track, genre])
+        assert known == (usual if labels[track, usual] else None)
 
     held_out = F.col("track_id").endswith("0")
     misleading = F.when(held_out, "blues").otherwise(F.col("genre"))
@@ -73,10 +103,11 @@ def test_genres_are_told_without_the_held_out_labels(spark, data_dir):
     assert guesses[0] == guesses[1] and set(guesses[0].values()) <= set(GENRES)
 
 
-def test_suggestions_are_new_and_beat_the_most_popular_tracks(past_and_later):
-    past, later = past_and_later
-    suggestions = recommender.suggest(past)
-    played, played_later, suggested = map(tracks_by_listener, (past, later, suggestions.personal))
+def test_suggestions_are_new_and_beat_the_most_popular_tracks(
+    spark, data_dir, past_and_later, reported
+):
+    suggestions = learning.recommend_tracks(spark, data_dir)
+    played, played_later, suggested = map(tracks_by_listener, (*past_and_later, suggestions))
     assert suggested.keys() == played.keys()
     assert all(len(suggested[user] - played[user]) == 10 for user in played)
 
@@ -90,7 +121,7 @@ def test_suggestions_are_new_and_beat_the_most_popular_tracks(past_and_later):
         for lists in (suggested, popular)
     ]
     assert rates[0] > rates[1]
-    assert recommender.hit_rates(suggestions, later) == pytest.approx(rates)
+    assert reported() == [pytest.approx(tuple(rates))]
 
 
 def test_fewer_tracks_are_suggested_only_if_fewer_are_left(spark, as_if_large):
@@ -133,7 +164,7 @@ def test_an_empty_segment_gets_the_mix_that_fits_worst(spark):
     assert rows_of(filled) == [([0.0], 0), ([0.1], 0), ([1.0], 1)]
 
 
-def test_planted_scenes_are_found_despite_a_hit_and_a_shared_account(spark):
+def test_planted_scenes_are_found_despite_a_hit_and_a_shared_account(spark, tmp_path, reported):
     draw = random.Random(13)
     repertoires = {scene: [f"{scene}{number}" for number in range(12)] for scene in "abcd"}
     played = {
@@ -143,10 +174,31 @@ def test_planted_scenes_are_found_despite_a_hit_and_a_shared_account(spark):
     }
     played["shared"] = played[None] = [track for tracks in repertoires.values() for track in tracks]
     rows = [record(user=user, track=track) for user in played for track in played[user]]
-    members = scenes.list_members(scenes.find_scenes(records_of(spark, rows)))
+    records_of(spark, rows).write.parquet(f"{tmp_path}/plays.parquet")
+    members = learning.discover_listening_scenes(spark, str(tmp_path))
 
     planted = members.where(~F.col("member_id").isin("hit", "shared"))
     pairs = {(name[0], scene) for name, scene in rows_of(planted, "member_id", "scene_id")}
     assert len(pairs) == len({scene for _, scene in pairs}) == 4
     assert members.count() == 101 + 49
-    assert scenes.modularity(members) > 0.6
+    assert reported()[0][0] > 0.6
+
+
+def test_sweeps_go_on_until_one_brings_no_gain(spark, monkeypatch):
+    reached, choose = [], communities._choose
+
+    def noting_choice(*arguments, **options):
+        labels, modularity = choose(*arguments, **options)
+        reached.append(modularity)
+        return labels, modularity
+
+    monkeypatch.setattr(communities, "_choose", noting_choice)
+    draw = random.Random(14)
+    blurred = [(user, (user + round(draw.gauss(0, 25))) % 300) for user in [*range(300)] * 10]
+    rows = [record(user=f"u{user}", track=f"t{track}") for user, track in blurred]
+    members = scenes.list_members(scenes.find_scenes(records_of(spark, rows)))
+
+    *_, kept, further = after_sweeps = reached[::2]
+    assert scenes.modularity(members) == pytest.approx(kept)
+    assert kept > after_sweeps[4] + 0.001
+    assert further <= kept + 1e-8
