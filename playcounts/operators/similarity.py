@@ -19,8 +19,9 @@ from playcounts.storage.scratch import materialize
 # An item in more sets than this is frequent.
 FREQUENT = 1_000
 
-# How many of a set's most frequent items travel with it as its signature.
-SIGNATURE_SIZE = 7
+# A set's frequent items travel with it as its signature. This only bounds the size of that array:
+# a set with even more has the least frequent of them matched like any other item.
+SIGNATURE_SIZE = 1_000
 
 _TILE_SIDE = 512
 _MATCHES_PER_TASK = 8_000_000
@@ -72,7 +73,7 @@ def nearest_sets(
 
     Gives ``set_id``, ``position``, ``other_id``, ``shared`` and ``jaccard``; ties go by id.
 
-    Every set carries its few most frequent items as a signature. What two sets have in common there
+    Every set carries its frequent items as a signature. What two sets have in common there
     is read off the signatures, so only their other items have to be matched by a join. Sets that
     meet through signatures alone are covered by ``_pairs_by_signature``.
     """
@@ -118,12 +119,14 @@ def nearest_sets(
 def _describe_sets(members: DataFrame, frequent_items: Lookup, min_size: int) -> DataFrame:
     """Each set's ``size``, ``signature`` and a number, ``code``, that stands in for its id."""
     most_frequent = [F.desc("frequency"), F.asc("item_no")]
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "item_no")))["item_no"]
     signatures = (
         top_rows(frequent_items.join(members), most_frequent, SIGNATURE_SIZE, per=["set_id"])
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list("item_no")).alias("signature"))
+        .agg(rarest_first.alias("signature"))
     )
-    code = F.monotonically_increasing_id() * (SIGNATURE_SIZE + 1) + F.array_size("signature")
+    signed = F.least(F.array_size("signature"), F.lit(min_size))
+    code = F.monotonically_increasing_id() * (min_size + 1) + signed
     return (
         members.groupBy("set_id")
         .agg(F.count("*").alias("size"))
@@ -134,9 +137,9 @@ def _describe_sets(members: DataFrame, frequent_items: Lookup, min_size: int) ->
     )
 
 
-def _signature_size(code: str) -> Column:
-    """A code ends in this, which lets most pairs be ruled out before anything is looked up."""
-    return F.col(code) % (SIGNATURE_SIZE + 1)
+def _signature_size(code: str, min_shared: int) -> Column:
+    """A code ends in this, up to ``min_shared``, so most pairs are ruled out without a lookup."""
+    return F.col(code) % (min_shared + 1)
 
 
 def _lower_code_first() -> list[Column]:
@@ -148,7 +151,8 @@ def _pairs_by_items(coded: DataFrame, min_shared: int) -> DataFrame:
     """Pairs of sets, with the number of shared items that are not in both their signatures."""
     unsigned = coded.where(~F.col("is_signed")).drop("is_signed")
     others = coded.withColumnRenamed("code", "other_code")
-    at_most = F.col("matched") + F.least(_signature_size("code"), _signature_size("other_code"))
+    signed = (_signature_size(code, min_shared) for code in ("code", "other_code"))
+    at_most = F.col("matched") + F.least(*signed)
     return (
         tiled_join(unsigned, others, "item")
         .where(F.col("is_signed") | (F.col("code") < F.col("other_code")))
@@ -161,25 +165,63 @@ def _pairs_by_items(coded: DataFrame, min_shared: int) -> DataFrame:
 def _pairs_by_signature(sets: DataFrame, count: int, min_shared: int) -> DataFrame:
     """The pairs that can be among the nearest without sharing anything but signed items.
 
-    Sets with the same signature then all share equally much with a given set, and the smaller ones
-    are more like it. Only the ``count`` smallest matter, plus one in case it is among them.
+    Sets with the same signature form a class. They all share equally much with a given set, and the
+    smaller ones are more like it, so only a class's ``count`` smallest matter, plus one in case the
+    set is among them. For the same reason only that many classes matter, ranked by their smallest
+    set. Sets of one class and size have the same such neighbours, which are found once for all.
     """
+    wanted, smallest_first = count + 1, [F.asc("size"), F.asc("set_id")]
     signed = sets.where(F.array_size("signature") >= min_shared)
-    smallest = top_rows(signed, [F.asc("size"), F.asc("set_id")], count + 1, per=["signature"])
-    # Two sorted signatures with enough in common have something in common this early.
-    early = F.slice("signature", 1, F.array_size("signature") - min_shared + 1)
-    item = F.explode(early).alias("item_no")
+    classes = Lookup(
+        signed.groupBy("signature")
+        .agg(F.min(F.struct("size", "set_id", "code")).alias("head"), F.count("*").alias("sets"))
+        .select("signature", "sets", "head.size", "head.set_id", F.col("head.code").alias("class")),
+        "signature",
+        weight="sets",
+    )
+    members = materialize(classes.join(signed, columns={"class": "class"}).drop("signature"))
+    kinds = members.groupBy("class", "size").agg(
+        F.min("code").alias("kind"), F.count("*").alias("sets")
+    )
+    leaders = top_rows(members, smallest_first, wanted, per=["class"]).select(
+        *(F.col(name).alias(f"other_{name}") for name in ("class", "size", "set_id", "code"))
+    )
+
+    def nearest(rows: DataFrame) -> DataFrame:
+        likeness = jaccard(F.col("shared"), F.col("size"), F.col("other_size"))
+        order = [F.desc("likeness"), F.asc("other_set_id")]
+        return materialize(top_rows(rows.withColumn("likeness", likeness), order, wanted, ["kind"]))
+
+    near_classes = nearest(tiled_join(kinds, _overlapping(classes.table, min_shared), "class"))
+    reach = near_classes.select("kind", "shared", "size", "other_class")
+    near_sets = nearest(tiled_join(reach, leaders, "other_class"))
+    neighbours = near_sets.groupBy("kind").agg(F.collect_list("other_code").alias("others"))
+    name = F.array("class", "size").alias("name")
     return (
-        tiled_join(
-            signed.select(item, "code"),
-            smallest.select(item, F.col("code").alias("other_code")),
-            "item_no",
-        )
+        Lookup(kinds.join(neighbours, "kind").select(name, "others", "sets"), "name", "sets")
+        .join(members.select(name, "code"))
+        .select("code", F.explode("others").alias("other_code"))
         .where(F.col("code") != F.col("other_code"))
         .select(*_lower_code_first(), F.lit(0).alias("matched"))
     )
 
 
+def _overlapping(classes: DataFrame, min_shared: int) -> DataFrame:
+    """Each ``class`` with every class, itself too, that has ``shared`` enough of its signature."""
+    # Two signatures with enough in common have something in common this early, among rarer items.
+    early = F.slice("signature", 1, F.array_size("signature") - min_shared + 1)
+    entries = classes.select(F.explode(early).alias("item_no"), "class", "signature", "size", "set_id")
+    others = entries.toDF("item_no", *(f"other_{name}" for name in entries.columns[1:]))
+    common = F.array_intersect("signature", "other_signature")
+    return materialize(
+        tiled_join(entries.drop("size", "set_id"), others, "item_no")
+        .where(common[0] == F.col("item_no"))
+        .withColumn("shared", F.array_size(common))
+        .where(F.col("shared") >= min_shared)
+        .select("class", "shared", "other_class", "other_size", "other_set_id")
+    )
+
+
 def similar_pairs(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """All pairs of sets, each of ``min_size`` items or more, with at least that Jaccard index.
 

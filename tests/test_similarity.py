@@ -34,15 +34,41 @@ def overlaps(sets):
         yield one, other, shared, shared / len(sets[one] | sets[other])
 
 
-@pytest.mark.parametrize("frequent", [0, 20, 1_000])
-def test_nearest_sets_are_exact_whichever_items_count_as_frequent(sets, members, frequent):
-    expected, found_so_far = set(), dict.fromkeys(sets, 0)
+def nearest_by_brute_force(sets):
+    expected, found_so_far = [], dict.fromkeys(sets, 0)
     for one, other, shared, jaccard in sorted(overlaps(sets), key=lambda row: (-row[3], row[1])):
         if shared >= 3 and found_so_far[one] < 4:
             found_so_far[one] += 1
-            expected.add((one, found_so_far[one], other, shared, jaccard))
+            expected.append((one, found_so_far[one], other, shared, jaccard))
+    return sorted(expected)
+
+
+@pytest.mark.parametrize(("frequent", "signature_size"), [(0, 1_000), (20, 5), (1_000, 1_000)])
+def test_nearest_sets_are_exact_whichever_items_count_as_frequent(
+    sets, members, monkeypatch, frequent, signature_size
+):
+    monkeypatch.setattr(similarity, "SIGNATURE_SIZE", signature_size)
     nearest = similarity.nearest_sets(members, count=4, min_shared=3, frequent=frequent)
-    assert sorted(rows_of(nearest)) == sorted(expected)
+    assert sorted(rows_of(nearest)) == nearest_by_brute_force(sets)
+
+
+@pytest.mark.parametrize(("heavy_items", "size"), [(8, 20_000), (20, 20_000), (20, 200)])
+def test_items_that_all_sets_share_make_few_matches(spark, monkeypatch, heavy_items, size):
+    matches, join = [], similarity.tiled_join
+
+    def counting_join(*arguments):
+        joined = join(*arguments)
+        matches.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(similarity, "tiled_join", counting_join)
+    sets = {n: {*range(heavy_items), *range(100 + n, 100 + n + n % 4)} for n in range(size)}
+    members = frame(spark, [(n, item) for n in sets for item in sets[n]], "set_id INT, item INT")
+    nearest = rows_of(similarity.nearest_sets(members, count=4, min_shared=3, frequent=100))
+    assert sum(matches) < 5 * size
+    assert len(nearest) == 4 * size
+    if size <= 200:
+        assert sorted(nearest) == nearest_by_brute_force(sets)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
