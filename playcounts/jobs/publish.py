@@ -4,21 +4,31 @@ import logging
 import math
 import threading
 import time
+import uuid
+from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcounts.functions.payloads import encode_payload
-from playcounts.operators.ranking import enumerate_rows
 from playcounts.sources.synthetic import generate_records
 from playcounts.sources.topics import MESSAGES_PER_SEGMENT, Topic
-from playcounts.storage.scratch import materialize
+from playcounts.storage.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
+_POLL_SECONDS = 0.05
+
+# Under fair scheduling, jobs in different pools share the cores.
+_POOL = "spark.scheduler.pool"
+
+# ``monotonically_increasing_id`` counts a task's rows in its lowest 33 bits.
+_MARK_BITS = 33
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -53,17 +63,22 @@ def publish_records(
 ) -> None:
     """Send each record, faulty ones too, as one message, and return when all are delivered.
 
-    A run with limits also ends early when ``stop`` is set.
+    The run ends early when ``stop`` is set. Only the records within the limits are taken up, and
+    only a paced run writes them down first, so as not to search the input for each delivery.
     """
-    if limits == UNLIMITED:
-        _send(records, topic)
+    stop = stop or threading.Event()
+    records = _first(records, limits.quota)
+    if not limits.per_second:
+        _send_until(records, topic, limits.duration, stop)
         return
-    numbered = materialize(enumerate_rows(records))
+    staged = materialize(records.withColumn("mark", F.monotonically_increasing_id()))
+    available, mark_of = _numbering(staged)
 
     def take(numbers: range) -> DataFrame:
-        return numbered.where(F.col("row_no").between(numbers.start, numbers.stop - 1))
+        return staged.where(F.col("mark").between(mark_of(numbers[0]), mark_of(numbers[-1])))
 
-    _send_paced(take, numbered.count(), topic, limits, stop or threading.Event())
+    _send_paced(take, available, topic, limits, stop)
+    release(staged)
 
 
 def publish_generated(
@@ -81,6 +96,63 @@ def publish_generated(
     _send_paced(take, math.inf, topic, limits, stop or threading.Event())
 
 
+def _numbering(marked: DataFrame) -> tuple[int, Callable[[int], int]]:
+    """The number of rows, and a function from a row's number, counted from 0, to its ``mark``."""
+    sizes = sorted(marked.groupBy(F.shiftright("mark", _MARK_BITS)).count().collect())
+    starts = list(accumulate((size for _, size in sizes), initial=0))
+
+    def mark_of(number: int) -> int:
+        place = bisect_right(starts, number) - 1
+        return (sizes[place][0] << _MARK_BITS) + number - starts[place]
+
+    return starts[-1], mark_of
+
+
+def _first(records: DataFrame, quota: float) -> DataFrame:
+    """Like ``limit``, which passes its rows through one task and so serves only small quotas."""
+    if quota <= MESSAGES_PER_SEGMENT:
+        return records.limit(quota)
+    if quota == math.inf:
+        return records
+    marked = records.withColumn("mark", F.monotonically_increasing_id())
+    available, mark_of = _numbering(marked)
+    return records if available <= quota else marked.where(F.col("mark") < mark_of(quota))
+
+
+def _send_until(
+    records: DataFrame, topic: Topic, duration: float | None, stop: threading.Event
+) -> None:
+    """Send at full speed in one job, which is cancelled when the time is up or ``stop`` is set."""
+    context, tag = topic.spark.sparkContext, f"publish-{uuid.uuid4().hex}"
+    deadline = time.monotonic() + (math.inf if duration is None else duration)
+    finished = threading.Event()
+
+    def is_over() -> bool:
+        return stop.is_set() or time.monotonic() >= deadline
+
+    def watch() -> None:
+        while not finished.wait(_POLL_SECONDS):
+            if is_over():
+                context.cancelJobsWithTag(tag)
+
+    if is_over():
+        return
+    threading.Thread(target=watch, daemon=True).start()
+    earlier_pool = context.getLocalProperty(_POOL)
+    context.setLocalProperty(_POOL, "publishing")
+    context.addJobTag(tag)
+    try:
+        _send(records, topic)
+    except Exception as error:
+        if not (is_over() and tag in str(error)):
+            raise
+        log.info("Publishing to %s was ended before the last record", topic)
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+        context.setLocalProperty(_POOL, earlier_pool)
+
+
 def _send(records: DataFrame, topic: Topic) -> None:
     topic.send(records.select(encode_payload().alias("value")))
 

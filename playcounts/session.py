@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Otherwise each stream gets a class loader of its own, and compiles all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Lets a stream take its share of the cores while a long job publishes to it.
+    "spark.scheduler.mode": "FAIR",
 }
 
 

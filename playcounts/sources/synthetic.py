@@ -37,9 +37,3 @@ def generate_records(
     instant = F.timestamp_micros(F.unix_micros(instant_literal(start)) + elapsed)
     rows = spark.range(numbers.start, numbers.stop, numbers.step)
     return _records(rows, F.col("id"), instant, seed)
-
-
-def generate_record_stream(spark: SparkSession, per_second: int, seed: int = 0) -> DataFrame:
-    """An endless stream of such records, each played at the moment it is made."""
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
-    return _records(ticks, F.col("value"), F.col("timestamp"), seed)

@@ -5,14 +5,15 @@ from collections import Counter
 
 import pytest
 
+from playcounts.jobs import publish
 from playcounts.jobs.publish import Limits, publish_generated, publish_records
 from playcounts.operators.decoding import message_plays, timed_plays
 from playcounts.plans.counting import publish_plays
 from playcounts.schemas import GENRES, RECORD_FIELDS
 from playcounts.sources.datasets import read_records
-from playcounts.sources.synthetic import generate_record_stream, generate_records
+from playcounts.sources.synthetic import generate_records
 from playcounts.sources.topics import FolderTopic
-from tests.support import NOON, at, bag, record, records_of, rows_of
+from tests.support import NOON, at, bag, measuring, record, records_of, rows_of
 
 
 @pytest.fixture
@@ -31,7 +32,19 @@ def test_the_published_archive_reads_back_unchanged(spark, awkward_dir):
     assert set(rows_of(published, "topic", "msg_key")) == {("music-plays", None)}
 
 
-def test_a_total_sends_the_first_records(records, topic):
+@pytest.mark.parametrize("per_second", [None, 1_000])
+def test_only_the_records_within_the_limits_are_taken_up(spark, samples, topic, per_second):
+    with measuring(spark) as rows:
+        archive = read_records(spark, str(samples / "sf0.01"))
+        publish_records(archive, topic, Limits(per_second, total=100))
+    assert rows["written"] == (200 if per_second else 100)
+    assert rows["read"] < archive.count() / 4
+    assert topic.read().count() == 100
+
+
+@pytest.mark.parametrize("small_quota", [0, 100])
+def test_a_total_sends_the_first_records(records, topic, monkeypatch, small_quota):
+    monkeypatch.setattr(publish, "MESSAGES_PER_SEGMENT", small_quota)
     publish_records(records, topic, Limits(total=3))
     assert sorted(rows_of(message_plays(topic.read()), "user_id")) == [("u0",), ("u1",), ("u2",)]
 
@@ -69,17 +82,3 @@ def test_a_generated_record_depends_only_on_its_number_and_the_seed(spark):
     whole = rows_of(generate_records(spark, range(10), NOON, seed=1))
     assert rows_of(generate_records(spark, range(5, 10), NOON, seed=1)) == whole[5:]
     assert rows_of(generate_records(spark, range(10), NOON, seed=2)) != whole
-
-
-def test_the_generated_stream_holds_plays(spark, tmp_path):
-    has_plays = threading.Event()
-    query = (
-        timed_plays(generate_record_stream(spark, per_second=50))
-        .writeStream.option("checkpointLocation", str(tmp_path))
-        .foreachBatch(lambda plays, _: None if plays.isEmpty() else has_plays.set())
-        .start()
-    )
-    try:
-        assert has_plays.wait(60)
-    finally:
-        query.stop()
