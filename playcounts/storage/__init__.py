@@ -1,4 +1,4 @@
-"""Where results go: folders of batches, tables that are replaced safely, and scratch space.
+"""Where results go: plain folders, folders of batches, tables that are updated, and scratch space.
 
 Nothing here deletes or overwrites data that it finds at a path. The only things ever removed are
 folders that the same run made for its own use.

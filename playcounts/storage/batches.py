@@ -4,29 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playcounts.storage.files import UNMARKED, Location, file_reader, file_writer
 
-_PREFIX = "batch_id="
-
 
 class BatchFolder:
     """Rows stored as ``path/batch_id=N/``, which any Spark job can read as one table.
 
     A batch appears whole or not at all and is never changed, so a batch that a restarted stream
-    delivers again is stored only once.
+    delivers again is stored only once. ``key`` may give the batches' numbers another name.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        file_format: str = "parquet",
+        key: str = "batch_id",
+    ):
         self.path = path
         self._folder = Location(spark, path)
         self._folder.make_folder()
         self._format = file_format
-        self._reader = file_reader(spark, file_format, f"{schema}, batch_id BIGINT")
-        for name in (self._folder / f"{_PREFIX}0").names():
+        self._prefix = f"{key}="
+        self._reader = file_reader(spark, file_format, f"{schema}, {key} BIGINT")
+        for name in (self._folder / f"{self._prefix}0").names():
             if not name.endswith(f".{file_format}"):
                 raise ValueError(f"{path} holds batches in another format than {file_format}")
 
     def add(self, batch_id: int, rows: DataFrame) -> bool:
         """Store the batch's rows and return true, unless the batch has been stored before."""
-        name = f"{_PREFIX}{batch_id}"
+        name = f"{self._prefix}{batch_id}"
         if (self._folder / name).exists():
             return False
         with self._folder.publishing(name) as pending:
@@ -35,9 +41,9 @@ class BatchFolder:
 
     def last_batch(self) -> int | None:
         """The greatest id of a stored batch, if there is one."""
-        names = [name for name in self._folder.names() if name.startswith(_PREFIX)]
-        return max((int(name.removeprefix(_PREFIX)) for name in names), default=None)
+        names = [name for name in self._folder.names() if name.startswith(self._prefix)]
+        return max((int(name.removeprefix(self._prefix)) for name in names), default=None)
 
     def read(self) -> DataFrame:
-        """The rows of all batches, with their ``batch_id``."""
+        """The rows of all batches, with their ids."""
         return self._reader.load(self.path)

@@ -57,6 +57,16 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def move_into(self, folder: "Location") -> None:
+        """Move this entry into another folder, which must have none of the same name."""
+        folder.make_folder()
+        self._rename(folder / self._path.getName())
+
+    def is_tied_to_this_machine(self) -> bool:
+        """Whether this is a relative path on the local disk, although Spark runs on a cluster."""
+        is_local = self._files.getUri().getScheme() == "file" and not self._path.isAbsolute()
+        return is_local and not self.spark.sparkContext.master.startswith("local")
+
     def set_modified(self, epoch_millis: int) -> None:
         self._files.setTimes(self._path, epoch_millis, -1)
 
@@ -85,15 +95,18 @@ class Location:
 
         Readers of this folder see all of the new entry or none of it.
         """
-        pending, target = self.new_folder("_pending"), self / name
+        pending = self.new_folder("_pending")
         try:
             yield pending
-            if target.exists() or not self._files.rename(pending._path, target._path):
-                raise ConcurrentWriteError(f"{target.path} was created by another writer")
+            pending._rename(self / name)
         except BaseException:
             pending.remove()
             raise
 
+    def _rename(self, target: "Location") -> None:
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise ConcurrentWriteError(f"{target.path} was created by another writer")
+
 
 class OwnFolder(Location):
     """A uniquely named place that this run made, and so the only kind that it may remove."""

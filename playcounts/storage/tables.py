@@ -6,49 +6,66 @@ small file in ``versions/`` lists that folder. A write that fails leaves the tab
 """
 
 import json
-from collections import deque
+import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playcounts.functions.times import utc_date, utc_hour
-from playcounts.storage.files import UNMARKED, Location, OwnFolder, file_reader, file_writer
+from playcounts.functions.times import HOUR, instant_literal, utc_date, utc_hour
+from playcounts.session import temporary_settings
+from playcounts.storage.files import UNMARKED, Location, OwnFolder
 from playcounts.storage.scratch import cached
 
 # Called with the written rows before they take effect; raises to call the write off.
 Check = Callable[[DataFrame], None]
 
+# Reduces rows to fewer that mean the same, such as one per key.
+Fold = Callable[[DataFrame], DataFrame]
+
 # Says, given the name of a timestamp column, how a table is divided: ``by_day`` or ``by_hour``.
 Division = Callable[[str], Column]
 
 # Names a write so that it is applied only once: a stream's batch id, or any text for a single load.
 Load = int | str
 
-# How many further versions a replaced folder stays on disk, for the readers still using it.
-VERSIONS_KEPT = 20
+# For how many seconds a replaced folder stays on disk, for the readers still using it.
+RETENTION = 6 * HOUR
 
-# A part that was added to so many times is rewritten as one, so that small files do not pile up.
+# So many appends to a part are gathered into one folder, once, so that small files do not pile up.
 FOLDERS_PER_PART = 32
 
 # The most rows of a load for which an 8-byte hash of each key is broadcast.
 BROADCAST_KEYS = 1_000_000
 
+# Times outside this span share its first or last part, so wrong clocks cannot make parts without end.
+CALENDAR = (datetime(2000, 1, 1), datetime(2050, 1, 1))
+
 _PART = "part"
 _WHOLE = "all"
 
+# Parquet can skip pages by their times only if those are stored as numbers.
+_SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
+
+
+def _in_calendar(instant: str) -> Column:
+    first, last = map(instant_literal, CALENDAR)
+    return F.greatest(first, F.least(last, instant))
+
 
 def by_day(instant: str) -> Column:
     """Divide a table by the UTC date of a timestamp column."""
-    return utc_date(instant).cast("string")
+    return utc_date(_in_calendar(instant)).cast("string")
 
 
 def by_hour(instant: str) -> Column:
-    """Divide a table by the UTC hour of a timestamp column, where a day is too much to rewrite."""
-    return F.format_string("%sT%02d", by_day(instant), utc_hour(instant))
+    """Divide a table by the UTC hour of a timestamp column, where a day is too much to read."""
+    return F.format_string("%sT%02d", by_day(instant), utc_hour(_in_calendar(instant)))
 
 
 def _lacking_in(stored: DataFrame, rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
@@ -70,7 +87,6 @@ class _Version:
 
     number: int = 0
     schema: dict | None = None
-    file_format: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int | None = None
     loads: list[str] = field(default_factory=list)
@@ -87,7 +103,8 @@ class Table:
     ``part`` divides the rows, for example ``by_day("window_start")``; its values become folder
     names. An update reads and rewrites only the parts that it touches, so its cost follows the size
     of the change and not the age of the table. ``schema`` is needed only to read a table that
-    nothing has been written to yet.
+    nothing has been written to yet. Files are sorted by the column ``order``, so that a filter on it
+    skips most of them. Folders that this object wrote go ``retention`` seconds after it replaced them.
     """
 
     def __init__(
@@ -96,17 +113,19 @@ class Table:
         path: str,
         part: Column | None = None,
         schema: str | None = None,
-        file_format: str = "parquet",
+        order: str | None = None,
+        retention: float = RETENTION,
     ):
         self.path = path
         self._root = Location(spark, path)
         self._part = F.lit(_WHOLE) if part is None else part
         self._is_divided = part is not None
         self._schema = schema
-        self._format = file_format
+        self._order = order
+        self._retention = retention
         self._newest_seen = 0
         self._own_writes: dict[str, tuple[OwnFolder, set[str]]] = {}
-        self._recently_listed: deque[set[str]] = deque(maxlen=VERSIONS_KEPT + 1)
+        self._replaced_at: dict[str, float] = {}
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of the named ones."""
@@ -123,7 +142,7 @@ class Table:
         """The names of the parts that the rows belong to: one per day, for a table by day."""
         if not self._is_divided:
             return [_WHOLE]
-        return sorted(self._rows_per_part(rows))
+        return sorted(part for (part,) in rows.select(self._part).distinct().collect())
 
     def last_batch(self) -> int | None:
         """The id of the last streaming batch applied, if any."""
@@ -139,7 +158,7 @@ class Table:
         found = (f"{write}/{part}" for write in writes for part in (self._root / write).names())
         return [f"{self._root.path}/{folder}" for folder in found if folder not in in_use]
 
-    def has_applied(self, load: Load) -> bool:
+    def has_applied(self, load: Load | None) -> bool:
         return self._current().has_applied(load)
 
     def replace(
@@ -158,12 +177,7 @@ class Table:
         if not version.has_applied(load):
             self._replace(version, rows, version.folders if parts is None else parts, load, check)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        load: Load | None = None,
-    ) -> list[str]:
+    def merge(self, changes: DataFrame, combine: Fold, load: Load | None = None) -> list[str]:
         """Update and insert rows, and return the names of the parts concerned.
 
         ``combine`` gets the stored rows of these parts together with the changes, and reduces them
@@ -178,29 +192,42 @@ class Table:
                 self._replace(version, combine(stored.unionByName(changes)), parts, load)
         return parts
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
-        """Add the rows whose key the table lacks, as new files. Null equals null.
-
-        The rows must differ in their key, and a key must always fall into the same part. They are
-        read more than once, so cache them if they are costly.
-        """
+    def append(self, rows: DataFrame, load: Load | None = None, fold: Fold | None = None) -> None:
+        """Add the rows as new files. ``fold`` is applied when small files are gathered."""
         version = self._current()
         if version.has_applied(load):
             return
-        folders = dict(version.folders)
-        if folders:
-            sizes = self._rows_per_part(rows)
-            stored = self._read(version, sizes, rows.schema)
-            rows = _lacking_in(stored, rows, key, sum(sizes.values()))
-            crowded = [part for part in sizes if len(folders.get(part, ())) >= FOLDERS_PER_PART]
-            if crowded:
-                rows = rows.unionByName(self._read(version, crowded, rows.schema))
-                folders = {part: folders[part] for part in folders.keys() - crowded}
-        grown = {part: folders.get(part, []) + new for part, new in self._write(rows).items()}
-        self._commit(version, folders | grown, rows.schema, load)
+        folders, small = dict(version.folders), {}
+        for part, new in self._write(rows).items():
+            folders[part] = folders.get(part, []) + new
+            appended = [folder for folder in folders[part] if folder.startswith("data/write-")]
+            if len(appended) >= FOLDERS_PER_PART:
+                small[part] = appended
+        if small:
+            scattered = self._read(_Version(folders=small), None, rows.schema)
+            gathered = self._write(fold(scattered) if fold else scattered, "gathered")
+            for part in small:
+                folders[part] = sorted({*folders[part], *gathered.get(part, ())} - {*small[part]})
+        self._commit(version, folders, rows.schema, load)
+
+    def insert_missing(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        load: Load | None = None,
+        among: Column | None = None,
+    ) -> None:
+        """Append the rows whose key the table lacks. Null equals null.
 
-    def _rows_per_part(self, rows: DataFrame) -> dict[str, int]:
-        return dict(rows.groupBy(self._part).count().collect())
+        The rows must differ in their key, and a key must always fall into the same part. They are
+        read more than once, so cache them if they are costly. ``among`` may narrow the stored rows
+        that could have one of the keys.
+        """
+        if self.parts() and not self.has_applied(load):
+            sizes = dict(rows.groupBy(self._part).count().collect())
+            stored = self.read(sizes).where(F.lit(True) if among is None else among)
+            rows = _lacking_in(stored, rows, key, sum(sizes.values()))
+        self.append(rows, load)
 
     def _current(self) -> _Version:
         versions = self._root / "versions"
@@ -225,8 +252,7 @@ class Table:
             for part in (version.folders if parts is None else parts)
             for folder in version.folders.get(part, ())
         ]
-        reader = file_reader(self._root.spark, version.file_format or self._format, schema)
-        return reader.load(paths)
+        return self._root.spark.read.schema(schema).parquet(*paths)
 
     def _replace(
         self,
@@ -237,21 +263,22 @@ class Table:
         check: Check | None = None,
     ) -> None:
         kept = {part: folders for part, folders in version.folders.items() if part not in parts}
-        if kept and version.file_format != self._format:
-            raise ValueError(f"{self.path} holds {version.file_format}, not {self._format}")
         written = self._write(rows)
         if check:
             check(self._read(_Version(folders=written), None, rows.schema))
         self._commit(version, kept | written, rows.schema, load)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, kind: str = "write") -> dict[str, list[str]]:
         """Write to a new folder, and return each part's place relative to the table."""
-        folder = (self._root / "data").new_folder("write")
-        rows = rows.withColumn(_PART, self._part)
+        folder = (self._root / "data").new_folder(kind)
+        rows, options = rows.withColumn(_PART, self._part), UNMARKED
         if self._is_divided:
             # Few files for a quiet day, and many tasks for a busy one.
             rows = rows.hint("rebalance", _PART)
-        file_writer(rows, self._format).options(**UNMARKED).partitionBy(_PART).save(folder.path)
+        if self._order:
+            rows, options = rows.sortWithinPartitions(_PART, self._order), options | _SMALL_PAGES
+        with temporary_settings(rows.sparkSession, _SKIPPABLE_TIMES):
+            rows.write.options(**options).partitionBy(_PART).parquet(folder.path)
         place = folder.path.removeprefix(f"{self._root.path}/")
         self._own_writes[place] = (folder, set(entries := folder.names()))
         return {entry.removeprefix(f"{_PART}="): [f"{place}/{entry}"] for entry in entries}
@@ -262,7 +289,6 @@ class Table:
         version = _Version(
             number=base.number + 1,
             schema=schema.jsonValue(),
-            file_format=self._format,
             folders=folders,
             last_batch=load if isinstance(load, int) else base.last_batch,
             loads=[*base.loads, load] if isinstance(load, str) else base.loads,
@@ -273,12 +299,13 @@ class Table:
 
     def _remove_own_stale_folders(self, version: _Version) -> None:
         """Keep a long-running stream from filling the disk with parts that it has replaced."""
-        self._recently_listed.append(set(chain.from_iterable(version.folders.values())))
-        in_use = set().union(*self._recently_listed)
+        in_use, now = set(chain.from_iterable(version.folders.values())), time.monotonic()
         for place, (folder, entries) in list(self._own_writes.items()):
             for entry in [entry for entry in entries if f"{place}/{entry}" not in in_use]:
-                folder.remove(entry)
-                entries.remove(entry)
+                if now - self._replaced_at.setdefault(f"{place}/{entry}", now) >= self._retention:
+                    folder.remove(entry)
+                    entries.remove(entry)
+                    del self._replaced_at[f"{place}/{entry}"]
             if not entries:
                 folder.remove()
                 del self._own_writes[place]

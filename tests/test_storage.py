@@ -92,14 +92,19 @@ def test_only_missing_rows_are_inserted_and_null_equals_null(spark, table, monke
     assert stored(table) == [(TODAY, 1), (TODAY, 9), (TOMORROW, 2)]
 
 
-def test_a_part_that_is_often_added_to_is_compacted(spark, table, monkeypatch):
+def test_small_files_are_gathered_once_and_then_left_alone(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "FOLDERS_PER_PART", 2)
     files = []
-    for count in (3, 4):
+    for count in (3, 4, 5):
         table.insert_missing(counts_of(spark, [(TODAY, str(count), count)]), COUNT_KEY)
-        files.append(len(table.read(["2025-11-03"]).inputFiles()))
-    assert files == [2, 1]
-    assert stored(table) == [(TODAY, 1), (TODAY, 3), (TODAY, 4), (TOMORROW, 2)]
+        files.append(set(table.read(["2025-11-03"]).inputFiles()))
+    assert list(map(len, files)) == [1, 2, 2] and files[0] == files[1] & files[2]
+    assert stored(table) == [(TODAY, 1), (TODAY, 3), (TODAY, 4), (TODAY, 5), (TOMORROW, 2)]
+
+
+def test_wrong_clocks_share_the_parts_at_the_ends_of_the_calendar(spark, table):
+    table.append(counts_of(spark, [(at(days=365 * years), "pop", 1) for years in (-55, -54, 40, 900)]))
+    assert table.parts() == ["2000-01-01", "2025-11-03", "2025-11-04", "2050-01-01"]
 
 
 def test_a_table_can_be_divided_by_hour(spark, tmp_path):
@@ -108,14 +113,14 @@ def test_a_table_can_be_divided_by_hour(spark, tmp_path):
     assert hourly.parts() == ["2025-11-03T11", "2025-11-03T12"]
 
 
-def test_a_run_removes_only_what_it_wrote_and_replaced_itself(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "VERSIONS_KEPT", 1)
+@pytest.mark.parametrize(("retention", "left"), [(0, 1), (3_600, 4)])
+def test_a_run_removes_only_what_it_replaced_long_enough_ago(spark, table, tmp_path, retention, left):
     of_earlier_run = set((tmp_path / "data").iterdir())
-    later_run = Table(spark, table.path, by_day("window_start"))
+    later_run = Table(spark, table.path, by_day("window_start"), retention=retention)
     for count in range(4):
         later_run.replace(counts_of(spark, [(TODAY, None, count)]))
     folders = set((tmp_path / "data").iterdir())
-    assert of_earlier_run < folders and len(folders - of_earlier_run) == 2
+    assert of_earlier_run < folders and len(folders - of_earlier_run) == left
     assert stored(table) == [(TODAY, 3)]
 
 
@@ -147,3 +152,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     )
     with pytest.raises(PlayCountsError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(cluster, "test")
+
+
+def test_releasing_frees_scratch_steps_and_nothing_else(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "input"))
+    given, step = spark.read.parquet(str(tmp_path / "input")), scratch.materialize(spark.range(5))
+    files = [Location(spark, rows.inputFiles()[0]) for rows in (given, step)]
+    scratch.release(given, step)
+    assert [file.exists() for file in files] == [True, False]
