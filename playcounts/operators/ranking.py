@@ -46,36 +46,49 @@ def with_rank_and_share(rows: DataFrame, measure: str, per: Sequence[str] = ())
     return rows.join(levels, [*per, measure])
 
 
-def with_row_number(
+def with_running_total(
     rows: DataFrame,
     offset: str,
+    amount: Column,
+    name: str,
     per: Sequence[str] = (),
     offsets: DataFrame | None = None,
     block_size: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """Add ``row_no``, which counts from 0 along a unique whole-number offset that may have holes.
+    """Add the sum of the amounts up to each row, along a unique whole-number offset with holes.
 
-    Rows are numbered inside blocks of neighbouring offsets, and the sizes of the blocks give each
-    its first number. ``offsets`` may name a cheaper source of the same ``per`` and ``offset``
-    columns to take those sizes from.
+    Amounts are summed inside blocks of neighbouring offsets, and the totals of the blocks give each
+    its start. ``offsets`` may name a cheaper source of the same rows to take those totals from.
     """
     block = floor_div(F.col(offset), block_size).alias("block")
-    earlier = F.sum("count").over(Window.partitionBy(*per).orderBy("block")) - F.col("count")
+    earlier = F.sum("total").over(Window.partitionBy(*per).orderBy("block")) - F.col("total")
     block_starts = (
         (rows if offsets is None else offsets)
         .groupBy(*per, block)
-        .count()
+        .agg(F.sum(amount).alias("total"))
         .select(*per, "block", earlier.alias("block_start"))
     )
-    in_block = F.row_number().over(Window.partitionBy(*per, "block").orderBy(offset)) - 1
+    so_far = Window.partitionBy(*per, "block").orderBy(offset)
     return (
         rows.select("*", block)
-        .withColumn("in_block", in_block)
+        .withColumn("in_block", F.sum(amount).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
         .join(block_starts, [*per, "block"])
-        .select(*rows.columns, (F.col("block_start") + F.col("in_block")).alias("row_no"))
+        .select(*rows.columns, (F.col("block_start") + F.col("in_block")).alias(name))
     )
 
 
+def with_row_number(
+    rows: DataFrame,
+    offset: str,
+    per: Sequence[str] = (),
+    offsets: DataFrame | None = None,
+    block_size: int = ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Add ``row_no``, which counts from 0 along the offset; see ``with_running_total``."""
+    counted = with_running_total(rows, offset, F.lit(1), "row_no", per, offsets, block_size)
+    return counted.withColumn("row_no", F.col("row_no") - 1)
+
+
 def enumerate_rows(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, from 0, in the order that the rows have, for instance after ``orderBy``.
 

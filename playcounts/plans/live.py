@@ -31,7 +31,7 @@ def _drained(
     in_order: bool = False,
 ) -> Job:
     work = scratch_folder(spark, "live")
-    topic, batching = replay_messages(spark, data_dir, work, in_order)
+    topic, batching = replay_messages(spark, data_dir, work, in_order=in_order)
     job = make(topic, f"{work}/output", f"{work}/checkpoint")
     job.drain(batching)
     return job
@@ -40,7 +40,7 @@ def _drained(
 def stream_final_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of the minutes that have closed after a wait of ten minutes for late plays."""
     stream = _drained(spark, data_dir, FinalCountStream, in_order=True)
-    return label_windows(stream.minutes.read().drop("batch_id"))
+    return label_windows(stream.closed_minutes())
 
 
 CLOSED_MINUTES_SQL = f"""
@@ -146,7 +146,7 @@ SURGE_ALERTS_SQL = f"""
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's sessions, in which late plays have taken their place."""
-    return _drained(spark, data_dir, SessionStream).sessions.read()
+    return _drained(spark, data_dir, SessionStream).sessions()
 
 
 LIVE_SESSIONS_SQL = f"""

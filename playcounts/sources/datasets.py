@@ -7,9 +7,6 @@ from playcounts.sources.topics import Batching, Topic, replay
 
 RESULT_LINE_SCHEMA = "file_id BIGINT, line_no BIGINT, line STRING"
 
-# Jobs that lay the listed genres out as columns or vectors make no sense for a longer list.
-MAX_LISTED_GENRES = 10_000
-
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
@@ -26,10 +23,10 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_messages(
-    spark: SparkSession, data_dir: str, work: str, in_order: bool = False
+    spark: SparkSession, data_dir: str, work: str, size: int | None = None, in_order: bool = False
 ) -> tuple[Topic, Batching]:
     """``play_messages`` as a topic that a stream reads in several batches; see ``replay``."""
-    return replay(spark, f"{data_dir}/play_messages.parquet", work, in_order=in_order)
+    return replay(spark, f"{data_dir}/play_messages.parquet", work, size, in_order)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +46,4 @@ def read_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_genre_list(spark: SparkSession, data_dir: str) -> list[str]:
     """The listed genres in code point order. The list is a setting; it does not grow with use."""
-    rows = read_genres(spark, data_dir).limit(MAX_LISTED_GENRES + 1).collect()
-    if len(rows) > MAX_LISTED_GENRES:
-        raise ValueError(f"more than {MAX_LISTED_GENRES} genres are listed in {data_dir}")
-    return sorted(row.genre for row in rows)
+    return sorted(row.genre for row in read_genres(spark, data_dir).collect())

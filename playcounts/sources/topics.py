@@ -5,10 +5,12 @@ import math
 import socket
 import time
 from abc import ABC, abstractmethod
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from urllib.parse import urlsplit
+from itertools import count
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playcounts.errors import SourceUnavailableError
@@ -31,7 +33,16 @@ AVAILABILITY_PAUSE_SECONDS = 2.0
 MESSAGES_PER_SEGMENT = 1_000_000
 _SMALLEST_SEGMENT = 12_000
 
-_ARRIVAL_ORDER = ("received_at", *MESSAGE_KEY)
+ARRIVAL_ORDER = ("received_at", *MESSAGE_KEY)
+
+# Even a run over few messages makes so many batches, so that results show before it ends.
+_FEWEST_BATCHES = 3
+
+_FILE = "_metadata.file_path"
+_FILE_CALLS_AT_ONCE = 16
+
+# A segment's path, and the numbers in it of a first message and of the one after the last.
+Span = tuple[str, int, int]
 
 
 @dataclass(frozen=True)
@@ -40,10 +51,12 @@ class Batching:
 
     With a ``size``, that is when so many messages are waiting, and after ``max_wait`` seconds at
     the latest. Without one, a batch takes whatever has arrived every ``max_wait`` seconds.
+    ``segments`` limits how many files of a topic folder are taken in at a time.
     """
 
     size: int | None = None
     max_wait: float = 60
+    segments: int | None = None
 
     def __post_init__(self) -> None:
         if self.size is not None and self.size < 1:
@@ -57,6 +70,9 @@ class Topic(ABC):
     ``received_at`` and ``value``.
     """
 
+    # Whether ``read_stream`` obeys a batch size. A topic that does not is read by spans instead.
+    cuts_by_size = True
+
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
@@ -170,9 +186,11 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """A topic kept under ``root/name`` as Parquet files, called segments. One sender at a time.
 
-    A stream takes whole segments, so the size of its batches is a multiple of ``segment_size``.
+    Spark streams whole segments. Jobs cut batches of a set size out of them, by spans of rows.
     """
 
+    cuts_by_size = False
+
     _SCHEMA = f"topic STRING, msg_key BINARY, {MESSAGE_SCHEMA}"
     _DELIVERY = "delivery-{:09d}"
 
@@ -201,34 +219,57 @@ class FolderTopic(Topic):
 
     def read_stream(self, batching: Batching) -> DataFrame:
         reader = self.spark.readStream.schema(self._SCHEMA).option("recursiveFileLookup", True)
-        if batching.size:
-            reader = reader.option("maxFilesPerTrigger", max(1, batching.size // self.segment_size))
+        if batching.segments:
+            reader = reader.option("maxFilesPerTrigger", batching.segments)
         return reader.parquet(self._open())
 
+    def stream_segments(self, batching: Batching) -> DataFrame:
+        """The same stream with only each message's ``segment``, for which no payload is read."""
+        return self.read_stream(batching).select(F.col(_FILE).alias("segment"))
+
+    def spans_of(self, segments: DataFrame) -> list[Span]:
+        """A micro-batch of ``stream_segments`` as whole spans, in the order of sending."""
+        sizes = dict(segments.groupBy("segment").count().collect())
+        return [(path, 0, sizes[path]) for path in sorted(sizes, key=_as_written)]
+
+    def read_spans(self, spans: list[Span]) -> DataFrame:
+        """The messages of consecutive spans, of which only the first and last may be partial."""
+        (opening, first, _), (closing, _, end) = spans[0], spans[-1]
+        segment, row = F.col(_FILE), F.col("_metadata.row_index")
+        is_outside = (segment == opening) & (row < first) | (segment == closing) & (row >= end)
+        paths = [unquote(path) for path, _, _ in spans]
+        return self.spark.read.schema(self._SCHEMA).parquet(*paths).where(~is_outside)
+
     def send(self, payloads: DataFrame) -> None:
+        """As on a broker, each task's messages can be read as soon as it has delivered them."""
+        delivery = self._count_deliveries()
         in_task = F.monotonically_increasing_id() % self._OFFSETS_PER_DELIVERY
         messages = payloads.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (in_task + self._count_deliveries() * self._OFFSETS_PER_DELIVERY).alias("msg_offset"),
+            (in_task + delivery * self._OFFSETS_PER_DELIVERY).alias("msg_offset"),
             F.current_timestamp().alias("received_at"),
             "value",
         )
-        self.restore(messages)
+        writer = self._writer(messages).option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        writer.parquet((self._folder / self._DELIVERY.format(delivery)).path)
 
     def restore(self, messages: DataFrame, in_order: bool = False) -> None:
-        """Append stored messages as they are. If ``in_order``, a stream meets them as sorted."""
+        """Append stored messages as they are, all at once. ``in_order`` keeps them as sorted."""
+        with self._folder.publishing(self._DELIVERY.format(self._count_deliveries())) as pending:
+            self._writer(messages).parquet(pending.path)
+            if in_order:
+                _date_by_name(pending)
+
+    def _writer(self, messages: DataFrame) -> DataFrameWriter:
         rows = messages.select(
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("binary").alias("msg_key"),
             *MESSAGE_ENVELOPE,
             "value",
         )
-        with self._folder.publishing(self._DELIVERY.format(self._count_deliveries())) as pending:
-            writer = rows.write.options(**UNMARKED, maxRecordsPerFile=self.segment_size)
-            # Nearly all payloads differ, so trying a dictionary on them would only cost time.
-            writer.option("parquet.enable.dictionary#value", False).parquet(pending.path)
-            if in_order:
-                _date_by_name(pending)
+        writer = rows.write.options(**UNMARKED, maxRecordsPerFile=self.segment_size)
+        # Nearly all payloads differ, so trying a dictionary on them would only cost time.
+        return writer.option("parquet.enable.dictionary#value", False)
 
     def is_available(self) -> bool:
         return self._root.exists()
@@ -245,37 +286,82 @@ class FolderTopic(Topic):
         return self._deliveries
 
 
+def _as_written(path: str) -> tuple[str, int, str]:
+    """Orders files by the number of their task, also where that has grown by a digit."""
+    folder, _, name = path.rpartition("/")
+    return folder, len(name), name
+
+
 def _date_by_name(folder: Location) -> None:
     """A stream orders files by the time they were changed, but tasks end in any order."""
-    names = folder.names()
-    for stamp, name in enumerate(names, start=int(time.time() * 1000) - len(names)):
-        (folder / name).set_modified(stamp)
+    names = sorted(folder.names(), key=_as_written)
+    stamps = count(int(time.time() * 1000) - len(names))
+    with ThreadPoolExecutor(_FILE_CALLS_AT_ONCE) as calls:
+        list(calls.map(lambda name, stamp: (folder / name).set_modified(stamp), names, stamps))
+
+
+def bulk_sizes(spark: SparkSession, messages: int, size: int | None = None) -> tuple[int, int]:
+    """For a run over so many stored messages: the size of a segment, and a batch's number of them.
+
+    A batch holds about ``size`` messages. By default that is a full segment for each core, however
+    many messages there are, unless they are too few for several such batches.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    size = size or min(cores * MESSAGES_PER_SEGMENT, max(1, math.ceil(messages / _FEWEST_BATCHES)))
+    segments = max(min(cores, size // _SMALLEST_SEGMENT), math.ceil(size / MESSAGES_PER_SEGMENT))
+    return math.ceil(size / segments), segments
 
 
 def replay(
-    spark: SparkSession, path: str, work: str, batches: int = 3, in_order: bool = False
+    spark: SparkSession, path: str, work: str, size: int | None = None, in_order: bool = False
 ) -> tuple[FolderTopic, Batching]:
-    """The Parquet table of messages at a path as a topic, and a batching of so many ``batches``.
+    """The Parquet table of messages at a path as a topic, and batches of up to ``size`` for it.
 
-    Nobody waits for the single batches of a replay, so a few large ones are the cheapest way
-    through. A flat folder with enough files is streamed where it lies. Otherwise, or if the
-    messages must come ``in_order`` of arrival, they are first cut into segments under ``work``.
+    See ``bulk_sizes`` for the default. A flat folder whose files fit into a batch is streamed where
+    it lies, unless the messages must come ``in_order`` of arrival and its files do not. Otherwise
+    they are first cut into segments under ``work``.
     """
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
     root, _, name = path.rstrip("/").rpartition("/")
-    folders = [file.split("/")[-2] for file in messages.inputFiles()]
-    if len(folders) >= batches and set(folders) == {name} and not in_order:
-        topic = FolderTopic(spark, root or ".", name)
-    else:
-        batch_size = max(1, math.ceil(messages.count() / batches))
-        for_all_cores = min(spark.sparkContext.defaultParallelism, batch_size // _SMALLEST_SEGMENT)
-        segments = max(for_all_cores, math.ceil(batch_size / MESSAGES_PER_SEGMENT))
-        if in_order:
-            topic = FolderTopic(spark, work)
-            messages = messages.repartitionByRange(segments * batches, *_ARRIVAL_ORDER)
-            topic.restore(messages.sortWithinPartitions(*_ARRIVAL_ORDER), in_order=True)
-        else:
-            topic = FolderTopic(spark, work, segment_size=math.ceil(batch_size / segments))
-            topic.restore(messages)
-    files_per_batch = max(1, math.ceil(len(topic.read().inputFiles()) / batches))
-    return topic, Batching(size=topic.segment_size * files_per_batch)
+    total, largest, is_usable = _measure_files(messages, name, in_order)
+    segment_size, segments = bulk_sizes(spark, total, size)
+    if is_usable and largest <= segment_size * segments:
+        batching = Batching(segments=segment_size * segments // largest)
+        return FolderTopic(spark, root or ".", name, largest), batching
+
+    if in_order:
+        return sorted_copy(messages, work, total, segment_size), Batching(segments=segments)
+    topic = FolderTopic(spark, work, segment_size=segment_size)
+    topic.restore(messages)
+    return topic, Batching(segments=segments)
+
+
+def sorted_copy(messages: DataFrame, work: str, total: int, segment_size: int) -> FolderTopic:
+    """A topic under ``work`` that holds the ``total`` messages strictly in their order of arrival."""
+    # Ranges come out a little uneven, and each should still make just one file.
+    topic = FolderTopic(messages.sparkSession, work, segment_size=2 * segment_size)
+    ranges = messages.repartitionByRange(max(1, math.ceil(total / segment_size)), *ARRIVAL_ORDER)
+    topic.restore(ranges.sortWithinPartitions(*ARRIVAL_ORDER), in_order=True)
+    return topic
+
+
+def _measure_files(messages: DataFrame, folder: str, in_order: bool) -> tuple[int, int, bool]:
+    """The messages in all files and in the largest, and whether a stream can take the files as is.
+
+    For that they must lie directly in the folder and, if ``in_order``, follow each other in age as
+    their messages do in arrival.
+    """
+    is_usable = F.split_part(F.col("file"), F.lit("/"), F.lit(-2)) == folder
+    files = messages.groupBy(F.col(_FILE).alias("file")).agg(
+        F.count("*").alias("size"),
+        F.min("received_at").alias("first"),
+        F.max("received_at").alias("last"),
+        F.max("_metadata.file_modification_time").alias("changed"),
+    )
+    if in_order:
+        before = F.lag(F.struct("last", "changed")).over(Window.orderBy("first"))
+        follows = (before["last"] < F.col("first")) & (before["changed"] < F.col("changed"))
+        is_usable &= F.coalesce(follows, F.lit(True))
+    judged = files.select("size", is_usable.alias("is_usable"))
+    total, largest, all_usable = judged.agg(F.sum("size"), F.max("size"), F.every("is_usable")).first()
+    return total or 0, largest or 0, bool(all_usable)

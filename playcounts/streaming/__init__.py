@@ -1,6 +1,6 @@
 """Structured Streaming jobs on the topic of play messages.
 
-Plays arrive up to days late. Apart from ``FinalCountStream``, which closes minutes with a
-watermark, the jobs therefore hold nothing in Spark's state store: each batch is reduced on its own
-and folded into stored tables, so no play is ever too late and no state grows in the executors.
+Plays arrive up to days late, and partitions lag behind each other. The jobs therefore use no
+watermark and hold nothing in Spark's state store: each batch is reduced on its own and folded into
+stored tables, so no play is ever dropped and no state grows in the executors.
 """

@@ -5,76 +5,53 @@ import math
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from playcounts.errors import CheckpointMismatchError
+from playcounts.errors import CheckpointMismatchError, PlayCountsError
 from playcounts.session import temporary_settings
 from playcounts.sources.topics import Batching, Topic
 from playcounts.storage.batches import BatchFolder
 from playcounts.storage.files import Location
 from playcounts.storage.tables import Table
+from playcounts.streaming.cutting import BatchCutter, BatchHandler
 
 log = logging.getLogger(__name__)
 
 Output = BatchFolder | Table
-BatchHandler = Callable[[DataFrame, int], None]
 
 POLL_SECONDS = 0.05
-INSPECTION_SECONDS = 30
 
 # A stop while the very first batch is being noted leaves a temporary file, for which Spark would
-# refuse the checkpoint for good. ``checkpointed_writer`` checks the checkpoint instead. Spark reads
-# this from the caller's session after a query has started, so it must hold for the whole run.
+# refuse the checkpoint for good. The job checks the checkpoint instead. Spark reads this from the
+# caller's session after a query has started, so it must hold for the whole run.
 _ACCEPT_LEFTOVERS = {"spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false"}
 
 
-def checkpointed_writer(
-    rows: DataFrame, checkpoint: str, outputs: Sequence[Output], store: BatchHandler
-) -> DataStreamWriter:
-    """A writer that hands each batch to ``store``, once it is sure that batch ids can be trusted.
+class StreamJob(ABC):
+    """A job that reads a topic from its earliest message, and folds each batch into its outputs.
 
-    Outputs tell a replayed batch by its id, and ids start from 0 with each new checkpoint. An
-    output that is ahead of the checkpoint would ignore new batches, and one that is behind it has
-    lost some for good. Either raises ``CheckpointMismatchError``.
+    It resumes from its checkpoint. A batch is delivered at least once, and each output applies a
+    batch id at most once. ``after_batch``, if set, runs when a batch is stored and before its
+    progress is recorded.
     """
-    progress = Location(rows.sparkSession, checkpoint)
-    begun, finished = (
-        max((int(name) for name in (progress / entries).names() if name.isdigit()), default=-1)
-        for entries in ("offsets", "commits")
-    )
-    for output in outputs:
-        stored = output.last_batch()
-        if stored is not None and stored > begun:
-            raise CheckpointMismatchError(
-                f"{output.path} holds batches that the checkpoint {checkpoint} does not know; "
-                "restore the checkpoint, or use a new output"
-            )
-        if (-1 if stored is None else stored) < finished:
-            raise CheckpointMismatchError(
-                f"{output.path} lacks batches that the checkpoint {checkpoint} has finished; "
-                "restore the output, or use a new checkpoint and output"
-            )
-    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
-
 
-class StreamJob(ABC):
-    """A job that reads a topic from its earliest message, and resumes from its checkpoint."""
-
-    def __init__(self, topic: Topic, checkpoint: str):
+    def __init__(self, topic: Topic, checkpoint: str, outputs: Sequence[Output]):
         self.spark = topic.spark
         self.topic = topic
         self.checkpoint = checkpoint
-        # Spark settings for this job alone: a query keeps those that it was started with.
-        self.settings: dict[str, str | int] = {}
+        self.after_batch: BatchHandler | None = None
+        self._outputs = outputs
+        self._has_stored = False
+        if Location(self.spark, checkpoint).is_tied_to_this_machine():
+            raise PlayCountsError(f"on a cluster, the checkpoint {checkpoint} must be shared storage")
 
     @abstractmethod
-    def writers(self, messages: DataFrame) -> list[DataStreamWriter]:
-        """The job's streaming queries over the messages, ready to start."""
+    def store(self, messages: DataFrame, batch_id: int) -> None:
+        """Bring every output up to date with one batch of messages."""
 
     def drain(self, batching: Batching = Batching(), stop: threading.Event | None = None) -> None:
         """Process all that the topic holds now, an incomplete last batch too, and return.
@@ -93,11 +70,13 @@ class StreamJob(ABC):
 
         The batch in progress is finished first. Messages still waiting are left to the next run.
         """
-        interval = POLL_SECONDS if batching.size else batching.max_wait
+        interval = POLL_SECONDS if batching.size or batching.segments else batching.max_wait
         self._run(batching, duration, stop, processingTime=f"{interval} seconds")
 
-    def inspect(self, query: StreamingQuery) -> None:
-        """Called for each query every ``INSPECTION_SECONDS``, and once more when it has ended."""
+    def warn_if_idle(self) -> None:
+        """Log a warning if none of this job's runs has received a message."""
+        if not self._has_stored:
+            log.warning("No messages came from %s", self.topic)
 
     def _run(
         self,
@@ -106,39 +85,66 @@ class StreamJob(ABC):
         stop: threading.Event | None,
         **trigger: bool | str,
     ) -> None:
-        stop = stop or threading.Event()
         deadline = time.monotonic() + (math.inf if duration is None else duration)
-        with temporary_settings(self.spark, _ACCEPT_LEFTOVERS), ExitStack() as running:
-            queries = []
-            for writer in self.writers(self.topic.read_stream(batching)):
-                with temporary_settings(self.spark, self.settings):
-                    queries.append(writer.trigger(**trigger).start())
-                running.callback(queries[-1].stop)
-            self._wait(queries, deadline, stop)
-            for query in queries:
-                _stop_between_batches(query)
-                self.inspect(query)
+        is_draining = "availableNow" in trigger
+
+        def is_over() -> bool:
+            return time.monotonic() >= deadline or (stop is not None and stop.is_set())
+
+        cutter = BatchCutter(self.topic, self.checkpoint, batching, self._handle, is_over)
+        self._check_batch_ids(cutter)
+        writer = cutter.stream().writeStream.foreachBatch(cutter.deliver)
+        with temporary_settings(self.spark, _ACCEPT_LEFTOVERS):
+            query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+            try:
+                while not is_over() and not query.awaitTermination(POLL_SECONDS):
+                    if not is_draining:
+                        cutter.flush()
+                _await_end_of_batch(query)
+            finally:
+                query.stop()
+        if is_draining and not is_over():
+            cutter.flush()
         log.info("Stream on %s ended", self.topic)
 
-    def _wait(self, queries: list[StreamingQuery], deadline: float, stop: threading.Event) -> None:
-        inspected = time.monotonic()
-        while _are_working(queries) and time.monotonic() < deadline and not stop.wait(POLL_SECONDS):
-            if time.monotonic() - inspected >= INSPECTION_SECONDS:
-                inspected = time.monotonic()
-                for query in queries:
-                    self.inspect(query)
-
-
-def _are_working(queries: Sequence[StreamingQuery]) -> bool:
-    """Whether any query is still running, and none has failed."""
-    is_running = any(query.isActive for query in queries)
-    return is_running and all(query.exception() is None for query in queries)
-
+    def _handle(self, messages: DataFrame, batch_id: int) -> None:
+        self.store(messages, batch_id)
+        self._has_stored = True
+        log.info("Stored batch %d of %s", batch_id, self.topic)
+        if self.after_batch:
+            self.after_batch(messages, batch_id)
 
-def _stop_between_batches(query: StreamingQuery) -> None:
-    """Stop the query when the batch in progress is done, or raise the error that has ended it.
+    def _check_batch_ids(self, cutter: BatchCutter) -> None:
+        """Raise ``CheckpointMismatchError`` unless batch ids can be trusted.
 
-    The stop may interrupt the start of a further batch. That is no error: the next run does it.
+        Outputs tell a replayed batch by its id, and ids start from 0 with each new checkpoint. An
+        output that is ahead of the checkpoint would ignore new batches, and one that is behind it
+        has lost some for good.
+        """
+        progress = Location(self.spark, self.checkpoint)
+        micro_batches = (
+            max((int(name) for name in (progress / entries).names() if name.isdigit()), default=-1)
+            for entries in ("offsets", "commits")
+        )
+        begun, finished = cutter.progress(*micro_batches)
+        for output in self._outputs:
+            stored = output.last_batch()
+            if stored is not None and stored > begun:
+                raise CheckpointMismatchError(
+                    f"{output.path} holds batches that the checkpoint {self.checkpoint} does not "
+                    "know; restore the checkpoint, or use a new output"
+                )
+            if (-1 if stored is None else stored) < finished:
+                raise CheckpointMismatchError(
+                    f"{output.path} lacks batches that the checkpoint {self.checkpoint} has "
+                    "finished; restore the output, or use a new checkpoint and output"
+                )
+
+
+def _await_end_of_batch(query: StreamingQuery) -> None:
+    """Return when the batch in progress is done, or raise the error that has ended the query.
+
+    A stop after that may interrupt the start of a further batch. The next run does that one.
     """
 
     def last_report() -> str | None:
@@ -155,30 +161,3 @@ def _stop_between_batches(query: StreamingQuery) -> None:
             time.sleep(POLL_SECONDS / 10)
     if failure := query.exception():
         raise failure
-    query.stop()
-
-
-class BatchwiseJob(StreamJob):
-    """A streaming job that folds each batch into its stored outputs.
-
-    Spark delivers a batch at least once, and each output applies a batch id at most once.
-    ``after_batch``, if set, runs when a batch is stored and before its progress is recorded.
-    """
-
-    def __init__(self, topic: Topic, checkpoint: str, outputs: Sequence[Output]):
-        super().__init__(topic, checkpoint)
-        self._outputs = outputs
-        self.after_batch: BatchHandler | None = None
-
-    @abstractmethod
-    def store(self, messages: DataFrame, batch_id: int) -> None:
-        """Bring every output up to date with one batch of messages."""
-
-    def writers(self, messages: DataFrame) -> list[DataStreamWriter]:
-        return [checkpointed_writer(messages, self.checkpoint, self._outputs, self._handle)]
-
-    def _handle(self, messages: DataFrame, batch_id: int) -> None:
-        self.store(messages, batch_id)
-        log.info("Stored batch %d of %s", batch_id, self.topic)
-        if self.after_batch:
-            self.after_batch(messages, batch_id)

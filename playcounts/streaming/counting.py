@@ -4,6 +4,7 @@ import logging
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +22,30 @@ from playcounts.operators.decoding import REJECT_SCHEMA
 from playcounts.schemas import COUNT_SCHEMA
 from playcounts.sources.topics import Batching, Topic
 from playcounts.storage.batches import BatchFolder
-from playcounts.streaming.base import BatchwiseJob
+from playcounts.storage.scratch import with_sums
+from playcounts.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
 
 TIMED_RUN_SECONDS = 60
 
 
-class CountingStream(BatchwiseJob):
+class BatchTally(NamedTuple):
+    """What a batch received, counted and set aside."""
+
+    messages: int
+    plays: int
+    rejected: int
+
+
+class CountingStream(StreamJob):
     """Appends each batch's own counts per minute and genre to the ledger ``output/results``.
 
     A minute that spans several batches has a partial count in each. Messages that hold no play go
     to ``output/quarantine`` with their reason, and the stream goes on. If it is ``strict``, so do
     plays whose time is a bare date.
+
+    Each batch is read once. Its numbers are taken on the way, logged, and passed to ``on_tally``.
     """
 
     def __init__(
@@ -45,14 +57,23 @@ class CountingStream(BatchwiseJob):
         strict: bool = False,
     ):
         self._strict = strict
+        self.on_tally: Callable[[int, BatchTally], None] | None = None
         self.ledger = BatchFolder(topic.spark, f"{output}/results", COUNT_SCHEMA, file_format)
         self.quarantine = BatchFolder(topic.spark, f"{output}/quarantine", REJECT_SCHEMA)
         super().__init__(topic, checkpoint, [self.ledger, self.quarantine])
 
     def store(self, messages: DataFrame, batch_id: int) -> None:
+        messages, received = with_sums(messages, F.lit(1))
         with counts_and_rejects(messages, self._strict) as (counts, rejects):
-            self.ledger.add(batch_id, counts)
-            self.quarantine.add(batch_id, rejects)
+            counts, counted = with_sums(counts, F.col("count"))
+            rejects, refused = with_sums(rejects, F.lit(1))
+            are_new = self.ledger.add(batch_id, counts), self.quarantine.add(batch_id, rejects)
+        if all(are_new):
+            tally = BatchTally(*received(), *counted(), *refused())
+            level = logging.WARNING if tally.rejected > tally.plays else logging.INFO
+            log.log(level, "Batch %d: %d messages, %d plays, %d rejected", batch_id, *tally)
+            if self.on_tally:
+                self.on_tally(batch_id, tally)
 
     def counts(self) -> DataFrame:
         """The ledger so far, as one whole count per minute and genre."""
@@ -72,11 +93,11 @@ def count_and_rank(
     """
     messages_read: dict[int, int] = {}
 
-    def note_size(messages: DataFrame, batch_id: int) -> None:
-        messages_read[batch_id] = messages.count()
+    def note_size(batch_id: int, tally: BatchTally) -> None:
+        messages_read[batch_id] = tally.messages
 
     stream = CountingStream(topic, output, checkpoint, file_format="parquet")
-    stream.after_batch = note_size
+    stream.on_tally = note_size
     stream.drain(batching)
     if messages_read:
         of_this_run = F.col("batch_id") >= min(messages_read)
@@ -111,5 +132,4 @@ def publish_and_count(
             stop.set()
     publishing.result()
     stream.drain(batching)
-    if stream.ledger.last_batch() is None:
-        log.warning("No messages came from %s", stream.topic)
+    stream.warn_if_idle()

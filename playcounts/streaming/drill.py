@@ -6,14 +6,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from playcounts.sources.topics import Batching
-from playcounts.streaming.base import BatchwiseJob
+from playcounts.streaming.base import StreamJob
 
 
 class _StagedCrash(Exception):
     """The failure that the drill causes."""
 
 
-def crash_after_storing(job: BatchwiseJob, batching: Batching, batch_id: int) -> bool:
+def crash_after_storing(job: StreamJob, batching: Batching, batch_id: int) -> bool:
     """Run the job, and make it fail when that batch is stored but its progress is not recorded.
 
     That is the worst moment, as the next start delivers the batch again. Returns whether the topic
@@ -32,6 +32,8 @@ def crash_after_storing(job: BatchwiseJob, batching: Batching, batch_id: int) ->
     earlier, job.after_batch = job.after_batch, crash
     try:
         job.drain(batching)
+    except _StagedCrash:
+        return True
     except StreamingQueryException as failure:
         if _StagedCrash.__name__ not in str(failure):
             raise

@@ -1,76 +1,133 @@
 """Minute counts that are emitted once and never corrected."""
 
 import logging
+import threading
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from playcounts.functions.times import MINUTE, arrived_late
-from playcounts.operators.counting import count_plays
-from playcounts.operators.decoding import REJECT_FIELDS, REJECT_SCHEMA, decode_messages
-from playcounts.schemas import COUNT_SCHEMA
-from playcounts.session import SHUFFLE_PARTITIONS
-from playcounts.sources.topics import Topic
+
+from playcounts.functions.times import MINUTE, arrived_late, period_start, plus_seconds
+from playcounts.operators.decoding import REJECT_SCHEMA, as_reject, decode_messages
+from playcounts.schemas import COUNT_FIELDS, COUNT_KEY, COUNT_SCHEMA
+from playcounts.sources.topics import Batching, Topic
 from playcounts.storage.batches import BatchFolder
-from playcounts.streaming.base import StreamJob, checkpointed_writer
+from playcounts.storage.scratch import cached
+from playcounts.storage.tables import Table
+from playcounts.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
 
 LATENESS_ALLOWANCE = 10 * MINUTE
 
-# Every shuffle partition is a state store that writes files in each batch. Tasks count their own
-# plays before the shuffle, so far fewer stores than cores keep up.
-_CORES_PER_STATE_STORE = 16
-_MIN_STATE_STORES = 4
+MINUTE_CLOSED = "minute_closed"
 
 
 class FinalCountStream(StreamJob):
     """Appends a minute's counts to ``output/minutes`` once ``allowance`` seconds have passed.
 
-    Open minutes live in Spark's state store, and leave it when the watermark closes them. Whether a
-    play is on time is decided from its own arrival time before it can move the watermark. So the
-    result does not depend on where batches are cut, and a clock that is a year ahead closes
-    nothing. Messages that are ``late``, ``future_dated`` or no play go to ``output/set_aside``.
+    Whether a play is on time is decided from its own arrival time, and only on-time plays move the
+    clock that closes minutes. So the result does not depend on where batches are cut, and a device
+    that is a year ahead closes nothing. Counts wait in ``output/open`` until their minute closes.
+
+    Spark's watermark follows the fastest partition, and drops the plays of one that lags. Here the
+    clock also waits for the slowest partition of each batch, and Kafka puts every partition that
+    has a backlog into every batch.
+
+    No message is lost. Those that are ``late``, ``future_dated`` or no play go to
+    ``output/set_aside``, and so, as ``minute_closed``, does an on-time play that turns up after its
+    minute has been emitted all the same.
     """
 
+    _OPEN_SCHEMA = f"{COUNT_SCHEMA}, latest TIMESTAMP"
+
     def __init__(
         self, topic: Topic, output: str, checkpoint: str, allowance: int = LATENESS_ALLOWANCE
     ):
-        super().__init__(topic, checkpoint)
-        self.minutes = BatchFolder(self.spark, f"{output}/minutes", COUNT_SCHEMA)
-        self.set_aside = BatchFolder(self.spark, f"{output}/set_aside", REJECT_SCHEMA)
+        spark = topic.spark
+        # Named after the second up to which it closes, a folder is also the record of having done so.
+        self.minutes = BatchFolder(spark, f"{output}/minutes", COUNT_SCHEMA, key="closed_until")
+        self.set_aside = BatchFolder(spark, f"{output}/set_aside", REJECT_SCHEMA)
+        self._open = Table(spark, f"{output}/open", schema=self._OPEN_SCHEMA)
+        self._closed_until = self.minutes.last_batch()
         self._allowance = allowance
-        self._last_warned_batch = -1
-        cores = self.spark.sparkContext.defaultParallelism
-        self.settings[SHUFFLE_PARTITIONS] = max(_MIN_STATE_STORES, cores // _CORES_PER_STATE_STORE)
+        super().__init__(topic, checkpoint, [self.set_aside, self._open])
+
+    def closed_minutes(self) -> DataFrame:
+        """All counts that have been emitted."""
+        return self.minutes.read().select(*COUNT_FIELDS)
+
+    def open_minutes(self) -> DataFrame:
+        """The counts so far of the minutes still open, each with its ``latest`` play time."""
+        return self._open.read().where(~self._is_closed("window_start"))
 
-    def writers(self, messages: DataFrame) -> list[DataStreamWriter]:
-        untimely = F.when(F.col("played_at") > F.col("received_at"), "future_dated").when(
-            arrived_late("played_at", "received_at", self._allowance), "late"
+    def store(self, messages: DataFrame, batch_id: int) -> None:
+        if self._open.has_applied(batch_id):
+            return
+        is_play = F.col("reject").isNull()
+        with cached(self._grouped(messages)) as groups:
+            self.set_aside.add(batch_id, groups.where(~is_play).select("reject.*"))
+            earlier = self.open_minutes()
+            merged = (
+                earlier.unionByName(groups.where(is_play).select(earlier.columns))
+                .groupBy(*COUNT_KEY)
+                .agg(F.sum("count").alias("count"), F.max("latest").alias("latest"))
+            )
+            self._open.replace(merged, load=batch_id)
+            slowest, missed = (
+                groups.groupBy("partition_id")
+                .agg(
+                    F.max("reached").alias("reached"),
+                    F.count_if(F.col("reject.reason") == MINUTE_CLOSED).alias("missed"),
+                )
+                .agg(F.unix_seconds(F.min("reached")), F.sum("missed"))
+                .first()
+            )
+        if missed:
+            log.warning("Batch %d set aside %d plays whose minute had closed", batch_id, missed)
+        if slowest is not None:
+            self._close(read_up_to=slowest)
+
+    def drain(self, batching: Batching = Batching(), stop: threading.Event | None = None) -> None:
+        """As for any job. At the end no partition has a backlog, so none holds a minute open."""
+        super().drain(batching, stop)
+        if self._open.exists() and not (stop and stop.is_set()):
+            self._close(read_up_to=None)
+            self._open.replace(self.open_minutes())
+
+    def _is_closed(self, instant: str) -> Column:
+        return F.coalesce(F.unix_seconds(instant) < F.lit(self._closed_until), F.lit(False))
+
+    def _grouped(self, messages: DataFrame) -> DataFrame:
+        """Per partition, the on-time plays of each minute and genre, and each other message."""
+        untimely = (
+            F.when(F.col("played_at") > F.col("received_at"), "future_dated")
+            .when(arrived_late("played_at", "received_at", self._allowance), "late")
+            .when(self._is_closed("played_at"), MINUTE_CLOSED)
         )
-        judged = decode_messages(messages).withColumn("reason", F.coalesce("reason", untimely))
-        on_time = judged.where(F.col("reason").isNull()).select("played_at", "genre")
-        closed = count_plays(on_time.withWatermark("played_at", f"{self._allowance} seconds"))
-        others = judged.where(F.col("reason").isNotNull()).select(*REJECT_FIELDS)
-        return [
-            self._append(closed, self.minutes, "minutes"),
-            # Rebalanced, these few rows make one file and not one for each task.
-            self._append(others.hint("rebalance"), self.set_aside, "set_aside"),
-        ]
-
-    def inspect(self, query: StreamingQuery) -> None:
-        """Warn of batches with on-time plays whose minute had closed: a partition lagged behind."""
-        for batch in query.recentProgress:
-            lost = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-            if lost and batch.batchId > self._last_warned_batch:
-                self._last_warned_batch = batch.batchId
-                log.warning("Batch %d came out of order and lost %d counts", batch.batchId, lost)
-
-    def _append(self, rows: DataFrame, folder: BatchFolder, name: str) -> DataStreamWriter:
-        def store(batch: DataFrame, batch_id: int) -> None:
-            if not folder.add(batch_id, batch):
-                # The state store only moves on if the batch is computed, stored before or not.
-                batch.write.format("noop").mode("append").save()
-
-        return checkpointed_writer(rows, f"{self.checkpoint}/{name}", [folder], store)
+        minute = period_start("played_at", MINUTE).alias("window_start")
+        return (
+            decode_messages(messages)
+            .withColumn("reason", F.coalesce("reason", untimely))
+            .groupBy("partition_id", minute, "genre", as_reject())
+            .agg(
+                F.count("*").alias("count"),
+                F.max("played_at").alias("latest"),
+                F.max("received_at").alias("reached"),
+            )
+            .withColumn("window_end", plus_seconds("window_start", MINUTE))
+        )
+
+    def _close(self, read_up_to: int | None) -> None:
+        """Emit the minutes that are due, given the second up to which all arrivals are read."""
+        counts = self.open_minutes()
+        earliest, latest = counts.agg(
+            F.unix_seconds(F.min("window_end")), F.unix_seconds(F.max("latest"))
+        ).first()
+        if latest is None:
+            return
+        clock = latest if read_up_to is None else min(latest, read_up_to)
+        until = (clock - self._allowance) // MINUTE * MINUTE
+        if until >= earliest:
+            due = counts.where(F.unix_seconds("window_end") <= until)
+            self.minutes.add(until, due.select(*COUNT_FIELDS))
+            self._closed_until = until

@@ -8,12 +8,12 @@ from playcounts.operators.counting import CHART_SIZE, count_plays, merge_partial
 from playcounts.operators.decoding import message_plays
 from playcounts.operators.ranking import top_rows, with_rank_and_share
 from playcounts.sources.topics import Topic
-from playcounts.storage.scratch import materialize_and_sum
-from playcounts.storage.tables import Division, Table, by_day
-from playcounts.streaming.base import BatchwiseJob
+from playcounts.storage.scratch import cached, materialize_and_sum
+from playcounts.storage.tables import Table, by_day, by_hour
+from playcounts.streaming.base import StreamJob
 
 
-class GenreRankingStream(BatchwiseJob):
+class GenreRankingStream(StreamJob):
     """Keeps the all-time ranking of genres; ``new_plays`` is the part that the stream has added.
 
     The ranking starts from the counts in ``ledger``. A restarted job does not add them again.
@@ -39,26 +39,18 @@ class GenreRankingStream(BatchwiseJob):
         return with_rank_and_share(totals, "total_plays").select(rows.columns)
 
 
-class HourlyTrackChartStream(BatchwiseJob):
+class HourlyTrackChartStream(StreamJob):
     """Keeps the most played tracks of every hour in ``output/charts``.
 
-    ``output/counts`` has the plays of all tracks, so one can climb into a chart from below. A batch
-    redoes the periods that it touches. ``divide`` sets these: ``by_day``, or ``by_hour`` on a busy
-    topic.
+    Each batch appends its own counts of all tracks to ``output/counts``, so one can climb into a
+    chart from below. Both tables are divided by hour, and only the touched hours are ranked again.
     """
 
     _SCHEMA = "hour_start TIMESTAMP, position INT, track_id STRING, plays BIGINT"
 
-    def __init__(
-        self,
-        topic: Topic,
-        output: str,
-        checkpoint: str,
-        size: int = CHART_SIZE,
-        divide: Division = by_day,
-    ):
-        self._counts = Table(topic.spark, f"{output}/counts", divide("hour_start"))
-        self.charts = Table(topic.spark, f"{output}/charts", divide("hour_start"), self._SCHEMA)
+    def __init__(self, topic: Topic, output: str, checkpoint: str, size: int = CHART_SIZE):
+        self._counts = Table(topic.spark, f"{output}/counts", by_hour("hour_start"))
+        self.charts = Table(topic.spark, f"{output}/charts", by_hour("hour_start"), self._SCHEMA)
         self._size = size
         super().__init__(topic, checkpoint, [self._counts, self.charts])
 
@@ -67,17 +59,22 @@ class HourlyTrackChartStream(BatchwiseJob):
         counts = count_plays(plays, HOUR, keys=["track_id"]).select(
             F.col("window_start").alias("hour_start"), "track_id", "count"
         )
-        touched = self._counts.merge(
-            counts, lambda rows: merge_partials(rows, ["hour_start", "track_id"]), batch_id
-        )
+        with cached(counts):
+            self._counts.append(counts, batch_id, fold=self._add_up)
+            touched = self._counts.parts_of(counts)
+        totals = self._add_up(self._counts.read(touched))
         order = [F.desc("count"), F.asc("track_id")]
-        charts = top_rows(self._counts.read(touched), order, self._size, per=["hour_start"]).select(
+        charts = top_rows(totals, order, self._size, per=["hour_start"]).select(
             "hour_start", "position", "track_id", F.col("count").alias("plays")
         )
         self.charts.replace(charts, touched, batch_id)
 
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        return merge_partials(counts, ["hour_start", "track_id"])
+
 
-class SurgeAlertStream(BatchwiseJob):
+class SurgeAlertStream(StreamJob):
     """Keeps in ``output/alerts`` the windows in which a genre has ``factor`` times its usual share.
 
     The usual shares are those of the ``archive`` of records. Each batch judges the days that it

@@ -7,15 +7,16 @@ from playcounts.functions.payloads import payload_digest
 from playcounts.functions.times import MINUTE, arrived_late, period_start
 from playcounts.operators.counting import count_plays, merge_partials
 from playcounts.operators.decoding import message_plays
+from playcounts.operators.time_ranges import TimeRanges
 from playcounts.schemas import COUNT_SCHEMA, PLAY_FIELDS
 from playcounts.sources.topics import Topic
 from playcounts.storage.scratch import cached
 from playcounts.storage.tables import Division, Table, by_day
-from playcounts.streaming.base import BatchwiseJob
+from playcounts.streaming.base import StreamJob
 from playcounts.streaming.final_counts import LATENESS_ALLOWANCE
 
 
-class MinuteUpsertStream(BatchwiseJob):
+class MinuteUpsertStream(StreamJob):
     """Keeps one row per minute and genre: its plays, how many came late, and the last arrival."""
 
     _SCHEMA = (
@@ -50,7 +51,7 @@ class MinuteUpsertStream(BatchwiseJob):
         )
 
 
-class SlidingCountStream(BatchwiseJob):
+class SlidingCountStream(StreamJob):
     """Keeps plays per genre in windows of ``window`` seconds that start every ``slide`` seconds."""
 
     def __init__(
@@ -71,23 +72,26 @@ class SlidingCountStream(BatchwiseJob):
         self.table.merge(counts, merge_partials, batch_id)
 
 
-class DedupeStream(BatchwiseJob):
+class DedupeStream(StreamJob):
     """Stores each play once, however often and however much later its message is sent again.
 
-    Equal bytes hold the same play time, so a batch is compared only with the digests stored for
-    the periods of its own plays. ``divide`` sets these: ``by_day``, or ``by_hour`` on a busy topic.
+    Equal bytes hold the same play time, and files are sorted by it. A batch's own play times are
+    pushed into the scan, so it reads little more of the stored digests than it could match.
+    ``divide`` sets the table's parts: ``by_day``, or ``by_hour`` on a busy topic.
     """
 
     _SCHEMA = "digest BINARY, user_id STRING, track_id STRING, genre STRING, played_at TIMESTAMP"
 
     def __init__(self, topic: Topic, output: str, checkpoint: str, divide: Division = by_day):
-        self.plays = Table(topic.spark, output, divide("played_at"), self._SCHEMA)
+        self.plays = Table(topic.spark, output, divide("played_at"), self._SCHEMA, "played_at")
         super().__init__(topic, checkpoint, [self.plays])
 
     def store(self, messages: DataFrame, batch_id: int) -> None:
         digest = payload_digest("value").alias("digest")
         with cached(message_plays(messages).select(digest, *PLAY_FIELDS).distinct()) as plays:
-            self.plays.insert_missing(plays, ["digest"], batch_id)
+            times = TimeRanges.of(plays, "played_at", "played_at")
+            same_time = times.overlap("played_at", "played_at")
+            self.plays.insert_missing(plays, ["digest"], batch_id, among=same_time)
 
     def counts(self) -> DataFrame:
         """The different plays so far, per minute and genre."""

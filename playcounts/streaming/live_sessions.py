@@ -3,46 +3,54 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.functions.times import DAY, period_number, plus_seconds
 from playcounts.operators.decoding import message_plays
+from playcounts.operators.time_ranges import TimeRanges
 from playcounts.operators.timeline import SESSION_GAP, join_sessions, session_pieces
 from playcounts.sources.topics import Topic
 from playcounts.storage.scratch import cached
-from playcounts.storage.tables import Table
-from playcounts.streaming.base import BatchwiseJob
+from playcounts.storage.tables import Table, by_day
+from playcounts.streaming.base import StreamJob
 
+_SESSION = ("user_id", "session_start", "session_end", "plays")
 
-class SessionStream(BatchwiseJob):
-    """Keeps a table of every listener's sessions, open ones included.
 
-    A session can last for any number of days, so the table is divided by both its first and its
-    last day. A batch then rewrites just the parts whose days come within the gap of one of its
-    plays, and still finds a session that began long before.
+class SessionStream(StreamJob):
+    """Keeps every listener's sessions, open ones included, as a table of changes.
+
+    A batch appends a ``change`` of 1 for each session that it makes, and of -1 for each that it
+    replaces, so it writes only what it touches. The two cancel when small files are gathered, and
+    in ``sessions``.
+
+    The table is divided and sorted by the end of a session. A batch reads only the sessions that
+    come within the gap of its play times, and so still finds one that began days before.
     """
 
-    _SCHEMA = "user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, plays BIGINT"
+    _SCHEMA = (
+        "user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, plays BIGINT, change BIGINT"
+    )
 
     def __init__(self, topic: Topic, output: str, checkpoint: str, gap: int = SESSION_GAP):
-        days = (period_number(bound, DAY) for bound in ("session_start", "session_end"))
-        self.sessions = Table(topic.spark, output, F.concat_ws("_", *days), self._SCHEMA)
+        self.changes = Table(topic.spark, output, by_day("session_end"), self._SCHEMA, "session_end")
         self._gap = gap
-        super().__init__(topic, checkpoint, [self.sessions])
+        super().__init__(topic, checkpoint, [self.changes])
+
+    def sessions(self) -> DataFrame:
+        """The current sessions."""
+        return _net(self.changes.read()).drop("change")
 
     def store(self, messages: DataFrame, batch_id: int) -> None:
+        if self.changes.has_applied(batch_id):
+            return
         with cached(session_pieces(message_plays(messages), self._gap).drop("slot")) as pieces:
-            parts = self._parts_near(pieces)
-            sessions = join_sessions(self.sessions.read(parts).unionByName(pieces), self._gap)
-            self.sessions.replace(sessions, parts, batch_id)
-
-    def _parts_near(self, pieces: DataFrame) -> list[str]:
-        reach = pieces.select(
-            plus_seconds("session_start", -self._gap).alias("session_start"),
-            plus_seconds("session_end", self._gap).alias("session_end"),
-        )
-        touched = {day for part in self.sessions.parts_of(reach) for day in _days_of(part)}
-        return [part for part in self.sessions.parts() if not touched.isdisjoint(_days_of(part))]
-
-
-def _days_of(part: str) -> range:
-    first, last = part.split("_")
-    return range(int(first), int(last) + 1)
+            reach = TimeRanges.of(pieces, "session_start", "session_end", margin=self._gap)
+            nearby = self.changes.read().where(reach.overlap("session_start", "session_end"))
+            listeners = pieces.select("user_id").distinct()
+            before = _net(nearby.join(listeners, "user_id", "left_semi")).drop("change")
+            after = join_sessions(before.unionByName(pieces), self._gap)
+            both = after.withColumn("change", F.lit(1)).union(before.withColumn("change", F.lit(-1)))
+            self.changes.append(_net(both), batch_id, fold=_net)
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    summed = changes.groupBy(*_SESSION).agg(F.sum("change").alias("change"))
+    return summed.where(F.col("change") != 0)

@@ -4,9 +4,11 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from playcounts.errors import CheckpointMismatchError, ReconciliationError
 from playcounts.jobs.publish import publish_records
+from playcounts.schemas import RECORD_FIELDS
 from playcounts.sources.topics import Batching
 from playcounts.storage.batches import BatchFolder
 from playcounts.streaming.counting import CountingStream, count_and_rank, publish_and_count
@@ -14,6 +16,7 @@ from playcounts.streaming.drill import crash_after_storing
 from tests.support import (
     ONE_BY_ONE,
     at,
+    measuring,
     messages_of,
     payload,
     record,
@@ -146,6 +149,35 @@ def test_a_timed_run_ends_by_itself_and_counts_what_is_pending(spark, start, tmp
     assert counted(stream) == [(at(), "pop", 3)]
 
 
+def test_a_timed_run_counts_while_it_publishes_and_ends_at_its_duration(spark, start, tmp_path):
+    fields = (F.lit(value).alias(name) for name, value in zip(RECORD_FIELDS, record()))
+    slowly = F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(200).cast("long"))
+    for_ten_minutes = spark.range(24_000, numPartitions=24_000).where(slowly != "").select(*fields)
+    stream, is_publishing, overlaps = start(topic_of(spark, tmp_path)), threading.Event(), []
+
+    def publish(stop):
+        is_publishing.set()
+        publish_records(for_ten_minutes, stream.topic, stop=stop)
+        is_publishing.clear()
+
+    stream.after_batch = lambda *_: overlaps.append(is_publishing.is_set())
+    started = time.monotonic()
+    publish_and_count(publish, stream, 8, Batching(max_wait=1))
+    assert time.monotonic() - started < 60
+    assert overlaps[0]
+    assert counted(stream) == [(at(), "pop", stream.topic.read().count())]
+
+
+def test_each_batch_is_read_once_and_logs_its_numbers(spark, tmp_path, caplog):
+    topic = topic_of(spark, tmp_path, [payload()] * 998 + [b"{cut off"] * 2, [b"{cut off"])
+    with measuring(spark) as rows, caplog.at_level("INFO", "playcounts"):
+        count_and_rank(topic, f"{tmp_path}/output", f"{tmp_path}/checkpoint", ONE_BY_ONE)
+    assert 1_001 <= rows["read"] < 1_100
+    logged = [(entry.levelname, entry.message) for entry in caplog.records]
+    assert ("INFO", "Batch 0: 1000 messages, 998 plays, 2 rejected") in logged
+    assert ("WARNING", "Batch 1: 1 messages, 0 plays, 1 rejected") in logged
+
+
 def test_a_timed_run_without_messages_has_no_results(spark, start, tmp_path):
     stream = start(topic_of(spark, tmp_path))
     publish_and_count(lambda stop: stop.wait(), stream, duration=0.5)

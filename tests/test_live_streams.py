@@ -1,8 +1,11 @@
 """What the live views show between batches, and that a crash changes none of it."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from playcounts.streaming import base
+from playcounts.sources.topics import Batching
+from playcounts.storage import tables
+from playcounts.streaming.batch_log import BatchLogStream
 from playcounts.streaming.drill import crash_after_storing
 from playcounts.streaming.final_counts import FinalCountStream
 from playcounts.streaming.live_charts import (
@@ -16,6 +19,7 @@ from tests.support import (
     ONE_BY_ONE,
     at,
     counts_of,
+    measuring,
     messages_of,
     payload,
     record,
@@ -110,7 +114,7 @@ def test_a_late_play_joins_two_sessions_across_midnight(watch):
     began = at(midnight - 3 * 1_440)
     assert watch(
         SessionStream,
-        lambda job: job.sessions.read().drop("user_id"),
+        lambda job: job.sessions().drop("user_id"),
         [*for_days, payload(at(midnight + 30))],
         [payload(at(midnight))],
     ) == (
@@ -128,7 +132,7 @@ def test_a_minute_is_emitted_once_when_it_closes(spark, tmp_path, places):
             topic.restore(messages_of(spark, values).coalesce(1))
         job = FinalCountStream(topic, *places)
         job.drain()
-        return job, rows_of(job.minutes.read(), "window_start", "count")
+        return job, rows_of(job.closed_minutes(), "window_start", "count")
 
     assert run_with()[1] == []
     just_in_time = (payload(), at(11, microseconds=-1))
@@ -136,12 +140,62 @@ def test_a_minute_is_emitted_once_when_it_closes(spark, tmp_path, places):
     job, emitted = run_with((payload(), at(11)))
     assert emitted == [(at(), 2)]
     assert sorted(rows_of(job.set_aside.read(), "reason")) == [("future_dated",), ("late",)]
-    state = spark.read.format("statestore").load(f"{job.checkpoint}/minutes")
-    assert rows_of(state, "key.window.start") == [(at(11),)]
-
-
-def test_a_lagging_partition_is_reported_once(spark, tmp_path, places, caplog, monkeypatch):
-    monkeypatch.setattr(base, "INSPECTION_SECONDS", 0.2)
-    deliveries = ([(payload(at(minute)), at(minute))] for minute in (60, 61, 0, 62))
-    FinalCountStream(topic_of(spark, tmp_path, *deliveries), *places).drain(ONE_BY_ONE)
-    assert caplog.text.count("Batch 2 came out of order and lost 1 counts") == 1
+    state = tables.Table(spark, f"{places[0]}/open").read()
+    assert rows_of(state, "window_start") == [(at(11),)]
+
+
+def test_a_minute_stays_open_while_a_partition_with_a_backlog_is_behind_it(spark, tmp_path, places):
+    topic = topic_of(spark, tmp_path)
+    for ahead, behind in ((60, 0), (61, 1), (62, 30)):
+        plays = messages_of(spark, [(payload(at(minute)), at(minute)) for minute in (ahead, behind)])
+        topic.restore(plays.withColumn("partition_id", F.col("msg_offset")).coalesce(1))
+    assert crash_after_storing(FinalCountStream(topic, *places), ONE_BY_ONE, batch_id=2)
+    job = FinalCountStream(topic, *places)
+    assert sorted(rows_of(job.closed_minutes(), "window_start")) == [(at(0),), (at(1),)]
+    job.drain(ONE_BY_ONE)
+    assert sorted(rows_of(job.closed_minutes(), "window_start")) == [(at(0),), (at(1),), (at(30),)]
+    assert (job.open_minutes().count(), job.set_aside.read().count()) == (3, 0)
+
+
+def test_a_play_that_turns_up_after_its_minute_closed_is_set_aside(spark, tmp_path, places, caplog):
+    deliveries = ([(payload(at(minute)), at(minute))] for minute in (60, 61, 0, 62, 0))
+    job = FinalCountStream(topic_of(spark, tmp_path, *deliveries), *places)
+    job.drain(ONE_BY_ONE)
+    assert rows_of(job.closed_minutes(), "window_start", "count") == [(at(), 1)]
+    assert job.open_minutes().count() == 3
+    assert rows_of(job.set_aside.read(), "reason", "value") == [("minute_closed", payload())]
+    assert "Batch 4 set aside 1 plays whose minute had closed" in caplog.text
+
+
+def test_the_batch_log_carries_its_numbers_on_after_a_crash(spark, tmp_path, places):
+    topic = topic_of(spark, tmp_path, [payload(), b"{cut off", payload()], [payload()] * 4)
+    job = BatchLogStream(topic, *places, size=2)
+    assert crash_after_storing(job, Batching(size=2), batch_id=1)
+    assert job.log().count() == 2
+    job = BatchLogStream(topic, *places, size=2)
+    job.drain(Batching(size=2))
+    entries = rows_of(job.log(), "batch_no", "messages", "rejected", "total_plays")
+    assert sorted(entries) == [(1, 2, 1, 1), (2, 2, 0, 3), (3, 2, 0, 5), (4, 1, 0, 6)]
+    assert sorted(rows_of(job.results.read(), "count")) == [(1,), (1,), (2,), (2,)]
+
+
+def test_replaced_sessions_vanish_when_small_files_are_gathered(spark, tmp_path, places, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_PART", 3)
+    deliveries = ([payload(at(minute))] for minute in (0, 50, 25))
+    job = SessionStream(topic_of(spark, tmp_path, *deliveries), *places)
+    job.drain(ONE_BY_ONE)
+    assert rows_of(job.changes.read()) == [("u1", at(0), at(50), 3, 1)]
+
+
+@pytest.mark.parametrize("job_type", [SessionStream, HourlyTrackChartStream, DedupeStream])
+def test_twice_the_batches_over_one_day_read_and_write_little_more(spark, tmp_path, job_type):
+    plays = [payload(at(-720, seconds=7 * n), f"u{n // 2}", f"t{n % 997}") for n in range(12_000)]
+    topic = topic_of(spark, tmp_path, *(plays[n : n + 1_000] for n in range(0, 12_000, 1_000)))
+    costs = []
+    for segments in (2, 1):
+        job = job_type(topic, f"{tmp_path}/output{segments}", f"{tmp_path}/checkpoint{segments}")
+        with measuring(spark) as rows:
+            job.drain(Batching(segments=segments))
+        costs.append(rows)
+    for kind in ("read", "written"):
+        assert 0 < costs[1][kind] < 1.3 * costs[0][kind]

@@ -1,15 +1,17 @@
 import socket
+import threading
 from unittest.mock import Mock
 
 import pytest
 
 from playcounts.errors import SourceUnavailableError
-from playcounts.sources.topics import Batching, FolderTopic, KafkaTopic, replay
-from playcounts.streaming.base import BatchwiseJob
-from tests.support import NOON, at, frame, messages_of, rows_of
+from playcounts.sources.topics import Batching, FolderTopic, KafkaTopic, bulk_sizes, replay
+from playcounts.streaming.base import StreamJob
+from playcounts.streaming.drill import crash_after_storing
+from tests.support import NOON, at, frame, messages_of, rows_of, topic_of
 
 
-class OffsetsSeen(BatchwiseJob):
+class OffsetsSeen(StreamJob):
     def __init__(self, topic, checkpoint):
         super().__init__(topic, str(checkpoint), outputs=[])
         self.batches = []
@@ -82,12 +84,12 @@ def test_a_replay_in_order_follows_the_times_of_arrival(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("files", "is_copied"), [(1, True), (6, False)])
-def test_a_table_is_copied_only_if_it_has_too_few_files(spark, tmp_path, files, is_copied):
+def test_a_table_is_copied_only_if_a_file_exceeds_a_batch(spark, tmp_path, files, is_copied):
     messages_of(spark, [b"{}"] * 30).coalesce(files).write.parquet(str(tmp_path / "table"))
-    topic, batching = replay(spark, str(tmp_path / "table"), str(tmp_path / "work"))
+    topic, batching = replay(spark, str(tmp_path / "table"), str(tmp_path / "work"), size=10)
     job = OffsetsSeen(topic, tmp_path / "checkpoint")
     job.drain(batching)
-    assert len(job.batches) == 3
+    assert max(map(len, job.batches)) <= 10
     assert sorted(offset for batch in job.batches for offset in batch) == list(range(30))
     assert (tmp_path / "work").exists() == is_copied
 
@@ -96,3 +98,67 @@ def test_a_replay_keeps_columns_that_are_stored_as_folder_names(spark, tmp_path)
     messages_of(spark, [b"{}"] * 30).write.parquet(f"{tmp_path}/table", partitionBy="partition_id")
     topic, _ = replay(spark, f"{tmp_path}/table", f"{tmp_path}/work")
     assert rows_of(topic.read(), "partition_id") == [(0,)] * 30
+
+
+def test_files_that_are_in_order_of_arrival_are_replayed_in_place(spark, tmp_path):
+    for minute in range(3):
+        part = messages_of(spark, [(b"{}", at(minute))] * 2, first_offset=2 * minute)
+        part.coalesce(1).write.parquet(f"{tmp_path}/table", mode="append")
+    topic, batching = replay(spark, f"{tmp_path}/table", f"{tmp_path}/work", in_order=True)
+    job = OffsetsSeen(topic, tmp_path / "checkpoint")
+    job.drain(batching)
+    assert job.batches == [[0, 1], [2, 3], [4, 5]]
+    assert not (tmp_path / "work").exists()
+
+
+def test_the_batches_of_a_replay_follow_from_a_size(spark, tmp_path):
+    messages_of(spark, [b"{}"] * 30).coalesce(1).write.parquet(f"{tmp_path}/table")
+    topic, batching = replay(spark, f"{tmp_path}/table", f"{tmp_path}/work", size=7)
+    job = OffsetsSeen(topic, tmp_path / "checkpoint")
+    job.drain(batching)
+    assert sorted(map(len, job.batches)) == [2, 7, 7, 7, 7]
+    assert bulk_sizes(spark, 10**10) == bulk_sizes(spark, 10**12)
+
+
+def test_a_large_segment_is_cut_into_batches_of_the_size(spark, tmp_path):
+    job = OffsetsSeen(topic_of(spark, tmp_path / "a b", [b"{}"] * 1_000), tmp_path / "checkpoint")
+    job.drain(Batching(size=10))
+    assert job.batches == [list(range(first, first + 10)) for first in range(0, 1_000, 10)]
+
+
+def test_small_segments_are_gathered_up_to_the_size(spark, tmp_path):
+    job = OffsetsSeen(topic_of(spark, tmp_path, *[[b"{}"]] * 5), tmp_path / "checkpoint")
+    job.drain(Batching(size=3, segments=1))
+    assert job.batches == [[0, 1_000, 2_000], [3_000, 4_000]]
+
+
+def test_too_few_messages_wait_across_a_restart_until_the_time_is_up(spark, tmp_path):
+    topic = topic_of(spark, tmp_path, [b"{}"] * 5)
+
+    def follow_for_one_batch(max_wait):
+        job, stop = OffsetsSeen(topic, tmp_path / "checkpoint"), threading.Event()
+        job.after_batch = lambda *_: threading.Timer(0.5, stop.set).start()
+        job.follow(Batching(size=3, max_wait=max_wait), duration=60, stop=stop)
+        return job.batches
+
+    assert follow_for_one_batch(max_wait=3_600) == [[0, 1, 2]]
+    assert follow_for_one_batch(max_wait=0.2) == [[3, 4]]
+
+
+def test_batch_ids_keep_their_messages_when_a_restart_changes_the_size(spark, tmp_path):
+    topic, seen = topic_of(spark, tmp_path, [b"{}"]), {}
+
+    class Recorder(StreamJob):
+        def store(self, messages, batch_id):
+            offsets = sorted(offset for (offset,) in rows_of(messages, "msg_offset"))
+            assert seen.setdefault(batch_id, offsets) == offsets
+
+    def start(new_messages, first_offset):
+        topic.restore(messages_of(spark, [b"{}"] * new_messages, first_offset).coalesce(1))
+        return Recorder(topic, f"{tmp_path}/checkpoint", outputs=[])
+
+    start(1, first_offset=1).drain()
+    assert crash_after_storing(start(5, first_offset=10), Batching(size=2), batch_id=1)
+    start(2, first_offset=20).drain()
+    start(1, first_offset=30).drain()
+    assert seen == {0: [0, 1], 1: [10, 11], 2: [12, 13], 3: [14, 20, 21], 4: [30]}
