@@ -29,12 +29,14 @@ from playcounts.storage.files import FORMATS, file_reader, file_writer
 from playcounts.storage.tables import Table
 from playcounts.streaming import counting, final_counts, live_charts, live_counts, live_sessions
 from playcounts.streaming.base import StreamJob
+from playcounts.streaming.batch_log import BatchLogStream
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], None]
 
 LIVE_VIEWS = {
+    "batch-log": BatchLogStream,
     "final-minutes": final_counts.FinalCountStream,
     "current-minutes": live_counts.MinuteUpsertStream,
     "sliding-counts": live_counts.SlidingCountStream,
@@ -132,7 +134,7 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def repair(spark: SparkSession, options: Namespace) -> None:
-    """Write a ledger to a table without the rows that replayed batches wrote twice."""
+    """Write a ledger to a new folder without the rows that replayed batches wrote twice."""
     ledger.drop_replayed_rows(_ledger(spark, options), options.output_path)
 
 
@@ -203,7 +205,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--single-file", action="store_true", help="one file, in time order")
 
     options = _with_results(add(import_csv))
-    options.add_argument("--output-path", required=True, help="folder for counts and quarantine")
+    options.add_argument("--output-path", required=True, help="folder to create")
 
     options = _with_ledger(add(compact), "ledger", "folder of partial counts")
     options.add_argument("--output-path", required=True, help="table to replace")
@@ -212,7 +214,7 @@ def build_parser() -> ArgumentParser:
     )
 
     options = _with_ledger(add(repair), "ledger", "folder of partial counts")
-    options.add_argument("--output-path", required=True, help="table to replace")
+    options.add_argument("--output-path", required=True, help="folder to create")
 
     options = add(show)
     options.add_argument("table_path", help="folder of the table")
@@ -249,7 +251,7 @@ def _with_topic(options: ArgumentParser) -> ArgumentParser:
         "--segment-size",
         type=int,
         default=MESSAGES_PER_SEGMENT,
-        help="most messages in one file of a topic folder; batches hold whole files",
+        help="most messages in one file of a topic folder",
     )
     return options
 
@@ -313,6 +315,7 @@ def _keep_running(job: StreamJob, options: Namespace) -> None:
             job.follow(_batching(options), options.duration, stop)
         if not stop.is_set():
             job.drain(_batching(options), stop)
+    job.warn_if_idle()
 
 
 def _ledger(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import utc_date
-from playcounts.operators.decoding import as_reject, decode_messages, timed_plays, with_play_time
+from playcounts.operators.decoding import as_reject, decode_messages, with_play_time
 from playcounts.schemas import MESSAGE_KEY, PLAY_FIELDS, RECORD_FIELDS
 from playcounts.storage.scratch import cached
 from playcounts.storage.tables import Table, by_day
@@ -24,9 +24,13 @@ class PlayHistory:
 
     def load_archive(self, records: DataFrame) -> None:
         """Add the plays of the archive that the history lacks."""
-        unreadable = with_play_time(records).where(F.col("played_at").isNull())
-        self.unreadable_records.replace(unreadable.select(*RECORD_FIELDS, "reason"))
-        self._insert(timed_plays(records).distinct(), "archive")
+        is_play = F.col("played_at").isNotNull()
+        bad_time = F.when(~is_play, F.col("timestamp")).alias("timestamp")
+        outcomes = with_play_time(records).groupBy(*PLAY_FIELDS, bad_time, "reason").count()
+        with cached(outcomes):
+            unreadable = outcomes.where(~is_play).select(*RECORD_FIELDS, "reason", "count")
+            self.unreadable_records.replace(unreadable)
+            self._insert(outcomes.where(is_play).select(*PLAY_FIELDS), "archive")
 
     def merge_messages(self, messages: DataFrame) -> None:
         """Add the plays of the topic that the history lacks."""

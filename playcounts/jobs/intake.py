@@ -4,46 +4,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import timestamp_verdict, utc_date
-from playcounts.operators.counting import counts_and_rejects
-from playcounts.operators.decoding import split_rejects, with_parsed, with_play_time
-from playcounts.schemas import COUNT_FIELDS, RECORD_FIELDS
+from playcounts.operators.clocks import correct_clocks
+from playcounts.operators.counting import count_plays, counts_and_rejects
+from playcounts.operators.decoding import (
+    REJECT_FIELDS,
+    decode_messages,
+    with_parsed,
+    with_play_time,
+)
+from playcounts.schemas import COUNT_FIELDS, MESSAGE_ENVELOPE, PLAY_FIELDS, RECORD_FIELDS
+from playcounts.storage.folders import replace_partitions, write_once
 from playcounts.storage.scratch import materialize
-from playcounts.storage.tables import Table, by_day
 
 
-def sort_messages(messages: DataFrame, output: str, strict: bool = False) -> tuple[Table, Table]:
-    """Write the plays to ``output/plays`` and all other messages to ``output/quarantine``.
+def sort_messages(
+    messages: DataFrame, output: str, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Write the plays to ``output/outcome=accepted`` and the rest to ``outcome=quarantined``.
 
-    Rejects keep their place in the topic and their bytes, so that they can be sent through again.
+    One pass writes both tables into the new folder, and both are returned as read back. Rejects
+    keep their place in the topic and their bytes, so that they can be sent through again.
     """
-    spark = messages.sparkSession
-    accepted, quarantine = Table(spark, f"{output}/plays"), Table(spark, f"{output}/quarantine")
-    plays, rejects = split_rejects(messages, strict)
-    accepted.replace(plays)
-    quarantine.replace(rejects)
-    return accepted, quarantine
+    is_play = F.col("reason").isNull()
+    outcomes = decode_messages(messages, strict).select(
+        F.when(is_play, "accepted").otherwise("quarantined").alias("outcome"),
+        *MESSAGE_ENVELOPE,
+        *(F.when(is_play, F.col(name)).alias(name) for name in PLAY_FIELDS),
+        "reason",
+        F.when(~is_play, F.col("value")).alias("value"),
+    )
+    written, is_accepted = write_once(outcomes, output, "outcome"), F.col("outcome") == "accepted"
+    return (
+        written.where(is_accepted).select(*MESSAGE_ENVELOPE, *PLAY_FIELDS),
+        written.where(~is_accepted).select(*REJECT_FIELDS),
+    )
 
 
-def backfill_counts(messages: DataFrame, output: str, file_format: str = "parquet") -> Table:
-    """Count all messages in one run, into a table divided by day at ``output/counts``.
+def backfill_counts(messages: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
+    """Count all messages in one run into ``output/counts/day=*``, and return that folder's rows.
 
     Days that the messages have plays for are replaced, and other days stay. Rejects go to
     ``output/quarantine`` in the same way, by the day they arrived.
     """
-    spark = messages.sparkSession
-    table = Table(spark, f"{output}/counts", by_day("window_start"), file_format=file_format)
-    quarantine = Table(spark, f"{output}/quarantine", by_day("received_at"))
     with counts_and_rejects(messages) as (counts, rejects):
-        table.replace(counts.select(utc_date("window_start").alias("day"), *COUNT_FIELDS), parts=())
-        quarantine.replace(rejects, parts=())
-    return table
+        by_arrival = rejects.withColumn("day", utc_date("received_at"))
+        replace_partitions(by_arrival, f"{output}/quarantine", "day", "parquet")
+        by_day = counts.select(utc_date("window_start").alias("day"), *COUNT_FIELDS)
+        return replace_partitions(by_day, f"{output}/counts", "day", file_format)
+
+
+def recount_with_corrected_clocks(messages: DataFrame, output: str) -> DataFrame:
+    """Write the plays with corrected times to ``output/plays``, and return them.
+
+    Their counts per corrected minute and genre go to ``output/counts``. Both folders must be new.
+    """
+    plays = write_once(correct_clocks(messages), f"{output}/plays")
+    counts = count_plays(plays.withColumn("played_at", F.col("corrected_at")))
+    write_once(counts, f"{output}/counts")
+    return plays
 
 
 def audit_timestamps(records: DataFrame, refused_path: str) -> DataFrame:
     """Count the records by how their time stands against strict ISO 8601.
 
-    Records that a strict reader would refuse are written to ``refused_path`` with their verdict,
-    equal ones as one row with their number of ``copies``. One pass over the records gives both.
+    Records that a strict reader would refuse go to the new folder ``refused_path`` with their
+    verdict, equal ones as one row with their number of ``copies``. One pass gives both.
     """
     verdict = timestamp_verdict(F.col("timestamp"), F.col("played_at"))
     is_accepted = F.col("verdict").isin("zoned", "naive")
@@ -54,7 +79,7 @@ def audit_timestamps(records: DataFrame, refused_path: str) -> DataFrame:
         .groupBy(*if_refused, "verdict")
         .agg(F.count("*").alias("copies"), F.min(instant).alias("from"), F.max(instant).alias("to"))
     )
-    Table(records.sparkSession, refused_path).replace(groups.where(~is_accepted).drop("from", "to"))
+    write_once(groups.where(~is_accepted).drop("from", "to"), refused_path)
     return groups.groupBy("verdict").agg(
         F.sum("copies").alias("row_count"),
         F.min("from").alias("earliest"),

@@ -10,6 +10,7 @@ from playcounts.functions.times import HOUR, MINUTE, instant_literal, period_sta
 from playcounts.operators.counting import count_plays, counts_per_period, total_plays
 from playcounts.operators.decoding import message_plays
 from playcounts.schemas import COUNT_FIELDS, COUNT_KEY
+from playcounts.storage.folders import write_once
 from playcounts.storage.tables import Check, Table, by_day
 
 
@@ -38,14 +39,13 @@ def compact_ledger(ledger: DataFrame, path: str) -> Table:
     return table
 
 
-def drop_replayed_rows(ledger: DataFrame, path: str) -> Table:
-    """Write the ledger without the rows that a batch wrote a second time after a restart.
+def drop_replayed_rows(ledger: DataFrame, path: str) -> DataFrame:
+    """Write the ledger to a new folder without the rows that a restart wrote a second time.
 
     A batch has one row per window and genre, so rows that are equal in everything are ``copies``.
     """
-    table = Table(ledger.sparkSession, path)
-    table.replace(ledger.groupBy("batch_id", *COUNT_FIELDS).agg(F.count("*").alias("copies")))
-    return table
+    repaired = ledger.groupBy("batch_id", *COUNT_FIELDS).agg(F.count("*").alias("copies"))
+    return write_once(repaired, path)
 
 
 def downsample(counts: DataFrame, cutoff: datetime, path: str) -> Table:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from playcounts.functions.times import period_start
 from playcounts.operators.counting import CHART_SIZE, merge_partials, top_genres
-from playcounts.operators.ranking import enumerate_rows
 from playcounts.schemas import COUNT_FIELDS, COUNT_KEY, COUNT_SCHEMA
 from playcounts.sources.results import DAMAGED, HEADER, OK, read_result_files
 from playcounts.storage.files import file_reader, file_writer
+from playcounts.storage.folders import write_once
 from playcounts.storage.scratch import materialize_and_sum
-from playcounts.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -63,30 +62,20 @@ def audit_files(records: DataFrame, file: str = "file") -> DataFrame:
 
 def import_result_files(spark: SparkSession, results_path: str, output: str) -> DataFrame:
     """``import_results`` for the CSV files at a path; ``line_no`` counts each file's records."""
-    numbered = enumerate_rows(read_result_files(spark, results_path), per=["file"])
-    records = numbered.withColumn("line_no", F.col("row_no") + 1).drop("row_no")
-    return import_results(records, output)
+    return import_results(read_result_files(spark, results_path, numbered=True), output)
 
 
 def import_results(records: DataFrame, output: str) -> DataFrame:
-    """Load result records that carry a status into tables, and return what became of each.
+    """Write result records that carry a status to a new folder, and return what became of each.
 
-    Good records go to ``output/counts``, typed. All others go to ``output/quarantine`` with their
-    raw text, damaged records and headers in separate parts. Columns that say where a record came
-    from, such as file and line number, are kept in both.
+    In one pass, good records go typed to ``output/status=ok``, and the others with their raw text
+    to ``status=damaged`` and ``status=header``. Columns that say where a record came from, such as
+    file and line number, are kept in all three.
     """
-    spark = records.sparkSession
-    counts = Table(spark, f"{output}/counts")
-    quarantine = Table(spark, f"{output}/quarantine", part=F.col("status"))
-    counts.replace(records.where(F.col("status") == OK).drop("line", "status"))
-    quarantine.replace(records.where(F.col("status") != OK).drop(*COUNT_FIELDS))
+    raw_text = F.when(F.col("status") != OK, F.col("line"))
     whence = records.drop("line", "status", *COUNT_FIELDS).columns
-    return (
-        counts.read()
-        .withColumn("status", F.lit(OK))
-        .unionByName(quarantine.read(), allowMissingColumns=True)
-        .select(*whence, "status", *COUNT_FIELDS)
-    )
+    written = write_once(records.withColumn("line", raw_text), output, "status")
+    return written.select(*whence, "status", *COUNT_FIELDS)
 
 
 def export_counts(counts: DataFrame, path: str, single_file: bool = False) -> None:

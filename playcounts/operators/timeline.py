@@ -84,6 +84,35 @@ def play_sequences(records: DataFrame, fields: Sequence[str], gap: int = SESSION
     )
 
 
+def with_next_start(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each different play of a listener, with ``next_at``: when their next strictly later one began.
+
+    Plays are told apart by ``played_at`` and the ``fields``.
+    """
+    play = ["user_id", "played_at", *fields]
+
+    def next_start(*per: str) -> Column:
+        backwards = Window.partitionBy(*per).orderBy(F.unix_micros("played_at").desc())
+        return F.min("played_at").over(backwards.rangeBetween(Window.unboundedPreceding, -1))
+
+    def whole(plays: DataFrame) -> DataFrame:
+        different = plays.select(play).repartition("user_id").distinct()
+        return different.withColumn("next_at", next_start("user_id"))
+
+    def in_slots(plays: DataFrame) -> DataFrame:
+        slotted = plays.select(*play, period_number("played_at", SLOT).alias("slot")).distinct()
+        following = F.lead("opening").over(Window.partitionBy("user_id").orderBy("slot"))
+        slots = (
+            slotted.groupBy("user_id", "slot")
+            .agg(F.min("played_at").alias("opening"))
+            .withColumn("next_opening", following)
+        )
+        next_at = F.coalesce(next_start("user_id", "slot"), "next_opening")
+        return slotted.join(slots, ["user_id", "slot"]).select(*play, next_at.alias("next_at"))
+
+    return per_listener(records, whole, in_slots)
+
+
 def number_runs(spans: DataFrame, per: str, start: str, end: str, gap: int) -> DataFrame:
     """Add ``run_no``, from 1: a key's spans share it if no pause over ``gap`` seconds parts them.
 

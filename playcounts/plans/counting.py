@@ -1,5 +1,7 @@
 """The main flow: publish plays, count them per minute and genre, and rank the genres."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from playcounts.plans.sql_terms import STREAMED, TIMED, window_labels
 from playcounts.reports.topic_health import counts_by_batch
 from playcounts.schemas import RECORD_FIELDS
 from playcounts.sources.datasets import read_messages, read_records, replay_messages
-from playcounts.sources.topics import MESSAGES_PER_SEGMENT, Batching, FolderTopic
+from playcounts.sources.topics import Batching, FolderTopic, bulk_sizes, sorted_copy
 from playcounts.storage.scratch import scratch_folder
+from playcounts.streaming.batch_log import MESSAGES_PER_BATCH, BatchLogStream
 from playcounts.streaming.counting import CountingStream, count_and_rank, publish_and_count
 from playcounts.streaming.drill import crash_after_storing
 
@@ -32,19 +35,22 @@ def minute_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_windows(count_plays(timed_plays(read_records(spark, data_dir))))
 
 
-def timed_publish_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def timed_publish_and_count(
+    spark: SparkSession, data_dir: str, batch_size: int | None = None
+) -> DataFrame:
     """The same counts, made by publishing the archive while a stream counts it into CSV results.
 
     The run has no time limit here: it lasts until every message has been taken in.
     """
-    work = scratch_folder(spark, "timed-run")
-    topic = FolderTopic(spark, work)
+    work, records = scratch_folder(spark, "timed-run"), read_records(spark, data_dir)
+    segment_size, segments = bulk_sizes(spark, records.count(), batch_size)
+    topic = FolderTopic(spark, work, segment_size=segment_size)
     stream = CountingStream(topic, f"{work}/output", f"{work}/checkpoint")
     publish_and_count(
-        lambda stop: publish_records(read_records(spark, data_dir), topic, stop=stop),
+        lambda stop: publish_records(records, topic, stop=stop),
         stream,
         duration=None,
-        batching=Batching(size=MESSAGES_PER_SEGMENT * spark.sparkContext.defaultParallelism),
+        batching=Batching(size=batch_size or segment_size * segments),
     )
     return label_windows(stream.counts())
 
@@ -54,10 +60,12 @@ ARCHIVE_MINUTE_COUNTS_SQL = f"""
     SELECT {window_labels("minute")}, genre, count(*) AS count FROM timed GROUP BY minute, genre"""
 
 
-def stream_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_genre_counts(
+    spark: SparkSession, data_dir: str, batch_size: int | None = None
+) -> DataFrame:
     """Stream the topic into CSV results, and return them summed per minute and genre."""
     work = scratch_folder(spark, "counting")
-    topic, batching = replay_messages(spark, data_dir, work)
+    topic, batching = replay_messages(spark, data_dir, work, batch_size)
     stream = CountingStream(topic, f"{work}/output", f"{work}/checkpoint")
     stream.drain(batching)
     return label_windows(stream.counts())
@@ -69,6 +77,34 @@ TOPIC_MINUTE_COUNTS_SQL = f"""
     FROM streamed GROUP BY minute, genre"""
 
 
+def stream_batch_log(
+    spark: SparkSession, data_dir: str, batch_size: int = MESSAGES_PER_BATCH
+) -> DataFrame:
+    """Count the topic in batches of ten messages, and return the log of what each one did."""
+    work, messages = scratch_folder(spark, "batch-log"), read_messages(spark, data_dir)
+    segment_size, segments = bulk_sizes(spark, total := messages.count())
+    topic = sorted_copy(messages, work, total, segment_size)
+    stream = BatchLogStream(topic, f"{work}/output", f"{work}/checkpoint", batch_size)
+    batches_per_load = math.ceil(segment_size * segments / batch_size)
+    stream.drain(Batching(size=batches_per_load * batch_size, segments=segments))
+    return stream.log()
+
+
+BATCH_LOG_SQL = f"""
+    WITH {STREAMED},
+    batched AS (
+        SELECT *, date_trunc('minute', played_at) AS minute,
+               (row_number() OVER (ORDER BY received_at, partition_id, msg_offset) + 9) // 10
+                   AS batch_no
+        FROM messages)
+    SELECT batch_no, count(*) AS messages, count(minute) AS plays, count(reason) AS rejected,
+           count(DISTINCT (minute, genre)) FILTER (reason IS NULL) AS result_rows,
+           min(minute) AS first_window, max(minute) AS last_window,
+           max(received_at) AS last_received_at,
+           sum(count(minute)) OVER (ORDER BY batch_no)::BIGINT AS total_plays
+    FROM batched GROUP BY batch_no"""
+
+
 def stream_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: break the counting stream off at the worst moment, and start it twice more.
 
@@ -135,7 +171,7 @@ def backfill_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the counts from the whole topic, and then once more, which changes no row."""
     messages, output = read_messages(spark, data_dir), scratch_folder(spark, "backfill")
     backfill_counts(messages, output)
-    return backfill_counts(messages, output).read()
+    return backfill_counts(messages, output)
 
 
 COUNTS_BY_DAY_SQL = f"SELECT window_start::DATE AS day, * FROM ({SUMMED_LEDGER_SQL})"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playcounts.jobs.history import PlayHistory
-from playcounts.jobs.intake import audit_timestamps, sort_messages
+from playcounts.jobs.intake import audit_timestamps, recount_with_corrected_clocks, sort_messages
 from playcounts.operators.decoding import split_rejects
 from playcounts.operators.recovery import recover_plays
 from playcounts.plans.sql_terms import STREAMED, TIMED
@@ -26,8 +26,9 @@ DECODED_PLAYS_SQL = f"""
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the messages into a table of plays and a quarantine, and return the quarantine."""
-    _, quarantine = sort_messages(read_messages(spark, data_dir), scratch_folder(spark, "intake"))
-    return quarantine.read()
+    output = f"{scratch_folder(spark, 'intake')}/messages"
+    _, quarantine = sort_messages(read_messages(spark, data_dir), output)
+    return quarantine
 
 
 REJECTED_MESSAGES_SQL = f"""
@@ -37,14 +38,15 @@ REJECTED_MESSAGES_SQL = f"""
 
 
 def recover_quarantined_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays that a more lenient reading saves from the rejected messages."""
+    """The plays that a more lenient reading saves from the rejects; some are ``doubtful``."""
     _, rejects = split_rejects(read_messages(spark, data_dir))
     return recover_plays(rejects)
 
 
 def strict_timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many archived records have a time with a zone, without one, or none that is valid."""
-    return audit_timestamps(read_records(spark, data_dir), scratch_folder(spark, "refused-times"))
+    refused_path = f"{scratch_folder(spark, 'time-audit')}/refused"
+    return audit_timestamps(read_records(spark, data_dir), refused_path)
 
 
 TIMESTAMP_VERDICTS_SQL = rf"""
@@ -67,6 +69,30 @@ TIMESTAMP_VERDICTS_SQL = rf"""
     FROM judged GROUP BY verdict"""
 
 
+def correct_play_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's plays with local times and wrong clocks corrected; their minutes are recounted."""
+    output = scratch_folder(spark, "corrected")
+    return recount_with_corrected_clocks(read_messages(spark, data_dir), output)
+
+
+CORRECTED_PLAYS_SQL = f"""
+    WITH {STREAMED},
+    leads AS (
+        SELECT *, epoch_us(played_at) - epoch_us(received_at) AS ahead,
+               round(ahead / 3600e6)::BIGINT AS zone_hours
+        FROM streamed)
+    SELECT partition_id, msg_offset, received_at, user_id, track_id, genre, played_at,
+           CASE WHEN regexp_full_match(time_text[11:], '[T ][0-9:.]+')
+                 AND zone_hours BETWEEN -12 AND 14 AND zone_hours <> 0
+                 AND abs(ahead - zone_hours * 3600000000) <= 20e6 THEN 'zone'
+                WHEN played_at < TIMESTAMP '1971-01-01' THEN 'unset'
+                WHEN ahead > 20e6 THEN 'ahead'
+                ELSE 'none' END AS correction,
+           CASE correction WHEN 'zone' THEN played_at - to_hours(zone_hours)
+                           WHEN 'none' THEN played_at ELSE received_at END AS corrected_at
+    FROM leads"""
+
+
 def merge_new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play history after loading the archive and merging the topic into it twice."""
     history = PlayHistory(spark, scratch_folder(spark, "history"))

@@ -71,7 +71,7 @@ STREAMED = rf"""
                contents[list_position(names, 'timestamp')] AS time_text
         FROM members),
     messages AS MATERIALIZED (
-        SELECT partition_id, msg_offset, received_at, value, user_id, track_id, genre,
+        SELECT partition_id, msg_offset, received_at, value, user_id, track_id, genre, time_text,
                {instant_of("time_text")} AS played_at,
                CASE WHEN object IS NULL THEN 'bad_json'
                     WHEN time_text IS NULL THEN 'missing_timestamp'

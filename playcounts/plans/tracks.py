@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playcounts.operators.decoding import timed_plays
 from playcounts.plans.sql_terms import TIMED
-from playcounts.reports import affinity, track_flow, tracks
+from playcounts.reports import affinity, skips, track_flow, tracks
 from playcounts.sources.datasets import read_records
 
 
@@ -146,3 +146,24 @@ SEQUENCE_GROUPS_SQL = f"""
         SELECT track_id, target FROM reach JOIN links ON source = reached)
     SELECT track_id, min(reached) AS group_id, count(*) AS group_size
     FROM reach GROUP BY track_id"""
+
+
+def track_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each track is skipped within 30 seconds, and how long it usually plays otherwise."""
+    return skips.skip_rates(read_records(spark, data_dir))
+
+
+SKIP_RATES_SQL = f"""
+    WITH {TIMED},
+    heard AS (
+        SELECT DISTINCT user_id, track_id, played_at FROM timed
+        WHERE user_id IS NOT NULL AND track_id IS NOT NULL),
+    starts AS (
+        SELECT user_id, played_at,
+               (epoch_us(lead(played_at) OVER (PARTITION BY user_id ORDER BY played_at))
+                - epoch_us(played_at)) / 1e6 AS seconds
+        FROM heard GROUP BY user_id, played_at)
+    SELECT track_id, count(*) AS plays, count(*) FILTER (seconds <= 1800) AS timed_plays,
+           count(*) FILTER (seconds < 30) AS skips, skips / nullif(timed_plays, 0) AS skip_rate,
+           quantile_disc(seconds, 0.5) FILTER (seconds BETWEEN 30 AND 1800) AS usual_seconds
+    FROM heard JOIN starts USING (user_id, played_at) GROUP BY track_id"""

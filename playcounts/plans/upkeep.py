@@ -46,7 +46,7 @@ RESULTS_TOP_GENRES_SQL = f"""
 def import_result_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV results into a typed table, and return what became of each line."""
     records = parse_result_lines(read_result_lines(spark, data_dir))
-    return results.import_results(records, scratch_folder(spark, "import"))
+    return results.import_results(records, f"{scratch_folder(spark, 'import')}/records")
 
 
 IMPORTED_RESULTS_SQL = f"""
@@ -108,8 +108,8 @@ COMPACTED_LEDGER_SQL = f"""
 
 def repair_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger without the copies that replayed batches left in it, and return it."""
-    path = scratch_folder(spark, "repaired")
-    return ledger.drop_replayed_rows(read_ledger(spark, data_dir), path).read()
+    path = f"{scratch_folder(spark, 'repaired')}/ledger"
+    return ledger.drop_replayed_rows(read_ledger(spark, data_dir), path)
 
 
 REPAIRED_LEDGER_SQL = f"WITH {LEDGER} SELECT *, count(*) AS copies FROM ledger GROUP BY ALL"

@@ -6,8 +6,20 @@ from playcounts.errors import ReconciliationError
 from playcounts.jobs import intake, ledger
 from playcounts.jobs.history import PlayHistory
 from playcounts.sources.datasets import read_ledger
-from playcounts.storage.tables import Table
-from tests.support import at, bag, counts_of, messages_of, payload, record, records_of, rows_of
+from tests.support import (
+    at,
+    bag,
+    counts_of,
+    measuring,
+    messages_of,
+    payload,
+    record,
+    records_of,
+    rows_of,
+    topic_of,
+)
+
+RECURSIVELY = {"header": True, "recursiveFileLookup": True}
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
@@ -16,16 +28,45 @@ def test_a_backfill_replaces_its_days_and_leaves_the_others(spark, tmp_path, fil
     first = messages_of(spark, [*yesterday, payload(), b"["])
     intake.backfill_counts(first, str(tmp_path), file_format)
     second = messages_of(spark, [payload(genre="rock")] * 2)
-    table = intake.backfill_counts(second, str(tmp_path), file_format)
-    assert table.parts() == ["2025-11-02", "2025-11-03"]
-    assert dict(rows_of(table.read(), "genre", "count")) == {None: 1, "": 1, "rock": 2}
-    assert rows_of(Table(spark, f"{tmp_path}/quarantine").read(), "value") == [(b"[",)]
-
-
-def test_sorted_messages_are_all_in_one_of_two_tables(spark, tmp_path):
-    plays, quarantine = intake.sort_messages(messages_of(spark, [payload(), None]), str(tmp_path))
-    assert rows_of(plays.read(), "msg_offset", "played_at") == [(0, at())]
-    assert rows_of(quarantine.read(), "msg_offset", "reason", "value") == [(1, "bad_json", None)]
+    for _ in range(2):
+        counts = intake.backfill_counts(second, str(tmp_path), file_format)
+    assert dict(rows_of(counts, "genre", "count")) == {None: 1, "": 1, "rock": 2}
+    plain = spark.read.load(f"{tmp_path}/counts", file_format, header=True)
+    assert bag(plain.selectExpr("string(day)", "int(count)")) == {
+        ("2025-11-02", 1): 2,
+        ("2025-11-03", 2): 1,
+    }
+    assert spark.read.load(f"{tmp_path}/counts", file_format, **RECURSIVELY).count() == 3
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "value") == [(b"[",)]
+
+
+def test_messages_are_sorted_into_two_tables_in_one_pass(spark, tmp_path):
+    topic = topic_of(spark, tmp_path, [payload(), None])
+    with measuring(spark) as rows:
+        plays, quarantine = intake.sort_messages(topic.read(), f"{tmp_path}/sorted")
+    assert rows == {"read": 2, "written": 2}
+    assert rows_of(plays, "msg_offset", "played_at") == [(0, at())]
+    assert rows_of(quarantine, "msg_offset", "reason", "value") == [(1, "bad_json", None)]
+    assert spark.read.parquet(f"{tmp_path}/sorted/outcome=quarantined").count() == 1
+
+
+def test_minutes_are_recounted_with_corrected_clocks(spark, tmp_path):
+    zoned = b'{"genre": "pop", "timestamp": "2025-11-03T10:00Z"}'
+    corrections = [
+        (payload(at(hours=14, seconds=20)), "zone", at(seconds=20)),
+        (payload(at(hours=-12, seconds=-20)), "zone", at(seconds=-20)),
+        (payload(at(hours=1, seconds=20.000001)), "ahead", at()),
+        (payload(at(hours=15)), "ahead", at()),
+        (payload(at(days=-20_300)), "unset", at()),
+        (payload(at(seconds=20)), "none", at(seconds=20)),
+        (zoned, "none", at(hours=-2)),
+        (b'{"genre": "pop", "timestamp": "2025-11-03"}', "none", at(hours=-12)),
+    ]
+    messages = messages_of(spark, [value for value, *_ in corrections])
+    plays = intake.recount_with_corrected_clocks(messages, str(tmp_path)).orderBy("msg_offset")
+    assert rows_of(plays, "correction", "corrected_at") == [row[1:] for row in corrections]
+    counts = rows_of(spark.read.parquet(f"{tmp_path}/counts"), "window_start", "count")
+    assert dict(counts) == {at(): 5, at(-1): 1, at(hours=-2): 1, at(hours=-12): 1}
 
 
 def test_the_audit_keeps_the_records_that_it_refuses(spark, tmp_path):
@@ -33,8 +74,8 @@ def test_the_audit_keeps_the_records_that_it_refuses(spark, tmp_path):
     refused["now"] = "malformed"
     texts = [*refused, "2025-11-03 12:00", "2025-11-03T12:00Z"]
     records = records_of(spark, [("u1", "t1", "pop", text) for text in texts])
-    intake.audit_timestamps(records, str(tmp_path))
-    assert dict(rows_of(Table(spark, str(tmp_path)).read(), "timestamp", "verdict")) == refused
+    intake.audit_timestamps(records, f"{tmp_path}/refused")
+    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/refused"), "timestamp", "verdict")) == refused
 
 
 def test_the_history_takes_each_play_once_however_its_time_is_spelled(spark, tmp_path):
@@ -64,8 +105,8 @@ def test_plays_that_moved_to_another_genre_fail_the_check(spark):
 
 
 def test_repairing_a_repaired_ledger_removes_nothing(spark, awkward_dir, tmp_path):
-    repaired = ledger.drop_replayed_rows(read_ledger(spark, awkward_dir), str(tmp_path)).read()
-    again = ledger.drop_replayed_rows(repaired, str(tmp_path)).read()
+    repaired = ledger.drop_replayed_rows(read_ledger(spark, awkward_dir), f"{tmp_path}/once")
+    again = ledger.drop_replayed_rows(repaired, f"{tmp_path}/twice")
     assert bag(again.drop("copies")) == bag(repaired.drop("copies"))
 
 

@@ -6,9 +6,8 @@ import pytest
 from playcounts.cli import build_parser, main
 from playcounts.jobs.results import read_export
 from playcounts.operators.counting import sum_of_counts
-from playcounts.storage.tables import Table
 from playcounts.streaming.counting import CountingStream
-from tests.support import record, records_of
+from tests.support import record, records_of, rows_of
 
 
 @pytest.fixture
@@ -53,9 +52,9 @@ def test_the_results_of_a_stream_feed_upkeep_and_a_live_view(spark, run, tmp_pat
     assert "|pop|4|2|" in run("show @/table")
     run("compact @/out/results --output-path @/table --hourly-before 2026-01-01")
     assert "|hour|" in run("show @/table")
-    run("repair @/out/results --output-path @/table")
-    assert run("show @/table").count("|pop|2|1|") == 2
-    assert len(run("show @/table --unused").splitlines()) == 2
+    assert len(run("show @/table --unused").splitlines()) == 1
+    run("repair @/out/results --output-path @/repaired")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/repaired"), "count", "copies") == [(2, 1)] * 2
     places = "--output-path @/ranking --checkpoint-location @/ranked"
     run(f"live genre-ranking {topic} {places} --ledger @/out/results --once")
     assert "|pop|8|4|1|" in run("show @/ranking")
@@ -66,7 +65,7 @@ def test_generated_plays_are_ranked_and_backfilled(spark, run, tmp_path):
     printed = run("rank --topic-folder @ --output-path @/out --checkpoint-location @/at --top 1")
     assert "\n|1|" in printed and "\n|2|" not in printed
     run("backfill --topic-folder @ --output-path @/rebuilt --format csv")
-    assert sum_of_counts(Table(spark, f"{tmp_path}/rebuilt/counts").read()) == 25
+    assert sum_of_counts(read_export(spark, f"{tmp_path}/rebuilt/counts")) == 25
 
 
 def test_the_demo_counts_all_that_it_published(spark, run, tmp_path):
@@ -88,6 +87,11 @@ def test_a_signal_stops_the_stream_after_its_batch(run, tmp_path, monkeypatch):
     assert (tmp_path / "progress" / "commits" / "0").exists()
 
 
+def test_a_stream_that_got_nothing_says_so(run, caplog):
+    run("stream --topic-folder @ --output-path @/out --checkpoint-location @/progress --once")
+    assert "No messages came from topic music-plays" in caplog.text
+
+
 def test_a_named_report_is_stored(spark, run, samples, tmp_path):
     run(f"run play_field_profile --data-dir {samples / 'sf0.001'} --output-path @/profile")
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 4

@@ -5,10 +5,12 @@ import pytest
 from playcounts.plans import counting, genres, intake, learning, listeners, live, tracks, upkeep
 from playcounts.plans.catalog import named_plans
 from playcounts.schemas import GENRES
+from playcounts.storage.scratch import materialize
 from tests.support import assert_same_table, run_sql
 
 STATEMENTS = {
     counting.stream_genre_counts: counting.TOPIC_MINUTE_COUNTS_SQL,
+    counting.stream_batch_log: counting.BATCH_LOG_SQL,
     counting.stream_restart_after_stop: counting.SUMMED_LEDGER_SQL,
     counting.timed_publish_and_count: counting.ARCHIVE_MINUTE_COUNTS_SQL,
     counting.topic_to_top_genres: counting.TOPIC_TOP_GENRES_SQL,
@@ -19,6 +21,7 @@ STATEMENTS = {
     intake.decode_play_messages: intake.DECODED_PLAYS_SQL,
     intake.quarantine_bad_messages: intake.REJECTED_MESSAGES_SQL,
     intake.strict_timestamp_audit: intake.TIMESTAMP_VERDICTS_SQL,
+    intake.correct_play_clocks: intake.CORRECTED_PLAYS_SQL,
     intake.merge_new_plays: intake.PLAY_HISTORY_SQL,
     intake.message_accounting: intake.MESSAGE_ACCOUNTS_SQL,
     intake.topic_offset_gaps: intake.OFFSET_GAPS_SQL,
@@ -53,6 +56,7 @@ STATEMENTS = {
     tracks.similar_tracks: tracks.SIMILAR_TRACKS_SQL,
     tracks.track_flow_rank: tracks.TRACK_FLOW_RANK_SQL,
     tracks.track_sequence_groups: tracks.SEQUENCE_GROUPS_SQL,
+    tracks.track_skip_rates: tracks.SKIP_RATES_SQL,
     listeners.listener_profiles: listeners.LISTENER_PROFILES_SQL,
     listeners.active_listeners: listeners.ACTIVE_LISTENERS_SQL,
     listeners.listener_retention: listeners.LISTENER_RETENTION_SQL,
@@ -75,18 +79,36 @@ WITH_PATH_FOR_LARGE_DATA = [
     listeners.listening_sessions,
     listeners.excessive_play_listeners,
     tracks.track_sequence_groups,
+    tracks.track_skip_rates,
 ]
 
 # Operators that would pair every row with every other, or pass rows through Python one by one.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(result, written_plans):
+    physical = "".join([*written_plans, result._jdf.queryExecution().executedPlan().toString()])
+    assert not [operator for operator in UNSCALABLE if operator in physical]
+
+
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_result_equals_sql(spark, awkward_dir, plan):
+def test_result_equals_sql(spark, awkward_dir, written_plans, plan):
     result = plan(spark, awkward_dir)
     assert_same_table(result.toArrow(), run_sql(STATEMENTS[plan], awkward_dir))
-    physical = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE if operator in physical]
+    assert_scalable(result, written_plans)
+
+
+@pytest.mark.parametrize("plan", [plan for plan in named_plans().values() if plan not in STATEMENTS])
+def test_no_step_of_a_plan_without_sql_is_unscalable(spark, awkward_dir, written_plans, plan):
+    result = plan(spark, awkward_dir)
+    assert result.toArrow().num_rows > 0
+    assert_scalable(result, written_plans)
+
+
+def test_a_cross_join_is_noticed_behind_a_written_step(spark, written_plans):
+    result = materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    with pytest.raises(AssertionError):
+        assert_scalable(result, written_plans)
 
 
 @pytest.mark.parametrize("plan", WITH_PATH_FOR_LARGE_DATA)

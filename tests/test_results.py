@@ -2,12 +2,16 @@
 
 import csv
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from playcounts.jobs import results
+from playcounts.session import temporary_settings
+from playcounts.sources import csv_records
+from playcounts.sources.datasets import read_result_lines
 from playcounts.sources.results import HEADER_LINE, parse_result_lines, read_result_files
-from playcounts.storage.tables import Table
 from tests.awkward import DAMAGED_LINES, LABELS, csv_line
 from tests.support import at, bag, counts_of, frame, rows_of
 
@@ -45,11 +49,10 @@ def test_lines_are_judged_one_by_one(spark):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_files_of_another_writer_keep_their_genres(spark, tmp_path, ending):
-    damaged = [line for line in DAMAGED_LINES if line]
-    lines = [*(csv_line(genre, 1) for genre in LABELS), *damaged, HEADER_LINE]
+    lines = [*(csv_line(genre, 1) for genre in LABELS), *DAMAGED_LINES, HEADER_LINE]
     records = read_result_files(spark, write_results(tmp_path / "results.csv", lines, ending))
     expected = Counter(("ok", genre or None) for genre in LABELS)
-    expected.update({("damaged", None): len(damaged), ("header", None): 2})
+    expected.update({("damaged", None): len(DAMAGED_LINES), ("header", None): 2})
     assert bag(records, "status", "genre") == expected
 
 
@@ -71,7 +74,38 @@ def test_a_file_with_only_its_header_gives_an_empty_ranking(spark, tmp_path):
 def test_an_import_keeps_damaged_records_with_their_place(spark, tmp_path):
     path = write_results(tmp_path / "old.csv", [csv_line("a\nb", 4), "cut off", csv_line("pop", 5)])
     results.import_result_files(spark, path, str(tmp_path / "out"))
-    counts = Table(spark, str(tmp_path / "out" / "counts")).read()
-    damaged = Table(spark, str(tmp_path / "out" / "quarantine")).read(["damaged"])
+    counts = spark.read.parquet(str(tmp_path / "out" / "status=ok"))
+    damaged = spark.read.parquet(str(tmp_path / "out" / "status=damaged"))
     assert sorted(rows_of(counts, "line_no", "genre", "count")) == [(2, "a\nb", 4), (4, "pop", 5)]
     assert rows_of(damaged, "file", "line_no", "line") == [(f"file:{path}", 3, "cut off")]
+
+
+def test_the_records_after_a_quote_that_was_cut_off_all_count(spark, tmp_path):
+    cut_off = csv_line("a,b", 1)[:-3]
+    lines = [cut_off, *[csv_line("pop", 1)] * 1_000, cut_off, "", csv_line("two\nlines", 2)]
+    analysis = results.analyze_results(spark, write_results(tmp_path / "results.csv", lines))
+    assert rows_of(analysis.ranking) == [(1, "pop", 1_000), (2, "two\nlines", 2)]
+    assert analysis.damaged_records == 3
+
+
+def test_one_file_is_read_by_many_tasks_and_no_record_is_torn(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 6)
+    monkeypatch.setattr(csv_records, "_LINES_PER_BLOCK", 7)
+    genres = ["pop", "a\nb", 'a\n"b"\r\n\nc', "\n"]
+    lines = [*(csv_line(genre, 1) for genre in genres), "", csv_line("a,b", "x"), csv_line("a\nb", "x")]
+    path = write_results(tmp_path / "results.csv", lines * 20)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 150}):
+        assert len(bag(read_result_files(spark, path), F.spark_partition_id())) > 20
+        records = rows_of(read_result_files(spark, path, numbered=True), "line_no", "line")
+    assert sorted(records) == list(enumerate([HEADER_LINE, *lines * 20], 1))
+
+
+def test_stored_records_come_back_from_files_with_their_numbers_and_text(spark, samples, tmp_path):
+    stored = parse_result_lines(read_result_lines(spark, str(samples / "sf0.01")))
+    expected = sorted(rows_of(stored, "file_id", "line_no", "line", "status"))
+    for file_id in {row[0] for row in expected}:
+        text = "".join(f"{row[2]}\r\n" for row in expected if row[0] == file_id)
+        (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
+    read = read_result_files(spark, str(tmp_path), numbered=True)
+    found = rows_of(read, "file", "line_no", "line", "status")
+    assert sorted((int(Path(file).stem), *rest) for file, *rest in found) == expected
