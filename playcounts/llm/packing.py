@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playcounts.llm.rows import text_bytes
 from playcounts.llm.tasks.arrays import binary_array, bounds, combine_hashes, ranges, text_blocks
-from playcounts.llm.tasks.encoding import ID_TYPE, BulkEncoder
+from playcounts.llm.tasks.encoding import ID_TYPE, BulkEncoder, merge_ranks
 from playcounts.llm.tasks.first_fit import first_fit
 
 _BLOCK_BYTES = 4 * 2**20
@@ -50,13 +50,12 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be 1 or more")
     groups = text_bytes(documents) // group_bytes + 1
-    definition = documents.sparkSession.sparkContext.broadcast(
-        Path(tokenizer_path).read_text(encoding="utf-8")
-    )
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer = documents.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = BulkEncoder(definition.value)
+        encoder = BulkEncoder(*tokenizer.value)
         copies_seen = Counter()
         for block in text_blocks(batches, _BLOCK_BYTES):
             ids, counts = encoder.encode(block["text"])

@@ -1,9 +1,13 @@
 """Token ids of many texts, with each different word run through the tokenizer only once."""
 
-from itertools import chain, pairwise
+import json
+import re
+import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -14,20 +18,52 @@ ID_TYPE = np.dtype("<u4")
 # The bytes with which white space can begin in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_VISIBLE = np.isin(np.arange(256), range(ord("!"), ord("~") + 1))
+
 _SPANS_REMEMBERED = 750_000
 _BYTES_REMEMBERED = 16 * 2**20
 _SPANS_PER_CALL = 256
 
+# The pattern by which byte-level tokenizers split a text.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# Short texts in Latin, Greek and Cyrillic script, which all regex engines split alike.
+_ORDINARY_TEXT = re.compile(r"[\t\n\r -~\xa1-\u052f\u2010-\u2027]{0,16000}")
+
+
+def merge_ranks(tokenizer_json: str) -> dict[bytes, int] | None:
+    """A byte-level vocabulary as ranks for ``tiktoken``, which merges four times as fast.
+
+    It gives the same ids if those follow the order of the merges and each token is what its own
+    bytes merge to. If this tokenizer is not like that, the result is None.
+    """
+    model, alphabet = json.loads(tokenizer_json)["model"], sorted(ByteLevel.alphabet())
+    if model["type"] != "BPE" or model.get("dropout") or model.get("ignore_merges"):
+        return None
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokenize = Tokenizer.from_str(tokenizer_json).model.tokenize
+    if any([part.value for part in tokenize(token)] != [token] for token in alphabet + merged):
+        return None
+    ids = model["vocab"]
+    if any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged)):
+        return None
+    # Printable bytes stand for themselves, and the others, in order, for the letters from 256 on.
+    printable = [ord(letter) for letter in alphabet if ord(letter) < 256]
+    byte_of = dict(zip(alphabet, [*printable, *sorted({*range(256)} - {*printable})]))
+    return {bytes(map(byte_of.get, token)): ids[token] for token in alphabet + merged}
+
 
 class BulkEncoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer starts a new token at every space that stands before a visible character.
-    Texts are cut into spans at those spaces, and the ids of recent spans are remembered. Any other
+    A byte-level tokenizer splits a text by a fixed pattern before it merges bytes. Texts are cut
+    into spans at places where that pattern always splits, and the ids of recent spans are
+    remembered. Ordinary spans are merged by the tokenizer's ``merge_ranks``, if given. Any other
     kind of tokenizer gets the texts whole.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, ranks: dict[bytes, int] | None = None):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -38,8 +74,14 @@ class BulkEncoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or " " in token.content for token in added.values())
+            and not any(token.rstrip or {*token.content} & {*" \n.,"} for token in added.values())
         )
+        self._added_texts = [token.content for token in added.values()]
+        self._by_ranks = None
+        if ranks and self._may_cut:
+            self._by_ranks = tiktoken.Encoding(
+                "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
         self._cuts_before = np.ones(256, bool)
         self._cuts_before[_WHITE_SPACE_LEADS] = False
 
@@ -77,10 +119,18 @@ class BulkEncoder:
         self._ids, self._id_edges = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
     def _mark_cuts(self, data: np.ndarray) -> np.ndarray:
-        """For each byte offset, the end included, whether a token is sure to start there."""
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        """For each byte offset, the end included, whether a token is sure to start there.
+
+        That is at a space before a visible character, after a lone line break between two of them,
+        and at a full stop or comma after a letter.
+        """
         marks = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
         marks[spaces] = self._cuts_before[data[spaces + 1]]
+        breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+        marks[breaks + 1] |= _IS_VISIBLE[data[breaks - 1]] & self._cuts_before[data[breaks + 1]]
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        marks[stops] |= _IS_LETTER[data[stops - 1]]
         return marks
 
     def _learn(self, spans: pa.Array) -> None:
@@ -96,8 +146,12 @@ class BulkEncoder:
         self._ids = np.append(self._ids, ids)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # One text per call keeps the tokenizer on the task's own core, and its memory small.
-        calls = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
-        parts = [np.array(encoding.ids, ID_TYPE) for encoding in chain.from_iterable(calls)]
+        parts = [np.array(self._ids_of(text), ID_TYPE) for text in texts]
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
         return np.concatenate([np.empty(0, ID_TYPE), *parts]), counts
+
+    def _ids_of(self, text: str) -> list[int]:
+        is_ordinary = self._by_ranks and _ORDINARY_TEXT.fullmatch(text)
+        if is_ordinary and not any(added in text for added in self._added_texts):
+            return self._by_ranks.encode_ordinary(text)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
