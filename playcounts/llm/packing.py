@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.llm.rows import text_bytes
+from playcounts.llm.rows import deal_evenly, text_bytes
 from playcounts.llm.tasks.arrays import binary_array, bounds, combine_hashes, ranges, text_blocks
 from playcounts.llm.tasks.encoding import ID_TYPE, BulkEncoder, merge_ranks
 from playcounts.llm.tasks.first_fit import first_fit
@@ -75,13 +75,13 @@ def pack_documents(
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     piece = f"doc_id {id_type}, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
-    return (
+    pieces = (
         documents.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"))
         .mapInArrow(cut, f"{piece}, lot BIGINT")
-        .withColumn("group", F.pmod("lot", F.lit(groups)))
-        .groupBy("group")
-        .applyInArrow(pack, f"{piece}, sequence_id BIGINT, offset BIGINT")
+        .withColumn("group", F.pmod("lot", F.lit(groups)).cast("int"))
     )
+    grouped = deal_evenly(pieces, "group", groups).groupBy("group")
+    return grouped.applyInArrow(pack, f"{piece}, sequence_id BIGINT, offset BIGINT")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1_024, pad_id: int = 0) -> DataFrame:

@@ -68,6 +68,16 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def deal_evenly(rows: DataFrame, group: str, groups: int, per_task: int = 32) -> DataFrame:
+    """Deal groups of like size, numbered by an integer column, over the tasks in turn.
+
+    A hash would give some tasks several times their share, and the session's number of partitions
+    knows nothing of the input. Here no task gets more than ``per_task`` groups, at any size.
+    """
+    tasks = min(groups, max(shuffle_width(rows.sparkSession), -(-groups // per_task)))
+    return rows.repartitionById(tasks, group)
+
+
 def join_salted(rows: DataFrame, table: DataFrame, key: str, by: str = "row_id") -> DataFrame:
     """An inner join that spreads the rows of each key over the partitions, by their column ``by``.
 
