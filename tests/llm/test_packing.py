@@ -21,10 +21,14 @@ from tests.llm.corpora import (
 )
 from tests.support import frame, rows_of
 
-FRAGMENTS = [
-    *(" ", " ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", " ", " ", " ", "　"),
-    *("the", "'s", "'", "ll", "é", "音", "🎵", "12", "!", "—", "<", "<|endoftext|>", "\x00"),
-]
+ORDINARY = [" ", " ", "  ", "\n", "\n\n", "\t", "the", "'s", "'", "ll", "é", "12", ".", ",", "!", "—"]
+UNUSUAL = ["\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u3000", "音", "🎵", "<|endoftext|>", "\x00"]
+TEXTS = st.one_of(
+    st.lists(st.lists(st.sampled_from(ORDINARY)).map("".join), min_size=1),
+    st.lists(st.lists(st.sampled_from(ORDINARY + UNUSUAL)).map("".join), min_size=1),
+    st.lists(st.text(st.characters(min_codepoint=0x20, max_codepoint=0x52F)), min_size=1),
+    st.lists(st.none() | st.text(), min_size=1),
+)
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +43,9 @@ def tokenizer(path):
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer):
-    return encoding.BulkEncoder(tokenizer.to_str())
+    ranks = encoding.merge_ranks(tokenizer.to_str())
+    assert len(ranks) == 50_256
+    return encoding.BulkEncoder(tokenizer.to_str(), ranks)
 
 
 def ids_of(tokenizer, text):
@@ -52,8 +58,8 @@ def assert_same_ids(encoder, tokenizer, texts):
     assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == expected
 
 
-@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
-@settings(max_examples=400, deadline=None, database=None)
+@given(TEXTS)
+@settings(max_examples=800, deadline=None, database=None)
 def test_encoding_by_spans_equals_encoding_whole_texts(encoder, tokenizer, texts):
     assert_same_ids(encoder, tokenizer, texts)
 
@@ -67,6 +73,7 @@ def test_the_memory_of_spans_is_bounded(monkeypatch, encoder, tokenizer):
 
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     other = Tokenizer.from_file(plans.tokenizer_file("word_bpe_49k.json"))
+    assert encoding.merge_ranks(other.to_str()) is None
     assert_same_ids(encoding.BulkEncoder(other.to_str()), other, ODD_TEXTS)
 
 
