@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.llm.rows import row_key, save, save_and_sum, text_bytes
+from playcounts.llm.rows import deal_evenly, row_key, save, save_and_sum, text_bytes
 from playcounts.llm.tasks import windows
 from playcounts.llm.tasks.arrays import BLOCK_BYTES, text_blocks
 from playcounts.llm.text import GAP, WORD, let
@@ -141,7 +141,8 @@ def _levels(
         else:
             name_bytes = _FIRST_NAME_BYTES if is_filter else _NAME_BYTES
             asked = _first_questions(documents, length, buckets, name_bytes, block_bytes)
-        repeated, any_survive = save_and_sum(_answers(asked, name_bytes), F.length("places"))
+        answers = _answers(deal_evenly(asked, "bucket", buckets), name_bytes)
+        repeated, any_survive = save_and_sum(answers, F.length("places"))
         if level:
             release(level.rows)
         level = _Level(repeated, length, name_bytes)
@@ -164,7 +165,7 @@ def _first_questions(
     key_type = keyed.schema["row_key"].dataType.simpleString()
     return keyed.mapInArrow(
         ask,
-        "block BIGINT, bucket BIGINT, names BINARY, places BINARY, "
+        "block BIGINT, bucket INT, names BINARY, places BINARY, "
         f"documents ARRAY<STRUCT<row_key: {key_type}, first: BIGINT>>",
     )
 

@@ -77,10 +77,11 @@ def questions(block: Block, buckets: int, name_bytes: int) -> pa.Table:
     sent = np.concatenate([asked, settled])
     edges = np.append(firsts, [len(asked), len(sent)])
     listed = np.append(np.zeros(len(firsts) + 1), len(block.documents)).astype(np.int32)
+    own_bucket = -1 - xxhash.xxh3_64_intdigest(str(block.number).encode()) % buckets
     return pa.table(
         {
             "block": np.full(len(firsts) + 1, block.number),
-            "bucket": np.append(bucket_of[firsts], -1 - block.number),
+            "bucket": np.append(bucket_of[firsts], own_bucket).astype(np.int32),
             "names": _pack(names[sent], name_bytes, edges),
             "places": _pack(places[sent], PLACE_BYTES, edges),
             "documents": pa.ListArray.from_arrays(listed, block.documents),
