@@ -136,7 +136,8 @@ def _with_recipes(summaries: DataFrame, occurrences: DataFrame) -> DataFrame:
 def _variants_by_place(ambiguous: DataFrame) -> DataFrame:
     """For each ``row_key``, the numbers of its chunks that share their digest with another."""
     number = F.row_number().over(Window.partitionBy("digest").orderBy("chunk"))
-    variants = ambiguous.select("digest", "chunk").distinct().select("chunk", number.alias("number"))
+    different = ambiguous.select("digest", "chunk").distinct()
+    variants = different.select("chunk", number.alias("number"))
     return (
         join_salted(ambiguous, variants, "chunk", by="row_key")
         .groupBy("row_key")

@@ -25,7 +25,7 @@ from playcounts.llm.tasks.arrays import bounds, split_words, text_blocks
 from playcounts.llm.tasks.lattice import Lattice
 from playcounts.storage.scratch import release
 
-# In the lattice a word opens with a space, and a text closes with a line break. No word holds either.
+# In the lattice a word opens with a space and a text ends in a line break. No word holds either.
 WORD_START = " "
 TEXT_END = "\n"
 
@@ -91,7 +91,7 @@ def score_documents(
     """
     corpus = documents.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
     is_known = (F.col("count") > 0).cast("long")
-    counts, train_tokens, known_words = save_and_sum(_count_tokens(corpus), F.col("count"), is_known)
+    counts, train_tokens, known = save_and_sum(_count_tokens(corpus), F.col("count"), is_known)
 
     lattice = Lattice(vocabulary.pieces)
     log_probs = np.log(vocabulary.probabilities)
@@ -102,7 +102,7 @@ def score_documents(
     def log10_marginal(spellings: pa.Array) -> pa.Array:
         return pa.array(lattice.log_marginals(spellings, log_probs) / math.log(10))
 
-    mass = train_tokens + smoothing * (known_words + 1)
+    mass = train_tokens + smoothing * (known + 1)
     terms = save(
         counts.select(
             "token",

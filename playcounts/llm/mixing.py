@@ -40,7 +40,7 @@ def _source_key() -> Column:
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Each ``source`` and its ``weight``: the cycle, repeated over the sources in order, null last."""
+    """Each ``source`` and its ``weight``: the cycle, repeated in their order, null last."""
     sources = documents.select("source").distinct()
     sources = save(sources.withColumns({"list": F.lit(0), "nameless": F.col("source").isNull()}))
     numbered = with_sum_before(sources, F.lit(1), per="list", order=["nameless", "source"])

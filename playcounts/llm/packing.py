@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences, by first-fit decreasing in random groups.
 
 A document is cut only where it exceeds a sequence: into full pieces and one rest. The pieces are
-dealt by a hash into groups of a set size, each of which is so a fair sample of the lengths, and every
-group is packed on its own. Texts are tokenised once, and their ids are shuffled once.
+dealt by a hash into groups of a set size, each of which is so a fair sample of the lengths, and
+every group is packed on its own. Texts are tokenised once, and their ids are shuffled once.
 """
 
 import os

@@ -62,7 +62,8 @@ def tokenizer_file(name: str) -> str:
 
 def train_quality_model(documents: DataFrame, labels: DataFrame) -> AdditiveModel:
     """The quality classifier, fitted without the labels of the held-out fifth of the documents."""
-    return fit_quality_model(documents, labels.where(~is_held_out(F.col("doc_id"), CLASSIFIER_FOLDS)))
+    held_out = is_held_out(F.col("doc_id"), CLASSIFIER_FOLDS)
+    return fit_quality_model(documents, labels.where(~held_out))
 
 
 def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,8 @@ WITH texts AS MATERIALIZED (
     SELECT n, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM texts
 ), windows AS (
     SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS width
-    FROM places WINDOW ahead AS (PARTITION BY n ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)
+    FROM places
+    WINDOW ahead AS (PARTITION BY n ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)
 ), judged AS (
     SELECT n, place, word, width = 35 AND count(*) OVER (PARTITION BY passage) > 1 AS repeats
     FROM windows
@@ -103,7 +105,8 @@ WITH texts AS MATERIALIZED (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN covered USING (n) GROUP BY n, doc_id
 """
 
@@ -154,7 +157,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page: by the longest site ``rule``, else by a ``keyword`` in its host."""
+    """Whether to keep each page: by the longest site ``rule``, else by a host ``keyword``."""
     sites = pa.table(list(zip(*SITE_RULES)), names=["host", "path", "verdict"])
     keywords = spark.createDataFrame(pa.table({"keyword": BLOCKED_HOST_WORDS}))
     rules = site_rules(spark.createDataFrame(sites)).union(

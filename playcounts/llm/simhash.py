@@ -1,8 +1,8 @@
 """Near duplicates by SimHash (Charikar, STOC 2002), searched with covering LSH (Pagh, SODA 2016).
 
-A covering family has 2 ** (radius + 1) - 1 bit masks, built so that for any ``radius`` bits at least
-one mask leaves them all out. Two fingerprints within the radius so share a bucket under some mask
-for certain, and the result is that of comparing all pairs.
+A covering family has 2 ** (radius + 1) - 1 bit masks, built so that for any ``radius`` bits at
+least one mask leaves them all out. Two fingerprints within the radius so share a bucket under some
+mask for certain, and the result is that of comparing all pairs.
 
 Copies are reduced to one fingerprint before the search. A bucket that is still crowded is covered
 again on its remaining bits, which keeps the guarantee, and a bucket yields only a spanning forest.
@@ -57,9 +57,10 @@ def find_near_duplicates(
     """Group the documents that chains of fingerprints, at most ``radius`` bits apart, connect.
 
     Returns one row per document: ``doc_id``, ``row_key``, ``fingerprint``, ``component_id`` (the
-    group's smallest ``doc_id``; null only if all are), ``component_size``, and ``kept``, which marks
-    one row with that id. Texts without words are linked like any other. Of repeated rows, all count
-    and at most one is kept. Other columns are ignored, and an empty table gives an empty result.
+    group's smallest ``doc_id``; null only if all are), ``component_size``, and ``kept``, which
+    marks one row with that id. Texts without words are linked like any other. Of repeated rows, all
+    count and at most one is kept. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     summaries = summarize(documents, simhash(F.col("text"), shingle_words).alias("fingerprint"))
     classes = save(
@@ -98,9 +99,9 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     """Signed 64-bit masks that hold the ``fixed`` bits; for any ``radius`` others, one holds none.
 
-    Each free bit gets a non-zero vector of radius + 1 binary digits, and mask v takes the bits whose
-    vectors have an odd product with v. Any ``radius`` vectors are all orthogonal to some v. Unit
-    vectors and others of odd weight are dealt first, which keeps the masks even on few bits.
+    Each free bit gets a non-zero vector of radius + 1 binary digits, and mask v takes the bits
+    whose vectors have an odd product with v. Any ``radius`` vectors are all orthogonal to some v.
+    Unit vectors and others of odd weight are dealt first, which keeps the masks even on few bits.
     """
     vectors = sorted(range(1, 2 ** (radius + 1)), key=lambda v: (~v.bit_count() & 1, v.bit_count()))
     free = [bit for bit in range(BITS) if not fixed >> bit & 1]
@@ -119,7 +120,7 @@ def hamming_components(fingerprints: DataFrame, radius: int, bucket_size: int) -
     bucket's free bits, so after a few of them no bucket can hold more.
     """
     if not 0 <= radius <= MAX_RADIUS or bucket_size < 2**radius:
-        raise ValueError(f"expected a radius up to {MAX_RADIUS}, and buckets of 2 ** radius or more")
+        raise ValueError(f"expected a radius up to {MAX_RADIUS}, and bucket_size >= 2 ** radius")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return link_buckets(batches, radius)

@@ -1,13 +1,13 @@
 """Repeated passages, found by doubling the length of word windows level by level.
 
 The first level counts all short windows of the corpus. From then on only repeated windows are
-extended: a window of twice the length is a candidate if all its shorter windows are repeated, and is
-named after its two halves (Karp, Miller and Rosenberg, STOC 1972). Later levels so need no text, and
-cost only as much as there is repetition.
+extended: a window of twice the length is a candidate if all its shorter windows are repeated, and
+is named after its two halves (Karp, Miller and Rosenberg, STOC 1972). Later levels so need no text,
+and cost only as much as there is repetition.
 
-A level takes two shuffles: from blocks of documents to buckets of names, and back. A block asks about
-each name once, so a passage that fills a third of the corpus is not hot. Blocks and buckets have a
-set size, and each level is written to the shared scratch folder before the next one starts.
+A level takes two shuffles: from blocks of documents to buckets of names, and back. A block asks
+about each name once, so a passage that fills a third of the corpus is not hot. Blocks and buckets
+have a set size, and each level is written to the shared scratch folder before the next one starts.
 
 Windows are compared by hashes, of 48 bits at the first level and 64 at the others.
 """

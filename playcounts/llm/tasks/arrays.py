@@ -83,7 +83,7 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """All words of some texts in order, the text that each is in, and each text's number of them."""
+    """All words of some texts in order, the text that each is in, and how many each text has."""
 
     values: pa.Array
     owners: np.ndarray

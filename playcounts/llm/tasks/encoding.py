@@ -134,7 +134,7 @@ class BulkEncoder:
         return marks
 
     def _learn(self, spans: pa.Array) -> None:
-        """Encode the spans in runs, and tell their ids apart by the bytes that each id stands for."""
+        """Encode the spans in runs, and tell their ids apart by the bytes that they stand for."""
         data, edges = joined_bytes(spans), bounds(byte_lengths(spans))
         opens_call = ~self._mark_cuts(data)[edges]
         opens_call[::_SPANS_PER_CALL] = True

@@ -55,9 +55,8 @@ def _character_features(texts: pa.Array) -> dict[str, np.ndarray]:
     for number, members in enumerate(_CHARACTER_CLASSES.values(), 1):
         class_of[list(members.encode())] = number
     classes, width = class_of[data], len(_CHARACTER_CLASSES) + 1
-    tallies = np.array(
-        [np.bincount(classes[first:end], minlength=width) for first, end in pairwise(bounds(lengths))]
-    )
+    by_text = (classes[first:end] for first, end in pairwise(bounds(lengths)))
+    tallies = np.array([np.bincount(of_text, minlength=width) for of_text in by_text])
     return dict(zip(_CHARACTER_CLASSES, tallies.T[1:] / np.maximum(lengths, 1)))
 
 

@@ -88,7 +88,7 @@ def _spanning_links(
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Union-find on arrays: hang the greater root of each pair under the lesser, until all agree."""
+    """Union-find: hang the greater root of each pair under the lesser, until all agree."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

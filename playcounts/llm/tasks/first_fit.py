@@ -4,7 +4,7 @@ import numpy as np
 
 
 class TournamentTree:
-    """The room left in a row of bins. Each inner node holds the most room that any bin below has."""
+    """The room left in a row of bins. Each inner node holds the most of any bin below it."""
 
     def __init__(self, bins: int, capacity: int):
         self._capacity = capacity
@@ -28,5 +28,5 @@ class TournamentTree:
 def first_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Each item's bin and its offset there, if the items are placed in the order given."""
     tree = TournamentTree(len(sizes), capacity)
-    bins, offsets = np.array([tree.place(size) for size in sizes.tolist()], np.int64).reshape(-1, 2).T
-    return bins, offsets
+    placed = np.array([tree.place(size) for size in sizes.tolist()], np.int64).reshape(-1, 2)
+    return placed[:, 0], placed[:, 1]

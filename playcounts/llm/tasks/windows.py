@@ -1,8 +1,8 @@
 """Word windows of a block of documents, and the packed rows in which Spark exchanges them.
 
 A window is a ``name`` (a hash of its words) at a ``place`` (the number of its first word in the
-block). One row carries all windows that go between one block and one bucket of names, as two runs of
-bytes. A window so costs 10 to 12 bytes in a shuffle, where a row of its own would cost about 40.
+block). One row carries all windows that go between one block and one bucket of names, as two runs
+of bytes. A window so costs 10 to 12 bytes in a shuffle, where a row of its own would cost about 40.
 
 Each block also has a row of its own, with a negative bucket. It lists the block's documents, and
 carries the windows that repeat within the block, which need no answer from a bucket.

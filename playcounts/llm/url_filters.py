@@ -97,8 +97,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     # With the id in the key, the pages of one very frequent URL are spread over the partitions.
-    parsed = parsed.withColumn("page", F.struct("page_id", F.concat("host", "path").alias("target")))
-    target = F.col("page.target")
+    page = F.struct("page_id", F.concat("host", "path").alias("target"))
+    parsed, target = parsed.withColumn("page", page), F.col("page.target")
     own_tokens = F.array_distinct(F.regexp_extract_all(target, F.lit(_TOKEN), 0))
     tokens = parsed.select("page", F.explode(F.array_append(own_tokens, _ANY_URL)).alias("token"))
 
@@ -120,7 +120,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 
 def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
-    """Replace each rule's ``tokens`` by its rarest ``token``, by the ``count`` of URLs that have it.
+    """Replace each rule's ``tokens`` by its rarest ``token``, by the ``count`` of its URLs.
 
     A rule with a token that no URL has cannot fit any, and is left out.
     """

@@ -66,7 +66,8 @@ def score(spark, rows, vocabulary=TOY, **options):
 def test_the_recursions_equal_listing_all_segmentations(monkeypatch, positions_at_once):
     monkeypatch.setattr(lattice, "_POSITIONS_AT_ONCE", positions_at_once)
     counts = {" ababab": 3, "a": 1, " abéba": 2, "🎵": 5, "": 1, " abababababa": 7, "bab": 4}
-    words, trie, log_probs = pa.array(counts), lattice.Lattice(TOY.pieces), np.log(TOY.probabilities)
+    words, log_probs = pa.array(counts), np.log(TOY.probabilities)
+    trie = lattice.Lattice(TOY.pieces)
     marginals = [sum(map(chance, segmentations(word.encode()))) for word in counts]
     assert trie.log_marginals(words, log_probs) == pytest.approx(np.log(marginals))
     uses = expected_uses(counts)
@@ -115,7 +116,8 @@ def test_scores_equal_brute_force_however_little_is_broadcast(spark, steps, broa
 
 
 def test_adapting_a_public_vocabulary_helps_on_held_out_prose_and_not_on_gibberish(spark):
-    vocabulary = UnigramVocabulary.from_sentencepiece(plans.tokenizer_file(plans.LATTICE_VOCABULARY))
+    path = plans.tokenizer_file(plans.LATTICE_VOCABULARY)
+    vocabulary = UnigramVocabulary.from_sentencepiece(path)
     assert vocabulary.probabilities.sum() == pytest.approx(1)
     unseen = prose(200, "unseen")
     # The reversed text is made-up gibberish. Null ids are held out.

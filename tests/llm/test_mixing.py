@@ -45,7 +45,7 @@ def by_source(plan):
 
 
 @pytest.mark.parametrize(("budget", "max_copies"), [(0.9, 2), (0.05, 1), (9, 3)])
-def test_rates_are_the_tilt_that_meets_the_targets_and_copies_follow_them(spark, budget, max_copies):
+def test_rates_are_the_tilt_that_meets_the_targets_and_copies_follow(spark, budget, max_copies):
     rows = corpus()
     plan = plan_mix(documents_of(spark, rows), weights_of(spark, WEIGHTS), budget, max_copies)
     targets, groups = reshared_targets(rows, WEIGHTS, budget, max_copies), by_source(plan)
@@ -76,7 +76,8 @@ def test_the_mix_repeats_whole_rows_as_planned_under_any_partitioning(spark):
 
     mixed = mix_sources(with_clashing_columns(documents_of(spark, rows[::-1], 5)), weights)
     assert mixed.dtypes == documents.dtypes
-    taken = Counter((doc_id, len(words_of(text))) for doc_id, text in rows_of(mixed, "doc_id", "text"))
+    texts = rows_of(mixed, "doc_id", "text")
+    taken = Counter((doc_id, len(words_of(text))) for doc_id, text in texts)
     assert taken == +planned
     assert taken[2_000_000, 60] == 4
 

@@ -21,8 +21,8 @@ from tests.llm.corpora import (
 )
 from tests.support import frame, rows_of
 
-ORDINARY = [" ", " ", "  ", "\n", "\n\n", "\t", "the", "'s", "'", "ll", "é", "12", ".", ",", "!", "—"]
-UNUSUAL = ["\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u3000", "音", "🎵", "<|endoftext|>", "\x00"]
+ORDINARY = [*"  \n\t'é.,!—", "  ", "\n\n", "the", "'s", "ll", "12"]
+UNUSUAL = [*"\x00\x1c\x85\u00a0\u1680\u2003\u3000音🎵", "<|endoftext|>"]
 TEXTS = st.one_of(
     st.lists(st.lists(st.sampled_from(ORDINARY)).map("".join), min_size=1),
     st.lists(st.lists(st.sampled_from(ORDINARY + UNUSUAL)).map("".join), min_size=1),
@@ -64,6 +64,11 @@ def test_encoding_by_spans_equals_encoding_whole_texts(encoder, tokenizer, texts
     assert_same_ids(encoder, tokenizer, texts)
 
 
+def test_every_ordinary_character_is_split_as_the_tokenizer_splits_it(encoder, tokenizer):
+    for letter in map(chr, [*range(0x530), *range(0x2000, 0x2030)]):
+        assert_same_ids(encoder, tokenizer, ["a_b __1_ !_\n_  _".replace("_", letter)])
+
+
 def test_the_memory_of_spans_is_bounded(monkeypatch, encoder, tokenizer):
     monkeypatch.setattr(encoding, "_SPANS_REMEMBERED", 100)
     for seed in range(5):

@@ -1,10 +1,8 @@
 import re
-from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameWriter
 
 from playcounts.llm import plans
 from tests.llm.corpora import plan_of
@@ -34,25 +32,19 @@ COLUMNS = {
     "doc_tokens bigint, sequence_id bigint, offset bigint",
     plans.url_verdicts: "page_id bigint, host string, path string, rule string, verdict string",
     plans.quality_rule_verdicts: "doc_id bigint, n_words bigint, word_chars bigint, "
-    "n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean",
+    "n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, "
+    "kept boolean",
     plans.exact_duplicate_groups: "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, "
     "text_sha256 string",
 }
 
 
 @pytest.mark.parametrize("plan", COLUMNS, ids=lambda plan: plan.__name__)
-def test_columns_steps_and_sql(spark, samples, monkeypatch, plan):
-    steps, write = [], DataFrameWriter.parquet
-
-    def noting_write(writer, *arguments):
-        steps.append(plan_of(writer._df))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+def test_columns_steps_and_sql(spark, samples, written_plans, plan):
     result = plan(spark, str(samples / "sf0.001"))
     assert ", ".join(map(" ".join, result.dtypes)).startswith(COLUMNS[plan])
 
-    all_steps = "\n".join([*steps, plan_of(result)])
+    all_steps = "\n".join([*written_plans, plan_of(result)])
     assert not re.search("CartesianProduct|NestedLoop", all_steps)
     assert bool(re.search("Python|InArrow|Pandas", all_steps)) == (plan not in JVM_ONLY)
     rows = result.toArrow()
@@ -80,9 +72,9 @@ def test_the_classifier_is_accurate_on_held_out_documents_whose_labels_it_never_
 def test_the_rules_keep_the_documents_labelled_good_unless_they_are_short(spark, samples):
     sample = str(samples / "sf0.01")
     judged = plans.quality_rule_verdicts(spark, sample)
-    for n_words, repeats, base_failed in rows_of(judged, "n_words", "n_repeat_words", "base_failed"):
-        assert base_failed == (n_words < 50 or 100 * repeats > 50 * n_words)
-    labelled = judged.where("NOT base_failed").join(plans.read_table(spark, sample, "labels"), "doc_id")
-    outcomes = Counter(rows_of(labelled, "quality", "kept"))
+    for n_words, repeats, failed in rows_of(judged, "n_words", "n_repeat_words", "base_failed"):
+        assert failed == (n_words < 50 or 100 * repeats > 50 * n_words)
+    labelled = judged.join(plans.read_table(spark, sample, "labels"), "doc_id")
+    outcomes = bag(labelled.where("NOT base_failed"), "quality", "kept")
     assert outcomes[1, False] == 0
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

@@ -25,7 +25,8 @@ def brute_force(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    covered = {at + step for at in starts for step in range(3)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 

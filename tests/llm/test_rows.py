@@ -15,7 +15,7 @@ UNAIDED = {
 
 
 def hot_rows(spark):
-    return spark.range(4_000).select(F.col("id").alias("row_id"), (F.col("id") < 3_990).alias("key"))
+    return spark.range(4_000).selectExpr("id AS row_id", "id < 3990 AS key")
 
 
 def largest_partition(rows):
@@ -33,6 +33,6 @@ def test_a_salted_join_spreads_a_hot_key(spark):
 def test_running_sums_of_a_hot_group_are_exact_and_spread(spark):
     with temporary_settings(spark, UNAIDED):
         summed = with_sum_before(hot_rows(spark), F.col("row_id"), per="key", order=["row_id"])
-        expected = [*accumulate(range(3_989), initial=0), *accumulate(range(3_990, 3_999), initial=0)]
+        expected = [0, *accumulate(range(3_989)), 0, *accumulate(range(3_990, 3_999))]
         assert sorted(rows_of(summed, "row_id", "sum_before")) == list(enumerate(expected))
         assert largest_partition(summed) < 1_000

@@ -63,7 +63,8 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     for row, fingerprint in zip(rows, fingerprints):
         members[group_of[fingerprint]].append(row)
     eldest = {
-        group: min(some, key=lambda row: (row[0] is None, row[0])) for group, some in members.items()
+        group: min(some, key=lambda row: (row[0] is None, row[0]))
+        for group, some in members.items()
     }
     assert max(map(len, members)) > 2
 

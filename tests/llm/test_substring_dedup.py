@@ -32,9 +32,8 @@ def brute_force(rows, window):
 def assert_equals_brute_force(spark, rows, window, **options):
     cleaned = remove_repeated_passages(documents_of(spark, rows), window, **options)
     found = rows_of(cleaned, "doc_id", "n_removed", "text")
-    assert Counter((doc_id, removed, *words_of(text)) for doc_id, removed, text in found) == Counter(
-        brute_force(rows, window)
-    )
+    kept = Counter((doc_id, removed, *words_of(text)) for doc_id, removed, text in found)
+    assert kept == Counter(brute_force(rows, window))
 
 
 def unique_words(name, count):

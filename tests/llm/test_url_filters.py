@@ -54,7 +54,8 @@ def brute_force(url):
 @pytest.mark.usefixtures("at_either_size")
 def test_verdicts_equal_trying_every_rule(spark):
     draw = random.Random(2)
-    labels, steps = ["a", "example", "Sample", "org"], ["/es", "/en", "/de", "/1", "2", "/", "#", "?"]
+    labels = ["a", "example", "Sample", "org"]
+    steps = ["/es", "/en", "/de", "/1", "2", "/", "#", "?"]
     urls = [
         "http://"
         + ".".join([*draw.choices(labels, k=draw.randrange(3)), draw.choice(["org", "com", "net"])])
@@ -83,7 +84,8 @@ def test_a_keyword_fits_whole_words_of_the_host_and_gives_way_to_sites(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    counts = {"": 100, "example": 90, "org": 60, "en": 70, "es": 5, "1": 1, "com": 30, "b": 2, "a": 3}
+    counts = {"": 100, "example": 90, "org": 60, "en": 70, "es": 5, "com": 30}
+    counts |= {"1": 1, "b": 2, "a": 3}
     index = index_rules(
         sites_of(spark, SITES), frame(spark, list(counts.items()), "token STRING, count BIGINT")
     )
