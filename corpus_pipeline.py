@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that its predecessor kept, and the folder of data sets. All
-but the last return whole documents, so a stage can be run, stored and inspected on its own.
+Each stage takes a session, the documents that its predecessor kept, and the folder of data sets.
+All but the last return whole documents, so a stage can be run, stored and inspected on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
