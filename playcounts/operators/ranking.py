@@ -68,10 +68,11 @@ def with_running_total(
         .agg(F.sum(amount).alias("total"))
         .select(*per, "block", earlier.alias("block_start"))
     )
-    so_far = Window.partitionBy(*per, "block").orderBy(offset)
+    in_order = Window.partitionBy(*per, "block").orderBy(offset)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.select("*", block)
-        .withColumn("in_block", F.sum(amount).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("in_block", F.sum(amount).over(so_far))
         .join(block_starts, [*per, "block"])
         .select(*rows.columns, (F.col("block_start") + F.col("in_block")).alias(name))
     )

@@ -210,8 +210,9 @@ def _overlapping(classes: DataFrame, min_shared: int) -> DataFrame:
     """Each ``class`` with every class, itself too, that has ``shared`` enough of its signature."""
     # Two signatures with enough in common have something in common this early, among rarer items.
     early = F.slice("signature", 1, F.array_size("signature") - min_shared + 1)
-    entries = classes.select(F.explode(early).alias("item_no"), "class", "signature", "size", "set_id")
-    others = entries.toDF("item_no", *(f"other_{name}" for name in entries.columns[1:]))
+    described = ("class", "signature", "size", "set_id")
+    entries = classes.select(F.explode(early).alias("item_no"), *described)
+    others = entries.withColumnsRenamed({name: f"other_{name}" for name in described})
     common = F.array_intersect("signature", "other_signature")
     return materialize(
         tiled_join(entries.drop("size", "set_id"), others, "item_no")

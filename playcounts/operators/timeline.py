@@ -85,7 +85,7 @@ def play_sequences(records: DataFrame, fields: Sequence[str], gap: int = SESSION
 
 
 def with_next_start(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each different play of a listener, with ``next_at``: when their next strictly later one began.
+    """Each different play of a listener, with ``next_at``: the start of the next later one.
 
     Plays are told apart by ``played_at`` and the ``fields``.
     """

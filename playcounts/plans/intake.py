@@ -70,7 +70,7 @@ TIMESTAMP_VERDICTS_SQL = rf"""
 
 
 def correct_play_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's plays with local times and wrong clocks corrected; their minutes are recounted."""
+    """The topic's plays with local times and wrong clocks corrected, and counted again."""
     output = scratch_folder(spark, "corrected")
     return recount_with_corrected_clocks(read_messages(spark, data_dir), output)
 

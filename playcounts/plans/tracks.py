@@ -149,7 +149,7 @@ SEQUENCE_GROUPS_SQL = f"""
 
 
 def track_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each track is skipped within 30 seconds, and how long it usually plays otherwise."""
+    """How often each track is skipped within 30 seconds, and how long it usually plays."""
     return skips.skip_rates(read_records(spark, data_dir))
 
 

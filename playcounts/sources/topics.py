@@ -337,7 +337,7 @@ def replay(
 
 
 def sorted_copy(messages: DataFrame, work: str, total: int, segment_size: int) -> FolderTopic:
-    """A topic under ``work`` that holds the ``total`` messages strictly in their order of arrival."""
+    """A topic under ``work`` with the ``total`` messages strictly in their order of arrival."""
     # Ranges come out a little uneven, and each should still make just one file.
     topic = FolderTopic(messages.sparkSession, work, segment_size=2 * segment_size)
     ranges = messages.repartitionByRange(max(1, math.ceil(total / segment_size)), *ARRIVAL_ORDER)
@@ -363,5 +363,5 @@ def _measure_files(messages: DataFrame, folder: str, in_order: bool) -> tuple[in
         follows = (before["last"] < F.col("first")) & (before["changed"] < F.col("changed"))
         is_usable &= F.coalesce(follows, F.lit(True))
     judged = files.select("size", is_usable.alias("is_usable"))
-    total, largest, all_usable = judged.agg(F.sum("size"), F.max("size"), F.every("is_usable")).first()
-    return total or 0, largest or 0, bool(all_usable)
+    total, largest, usable = judged.agg(F.sum("size"), F.max("size"), F.every("is_usable")).first()
+    return total or 0, largest or 0, bool(usable)

@@ -68,7 +68,7 @@ def release(*steps: DataFrame) -> None:
 
 
 def with_sums(rows: DataFrame, *terms: Column) -> tuple[DataFrame, Callable[[], list[float]]]:
-    """The same rows, and a function that gives the sum of each term once they have been computed."""
+    """The same rows, and a function that gives the sum of each term once they are computed."""
     observation = Observation()
     sums = {f"sum_{place}": F.sum(term) for place, term in enumerate(terms)}
     watched = rows.observe(observation, *(sums[name].alias(name) for name in sums))

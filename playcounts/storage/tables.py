@@ -42,7 +42,7 @@ FOLDERS_PER_PART = 32
 # The most rows of a load for which an 8-byte hash of each key is broadcast.
 BROADCAST_KEYS = 1_000_000
 
-# Times outside this span share its first or last part, so wrong clocks cannot make parts without end.
+# Times outside this span share its first or last part, so wrong clocks make only so many.
 CALENDAR = (datetime(2000, 1, 1), datetime(2050, 1, 1))
 
 _PART = "part"
@@ -103,8 +103,9 @@ class Table:
     ``part`` divides the rows, for example ``by_day("window_start")``; its values become folder
     names. An update reads and rewrites only the parts that it touches, so its cost follows the size
     of the change and not the age of the table. ``schema`` is needed only to read a table that
-    nothing has been written to yet. Files are sorted by the column ``order``, so that a filter on it
-    skips most of them. Folders that this object wrote go ``retention`` seconds after it replaced them.
+    nothing has been written to yet. Files are sorted by the column ``order``, so that a filter on
+    it skips most of them. Folders that this object wrote go ``retention`` seconds after it replaced
+    them.
     """
 
     def __init__(

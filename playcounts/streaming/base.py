@@ -47,7 +47,7 @@ class StreamJob(ABC):
         self._outputs = outputs
         self._has_stored = False
         if Location(self.spark, checkpoint).is_tied_to_this_machine():
-            raise PlayCountsError(f"on a cluster, the checkpoint {checkpoint} must be shared storage")
+            raise PlayCountsError(f"on a cluster, the checkpoint {checkpoint} must be shared")
 
     @abstractmethod
     def store(self, messages: DataFrame, batch_id: int) -> None:

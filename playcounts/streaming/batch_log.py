@@ -16,7 +16,7 @@ MESSAGES_PER_BATCH = 10
 
 
 class BatchLogStream(StreamJob):
-    """Counts every ``size`` messages, in order of arrival, as a batch, and logs it in ``output/log``.
+    """Counts every ``size`` messages, in order of arrival, as a batch, logged in ``output/log``.
 
     A Spark job for each would cost far more than its work. Whatever the stream takes in at once, a
     load, is therefore cut and counted together. Its remainder makes a short batch, so the stream's
@@ -33,9 +33,10 @@ class BatchLogStream(StreamJob):
     def __init__(self, topic: Topic, output: str, checkpoint: str, size: int = MESSAGES_PER_BATCH):
         if size < 1:
             raise ValueError("a batch holds at least one message")
-        self.results = BatchFolder(topic.spark, f"{output}/results", COUNT_SCHEMA, "csv", "load")
-        self.quarantine = BatchFolder(topic.spark, f"{output}/quarantine", REJECT_SCHEMA, key="load")
-        self._log = BatchFolder(topic.spark, f"{output}/log", self._LOG_SCHEMA, key="load")
+        spark = topic.spark
+        self.results = BatchFolder(spark, f"{output}/results", COUNT_SCHEMA, "csv", key="load")
+        self.quarantine = BatchFolder(spark, f"{output}/quarantine", REJECT_SCHEMA, key="load")
+        self._log = BatchFolder(spark, f"{output}/log", self._LOG_SCHEMA, key="load")
         self._size = size
         self._totals_before: dict[int, tuple[int, int]] = {0: (0, 0)}
         super().__init__(topic, checkpoint, [self.results, self.quarantine, self._log])

@@ -63,13 +63,16 @@ class CountingStream(StreamJob):
         super().__init__(topic, checkpoint, [self.ledger, self.quarantine])
 
     def store(self, messages: DataFrame, batch_id: int) -> None:
-        messages, received = with_sums(messages, F.lit(1))
-        with counts_and_rejects(messages, self._strict) as (counts, rejects):
+        watched, received = with_sums(messages, F.lit(1))
+        with counts_and_rejects(watched, self._strict) as (counts, rejects):
             counts, counted = with_sums(counts, F.col("count"))
             rejects, refused = with_sums(rejects, F.lit(1))
             are_new = self.ledger.add(batch_id, counts), self.quarantine.add(batch_id, rejects)
         if all(are_new):
             tally = BatchTally(*received(), *counted(), *refused())
+            if tally.messages != tally.plays + tally.rejected:
+                # Tasks that ran again after an executor was lost have counted their input twice.
+                tally = tally._replace(messages=messages.count())
             level = logging.WARNING if tally.rejected > tally.plays else logging.INFO
             log.log(level, "Batch %d: %d messages, %d plays, %d rejected", batch_id, *tally)
             if self.on_tally:

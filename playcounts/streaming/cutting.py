@@ -19,7 +19,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 class _Cuts:
     """Where the messages stand that Spark has delivered, up to its micro-batch ``delivery``.
 
-    The ``batches`` are cut and have the ids from ``first_id``. The ``waiting`` messages are too few.
+    The ``batches`` have the ids from ``first_id``. The ``waiting`` messages are too few for one.
     """
 
     number: int = 0
@@ -78,8 +78,8 @@ class BatchCutter:
     def progress(self, begun: int, finished: int) -> tuple[int, int]:
         """The ids of the last batch begun and the last finished, given those of micro-batches."""
         cuts = self._cuts
-        last_begun, last_finished = (self._id_of(max(at, cuts.delivery)) for at in (begun, finished))
-        return last_begun, last_finished - len(cuts.batches)
+        begun_id, finished_id = (self._id_of(max(at, cuts.delivery)) for at in (begun, finished))
+        return begun_id, finished_id - len(cuts.batches)
 
     def deliver(self, messages: DataFrame, delivery: int) -> None:
         """Take a micro-batch, which may have been delivered before, and store what is complete."""

@@ -44,7 +44,7 @@ class FinalCountStream(StreamJob):
         self, topic: Topic, output: str, checkpoint: str, allowance: int = LATENESS_ALLOWANCE
     ):
         spark = topic.spark
-        # Named after the second up to which it closes, a folder is also the record of having done so.
+        # Named after the second up to which it closes, a folder also records that closing.
         self.minutes = BatchFolder(spark, f"{output}/minutes", COUNT_SCHEMA, key="closed_until")
         self.set_aside = BatchFolder(spark, f"{output}/set_aside", REJECT_SCHEMA)
         self._open = Table(spark, f"{output}/open", schema=self._OPEN_SCHEMA)

@@ -25,12 +25,11 @@ class SessionStream(StreamJob):
     come within the gap of its play times, and so still finds one that began days before.
     """
 
-    _SCHEMA = (
-        "user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, plays BIGINT, change BIGINT"
-    )
+    _SCHEMA = "user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, plays BIGINT"
 
     def __init__(self, topic: Topic, output: str, checkpoint: str, gap: int = SESSION_GAP):
-        self.changes = Table(topic.spark, output, by_day("session_end"), self._SCHEMA, "session_end")
+        schema = f"{self._SCHEMA}, change BIGINT"
+        self.changes = Table(topic.spark, output, by_day("session_end"), schema, "session_end")
         self._gap = gap
         super().__init__(topic, checkpoint, [self.changes])
 
@@ -47,8 +46,9 @@ class SessionStream(StreamJob):
             listeners = pieces.select("user_id").distinct()
             before = _net(nearby.join(listeners, "user_id", "left_semi")).drop("change")
             after = join_sessions(before.unionByName(pieces), self._gap)
-            both = after.withColumn("change", F.lit(1)).union(before.withColumn("change", F.lit(-1)))
-            self.changes.append(_net(both), batch_id, fold=_net)
+            made = after.withColumn("change", F.lit(1))
+            replaced = before.withColumn("change", F.lit(-1))
+            self.changes.append(_net(made.unionByName(replaced)), batch_id, fold=_net)
 
 
 def _net(changes: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def spark(tmp_path_factory):
 def samples():
     """The folder that holds the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
     if not (folder := os.environ.get("TEST_DATA_DIR")):
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sets", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder of sample data sets", pytrace=False)
     return Path(folder)
 
 

@@ -80,7 +80,7 @@ def bag(result, *columns):
 
 @contextmanager
 def measuring(spark):
-    """Gives a counter that holds the rows ``read`` and ``written`` by the block's jobs afterwards."""
+    """Gives a counter that afterwards holds the rows ``read`` and ``written`` in the block."""
     context = spark.sparkContext._jsc.sc()
 
     def stages():

@@ -75,7 +75,8 @@ def test_the_audit_keeps_the_records_that_it_refuses(spark, tmp_path):
     texts = [*refused, "2025-11-03 12:00", "2025-11-03T12:00Z"]
     records = records_of(spark, [("u1", "t1", "pop", text) for text in texts])
     intake.audit_timestamps(records, f"{tmp_path}/refused")
-    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/refused"), "timestamp", "verdict")) == refused
+    written = spark.read.parquet(f"{tmp_path}/refused")
+    assert dict(rows_of(written, "timestamp", "verdict")) == refused
 
 
 def test_the_history_takes_each_play_once_however_its_time_is_spelled(spark, tmp_path):

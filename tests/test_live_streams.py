@@ -146,8 +146,8 @@ def test_a_minute_is_emitted_once_when_it_closes(spark, tmp_path, places):
 
 def test_a_minute_stays_open_while_a_partition_with_a_backlog_is_behind_it(spark, tmp_path, places):
     topic = topic_of(spark, tmp_path)
-    for ahead, behind in ((60, 0), (61, 1), (62, 30)):
-        plays = messages_of(spark, [(payload(at(minute)), at(minute)) for minute in (ahead, behind)])
+    for minutes in ((60, 0), (61, 1), (62, 30)):
+        plays = messages_of(spark, [(payload(at(minute)), at(minute)) for minute in minutes])
         topic.restore(plays.withColumn("partition_id", F.col("msg_offset")).coalesce(1))
     assert crash_after_storing(FinalCountStream(topic, *places), ONE_BY_ONE, batch_id=2)
     job = FinalCountStream(topic, *places)
@@ -179,7 +179,7 @@ def test_the_batch_log_carries_its_numbers_on_after_a_crash(spark, tmp_path, pla
     assert sorted(rows_of(job.results.read(), "count")) == [(1,), (1,), (2,), (2,)]
 
 
-def test_replaced_sessions_vanish_when_small_files_are_gathered(spark, tmp_path, places, monkeypatch):
+def test_replaced_sessions_vanish_when_files_are_gathered(spark, tmp_path, places, monkeypatch):
     monkeypatch.setattr(tables, "FOLDERS_PER_PART", 3)
     deliveries = ([payload(at(minute))] for minute in (0, 50, 25))
     job = SessionStream(topic_of(spark, tmp_path, *deliveries), *places)

@@ -58,7 +58,8 @@ def test_the_forecast_beats_the_mean_without_seeing_the_week(
 
     plays = rows_of(timed_plays(read_records(spark, data_dir)), "genre", "played_at")
     hourly = Counter((genre, (moment - CUTOFF) // timedelta(hours=1)) for genre, moment in plays)
-    counted = np.array([[hourly[genre, hour] for hour in range(-504, 168)] for genre in sorted(GENRES)])
+    hours = range(-504, 168)
+    counted = np.array([[hourly[genre, hour] for hour in hours] for genre in sorted(GENRES)])
     assert list(actual) == list(counted[:, -168:].ravel())
     assert baseline == pytest.approx(counted[:, :504].mean(axis=1).repeat(168))
     blind = forecast.forecast_week(past_and_later[0], CUTOFF).orderBy("genre", "hour_start")

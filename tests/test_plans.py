@@ -73,6 +73,8 @@ STATEMENTS = {
     live.stream_listening_sessions: live.LIVE_SESSIONS_SQL,
 }
 
+WITHOUT_SQL = [plan for plan in named_plans().values() if plan not in STATEMENTS]
+
 WITH_PATH_FOR_LARGE_DATA = [
     intake.fill_missing_genres,
     genres.genre_transitions,
@@ -98,7 +100,7 @@ def test_result_equals_sql(spark, awkward_dir, written_plans, plan):
     assert_scalable(result, written_plans)
 
 
-@pytest.mark.parametrize("plan", [plan for plan in named_plans().values() if plan not in STATEMENTS])
+@pytest.mark.parametrize("plan", WITHOUT_SQL)
 def test_no_step_of_a_plan_without_sql_is_unscalable(spark, awkward_dir, written_plans, plan):
     result = plan(spark, awkward_dir)
     assert result.toArrow().num_rows > 0

@@ -92,7 +92,8 @@ def test_one_file_is_read_by_many_tasks_and_no_record_is_torn(spark, tmp_path, m
     monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 6)
     monkeypatch.setattr(csv_records, "_LINES_PER_BLOCK", 7)
     genres = ["pop", "a\nb", 'a\n"b"\r\n\nc', "\n"]
-    lines = [*(csv_line(genre, 1) for genre in genres), "", csv_line("a,b", "x"), csv_line("a\nb", "x")]
+    damaged = ["", csv_line("a,b", "x"), csv_line("a\nb", "x")]
+    lines = [*(csv_line(genre, 1) for genre in genres), *damaged]
     path = write_results(tmp_path / "results.csv", lines * 20)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 150}):
         assert len(bag(read_result_files(spark, path), F.spark_partition_id())) > 20

@@ -103,7 +103,8 @@ def test_small_files_are_gathered_once_and_then_left_alone(spark, table, monkeyp
 
 
 def test_wrong_clocks_share_the_parts_at_the_ends_of_the_calendar(spark, table):
-    table.append(counts_of(spark, [(at(days=365 * years), "pop", 1) for years in (-55, -54, 40, 900)]))
+    years_off = (-55, -54, 40, 900)
+    table.append(counts_of(spark, [(at(days=365 * years), "pop", 1) for years in years_off]))
     assert table.parts() == ["2000-01-01", "2025-11-03", "2025-11-04", "2050-01-01"]
 
 
@@ -114,7 +115,7 @@ def test_a_table_can_be_divided_by_hour(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("retention", "left"), [(0, 1), (3_600, 4)])
-def test_a_run_removes_only_what_it_replaced_long_enough_ago(spark, table, tmp_path, retention, left):
+def test_a_run_removes_only_what_it_replaced_long_ago(spark, table, tmp_path, retention, left):
     of_earlier_run = set((tmp_path / "data").iterdir())
     later_run = Table(spark, table.path, by_day("window_start"), retention=retention)
     for count in range(4):
