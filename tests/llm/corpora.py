@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "  padded\tand\x0bparted\x0cby\rall\nsix  ",
-    "no break and em\x1cseparator\x85spaces",
+    "no\u00a0break and\u2003em\x1cseparator\x85spaces",
     "ÉCOLE école İstanbul Straße ΣΟΦΟΣ 音楽 🎵🎵 \x00 nul",
     "line\nline\n\n \nline\r\nline",
 ]

@@ -19,7 +19,7 @@ LONG = prose(40_000, "long")
 ROWS = with_odd_rows(
     numbered(
         [
-            *("a b", "ab", "a  b", "a\n\tb", "b a", "AB", "a b"),
+            *("a b", "ab", "a  b", "a\n\tb", "b a", "AB", "a\u00a0b"),
             *(LONG, LONG.replace(" ", "  "), LONG + "x", "x" + LONG, LONG),
             *(prose(50, seed % 7) for seed in range(30)),
         ]

@@ -89,7 +89,7 @@ def test_equal_documents_are_rounded_to_the_word(spark):
 
 
 def test_weights_cycle_over_the_sources_by_code_point_with_null_last(spark):
-    names = ["", "B", "a", "src10", "src2", "￿", "🎵", None]
+    names = ["", "B", "a", "src10", "src2", "\uffff", "🎵", None]
     documents = documents_of(spark, [(1, "text", name) for name in reversed(names * 2)])
     assert dict(rows_of(cyclic_weights(documents, (3, 1, 2)))) == dict(zip(names, [3, 1, 2] * 3))
 
