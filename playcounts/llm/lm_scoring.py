@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.llm.rows import save, save_and_sum, save_numbered
+from playcounts.llm.rows import keep_arrow_batches_small, save, save_and_sum, save_numbered
 from playcounts.llm.tasks.arrays import bounds, split_words, text_blocks
 from playcounts.llm.tasks.lattice import Lattice
 from playcounts.storage.scratch import release
@@ -89,6 +89,7 @@ def score_documents(
     are all learned from and all scored, other columns are ignored, and an empty table gives an
     empty result.
     """
+    keep_arrow_batches_small(documents.sparkSession)
     corpus = documents.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
     is_known = (F.col("count") > 0).cast("long")
     counts, train_tokens, known = save_and_sum(_count_tokens(corpus), F.col("count"), is_known)

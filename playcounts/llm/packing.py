@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.llm.rows import deal_evenly, text_bytes
+from playcounts.llm.rows import deal_evenly, keep_arrow_batches_small, text_bytes
 from playcounts.llm.tasks.arrays import binary_array, bounds, combine_hashes, ranges, text_blocks
 from playcounts.llm.tasks.encoding import ID_TYPE, BulkEncoder, merge_ranks
 from playcounts.llm.tasks.first_fit import first_fit
@@ -49,6 +49,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be 1 or more")
+    keep_arrow_batches_small(documents.sparkSession)
     groups = text_bytes(documents) // group_bytes + 1
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = documents.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))

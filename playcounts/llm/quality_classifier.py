@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcounts.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
-from playcounts.llm.rows import save_and_sum
+from playcounts.llm.rows import keep_arrow_batches_small, save_and_sum
 from playcounts.llm.tasks.features import FEATURES, text_features
 from playcounts.storage.scratch import release
 
@@ -30,6 +30,7 @@ def fit_quality_model(
     what is broadcast and collected. Null ids and labels other than 0 and 1 are ignored, and an id
     with several labels gets their mean. Without any examples, the model scores everything 0.5.
     """
+    keep_arrow_batches_small(documents.sparkSession)
     labelled, available = save_and_sum(
         labels.where(F.col(label).isin(0, 1))
         .groupBy("doc_id")
@@ -66,6 +67,7 @@ def score_quality(documents: DataFrame, model: AdditiveModel, name: str = "score
     A null text is scored as an empty one, equal texts get equal scores, and an empty table stays
     empty. An earlier column of the same ``name`` is replaced.
     """
+    keep_arrow_batches_small(documents.sparkSession)
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:

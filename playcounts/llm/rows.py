@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playcounts.session import shuffle_width, temporary_settings
@@ -16,6 +16,18 @@ _WHILE_SAVING = {
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_arrow_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of 4 MB, unless the session sets a size itself.
+
+    With the default of 64 MB, each task holds several buffers of that size outside the heap. The
+    setting stays in the session, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 * 2**20)
+
 
 def save(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder, free their shuffles and go on from the copy."""

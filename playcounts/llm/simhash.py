@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from playcounts.llm.rows import (
     join_salted,
+    keep_arrow_batches_small,
     save,
     save_and_sum,
     seniority,
@@ -62,6 +63,7 @@ def find_near_duplicates(
     count and at most one is kept. Other columns are ignored, and an empty table gives an empty
     result.
     """
+    keep_arrow_batches_small(documents.sparkSession)
     summaries = summarize(documents, simhash(F.col("text"), shingle_words).alias("fingerprint"))
     classes = save(
         summaries.groupBy("fingerprint").agg(

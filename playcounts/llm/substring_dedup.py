@@ -22,7 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.llm.rows import deal_evenly, row_key, save, save_and_sum, text_bytes
+from playcounts.llm.rows import (
+    deal_evenly,
+    keep_arrow_batches_small,
+    row_key,
+    save,
+    save_and_sum,
+    text_bytes,
+)
 from playcounts.llm.tasks import windows
 from playcounts.llm.tasks.arrays import BLOCK_BYTES, text_blocks
 from playcounts.llm.text import GAP, WORD, let
@@ -132,6 +139,7 @@ def _levels(
 
     ``is_filter`` says that the first level only serves to find the candidates of the second.
     """
+    keep_arrow_batches_small(documents.sparkSession)
     needed = text_bytes(documents) // (_BLOCKS_PER_BUCKET * block_bytes) + 1
     buckets = max(needed, shuffle_width(documents.sparkSession))
     level = None
