@@ -152,9 +152,11 @@ def _cover(pending: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Each fingerprint once for every mask that covers the free bits of its present one."""
     families = [covering_masks(radius, mask) for mask in masks]
     if len(masks) == 1:
-        paired = pending.withColumn("family", F.lit(families[0]).cast("array<long>"))
+        family = F.lit(families[0]).cast("array<long>")
+        entries = pending.select("fingerprint", F.explode(family).alias("mask"))
     else:
         table = pending.sparkSession.createDataFrame(pa.table({"mask": masks, "family": families}))
         paired = pending.join(F.broadcast(table), "mask")
-    entries = paired.select("fingerprint", F.explode("family").alias("mask"))
+        # Two families can have a mask in common.
+        entries = paired.select("fingerprint", F.explode("family").alias("mask")).distinct()
     return entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
