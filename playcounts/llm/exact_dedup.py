@@ -90,7 +90,7 @@ def find_exact_duplicates(
         F.sha2(text, 256).alias("text_sha256"),
         F.transform(chunks, lambda chunk: chunker.digest(chunk)).alias("digests"),
     )
-    occurrences = documents.select(row_key(), F.posexplode(chunks).alias("place", "chunk"))
+    occurrences = documents.select(row_key(documents), F.posexplode(chunks).alias("place", "chunk"))
     recipes = _with_recipes(summaries, occurrences.withColumn("digest", chunker.digest("chunk")))
 
     claim = F.struct((-F.col("length")).alias("shortness"), seniority().alias("seniority"))

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.llm.rows import keep_arrow_batches_small, save, save_and_sum, save_numbered
+from playcounts.llm.rows import id_type, keep_arrow_batches_small, save, save_and_sum, save_numbered
 from playcounts.llm.tasks.arrays import bounds, split_words, text_blocks
 from playcounts.llm.tasks.lattice import Lattice
 from playcounts.storage.scratch import release
@@ -229,8 +229,8 @@ def _sum_terms(corpus: DataFrame, terms: DataFrame, broadcast_bytes: int) -> Dat
             yield pa.record_batch(columns)
 
     sums = ", ".join(f"{term} DOUBLE" for term in _TERMS)
-    id_type = corpus.schema["doc_id"].dataType.simpleString()
-    layout = f"doc_id {id_type}, held_out BOOLEAN, n_tokens BIGINT, {sums}, rare ARRAY<STRING>"
+    carried = f"doc_id {id_type(corpus)}, held_out BOOLEAN"
+    layout = f"{carried}, n_tokens BIGINT, {sums}, rare ARRAY<STRING>"
     partial = save_numbered(corpus.mapInArrow(sum_common, layout))
     shared.destroy()
 

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.llm.rows import deal_evenly, keep_arrow_batches_small, text_bytes
+from playcounts.llm.rows import deal_evenly, id_type, keep_arrow_batches_small, text_bytes
 from playcounts.llm.tasks.arrays import binary_array, bounds, combine_hashes, ranges, text_blocks
 from playcounts.llm.tasks.encoding import ID_TYPE, BulkEncoder, merge_ranks
 from playcounts.llm.tasks.first_fit import first_fit
@@ -74,8 +74,8 @@ def pack_documents(
             .append_column("offset", [offsets])
         )
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    piece = f"doc_id {id_type}, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
+    extent = "start BIGINT, length BIGINT, doc_tokens BIGINT"
+    piece = f"doc_id {id_type(documents)}, {extent}, ids BINARY"
     pieces = (
         documents.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"))
         .mapInArrow(cut, f"{piece}, lot BIGINT")

@@ -46,18 +46,24 @@ def save_numbered(rows: DataFrame) -> DataFrame:
     return save(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def row_key() -> Column:
+def id_type(documents: DataFrame) -> str:
+    return documents.schema["doc_id"].dataType.simpleString()
+
+
+def row_key(documents: DataFrame) -> Column:
     """What ties a decision to its document in a later scan: the id and a hash of the whole row.
 
     It is never null, and tells apart rows that share an id. Repeated rows share their key.
     """
     rest = F.to_json(F.struct("*").dropFields("text"))
-    return F.struct("doc_id", F.xxhash64("text", rest).alias("content")).alias("row_key")
+    # With the very type that the key has when read back, a join can reuse an earlier shuffle.
+    layout = f"STRUCT<doc_id: {id_type(documents)}, content: BIGINT>"
+    return F.struct("doc_id", F.xxhash64("text", rest)).cast(layout).alias("row_key")
 
 
 def summarize(documents: DataFrame, *columns: Column) -> DataFrame:
     """Save a narrow row per document: ``doc_id``, ``row_key``, the columns and ``row_id``."""
-    return save_numbered(documents.select("doc_id", row_key(), *columns))
+    return save_numbered(documents.select("doc_id", row_key(documents), *columns))
 
 
 def seniority() -> Column:
@@ -67,12 +73,10 @@ def seniority() -> Column:
 
 def take_copies(documents: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
     """Each document, unchanged, as often as the ``copies`` of its ``row_key`` add up to."""
-    wanted = (
-        decisions.where(copies > 0).groupBy("row_key").agg(F.sum(copies).alias("copies"))
-    )
-    keyed = documents.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return keyed.join(wanted, "row_key").select("row", each_copy).select("row.*")
+    wanted = decisions.where(copies > 0).groupBy("row_key").agg(F.sum(copies).alias("copies"))
+    keyed = documents.select(row_key(documents), F.struct("*").alias("row"))
+    chosen = keyed.dropDuplicates(["row_key"]).join(wanted, "row_key")
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def text_bytes(documents: DataFrame) -> int:

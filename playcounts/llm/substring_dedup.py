@@ -93,7 +93,7 @@ def remove_repeated_passages(
     if window < 1 or doublings < 0:
         raise ValueError("expected a window of 1 or more words, and 0 or more doublings")
     lengths = sorted({-(-window // 2**halvings) for halvings in range(doublings + 1)})
-    keyed = documents.select(row_key(), F.struct("*").alias("row"))
+    keyed = documents.select(row_key(documents), F.struct("*").alias("row"))
     marked = keyed.withColumn("spans", F.lit(None).cast(SPANS))
     for level in _levels(documents, lengths, block_bytes, is_filter=len(lengths) > 1):
         if level.length == window:
@@ -119,7 +119,7 @@ def longest_repeats(
     window, or 0. Its longest repeat is at least that long, and less than twice as long.
     """
     lengths = (shortest * 2**doublings for doublings in count())
-    keyed = documents.select("doc_id", row_key())
+    keyed = documents.select("doc_id", row_key(documents))
     reached = [
         save(level.spans().select("row_key", F.lit(level.length)))
         for level in _levels(documents, lengths, block_bytes, is_filter=False)
@@ -169,7 +169,7 @@ def _first_questions(
             block = windows.single_words(number, rows["row_key"], rows["text"]).extended_to(length)
             yield from windows.questions(block, buckets, name_bytes).to_batches()
 
-    keyed = documents.select(row_key(), "text")
+    keyed = documents.select(row_key(documents), "text")
     key_type = keyed.schema["row_key"].dataType.simpleString()
     return keyed.mapInArrow(
         ask,
