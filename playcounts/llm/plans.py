@@ -6,8 +6,8 @@ variable ``TOKENIZER_DIR`` names.
 """
 
 import os
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,13 +156,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _literal_rows(spark: SparkSession, rows: Sequence[tuple[str, ...]]) -> DataFrame:
+    listed = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page: by the longest site ``rule``, else by a host ``keyword``."""
-    sites = pa.table(list(zip(*SITE_RULES)), names=["host", "path", "verdict"])
-    keywords = spark.createDataFrame(pa.table({"keyword": BLOCKED_HOST_WORDS}))
-    rules = site_rules(spark.createDataFrame(sites)).union(
-        keyword_rules(keywords.withColumn("verdict", F.lit("block")))
-    )
+    sites = _literal_rows(spark, SITE_RULES).toDF("host", "path", "verdict")
+    blocked = [(word, "block") for word in BLOCKED_HOST_WORDS]
+    keywords = _literal_rows(spark, blocked).toDF("keyword", "verdict")
+    rules = site_rules(sites).union(keyword_rules(keywords))
     return judge_urls(read_table(spark, data_dir, "pages"), rules).select(
         "page_id",
         "host",
