@@ -7,8 +7,11 @@ are closest, in relative entropy, to using every document once (Hainmueller, Pol
     rate = min(max_copies, exp(tilt[source] * size))
 
 Long documents move the most words per copy, so their rates move furthest from 1, in either
-direction. Newton's method finds the multipliers, and the rates are then rounded into whole copies.
-Sources, multipliers and documents all stay in DataFrames; only a few sums reach the application.
+direction. Where a source must keep its spread of lengths, entropy can be measured per word instead,
+which takes the size out of the exponent.
+
+Newton's method finds the multipliers, and the rates are then rounded into whole copies. Sources,
+multipliers and documents all stay in DataFrames; only a few sums reach the application.
 """
 
 import math
@@ -53,13 +56,15 @@ def plan_mix(
     weights: DataFrame,
     budget: float = 1.0,
     max_copies: int = 2,
+    per_word: bool = False,
     seed: int = 0,
 ) -> DataFrame:
     """Decide how often to take each document, so that the sources share the words by ``weights``.
 
     The sources share ``budget`` times the words of the corpus. A target stops at ``max_copies``
     times its source's words, and the excess goes to the other sources by weight. ``weights`` has
-    ``source`` and ``weight``; a source without a positive weight gets nothing.
+    ``source`` and ``weight``; a source without a positive weight gets nothing. If entropy is
+    measured ``per_word``, long and short documents of a source get the same rate.
 
     Returns one row per document: ``doc_id``, ``row_key``, ``source``, ``size`` (its words),
     ``source_size``, ``target``, ``rate``, ``copies`` and ``taken`` (words, repeats counted). Copies
@@ -86,10 +91,11 @@ def plan_mix(
         .withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
     )
     targets = _with_targets(sources, budget * corpus_size, max_copies)
-    tilts = Lookup(_solve_dual(histogram, targets, max_copies), "source_key", "source_size")
+    lever = F.lit(1) if per_word else F.col("size")
+    tilts = Lookup(_solve_dual(histogram, targets, lever, max_copies), "source_key", "source_size")
     release(histogram, sources)
 
-    rated = tilts.join(sized).withColumn("rate", _rate(max_copies))
+    rated = tilts.join(sized).withColumn("rate", _rate(lever, max_copies))
     return _with_copies(rated, seed).select(
         "doc_id",
         "row_key",
@@ -129,19 +135,21 @@ def _with_targets(sources: DataFrame, total: float, max_copies: int) -> DataFram
         level = raised
 
 
-def _rate(max_copies: int) -> Column:
-    tilted = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
+def _rate(lever: Column, max_copies: int) -> Column:
+    tilted = F.least(F.exp(F.col("tilt") * lever), F.lit(float(max_copies)))
     return F.when((F.col("size") > 0) & (F.col("target") > 0), tilted).otherwise(0.0)
 
 
-def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+def _solve_dual(
+    histogram: DataFrame, targets: DataFrame, lever: Column, max_copies: int
+) -> DataFrame:
     """Each source's ``tilt``, and the ``sure_words`` that its rates give when rounded down.
 
     The dual's gradient is a source's expected words less its target, and its Hessian is diagonal.
     One aggregation gives both. The cap puts kinks into the gradient, so a Newton step that leaves
     the interval known to hold the solution is replaced by that interval's middle.
     """
-    tilt, target, size = F.col("tilt"), F.col("target"), F.col("size")
+    tilt, target = F.col("tilt"), F.col("target")
     all_capped = math.log(max_copies) + 1
     share = F.try_divide(target, F.col("source_size"))
     state = targets.select(
@@ -153,11 +161,11 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Da
         F.lit(all_capped).alias("high"),
     )
 
-    rate = _rate(max_copies)
+    rate = _rate(lever, max_copies)
     expected = F.col("words") * rate
     sums = [
         (_exact_sum(expected) - target).alias("gradient"),
-        _exact_sum(F.when(rate < max_copies, expected * size)).alias("curvature"),
+        _exact_sum(F.when(rate < max_copies, expected * lever)).alias("curvature"),
         F.sum(F.col("words") * F.floor(rate)).alias("sure_words"),
     ]
     gradient = F.col("gradient")

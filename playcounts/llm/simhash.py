@@ -53,7 +53,7 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
 
 
 def find_near_duplicates(
-    documents: DataFrame, shingle_words: int = 4, radius: int = 4, bucket_size: int = 1_024
+    documents: DataFrame, shingle_words: int = 4, radius: int = 4, bucket_size: int = 4_096
 ) -> DataFrame:
     """Group the documents that chains of fingerprints, at most ``radius`` bits apart, connect.
 

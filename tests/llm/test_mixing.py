@@ -82,6 +82,12 @@ def test_the_mix_repeats_whole_rows_as_planned_under_any_partitioning(spark):
     assert taken[2_000_000, 60] == 4
 
 
+def test_entropy_per_word_gives_all_lengths_one_rate(spark):
+    rows = [(size, "w " * size, "web") for size in range(1, 200)]
+    plan = plan_mix(documents_of(spark, rows), weights_of(spark, {"web": 1.0}), 0.4, per_word=True)
+    assert list(bag(plan, "rate")) == [pytest.approx((0.4,), rel=TOLERANCE)]
+
+
 def test_equal_documents_are_rounded_to_the_word(spark):
     documents = documents_of(spark, [(1, "word", "web")] * 200)
     plan = plan_mix(documents, weights_of(spark, {"web": 1.0}), budget=1.25)
