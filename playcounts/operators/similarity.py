@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playcounts.operators.lookup import Lookup
 from playcounts.operators.ranking import top_rows
 from playcounts.session import shuffle_width
-from playcounts.storage.scratch import materialize
+from playcounts.storage.scratch import materialize, release
 
 # An item in more sets than this is frequent.
 FREQUENT = 1_000
@@ -100,6 +100,8 @@ def nearest_sets(
 
     other = {name: f"other_{name}" for name in ("code", "size", "signature")}
     described = sets.join(materialize(pairs), on="code")
+    release(members, coded)
+    frequent_items.release()
     described = sets.join(described, columns=other | {"set_id": "other_id"}, on="code")
     signed_by_both = F.array_size(F.array_intersect("signature", "other_signature"))
     both_ways = [
