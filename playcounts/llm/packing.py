@@ -12,14 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playcounts.llm.rows import deal_evenly, id_type, keep_arrow_batches_small, text_bytes
+from playcounts.llm.rows import deal_evenly, id_type, keep_arrow_batches_small, save_and_sum
 from playcounts.llm.tasks.arrays import binary_array, bounds, combine_hashes, ranges, text_blocks
 from playcounts.llm.tasks.encoding import ID_TYPE, BulkEncoder, merge_ranks
 from playcounts.llm.tasks.first_fit import first_fit
+from playcounts.operators.lookup import Lookup
+from playcounts.storage.scratch import release
 
 _BLOCK_BYTES = 4 * 2**20
 
@@ -42,7 +43,8 @@ def pack_documents(
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens``, ``ids`` (as little-endian unsigned 32-bit numbers), ``sequence_id``, and
-    ``offset`` in that sequence. Every id lies in exactly one piece, and sequences have no gaps.
+    ``offset`` in that sequence. Every id lies in exactly one piece, and sequences have no gaps. The
+    same rows and seed give the same sequences, however the rows are partitioned.
 
     A null or empty text is the end id alone. Repeated rows are all packed, and are dealt to groups
     independently. Ids may be null, other columns are ignored, and an empty table gives no pieces.
@@ -50,7 +52,8 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be 1 or more")
     keep_arrow_batches_small(documents.sparkSession)
-    groups = text_bytes(documents) // group_bytes + 1
+    texts, size = _hash_and_measure(documents, seed)
+    groups = size // group_bytes + 1
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = documents.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
 
@@ -61,7 +64,7 @@ def pack_documents(
         for block in text_blocks(batches, _BLOCK_BYTES):
             ids, counts = encoder.encode(block["text"])
             ended = np.insert(ids, bounds(counts)[1:], end_id)
-            lots = _own_lots(block["lot"].to_numpy(), copies_seen)
+            lots = _own_lots(block, copies_seen)
             yield _pieces(block["doc_id"], lots, ended, counts + 1, capacity)
 
     def pack(pieces: pa.Table) -> pa.Table:
@@ -76,11 +79,8 @@ def pack_documents(
 
     extent = "start BIGINT, length BIGINT, doc_tokens BIGINT"
     piece = f"doc_id {id_type(documents)}, {extent}, ids BINARY"
-    pieces = (
-        documents.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"))
-        .mapInArrow(cut, f"{piece}, lot BIGINT")
-        .withColumn("group", F.pmod("lot", F.lit(groups)).cast("int"))
-    )
+    group = F.pmod("lot", F.lit(groups)).cast("int")
+    pieces = texts.mapInArrow(cut, f"{piece}, lot BIGINT").withColumn("group", group)
     grouped = deal_evenly(pieces, "group", groups).groupBy("group")
     return grouped.applyInArrow(pack, f"{piece}, sequence_id BIGINT, offset BIGINT")
 
@@ -106,17 +106,34 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1_024, pad_id: int = 0
     )
 
 
-def _own_lots(row_hashes: np.ndarray, copies_seen: Counter) -> np.ndarray:
-    """A random number per row, which differs between repeated rows.
-
-    It comes from the task and the count of equal rows before, so a task that runs again draws the
-    same lots in whatever order its rows arrive.
-    """
-    copies = np.full(len(row_hashes), TaskContext.get().partitionId() << 32, np.uint64)
+def _hash_and_measure(documents: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """The texts with a ``row_hash`` and their ``copies_before`` in other tasks, and their bytes."""
+    hashed = documents.select(
+        "doc_id",
+        "text",
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("row_hash"),
+        F.spark_partition_id().alias("task"),
+    )
+    tally = F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("size")
+    tallies, size = save_and_sum(hashed.groupBy("row_hash", "task").agg(*tally), F.col("size"))
+
+    origin = F.xxhash64("row_hash", "task").alias("origin")
+    before = F.sum("copies").over(Window.partitionBy("row_hash").orderBy("task")) - F.col("copies")
+    offsets = tallies.select(origin, "copies", before.alias("copies_before"))
+    scattered = Lookup(offsets.where(F.col("copies_before") > 0), "origin", weight="copies")
+    release(tallies)
+    texts = scattered.join(hashed.select("*", origin), how="left").fillna(0, "copies_before")
+    return texts.select("doc_id", "text", "row_hash", "copies_before"), size
+
+
+def _own_lots(block: pa.RecordBatch, copies_seen: Counter) -> np.ndarray:
+    """A random number per row, from its hash and its number among the rows that equal it."""
+    row_hashes = block["row_hash"].to_numpy().astype(np.uint64)
+    numbers = block["copies_before"].to_numpy().astype(np.uint64)
     for place, row_hash in enumerate(row_hashes.tolist()):
-        copies[place] += copies_seen[row_hash]
+        numbers[place] += copies_seen[row_hash]
         copies_seen[row_hash] += 1
-    return combine_hashes(row_hashes.astype(np.uint64), copies)
+    return combine_hashes(row_hashes, numbers)
 
 
 def _pieces(

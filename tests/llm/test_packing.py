@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     with_odd_rows,
 )
-from tests.support import frame, rows_of
+from tests.support import bag, frame, rows_of
 
 ORDINARY = [*"  \n\t'é.,!—", "  ", "\n\n", "the", "'s", "ll", "12"]
 UNUSUAL = [*"\x00\x1c\x85\u00a0\u1680\u2003\u3000音🎵", "<|endoftext|>"]
@@ -115,9 +115,13 @@ def test_every_id_lies_in_one_piece_of_gapless_and_well_filled_sequences(spark,
     assert sum(filled.values()) > 0.99 * 256 * len(filled)
 
 
-def test_copies_of_one_row_are_spread_over_the_groups(spark, path):
-    documents = documents_of(spark, [(1, "ten bytes.", "web")] * 4_000)
-    pieces = pack_documents(documents, path, group_bytes=4_001)
+def test_copies_of_one_row_are_spread_alike_under_any_partitioning(spark, path):
+    rows = [(1, "ten bytes.", "web")] * 3_900 + numbered(["short text"] * 100)
+    pieces, again = (
+        pack_documents(documents_of(spark, rows, partitions), path, group_bytes=4_001)
+        for partitions in (1, 7)
+    )
+    assert bag(pieces) == bag(again)
     groups = Counter(sequence_id >> 32 for (sequence_id,) in rows_of(pieces, "sequence_id"))
     assert len(groups) == 10
     assert max(groups.values()) < 500
