@@ -50,7 +50,7 @@ _WHOLE = "all"
 
 # Parquet can skip pages by their times only if those are stored as numbers.
 _SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
+_SMALL_PAGES = {"parquet.page.row.count.limit": 250}
 
 
 def _in_calendar(instant: str) -> Column:

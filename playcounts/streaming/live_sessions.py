@@ -1,5 +1,7 @@
 """Listening sessions that late plays can still extend or join."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from playcounts.operators.time_ranges import TimeRanges
 from playcounts.operators.timeline import SESSION_GAP, join_sessions, session_pieces
 from playcounts.sources.topics import Topic
 from playcounts.storage.scratch import cached
-from playcounts.storage.tables import Table, by_day
+from playcounts.storage.tables import CALENDAR, Table, by_day
 from playcounts.streaming.base import StreamJob
 
 _SESSION = ("user_id", "session_start", "session_end", "plays")
@@ -21,15 +23,17 @@ class SessionStream(StreamJob):
     replaces, so it writes only what it touches. The two cancel when small files are gathered, and
     in ``sessions``.
 
-    The table is divided and sorted by the end of a session. A batch reads only the sessions that
-    come within the gap of its play times, and so still finds one that began days before.
+    A session can last for any number of days, so the table is divided by both its first and its
+    last day. A batch reads only the parts and pages that come within the gap of its play times, and
+    still finds a session that began long before.
     """
 
     _SCHEMA = "user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, plays BIGINT"
 
     def __init__(self, topic: Topic, output: str, checkpoint: str, gap: int = SESSION_GAP):
         schema = f"{self._SCHEMA}, change BIGINT"
-        self.changes = Table(topic.spark, output, by_day("session_end"), schema, "session_end")
+        days = F.concat_ws("_", by_day("session_start"), by_day("session_end"))
+        self.changes = Table(topic.spark, output, days, schema, order="session_end")
         self._gap = gap
         super().__init__(topic, checkpoint, [self.changes])
 
@@ -42,7 +46,8 @@ class SessionStream(StreamJob):
             return
         with cached(session_pieces(message_plays(messages), self._gap).drop("slot")) as pieces:
             reach = TimeRanges.of(pieces, "session_start", "session_end", margin=self._gap)
-            nearby = self.changes.read().where(reach.overlap("session_start", "session_end"))
+            parts = [part for part in self.changes.parts() if _is_reached(part, reach)]
+            nearby = self.changes.read(parts).where(reach.overlap("session_start", "session_end"))
             listeners = pieces.select("user_id").distinct()
             before = _net(nearby.join(listeners, "user_id", "left_semi")).drop("change")
             after = join_sessions(before.unionByName(pieces), self._gap)
@@ -51,6 +56,18 @@ class SessionStream(StreamJob):
             self.changes.append(_net(made.unionByName(replaced)), batch_id, fold=_net)
 
 
+def _is_reached(part: str, reach: TimeRanges) -> bool:
+    began, ended = part.split("_")
+    return any(began <= _day_of(last) and _day_of(first) <= ended for first, last in reach.ranges)
+
+
+def _day_of(micros: int) -> str:
+    """The day under which ``by_day`` files an instant."""
+    epoch = datetime(1970, 1, 1)
+    earliest, latest = (bound - epoch for bound in CALENDAR)
+    return f"{epoch + min(max(timedelta(microseconds=micros), earliest), latest):%F}"
+
+
 def _net(changes: DataFrame) -> DataFrame:
     summed = changes.groupBy(*_SESSION).agg(F.sum("change").alias("change"))
     return summed.where(F.col("change") != 0)
