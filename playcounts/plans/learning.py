@@ -1,4 +1,9 @@
-"""The learned models. Each logs how well it did."""
+"""The learned models.
+
+Each reports how well it did: in the log, and in the metadata of one column of its result, as in
+``result.schema["risk"].metadata``. Those figures stay with the rows when they are stored as
+Parquet.
+"""
 
 import logging
 from datetime import UTC, datetime
@@ -19,11 +24,15 @@ log = logging.getLogger(__name__)
 CUTOFF = datetime(2025, 10, 27, tzinfo=UTC)
 
 
+def _reporting(result: DataFrame, column: str, **figures: float | None) -> DataFrame:
+    log.info("Quality of %s: %s", column, figures)
+    return result.withMetadata(column, figures)
+
+
 def discover_listening_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scene of every listener and track: a community that plays tie closely together."""
     members = scenes.list_members(scenes.find_scenes(read_records(spark, data_dir)))
-    log.info("Modularity of the scenes: %s", scenes.modularity(members))
-    return members
+    return _reporting(members, "scene_id", modularity=scenes.modularity(members))
 
 
 def recommend_tracks(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -31,9 +40,8 @@ def recommend_tracks(spark: SparkSession, data_dir: str, cutoff: datetime = CUTO
     plays = timed_plays(read_records(spark, data_dir))
     is_past = F.col("played_at") < instant_literal(cutoff)
     suggestions = recommender.suggest(plays.where(is_past))
-    rates = recommender.hit_rates(suggestions, plays.where(~is_past))
-    log.info("Hit rate of the suggestions: %s; of the most popular tracks: %s", *rates)
-    return suggestions.personal
+    personal, popular = recommender.hit_rates(suggestions, plays.where(~is_past))
+    return _reporting(suggestions.personal, "score", hit_rate=personal, popular_hit_rate=popular)
 
 
 def listener_taste_segments(
@@ -57,8 +65,8 @@ def forecast_hourly_genre_plays(
     """The week from the cutoff, hour by hour for each listed genre: forecast and actual plays."""
     plays = timed_plays(read_records(spark, data_dir))
     week = forecast.forecast_week(plays, cutoff, read_genre_list(spark, data_dir))
-    log.info("Absolute error of the forecast: %s; of the mean: %s", *forecast.forecast_errors(week))
-    return week
+    error, baseline_error = forecast.forecast_errors(week)
+    return _reporting(week, "forecast", absolute_error=error, baseline_error=baseline_error)
 
 
 def predict_listener_lapse(
@@ -66,8 +74,7 @@ def predict_listener_lapse(
 ) -> DataFrame:
     """Each recent listener's risk of playing nothing in the week from the cutoff."""
     risks = lapse.predict_lapses(timed_plays(read_records(spark, data_dir)), cutoff)
-    log.info("Area under the ROC curve of the lapse risk: %s", lapse.ranking_quality(risks))
-    return risks
+    return _reporting(risks, "risk", area_under_roc=lapse.ranking_quality(risks))
 
 
 def predict_track_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +84,5 @@ def predict_track_genre(spark: SparkSession, data_dir: str) -> DataFrame:
         read_genre_list(spark, data_dir),
         held_out=F.col("track_id").endswith("0"),
     )
-    log.info("Accuracy on held-out tracks: %s", track_genre.held_out_accuracy(predictions))
-    return predictions
+    accuracy = track_genre.held_out_accuracy(predictions)
+    return _reporting(predictions, "predicted_genre", held_out_accuracy=accuracy)

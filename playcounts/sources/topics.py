@@ -70,9 +70,6 @@ class Topic(ABC):
     ``received_at`` and ``value``.
     """
 
-    # Whether ``read_stream`` obeys a batch size. A topic that does not is read by spans instead.
-    cuts_by_size = True
-
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
@@ -189,8 +186,6 @@ class FolderTopic(Topic):
     Spark streams whole segments. Jobs cut batches of a set size out of them, by spans of rows.
     """
 
-    cuts_by_size = False
-
     _SCHEMA = f"topic STRING, msg_key BINARY, {MESSAGE_SCHEMA}"
     _DELIVERY = "delivery-{:09d}"
 

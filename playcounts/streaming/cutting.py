@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from playcounts.sources.topics import Batching, Span, Topic
+from playcounts.sources.topics import Batching, FolderTopic, Span, Topic
 from playcounts.storage.files import Location
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -46,7 +46,7 @@ def cut_spans(spans: list[Span], size: float) -> tuple[list[list[Span]], list[Sp
 class BatchCutter:
     """Turns Spark's micro-batches into the batches that a job stores, for the length of one run.
 
-    Without a size, or on a topic that cuts by size itself, the two are the same. Otherwise the cuts
+    Without a size, or on Kafka, which cuts by size itself, the two are the same. Otherwise the cuts
     are noted in the checkpoint before any batch is stored, so a restart makes the same ones.
     """
 
@@ -68,7 +68,7 @@ class BatchCutter:
         newest = max(self._notes.names(), key=int, default=None)
         self._cuts = _Cuts(**json.loads((self._notes / newest).read_text())) if newest else _Cuts()
         has_leftovers = self._cuts.batches or self._cuts.waiting
-        self._is_cutting = bool(has_leftovers or batching.size and not topic.cuts_by_size)
+        self._is_cutting = isinstance(topic, FolderTopic) and bool(batching.size or has_leftovers)
 
     def stream(self) -> DataFrame:
         """What Spark has to deliver: the messages, or only the names of their segments."""

@@ -34,9 +34,16 @@ def past_and_later(spark, data_dir):
 
 @pytest.fixture
 def reported(caplog):
-    """Gives the figures that a model's plan has logged."""
+    """Gives the figures that a model's result carries, which must also have been logged."""
     caplog.set_level("INFO", learning.log.name)
-    return lambda: [entry.args for entry in caplog.records if entry.name == learning.log.name]
+
+    def figures_of(result):
+        (entry,) = (entry for entry in caplog.records if entry.name == learning.log.name)
+        column, figures = entry.args
+        assert result.schema[column].metadata == figures
+        return figures
+
+    return figures_of
 
 
 def tracks_by_listener(rows):
@@ -54,7 +61,7 @@ def test_the_forecast_beats_the_mean_without_seeing_the_week(
     errors = (abs(guess - actual).sum(), abs(baseline - actual).sum())
     assert len(guess) == 168 * len(GENRES) and guess.min() >= 0
     assert errors[0] <= 0.9 * errors[1]
-    assert reported() == [pytest.approx(errors)]
+    assert list(reported(week).values()) == pytest.approx(errors)
 
     plays = rows_of(timed_plays(read_records(spark, data_dir)), "genre", "played_at")
     hourly = Counter((genre, (moment - CUTOFF) // timedelta(hours=1)) for genre, moment in plays)
@@ -71,7 +78,7 @@ def test_lapses_are_foreseen_without_seeing_the_week(spark, data_dir, past_and_l
     risk, lapsed = np.array(rows_of(predictions, "risk", "lapsed")).T
     quality = np.sign(np.subtract.outer(risk[lapsed == 1], risk[lapsed == 0])).mean() / 2 + 0.5
     assert quality >= 0.72 and 0 <= risk.min() <= risk.max() <= 1
-    assert reported() == [pytest.approx((quality,))]
+    assert reported(predictions) == pytest.approx({"area_under_roc": quality})
 
     plays = rows_of(timed_plays(read_records(spark, data_dir)), "user_id", "played_at")
     days = [(user, (moment - CUTOFF).days) for user, moment in plays if user is not None]
@@ -89,7 +96,7 @@ def test_genres_are_told_without_the_held_out_labels(spark, data_dir, reported):
     judged = rows_of(predictions.where("held_out").dropna(), "known_genre", "predicted_genre")
     accuracy = np.mean([known == predicted for known, predicted in judged])
     assert accuracy >= 0.75
-    assert reported() == [pytest.approx((accuracy,))]
+    assert reported(predictions) == pytest.approx({"held_out_accuracy": accuracy})
 
     labels = Counter(rows_of(read_records(spark, data_dir), "track_id", "genre"))
     for track, known in rows_of(predictions, "track_id", "known_genre"):
@@ -122,7 +129,7 @@ def test_suggestions_are_new_and_beat_the_most_popular_tracks(
         for lists in (suggested, popular)
     ]
     assert rates[0] > rates[1]
-    assert reported() == [pytest.approx(tuple(rates))]
+    assert list(reported(suggestions).values()) == pytest.approx(rates)
 
 
 def test_fewer_tracks_are_suggested_only_if_fewer_are_left(spark, as_if_large):
@@ -182,7 +189,7 @@ def test_planted_scenes_are_found_despite_a_hit_and_a_shared_account(spark, tmp_
     pairs = {(name[0], scene) for name, scene in rows_of(planted, "member_id", "scene_id")}
     assert len(pairs) == len({scene for _, scene in pairs}) == 4
     assert members.count() == 101 + 49
-    assert reported()[0][0] > 0.6
+    assert reported(members)["modularity"] > 0.6
 
 
 def test_sweeps_go_on_until_one_brings_no_gain(spark, monkeypatch):
