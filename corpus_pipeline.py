@@ -4,6 +4,9 @@ Each stage takes a session, the documents that its predecessor kept, and the fol
 All but the last return whole documents, so a stage can be run, stored and inspected on its own.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playcounts.llm import plans
@@ -13,6 +16,8 @@ from playcounts.llm.packing import pack_documents
 from playcounts.llm.quality_classifier import keep_quality_documents
 from playcounts.llm.rows import save
 from playcounts.llm.simhash import drop_near_duplicates
+from playcounts.session import session_builder
+from playcounts.storage.files import Location
 from playcounts.storage.scratch import release
 
 
@@ -52,10 +57,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the ``STAGES`` to ``documents``. Each result is written as Parquet and read again.
+
+    Given an ``output`` folder, each result stays there under its stage's name, and a run that broke
+    off goes on after the last finished stage. Otherwise the results are scratch files.
+    """
     docs = plans.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        previous, docs = docs, save(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        previous = docs
+        if output is None:
+            docs = save(stage(spark, docs, sf_dir))
+        else:
+            folder = Location(spark, output)
+            if not (folder / name).exists():
+                with folder.publishing(name) as pending:
+                    stage(spark, docs, sf_dir).write.parquet(pending.path)
+            docs = spark.read.parquet((folder / name).path)
         release(previous)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for each stage's result; finished ones are skipped")
+    options = parser.parse_args(arguments)
+    run(session_builder().getOrCreate(), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
