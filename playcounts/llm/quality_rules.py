@@ -76,14 +76,14 @@ def apply_quality_rules(
     an empty table stays empty. An earlier column ``quality`` is replaced.
     """
 
-    def judge(counts: Column) -> Column:
+    def verdict(counts: Column) -> Column:
         broken = [F.when(rule.is_broken(counts), rule.metric) for rule in thresholds]
         failed = F.array_compact(F.array(*broken).cast("array<string>"))
         return F.struct(
             counts.alias("counts"), failed.alias("failed"), (F.size(failed) == 0).alias("kept")
         )
 
-    return documents.withColumn("quality", let(text_counts(text_or_empty(), stop_words), judge))
+    return documents.withColumn("quality", let(text_counts(text_or_empty(), stop_words), verdict))
 
 
 def text_counts(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:

@@ -56,9 +56,21 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, planted_dir, tmp_path)
     assert packed == mixed
 
 
-def test_two_runs_give_the_same_sequences(spark, samples):
-    first, second = (corpus_pipeline.run(spark, str(samples / "sf0.001")) for _ in range(2))
-    assert bag(first) == bag(second) != Counter()
+def test_a_run_that_broke_off_resumes_and_gives_the_same_sequences(
+    spark, samples, tmp_path, monkeypatch
+):
+    def fail(*_):
+        raise OSError("staged by the test")
+
+    sample, stages = str(samples / "sf0.001"), corpus_pipeline.STAGES
+    unbroken = bag(corpus_pipeline.run(spark, sample))
+    failing = [(name, fail) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(OSError, match="staged"):
+        corpus_pipeline.main([sample, str(tmp_path)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    corpus_pipeline.main([sample, str(tmp_path)])
+    assert bag(spark.read.parquet(str(tmp_path / "packing"))) == unbroken != Counter()
 
 
 def test_no_documents_give_no_sequences(spark, samples, tmp_path):
