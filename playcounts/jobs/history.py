@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from playcounts.functions.times import utc_date
 from playcounts.operators.decoding import as_reject, decode_messages, with_play_time
 from playcounts.schemas import MESSAGE_KEY, PLAY_FIELDS, RECORD_FIELDS
+from playcounts.storage.divisions import by_day
 from playcounts.storage.scratch import cached
-from playcounts.storage.tables import Table, by_day
+from playcounts.storage.tables import Table
 
 
 class PlayHistory:

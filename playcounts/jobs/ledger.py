@@ -10,8 +10,9 @@ from playcounts.functions.times import HOUR, MINUTE, instant_literal, period_sta
 from playcounts.operators.counting import count_plays, counts_per_period, total_plays
 from playcounts.operators.decoding import message_plays
 from playcounts.schemas import COUNT_FIELDS, COUNT_KEY
+from playcounts.storage.divisions import by_day
 from playcounts.storage.folders import write_once
-from playcounts.storage.tables import Check, Table, by_day
+from playcounts.storage.tables import Check, Table
 
 
 def same_genre_totals(source: DataFrame) -> Check:

@@ -15,8 +15,8 @@ from playcounts.functions.times import instant_literal
 from playcounts.models import forecast, lapse, recommender, scenes, segments, track_genre
 from playcounts.operators.decoding import timed_plays
 from playcounts.sources.datasets import read_genre_list, read_records
+from playcounts.storage.folders import write_once
 from playcounts.storage.scratch import scratch_folder
-from playcounts.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -49,13 +49,13 @@ def listener_taste_segments(
 ) -> DataFrame:
     """Each listener's segment, out of eight, by their mix of genres.
 
-    The segments' sizes and mean mixes go to a table at ``summary_path``, or else to scratch space.
+    The segments' sizes and mean mixes go to the new folder ``summary_path``, or to scratch space.
     """
     genres = read_genre_list(spark, data_dir)
     segmentation = segments.segment_listeners(read_records(spark, data_dir), genres)
-    summary = Table(spark, summary_path or scratch_folder(spark, "segments"))
-    summary.replace(segmentation.segments)
-    log.info("The size and mean mix of each segment are in %s", summary.path)
+    summary_path = summary_path or f"{scratch_folder(spark, 'segments')}/summary"
+    write_once(segmentation.segments, summary_path)
+    log.info("The size and mean mix of each segment are in %s", summary_path)
     return segmentation.listeners
 
 

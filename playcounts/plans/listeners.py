@@ -6,8 +6,8 @@ from playcounts.operators.decoding import timed_plays
 from playcounts.plans.sql_terms import TIMED, numbered_sessions
 from playcounts.reports import affinity, listeners
 from playcounts.sources.datasets import read_records
+from playcounts.storage.folders import write_once
 from playcounts.storage.scratch import scratch_folder
-from playcounts.storage.tables import Table
 
 _HEARD = f"{TIMED}, heard AS (SELECT * FROM timed WHERE user_id IS NOT NULL)"
 
@@ -96,9 +96,9 @@ PLAY_BURSTS_SQL = f"""
 
 def approx_listener_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated listeners per genre by day, week and overall, from stored daily sketches."""
-    sketches = Table(spark, scratch_folder(spark, "audience-sketches"))
-    sketches.replace(listeners.daily_audience_sketches(timed_plays(read_records(spark, data_dir))))
-    return listeners.audience_rollup(sketches.read())
+    sketches = listeners.daily_audience_sketches(timed_plays(read_records(spark, data_dir)))
+    path = f"{scratch_folder(spark, 'audiences')}/sketches"
+    return listeners.audience_rollup(write_once(sketches, path))
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:

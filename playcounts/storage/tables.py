@@ -9,14 +9,13 @@ import json
 import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playcounts.functions.times import HOUR, instant_literal, utc_date, utc_hour
+from playcounts.functions.times import HOUR
 from playcounts.session import temporary_settings
 from playcounts.storage.files import UNMARKED, Location, OwnFolder
 from playcounts.storage.scratch import cached
@@ -27,9 +26,6 @@ Check = Callable[[DataFrame], None]
 # Reduces rows to fewer that mean the same, such as one per key.
 Fold = Callable[[DataFrame], DataFrame]
 
-# Says, given the name of a timestamp column, how a table is divided: ``by_day`` or ``by_hour``.
-Division = Callable[[str], Column]
-
 # Names a write so that it is applied only once: a stream's batch id, or any text for a single load.
 Load = int | str
 
@@ -42,9 +38,6 @@ FOLDERS_PER_PART = 32
 # The most rows of a load for which an 8-byte hash of each key is broadcast.
 BROADCAST_KEYS = 1_000_000
 
-# Times outside this span share its first or last part, so wrong clocks make only so many.
-CALENDAR = (datetime(2000, 1, 1), datetime(2050, 1, 1))
-
 _PART = "part"
 _WHOLE = "all"
 
@@ -53,21 +46,6 @@ _SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _SMALL_PAGES = {"parquet.page.row.count.limit": 250}
 
 
-def _in_calendar(instant: str) -> Column:
-    first, last = map(instant_literal, CALENDAR)
-    return F.greatest(first, F.least(last, instant))
-
-
-def by_day(instant: str) -> Column:
-    """Divide a table by the UTC date of a timestamp column."""
-    return utc_date(_in_calendar(instant)).cast("string")
-
-
-def by_hour(instant: str) -> Column:
-    """Divide a table by the UTC hour of a timestamp column, where a day is too much to read."""
-    return F.format_string("%sT%02d", by_day(instant), utc_hour(_in_calendar(instant)))
-
-
 def _lacking_in(stored: DataFrame, rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     """Those of the ``size`` rows whose key is not stored.
 

@@ -8,8 +8,9 @@ from playcounts.operators.counting import CHART_SIZE, count_plays, merge_partial
 from playcounts.operators.decoding import message_plays
 from playcounts.operators.ranking import top_rows, with_rank_and_share
 from playcounts.sources.topics import Topic
+from playcounts.storage.divisions import by_day, by_hour
 from playcounts.storage.scratch import cached, materialize_and_sum
-from playcounts.storage.tables import Table, by_day, by_hour
+from playcounts.storage.tables import Table
 from playcounts.streaming.base import StreamJob
 
 

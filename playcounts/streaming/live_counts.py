@@ -10,8 +10,9 @@ from playcounts.operators.decoding import message_plays
 from playcounts.operators.time_ranges import TimeRanges
 from playcounts.schemas import COUNT_SCHEMA, PLAY_FIELDS
 from playcounts.sources.topics import Topic
+from playcounts.storage.divisions import Division, by_day
 from playcounts.storage.scratch import cached
-from playcounts.storage.tables import Division, Table, by_day
+from playcounts.storage.tables import Table
 from playcounts.streaming.base import StreamJob
 from playcounts.streaming.final_counts import LATENESS_ALLOWANCE
 

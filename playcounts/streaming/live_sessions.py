@@ -1,7 +1,5 @@
 """Listening sessions that late plays can still extend or join."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +7,9 @@ from playcounts.operators.decoding import message_plays
 from playcounts.operators.time_ranges import TimeRanges
 from playcounts.operators.timeline import SESSION_GAP, join_sessions, session_pieces
 from playcounts.sources.topics import Topic
+from playcounts.storage.divisions import by_day, day_of
 from playcounts.storage.scratch import cached
-from playcounts.storage.tables import CALENDAR, Table, by_day
+from playcounts.storage.tables import Table
 from playcounts.streaming.base import StreamJob
 
 _SESSION = ("user_id", "session_start", "session_end", "plays")
@@ -58,14 +57,7 @@ class SessionStream(StreamJob):
 
 def _is_reached(part: str, reach: TimeRanges) -> bool:
     began, ended = part.split("_")
-    return any(began <= _day_of(last) and _day_of(first) <= ended for first, last in reach.ranges)
-
-
-def _day_of(micros: int) -> str:
-    """The day under which ``by_day`` files an instant."""
-    epoch = datetime(1970, 1, 1)
-    earliest, latest = (bound - epoch for bound in CALENDAR)
-    return f"{epoch + min(max(timedelta(microseconds=micros), earliest), latest):%F}"
+    return any(began <= day_of(last) and day_of(first) <= ended for first, last in reach.ranges)
 
 
 def _net(changes: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from playcounts.plans import learning
 from playcounts.plans.learning import CUTOFF
 from playcounts.schemas import GENRES
 from playcounts.sources.datasets import read_records
-from playcounts.storage.tables import Table
 from tests.support import frame, record, records_of, rows_of
 
 
@@ -144,7 +143,7 @@ def test_fewer_tracks_are_suggested_only_if_fewer_are_left(spark, as_if_large):
 
 def test_segments_explain_most_of_the_differences_in_taste(spark, data_dir, tmp_path):
     plays = Counter(rows_of(read_records(spark, data_dir), "user_id", "genre"))
-    found = rows_of(learning.listener_taste_segments(spark, data_dir, str(tmp_path)))
+    found = rows_of(learning.listener_taste_segments(spark, data_dir, f"{tmp_path}/summary"))
     users, totals, segment, distance = map(np.array, zip(*found))
     counts = np.array([[plays[user, genre] for genre in GENRES] for user in users])
     mixes = counts / totals[:, None]
@@ -153,7 +152,7 @@ def test_segments_explain_most_of_the_differences_in_taste(spark, data_dir, tmp_
     assert list(totals) == list(counts.sum(axis=1))
     assert distance == pytest.approx(np.linalg.norm(mixes - centres[segment], axis=1))
     assert (distance**2).sum() <= 0.4 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
-    sizes = rows_of(Table(spark, str(tmp_path)).read(), "segment", "listeners")
+    sizes = rows_of(spark.read.parquet(f"{tmp_path}/summary"), "segment", "listeners")
     assert dict(sizes) == Counter(segment)
 
 

@@ -8,8 +8,9 @@ from playcounts.operators.counting import merge_partials
 from playcounts.schemas import COUNT_KEY, COUNT_SCHEMA
 from playcounts.storage import scratch, tables
 from playcounts.storage.batches import BatchFolder
+from playcounts.storage.divisions import by_day, by_hour
 from playcounts.storage.files import Location
-from playcounts.storage.tables import Table, by_day, by_hour
+from playcounts.storage.tables import Table
 from tests.support import at, counts_of, rows_of
 
 TODAY, TOMORROW = at(), at(days=1)
