@@ -14,8 +14,9 @@ BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_VALUE = 16
 
-# One salt of a key gets at most one in so many of the rows of an average shuffle partition.
-_SALTS_PER_PARTITION = 4
+# One salt of a key gets at most one in so many of the rows of an average shuffle partition. Salts
+# go to partitions by a hash, so they must be this small for several in one to do no harm.
+_SALTS_PER_PARTITION = 16
 
 # Joins fixed rows with a table of values per key.
 Joiner = Callable[[DataFrame], DataFrame]

@@ -70,9 +70,15 @@ def release(*steps: DataFrame) -> None:
 def with_sums(rows: DataFrame, *terms: Column) -> tuple[DataFrame, Callable[[], list[float]]]:
     """The same rows, and a function that gives the sum of each term once they are computed."""
     observation = Observation()
-    sums = {f"sum_{place}": F.sum(term) for place, term in enumerate(terms)}
-    watched = rows.observe(observation, *(sums[name].alias(name) for name in sums))
-    return watched, lambda: [total or 0 for total in map(observation.get.get, sums)]
+    sums = [F.sum(term).alias(f"sum_{place}") for place, term in enumerate(terms)]
+
+    def totals() -> list[float]:
+        # For a step that it has dropped as empty, Spark reports a row that ``get`` cannot convert.
+        if not observation._jo.getRow().size():
+            return [0] * len(terms)
+        return [total or 0 for total in observation.get.values()]
+
+    return rows.observe(observation, *sums), totals
 
 
 def materialize_and_sum(rows: DataFrame, *terms: Column) -> tuple[DataFrame, *tuple[float, ...]]:
