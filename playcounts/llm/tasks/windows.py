@@ -4,6 +4,9 @@ A window is a ``name`` (a hash of its words) at a ``place`` (the number of its f
 block). One row carries all windows that go between one block and one bucket of names, as two runs
 of bytes. A window so costs 10 to 12 bytes in a shuffle, where a row of its own would cost about 40.
 
+That holds while a block has many more windows than there are buckets, so corpora of terabytes want
+larger blocks. With too small ones the work stays linear, at the cost of a row per window.
+
 Each block also has a row of its own, with a negative bucket. It lists the block's documents, and
 carries the windows that repeat within the block, which need no answer from a bucket.
 """
