@@ -79,8 +79,8 @@ def find_exact_duplicates(
     last). Returns one row per document: ``doc_id``, ``row_key``, ``recipe``, ``keep_id``,
     ``group_size``, ``kept``, and ``text_sha256`` of the normalised text, which is only reported.
 
-    A null text counts as empty. Of repeated rows, all count and at most one is kept. Other columns
-    are ignored, and an empty table gives an empty result.
+    A null text counts as empty, and a long one is compared whole. Of repeated rows, all count and
+    at most one is kept. Other columns are ignored, and an empty table gives an empty result.
     """
     text = normalize(text_or_empty())
     chunks = chunker.chunks(text)

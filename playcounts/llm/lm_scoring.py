@@ -85,9 +85,9 @@ def score_documents(
     in training), ``train_tokens``, and two log10 probabilities. ``score`` is that of the lattice.
     ``base_score`` is a yardstick: that of a model of whole words with add-``smoothing`` counts.
 
-    A null or empty text is the end token alone. A null ``held_out`` counts as true. Repeated rows
-    are all learned from and all scored, other columns are ignored, and an empty table gives an
-    empty result.
+    A null or empty text is the end token alone, and texts and words of any length are scored whole.
+    A null ``held_out`` counts as true. Repeated rows are all learned from and all scored, other
+    columns are ignored, and an empty table gives an empty result.
     """
     keep_arrow_batches_small(documents.sparkSession)
     corpus = documents.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")

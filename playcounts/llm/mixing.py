@@ -71,8 +71,9 @@ def plan_mix(
     are the rate rounded up or down, such that a source misses its target by at most half a
     document, or by the ``TOLERANCE``. The same rows and seed give the same plan.
 
-    Null is a source of its own. Null and empty texts have size 0 and are not taken. Repeated rows
-    are documents of their own, other columns are ignored, and an empty table gives an empty plan.
+    Null is a source of its own. Null and empty texts have size 0 and are not taken, and a long text
+    is taken whole or not at all. Ties in rounding go by ``doc_id``. Repeated rows are documents of
+    their own, other columns are ignored, and an empty table gives an empty plan.
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("expected a budget of 0 or more, and max_copies of 1 or more")

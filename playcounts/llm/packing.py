@@ -46,7 +46,8 @@ def pack_documents(
     ``offset`` in that sequence. Every id lies in exactly one piece, and sequences have no gaps. The
     same rows and seed give the same sequences, however the rows are partitioned.
 
-    A null or empty text is the end id alone. Repeated rows are all packed, and are dealt to groups
+    A null or empty text is the end id alone, and a long one fills as many sequences as it needs.
+    Pieces of equal length go by a hash. Repeated rows are all packed, and are dealt to groups
     independently. Ids may be null, other columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1:

@@ -64,8 +64,8 @@ def fit_quality_model(
 def score_quality(documents: DataFrame, model: AdditiveModel, name: str = "score") -> DataFrame:
     """Add the probability of label 1, which depends on the ``text`` alone.
 
-    A null text is scored as an empty one, equal texts get equal scores, and an empty table stays
-    empty. An earlier column of the same ``name`` is replaced.
+    A null text is scored as an empty one, a long one is measured whole, equal texts get equal
+    scores, and an empty table stays empty. An earlier column of the same ``name`` is replaced.
     """
     keep_arrow_batches_small(documents.sparkSession)
 

@@ -72,8 +72,9 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the struct ``quality``: the text's ``counts``, the ``failed`` metrics, and ``kept``.
 
-    A null text counts as empty. Each row is judged alone, so repeated rows get the same verdict and
-    an empty table stays empty. An earlier column ``quality`` is replaced.
+    A null text counts as empty, a long one is measured whole, and a value on a threshold passes.
+    Each row is judged alone, so repeated rows get the same verdict and an empty table stays empty.
+    An earlier column ``quality`` is replaced.
     """
 
     def verdict(counts: Column) -> Column:

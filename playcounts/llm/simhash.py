@@ -59,9 +59,9 @@ def find_near_duplicates(
 
     Returns one row per document: ``doc_id``, ``row_key``, ``fingerprint``, ``component_id`` (the
     group's smallest ``doc_id``; null only if all are), ``component_size``, and ``kept``, which
-    marks one row with that id. Texts without words are linked like any other. Of repeated rows, all
-    count and at most one is kept. Other columns are ignored, and an empty table gives an empty
-    result.
+    marks one row with that id. Null and empty texts have fingerprint 0 and are linked like any
+    other; in a long text every shingle votes. Of repeated rows, all count and at most one is kept.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     keep_arrow_batches_small(documents.sparkSession)
     summaries = summarize(documents, simhash(F.col("text"), shingle_words).alias("fingerprint"))

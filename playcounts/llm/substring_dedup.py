@@ -88,7 +88,8 @@ def remove_repeated_passages(
     Returns the documents with the shortened ``text``, in which each word keeps the white space
     after it; ``removed_spans``, as word numbers from 0 with the end left out; and ``n_removed``.
     Earlier columns of these names are replaced. Null texts and texts shorter than the window stay
-    as they are. Repeated rows repeat each other, ids may be null, and an empty table stays empty.
+    as they are, and long ones are searched whole. Repeated rows repeat each other, ids may be null,
+    and an empty table stays empty.
     """
     if window < 1 or doublings < 0:
         raise ValueError("expected a window of 1 or more words, and 0 or more doublings")
