@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of data sets.
 All but the last return whole documents, so a stage can be run, stored and inspected on its own.
+
+Every stage takes texts of any length whole, accepts null ids, and gives no rows for no rows. Other
+columns, whatever their names, pass unchanged through all stages but the last.
 """
 
 from argparse import ArgumentParser
@@ -22,28 +25,44 @@ from playcounts.storage.scratch import release
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the ``labels`` data set, rejects."""
+    """Drop the documents that a classifier, trained on the ``labels`` data set, rejects.
+
+    A null text is judged as an empty one, and repeated rows share their fate. A score on the
+    threshold passes, and without any labels all documents do.
+    """
     model = plans.train_quality_model(docs, plans.read_table(spark, sf_dir, "labels"))
     return keep_quality_documents(docs, model, plans.QUALITY_THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose texts differ only in white space."""
+    """Of the documents whose texts differ only in white space, keep the longest.
+
+    Ties go to the smallest id. Null and empty texts are equal, and one of a repeated row stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that close SimHash fingerprints connect."""
+    """Of each group that close SimHash fingerprints connect, keep the one with the smallest id.
+
+    Null and empty texts are in one group, and one of a repeated row stays.
+    """
     return drop_near_duplicates(docs, **plans.SIMHASH_OPTIONS)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. Repeats keep their id."""
+    """Leave out or repeat documents until each source has its share. Repeats keep their id.
+
+    Null is a source of its own, texts without words go, and repeated rows count separately.
+    """
     return mix_sources(docs, cyclic_weights(docs, plans.SOURCE_WEIGHTS), **plans.MIX_OPTIONS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its place in a training sequence."""
+    """The documents' token ids in pieces, each with its place in a training sequence.
+
+    A null or empty text gives the end id alone, and each repeat of a document is packed.
+    """
     tokenizer = plans.tokenizer_file(plans.PACKING_TOKENIZER)
     return pack_documents(docs, tokenizer, plans.SEQUENCE_LENGTH)
 
