@@ -16,6 +16,7 @@ from playcounts.plans import learning
 from playcounts.plans.learning import CUTOFF
 from playcounts.schemas import GENRES
 from playcounts.sources.datasets import read_records
+from playcounts.storage import scratch
 from tests.support import frame, record, records_of, rows_of
 
 
@@ -191,7 +192,8 @@ def test_planted_scenes_are_found_despite_a_hit_and_a_shared_account(spark, tmp_
     assert reported(members)["modularity"] > 0.6
 
 
-def test_sweeps_go_on_until_one_brings_no_gain(spark, monkeypatch):
+def test_sweeps_go_on_until_one_brings_no_gain_and_free_their_steps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
     reached, choose = [], communities._choose
 
     def noting_choice(*arguments, **options):
@@ -203,7 +205,9 @@ def test_sweeps_go_on_until_one_brings_no_gain(spark, monkeypatch):
     draw = random.Random(14)
     blurred = [(user, (user + round(draw.gauss(0, 25))) % 300) for user in [*range(300)] * 10]
     rows = [record(user=f"u{user}", track=f"t{track}") for user, track in blurred]
-    members = scenes.list_members(scenes.find_scenes(records_of(spark, rows)))
+    found = scenes.find_scenes(records_of(spark, rows))
+    assert len(list(tmp_path.iterdir())) == 3
+    members = scenes.list_members(found)
 
     *_, kept, further = after_sweeps = reached[::2]
     assert scenes.modularity(members) == pytest.approx(kept)

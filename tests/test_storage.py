@@ -162,3 +162,11 @@ def test_releasing_frees_scratch_steps_and_nothing_else(spark, tmp_path):
     files = [Location(spark, rows.inputFiles()[0]) for rows in (given, step)]
     scratch.release(given, step)
     assert [file.exists() for file in files] == [True, False]
+
+
+@pytest.mark.parametrize(("path", "is_tied"), [("./checkpoint", True), ("/mounted/share", False)])
+def test_on_a_cluster_a_relative_local_path_is_tied_to_one_machine(spark, path, is_tied):
+    place = Location(spark, path)
+    assert not place.is_tied_to_this_machine()
+    place.spark = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    assert place.is_tied_to_this_machine() == is_tied
