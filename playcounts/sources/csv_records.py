@@ -5,28 +5,51 @@ the records after it. Here files are read as splittable text. Nearly all lines a
 are passed on as they are. Only the rest, the loose lines, are shuffled to meet their neighbours.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import floor_div
-from playcounts.storage.scratch import materialize
+from playcounts.operators.lookup import Lookup
+from playcounts.storage.scratch import materialize, materialize_and_sum
 
 # A quote that is still open after so many lines was cut off. Its lines stay records of their own.
 MAX_RECORD_LINES = 10_000
 
 _LINES_PER_BLOCK = 100 * MAX_RECORD_LINES
 _SPLIT = ["file", "split"]
+_LINE = [*_SPLIT, "mark", "line"]
+
+
+@dataclass(frozen=True)
+class RecordShape:
+    """Patterns for how a record begins, and for what follows its last quoted field."""
+
+    start: str
+    end: str
+
+    def begins(self) -> Column:
+        return F.col("line").rlike(rf"\A(?:{self.start})")
+
+    def ends(self) -> Column:
+        """Whether the line could be the last of a sound record whose quote opened earlier."""
+        return F.col("line").rlike(rf'\A(?:[^"]++|"")*+"(?:{self.end})\r?\z')
+
+    def opens_quote(self) -> Column:
+        is_at_field_start = F.col("line").rlike(r'\A[^"]*,"')
+        return _has_unpaired_quote() & self.begins() & (is_at_field_start | ~self.ends())
 
 
 def read_csv_records(
-    spark: SparkSession, path: str, record_start: str, numbered: bool = False
+    spark: SparkSession, path: str, shape: RecordShape, numbered: bool = False
 ) -> DataFrame:
     """Each record as its ``file`` and its ``line``: the raw text without the final LF or CR LF.
 
-    A line that begins with the pattern ``record_start`` starts a record. If it leaves a quote open,
-    the following lines up to the one that closes it belong to it, unless another record starts
-    first. Every other line, a blank one too, is a record of its own. If ``numbered``, ``line_no``
-    counts each file's records from 1, at the price of a shuffle of all of them.
+    A record that leaves a quote open goes on to the line that closes it, unless another record
+    opens one first. Lines on the way that look like records belong to it only if it ends soundly.
+    Every other line, a blank one too, is a record of its own. If ``numbered``, ``line_no`` counts
+    each file's records from 1, at the price of a shuffle of all of them.
     """
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
@@ -36,26 +59,18 @@ def read_csv_records(
     )
     if numbered:
         lines = materialize(lines)
-    starts_record = F.col("line").rlike(rf"\A(?:{record_start})")
-    is_loose = ~starts_record | _has_unpaired_quote()
-
-    # One pass gives the loose lines, and the size of each split to number them by.
-    groups = materialize(
-        lines.groupBy(*_SPLIT, F.when(is_loose, F.struct("mark", "line")).alias("loose")).agg(
-            F.count("*").alias("lines"), F.min("mark").alias("first_mark")
-        )
-    )
-    splits = groups.groupBy(_SPLIT).agg(
-        F.sum("lines").alias("lines"), F.min("first_mark").alias("first_mark")
-    )
-    loose = (
-        groups.where(F.col("loose").isNotNull())
-        .select(*_SPLIT, "loose.*")
-        .join(splits.withColumn("before", _in_earlier_splits("lines")), _SPLIT)
-        .withColumn("place", F.col("before") + F.col("mark") - F.col("first_mark"))
-        .select(*lines.columns, "place")
-    )
-    records = lines.where(~is_loose).union(_rejoin(loose, starts_record).select(lines.columns))
+    is_loose = ~shape.begins() | _has_unpaired_quote()
+    loose = _placed(lines, is_loose)
+    runs, with_gaps = materialize_and_sum(_runs(loose, shape), F.col("has_gaps").cast("int"))
+    if with_gaps:
+        # Some quoted text looks like whole records. In such a file all lines have to meet.
+        files = Lookup(runs.where("has_gaps").groupBy("file").count(), "file", weight="count")
+        lines = files.join(lines, how="left")
+        is_loose |= F.col("count").isNotNull()
+        loose = _placed(lines, is_loose)
+        runs = _runs(loose, shape)
+
+    records = lines.where(~is_loose).select(_LINE).union(_rejoined(loose, runs))
     records = records.withColumn("line", _without_carriage_return())
     return _numbered(records) if numbered else records.select("file", "line")
 
@@ -74,41 +89,65 @@ def _in_earlier_splits(count: str) -> Column:
     return F.sum(count).over(Window.partitionBy("file").orderBy("split")) - F.col(count)
 
 
-def _rejoin(loose: DataFrame, starts_record: Column) -> DataFrame:
-    """The loose lines, with each unbroken run from an opening to a closing quote made one record.
+def _placed(lines: DataFrame, is_loose: Column) -> DataFrame:
+    """The loose lines with their ``place`` in the file. One pass also gives the splits' sizes."""
+    groups = materialize(
+        lines.groupBy(*_SPLIT, F.when(is_loose, F.struct("mark", "line")).alias("loose")).agg(
+            F.count("*").alias("lines"), F.min("mark").alias("first_mark")
+        )
+    )
+    splits = groups.groupBy(_SPLIT).agg(
+        F.sum("lines").alias("lines"), F.min("first_mark").alias("first_mark")
+    )
+    return (
+        groups.where(F.col("loose").isNotNull())
+        .select(*_SPLIT, "loose.*")
+        .join(splits.withColumn("before", _in_earlier_splits("lines")), _SPLIT)
+        .select(*_LINE, (F.col("before") + F.col("mark") - F.col("first_mark")).alias("place"))
+    )
+
+
+def _runs(loose: DataFrame, shape: RecordShape) -> DataFrame:
+    """Each ``run`` of loose lines from the ``head`` that opens a quote to the line that closes it.
 
-    Lines meet in blocks of neighbouring places, and those at the start of a block are also seen by
-    the block before, so a file that is full of them is still spread over many tasks.
+    A run ``has_gaps`` if lines that are not loose lie in between. Lines meet in blocks of
+    neighbouring places, and those at the start of a block are also seen by the block before, so a
+    file that is full of them is still spread over many tasks.
     """
-    place = F.col("place")
-    own_block, earlier_block = (
-        floor_div(at, _LINES_PER_BLOCK) for at in (place, place - MAX_RECORD_LINES)
-    )
-    before = Window.partitionBy("file", "block").orderBy(place)
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    place, head = F.col("place"), F.col("head")
+    blocks = (floor_div(at, _LINES_PER_BLOCK) for at in (place, place - MAX_RECORD_LINES))
+    in_block = Window.partitionBy("file", "block").orderBy(place)
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     # After a line that closes a quote, none is open.
-    opened_at = F.when(_has_unpaired_quote(), F.when(starts_record, place).otherwise(-1))
-    head = F.when(starts_record, place).otherwise(F.last(opened_at, ignorenulls=True).over(before))
-    runs = (
-        loose.withColumn("block", F.explode(F.array_distinct(F.array(own_block, earlier_block))))
-        .withColumn("head", head)
-        .where((F.col("head") >= 0) & (place - F.col("head") < MAX_RECORD_LINES))
-        .where(floor_div(F.col("head"), _LINES_PER_BLOCK) == F.col("block"))
+    opened_at = F.when(shape.opens_quote(), place).when(_has_unpaired_quote(), -1)
+    still_open = F.last(opened_at, ignorenulls=True).over(before)
+    return (
+        loose.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
+        .withColumn("head", F.when(shape.opens_quote(), place).otherwise(still_open))
+        .where((head >= 0) & (place - head < MAX_RECORD_LINES))
+        .where(floor_div(head, _LINES_PER_BLOCK) == F.col("block"))
         .groupBy("file", "head")
         .agg(
             F.sort_array(F.collect_list(F.struct(place, "line"))).alias("run"),
-            F.count_if(_has_unpaired_quote()).alias("quotes"),
+            (F.max(place) - head >= F.count("*")).alias("has_gaps"),
+            F.some(shape.begins() & (place > head)).alias("holds_records"),
+            F.some(_has_unpaired_quote() & (place > head)).alias("is_closed"),
+            F.max_by(shape.ends(), place).alias("ends_soundly"),
         )
-        .where(F.col("quotes") == 2)
-        .where(F.array_max("run.place") - F.col("head") + 1 == F.size("run"))
+        .where("is_closed AND (ends_soundly OR NOT (has_gaps OR holds_records))")
+        .select("file", "head", "run", "has_gaps")
     )
-    # The first line of a run gets the whole record, and the others are marked to go.
-    whole = F.when(place == F.col("head"), F.array_join("run.line", "\n")).alias("whole")
-    members = runs.withColumn("place", F.explode("run.place")).select("file", place, "head", whole)
+
+
+def _rejoined(loose: DataFrame, runs: DataFrame) -> DataFrame:
+    """The loose lines, with the first line of each run standing for all of it."""
+    whole = F.when(F.col("place") == F.col("head"), F.array_join("run.line", "\n")).alias("whole")
+    members = runs.withColumn("place", F.explode("run.place"))
     return (
-        loose.join(members, ["file", "place"], "left")
+        loose.join(members.select("file", "place", "head", whole), ["file", "place"], "left")
         .where(F.col("head").isNull() | F.col("whole").isNotNull())
         .withColumn("line", F.coalesce("whole", "line"))
+        .select(_LINE)
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playcounts.functions.times import WINDOW_FORMAT, matches, read_as_utc
 from playcounts.operators.decoding import with_parsed
 from playcounts.schemas import COUNT_FIELDS
-from playcounts.sources.csv_records import read_csv_records
+from playcounts.sources.csv_records import RecordShape, read_csv_records
 from playcounts.storage.files import Location
 
 OK, HEADER, DAMAGED = "ok", "header", "damaged"
@@ -24,6 +24,7 @@ _TIME = r"(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
 _COUNT = r"\d{1,12}"
 _GENRE = r'(?:[^",][^,]*|"(?:[^"]++|"")*+"|)'
 _RECORD = f'(?:{_TIME}|"{_TIME}"),(?:{_TIME}|"{_TIME}"),{_GENRE},(?:{_COUNT}|"{_COUNT}")'
+_SHAPE = RecordShape(start=f'"?{_TIME}"?,|{HEADER_LINE}', end=f',(?:{_COUNT}|"{_COUNT}")')
 
 
 def _with_status(records: DataFrame, is_well_formed: Column, texts: Sequence[Column]) -> DataFrame:
@@ -71,10 +72,9 @@ def read_result_files(spark: SparkSession, path: str, numbered: bool = False) ->
     """The records of a CSV result file, or of all such files in a folder and below it.
 
     ``file`` names where a record comes from, and ``line`` is its raw text. If ``numbered``,
-    ``line_no`` counts each file's records from 1. A blank line is a damaged record. A line that
-    begins like a record or a header always starts one, so an open quote cannot swallow it.
+    ``line_no`` counts each file's records from 1. A blank line is a damaged record, and so is
+    one whose quote was cut off, which leaves the records after it as they are.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"there are no results at {path}")
-    record_start = f'"?{_TIME}"?,|{HEADER_LINE}'
-    return parse_result_lines(read_csv_records(spark, path, record_start, numbered))
+    return parse_result_lines(read_csv_records(spark, path, _SHAPE, numbered))

@@ -110,3 +110,16 @@ def test_stored_records_come_back_from_files_with_their_numbers_and_text(spark,
     read = read_result_files(spark, str(tmp_path), numbered=True)
     found = rows_of(read, "file", "line_no", "line", "status")
     assert sorted((int(Path(file).stem), *rest) for file, *rest in found) == expected
+
+
+def test_a_genre_that_imitates_records_stays_one_genre(spark, tmp_path):
+    forged = csv_line("pop", 999)
+    genres = [f"a\n{forged}\nb", f"a\n{forged}", f"\n{HEADER_LINE}\r\n{forged}\n{forged}\n"]
+    cut_off, stray_quote = csv_line("a,b", 1)[:-3], 'a stray " quote'
+    lines = [*(csv_line(genre, 1) for genre in genres), cut_off, csv_line("pop", 1), stray_quote]
+    write_results(tmp_path / "imitating.csv", lines)
+    write_results(tmp_path / "ordinary.csv", [csv_line("a\nb", 2), *lines[-3:]])
+    analysis = results.analyze_results(spark, str(tmp_path))
+    totals = dict(rows_of(analysis.ranking, "genre", "total_plays"))
+    assert totals == {"pop": 2, "a\nb": 2} | dict.fromkeys(genres, 1)
+    assert analysis.damaged_records == 4
