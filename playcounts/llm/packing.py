@@ -1,7 +1,7 @@
 """Packing tokenised documents into training sequences, by first-fit decreasing in random groups.
 
 A document is cut only where it exceeds a sequence: into full pieces and one rest. The pieces are
-dealt by a hash into groups of a set size, each of which is so a fair sample of the lengths, and
+dealt by a hash into groups of a set size, so that each is a fair sample of the lengths, and
 every group is packed on its own. Texts are tokenised once, and their ids are shuffled once.
 """
 
@@ -128,12 +128,15 @@ def _hash_and_measure(documents: DataFrame, seed: int) -> tuple[DataFrame, int]:
 
 
 def _own_lots(block: pa.RecordBatch, copies_seen: Counter) -> np.ndarray:
-    """A random number per row, from its hash and its number among the rows that equal it."""
+    """A random number per row, from its hash and its number among the rows that equal it.
+
+    A task that runs again draws the same lots, in whatever order its rows arrive.
+    """
     row_hashes = block["row_hash"].to_numpy().astype(np.uint64)
     numbers = block["copies_before"].to_numpy().astype(np.uint64)
-    for place, row_hash in enumerate(row_hashes.tolist()):
-        numbers[place] += copies_seen[row_hash]
-        copies_seen[row_hash] += 1
+    for place, origin in enumerate(zip(row_hashes.tolist(), numbers.tolist())):
+        numbers[place] += copies_seen[origin]
+        copies_seen[origin] += 1
     return combine_hashes(row_hashes, numbers)
 
 

@@ -1,4 +1,5 @@
 import math
+import struct
 import zlib
 from collections import Counter
 
@@ -115,6 +116,21 @@ def test_scores_equal_brute_force_however_little_is_broadcast(spark, steps, broa
     ]
 
 
+def test_the_scores_of_a_unigram_file_are_taken_as_log_probabilities(tmp_path):
+    def entry(piece, score, kind=1):
+        """A piece in the protocol buffer of a model file, which is made up for this test."""
+        text = piece.replace(" ", "\N{LOWER ONE EIGHTH BLOCK}").encode()
+        fields = bytes([0x0A, len(text)]) + text + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 0, kind=2) + entry(" ab", -0.5) + entry("é", -2.25))
+    vocabulary = UnigramVocabulary.from_sentencepiece(str(path))
+    chances = dict(zip(vocabulary.pieces, vocabulary.probabilities))
+    assert len(chances) == 256 + 2
+    assert math.log(chances[b" ab"] / chances["é".encode()]) == pytest.approx(1.75)
+
+
 def test_adapting_a_public_vocabulary_helps_on_held_out_prose_and_not_on_gibberish(spark):
     path = plans.tokenizer_file(plans.LATTICE_VOCABULARY)
     vocabulary = UnigramVocabulary.from_sentencepiece(path)

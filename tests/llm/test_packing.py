@@ -127,6 +127,13 @@ def test_copies_of_one_row_are_spread_alike_under_any_partitioning(spark, path):
     assert max(groups.values()) < 500
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_widely_scattered_repeats_are_all_packed(spark, path):
+    rows = numbered(["same text"] * 50) * 20
+    pieces = pack_documents(documents_of(spark, rows, partitions=7), path, group_bytes=1_000)
+    assert bag(pieces, "doc_id") == {(doc_id,): 20 for doc_id in range(50)}
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     placed = [(1, 2, [7]), (1, 0, [5, 6]), (2, 0, [1, 2, 3]), (2, 3, [4])]
     rows = [(*place, len(ids), np.array(ids, "<u4").tobytes()) for *place, ids in placed]
