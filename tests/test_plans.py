@@ -118,6 +118,11 @@ def test_path_for_large_data_gives_the_same_result(spark, awkward_dir, as_if_lar
     assert_same_table(plan(spark, awkward_dir).toArrow(), run_sql(STATEMENTS[plan], awkward_dir))
 
 
+def test_a_batch_log_without_messages_warns(spark, empty_dir, caplog):
+    counting.stream_batch_log(spark, empty_dir)
+    assert "No messages came" in caplog.text
+
+
 @pytest.mark.parametrize("plan", named_plans().values())
 def test_data_sets_without_rows(spark, empty_dir, plan):
     result = plan(spark, empty_dir).toArrow()
