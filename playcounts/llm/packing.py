@@ -22,7 +22,7 @@ from playcounts.llm.tasks.first_fit import first_fit
 from playcounts.operators.lookup import Lookup
 from playcounts.storage.scratch import release
 
-_BLOCK_BYTES = 4 * 2**20
+_BLOCK_BYTES = 2**20
 
 # A sequence's id is its group's number, followed by so many bits for its number in the group.
 _SEQUENCE_BITS = 32
@@ -67,6 +67,8 @@ def pack_documents(
             ended = np.insert(ids, bounds(counts)[1:], end_id)
             lots = _own_lots(block, copies_seen)
             yield _pieces(block["doc_id"], lots, ended, counts + 1, capacity)
+        # The worker lives on for later stages, and should not hold on to this one's buffers.
+        pa.default_memory_pool().release_unused()
 
     def pack(pieces: pa.Table) -> pa.Table:
         group = pieces["group"][0].as_py()

@@ -21,8 +21,8 @@ _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_VISIBLE = np.isin(np.arange(256), range(ord("!"), ord("~") + 1))
 
-_SPANS_REMEMBERED = 750_000
-_BYTES_REMEMBERED = 16 * 2**20
+_SPANS_REMEMBERED = 120_000
+_BYTES_REMEMBERED = 4 * 2**20
 _SPANS_PER_CALL = 256
 
 # The pattern by which byte-level tokenizers split a text.
