@@ -17,7 +17,7 @@ multipliers and documents all stay in DataFrames; only a few sums reach the appl
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcounts.llm.rows import (
@@ -36,6 +36,9 @@ from playcounts.storage.scratch import release
 # it, or within half a word.
 TOLERANCE = 1e-4
 
+# A document's tier is how often its source's target can be halved and still hold it, up to this.
+_FINEST_TIER = 10
+
 
 def _source_key() -> Column:
     """A key to join on, under which null is a source like any other."""
@@ -68,8 +71,9 @@ def plan_mix(
 
     Returns one row per document: ``doc_id``, ``row_key``, ``source``, ``size`` (its words),
     ``source_size``, ``target``, ``rate``, ``copies`` and ``taken`` (words, repeats counted). Copies
-    are the rate rounded up or down, such that a source misses its target by at most half a
-    document, or by the ``TOLERANCE``. The same rows and seed give the same plan.
+    are the rate rounded up or down, long documents first, so that shorter ones make up the error.
+    A source misses its target by at most half a document, mostly one of its shortest, or by the
+    ``TOLERANCE``. The same rows and seed give the same plan.
 
     Null is a source of its own. Null and empty texts have size 0 and are not taken, and a long text
     is taken whole or not at all. Ties in rounding go by ``doc_id``. Repeated rows are documents of
@@ -190,20 +194,74 @@ def _solve_dual(
 
 
 def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
-    """Add ``copies``, by Pareto sampling (Rosén, 1997) of the rates' fractions.
+    """Add ``copies``, by Pareto sampling (Rosén, 1997) of the rates' fractions, in tiers of size.
 
-    Documents queue by their random odds over the odds of their fraction, and are rounded up until
-    the source's target is reached. That hits the target, where independent draws would scatter.
+    A tier's documents queue by their random odds over the odds of their fraction, and are rounded
+    up until its quota is reached. That hits the target, where independent draws would scatter.
     """
     fraction = F.col("rate") - F.floor("rate")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key"), 12) + 0.5) / 2**52
-    turn = F.try_divide(draw * (1 - fraction), fraction * (1 - draw))
-    queued = with_sum_before(
-        rated.withColumns({"turn": turn, "seniority": seniority()}),
-        F.when(fraction > 0, F.col("size")).otherwise(0),
-        per="source_key",
-        order=["turn", "seniority"],
+    halvings = F.floor(F.log2(F.try_divide("target", "size")))
+    tier = F.greatest(F.least(halvings, F.lit(_FINEST_TIER)), F.lit(0))
+    tiered = rated.withColumns(
+        {
+            "fraction": fraction,
+            "spare": F.when(fraction > 0, F.col("size")).otherwise(0),
+            "tier": tier,
+            "queue": F.concat_ws(" ", tier, "source_key"),
+            "turn": F.try_divide(draw * (1 - fraction), fraction * (1 - draw)),
+            "seniority": seniority(),
+        }
+    )
+    queued = save(with_sum_before(tiered, F.col("spare"), per="queue", order=["turn", "seniority"]))
+    quotas = Lookup(_quotas(queued), "queue", weight="documents")
+    halfway = F.col("sum_before") + F.col("size") / 2
+    rounded_up = (F.col("fraction") > 0) & (halfway <= F.col("quota"))
+    return quotas.join(queued).withColumn("copies", F.floor("rate") + rounded_up.cast("long"))
+
+
+def _quotas(queued: DataFrame) -> DataFrame:
+    """Each ``queue``, its number of ``documents``, and the ``quota`` of words that it rounds up.
+
+    A source's tiers are settled from the longest documents down, and each hands its rounding error
+    on. A queue is cut where the finer tiers can still make up the rest, and of those places where
+    that rest is closest to what their rates ask for. The finest tier takes all that is left.
+
+    Only cuts up to the target are gathered, of which tier t has at most 2 ** (t + 1).
+    """
+    is_cut = (F.col("tier") < _FINEST_TIER) & (F.col("sum_before") < F.col("target"))
+    missing = (F.col("target") - F.col("sure_words")).alias("missing")
+    tiers = queued.groupBy("source_key", missing, "tier", "queue").agg(
+        F.count("*").alias("documents"),
+        F.sum("spare").alias("spare"),
+        _exact_sum(F.col("fraction") * F.col("size")).alias("expected"),
+        F.collect_set(F.when(is_cut, F.col("sum_before") + F.col("spare"))).alias("cuts"),
+    )
+    finer = Window.partitionBy("source_key").orderBy("tier").rowsBetween(1, _FINEST_TIER)
+    below = [
+        F.zeroifnull(F.sum(name).over(finer)).alias(f"finer_{name}")
+        for name in ("spare", "expected")
+    ]
+    described = F.struct("tier", "queue", "documents", "cuts", *below).alias("described")
+
+    def settle(quotas: Column, tier: Column) -> Column:
+        left = F.aggregate(quotas, F.col("missing"), lambda rest, quota: rest - quota)
+
+        def standing(cut: Column) -> Column:
+            rest = left - cut
+            miss = F.greatest(-rest, rest - tier["finer_spare"], F.lit(0.0))
+            drift = F.abs(rest - tier["finer_expected"])
+            return F.struct(miss.alias("miss"), drift.alias("drift"), cut.alias("cut"))
+
+        best = F.array_min(F.transform(F.array_append(tier["cuts"], 0), standing))["cut"]
+        return F.array_append(quotas, F.when(tier["tier"] < _FINEST_TIER, best).otherwise(left))
+
+    quotas = F.aggregate("tiers", F.array().cast("array<double>"), settle)
+    settled = F.zip_with("tiers", quotas, lambda tier, quota: tier.withField("quota", quota))
+    return (
+        tiers.select("source_key", "missing", described)
+        .groupBy("source_key", "missing")
+        .agg(F.sort_array(F.collect_list("described")).alias("tiers"))
+        .select(F.inline(settled))
+        .select("queue", "documents", "quota")
     )
-    halfway = F.col("sure_words") + F.col("sum_before") + F.col("size") / 2
-    rounded_up = (fraction > 0) & (halfway <= F.col("target"))
-    return queued.withColumn("copies", F.floor("rate") + rounded_up.cast("long"))

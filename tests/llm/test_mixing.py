@@ -82,6 +82,19 @@ def test_the_mix_repeats_whole_rows_as_planned_under_any_partitioning(spark):
     assert taken[2_000_000, 60] == 4
 
 
+@pytest.mark.parametrize("budget", [0.6, 1.4])
+def test_short_documents_make_up_for_the_rounding_of_long_ones(spark, budget):
+    draw = random.Random(7)
+    names = [f"source {number}" for number in range(12)]
+    sizes = [(name, draw.randint(1_500, 2_500)) for name in names for _ in range(4)]
+    sizes += [(name, draw.randint(20, 40)) for name in names for _ in range(100)]
+    rows = [(doc_id, "w " * size, name) for doc_id, (name, size) in enumerate(sizes)]
+    plan = plan_mix(documents_of(spark, rows), weights_of(spark, dict.fromkeys(names, 1.0)), budget)
+    for group in by_source(plan).values():
+        assert abs(sum(row["taken"] for row in group) - group[0]["target"]) <= 20
+        assert all(abs(row["copies"] - row["rate"]) < 1 for row in group)
+
+
 def test_entropy_per_word_gives_all_lengths_one_rate(spark):
     rows = [(size, "w " * size, "web") for size in range(1, 200)]
     plan = plan_mix(documents_of(spark, rows), weights_of(spark, {"web": 1.0}), 0.4, per_word=True)
