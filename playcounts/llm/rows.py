@@ -18,6 +18,8 @@ _WHILE_SAVING = {
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_COPIES_PER_BUNDLE = 32
+
 
 def keep_arrow_batches_small(spark: SparkSession) -> None:
     """Have Spark hand texts to Python in batches of 4 MB, unless the session sets a size itself.
@@ -72,13 +74,34 @@ def seniority() -> Column:
 
 
 def take_copies(documents: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
-    """Each document, unchanged, as often as the ``copies`` of its ``row_key`` add up to."""
-    wanted = decisions.where(copies > 0).groupBy("row_key").agg(F.sum(copies).alias("copies"))
+    """Each document, unchanged, as often as the ``copies`` of its ``row_key`` add up to.
+
+    Repeated rows are shuffled as one. If many copies of it are wanted, several tasks make them.
+    """
+    is_hot = F.col("copies") > _COPIES_PER_BUNDLE
+    wanted, any_hot = save_and_sum(
+        decisions.where(copies > 0).groupBy("row_key").agg(F.sum(copies).alias("copies")),
+        is_hot.cast("int"),
+    )
     keyed = documents.select(row_key(documents), F.struct("*").alias("row"))
-    chosen = keyed.dropDuplicates(["row_key"]).join(wanted, "row_key")
+    # This leaves the rows sorted by their key, so a merge join needs no further shuffle or memory.
+    different = keyed.dropDuplicates(["row_key"]).hint("merge")
+    chosen = different.join(wanted.where(~is_hot), "row_key")
+    if any_hot:
+        chosen = chosen.unionByName(_in_bundles(different.join(wanted.where(is_hot), "row_key")))
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _in_bundles(rows: DataFrame) -> DataFrame:
+    """Cut each row's number of ``copies`` into bundles, and deal those over the tasks."""
+    still_wanted = F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_BUNDLE))
+    return (
+        rows.withColumn("copies", F.explode(still_wanted))
+        .repartition(shuffle_width(rows.sparkSession), "row_key", "copies")
+        .withColumn("copies", F.least("copies", F.lit(_COPIES_PER_BUNDLE)))
+    )
+
+
 def text_bytes(documents: DataFrame) -> int:
     """The size of all texts, from which jobs work out how many groups to deal them into."""
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -3,8 +3,9 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from playcounts.llm.rows import join_salted, with_sum_before
+from playcounts.llm.rows import join_salted, row_key, take_copies, with_sum_before
 from playcounts.session import temporary_settings
+from tests.llm.corpora import documents_of, with_clashing_columns
 from tests.support import bag, frame, rows_of
 
 UNAIDED = {
@@ -30,6 +31,17 @@ def test_a_salted_join_spreads_a_hot_key(spark):
         assert largest_partition(joined) < 1_000
 
 
+def test_the_copies_of_a_much_repeated_row_are_all_made_and_spread(spark):
+    repeats = {1: 2_001, 2: 17, 3: 16, None: 32, 5: 1}
+    rows = [(doc_id, "text", "web") for doc_id, times in repeats.items() for _ in range(times)]
+    documents = with_clashing_columns(documents_of(spark, rows))
+    with temporary_settings(spark, UNAIDED):
+        doubled = take_copies(documents, documents.select(row_key(documents)), F.lit(2))
+        assert doubled.dtypes == documents.dtypes
+        assert bag(doubled, "doc_id", "text", "source") == Counter(rows * 2)
+        assert largest_partition(doubled) < 1_000
+
+
 def test_running_sums_of_a_hot_group_are_exact_and_spread(spark):
     with temporary_settings(spark, UNAIDED):
         summed = with_sum_before(hot_rows(spark), F.col("row_id"), per="key", order=["row_id"])
