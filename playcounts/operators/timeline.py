@@ -113,13 +113,13 @@ def with_next_start(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return per_listener(records, whole, in_slots)
 
 
-def number_runs(spans: DataFrame, per: str, start: str, end: str, gap: int) -> DataFrame:
+def number_runs(spans: DataFrame, per: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
     """Add ``run_no``, from 1: a key's spans share it if no pause over ``gap`` seconds parts them.
 
     Spans may overlap. One task takes all spans of a key, so those of a hot key must be summaries,
     of which there is a bounded number per slot of time.
     """
-    in_time = Window.partitionBy(per).orderBy(start, end)
+    in_time = Window.partitionBy(*per).orderBy(start, end)
     reached = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.when(_within(reached, F.col(start), gap), 0).otherwise(1)
     return (
@@ -130,8 +130,11 @@ def number_runs(spans: DataFrame, per: str, start: str, end: str, gap: int) -> D
 
 
 def session_slot(gap: int) -> Column:
-    """A play's ``slot``, short enough that a listener's plays in it belong to one session."""
-    return period_number("played_at", min(gap, SLOT)).alias("slot")
+    """A play's ``slot``: the longest in which a listener's plays surely belong to one session.
+
+    With the default gap, even a listener who never pauses has only 48 a day.
+    """
+    return period_number("played_at", gap).alias("slot")
 
 
 def session_extent() -> list[Column]:
@@ -152,7 +155,7 @@ def session_pieces(plays: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def join_sessions(pieces: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Put pieces of sessions, or sessions and new pieces, together into whole sessions."""
     return (
-        number_runs(pieces, "user_id", "session_start", "session_end", gap)
+        number_runs(pieces, ["user_id"], "session_start", "session_end", gap)
         .groupBy("user_id", "run_no")
         .agg(
             F.min("session_start").alias("session_start"),

@@ -74,27 +74,40 @@ def daily_chart(counts: DataFrame) -> DataFrame:
 
 
 def lead_runs(counts: DataFrame) -> DataFrame:
-    """The stretches of consecutive minutes that one genre led. Ties go by name, null first."""
+    """The stretches of consecutive minutes that one genre led. Ties go by name, null first.
+
+    Stretches are found day by day, so a genre that always leads is spread over the tasks. Only
+    those that touch midnight, two a day at most, then meet per genre.
+    """
     standing = F.struct((-F.col("count")).alias("deficit"), "genre")
     leaders = (
         counts_per_period(counts, MINUTE)
         .groupBy("window_start")
         .agg(F.min(standing).alias("leader"))
         .select(
-            "window_start",
-            plus_seconds("window_start", MINUTE).alias("window_end"),
+            F.col("window_start").alias("run_start"),
+            plus_seconds("window_start", MINUTE).alias("run_end"),
             "leader.genre",
-            (-F.col("leader.deficit")).alias("count"),
+            F.lit(1).alias("minutes"),
+            (-F.col("leader.deficit")).alias("plays"),
         )
     )
+    day = period_start("run_start", DAY)
+    is_whole = (day < F.col("run_start")) & (period_start("run_end", DAY) == day)
+    return _join_runs(_join_runs(leaders, day), F.when(is_whole, day))
+
+
+def _join_runs(runs: DataFrame, scope: Column) -> DataFrame:
+    """Join the runs of one genre and ``scope`` that follow each other without a pause."""
+    per = ["genre", "scope"]
     return (
-        number_runs(leaders, "genre", "window_start", "window_end", gap=0)
-        .groupBy("genre", "run_no")
+        number_runs(runs.withColumn("scope", scope), per, "run_start", "run_end", gap=0)
+        .groupBy(*per, "run_no")
         .agg(
-            F.min("window_start").alias("run_start"),
-            F.max("window_end").alias("run_end"),
-            F.count("*").alias("minutes"),
-            F.sum("count").alias("plays"),
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.sum("minutes").alias("minutes"),
+            F.sum("plays").alias("plays"),
         )
         .select("run_start", "run_end", "genre", "minutes", "plays")
     )

@@ -113,13 +113,13 @@ def sessions(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
             F.array_size(F.collect_set(of)).cast("bigint").alias(name)
             for name, of in variety.items()
         )
-        numbered = number_runs(plays, "user_id", "played_at", "played_at", gap)
+        numbered = number_runs(plays, ["user_id"], "played_at", "played_at", gap)
         return numbered.groupBy(session).agg(*session_extent(), *sizes)
 
     def in_slots(plays: DataFrame) -> DataFrame:
         sizes = (F.count_distinct(of).alias(name) for name, of in variety.items())
         pieces = session_pieces(plays, gap)
-        runs = number_runs(pieces, "user_id", "session_start", "session_end", gap)
+        runs = number_runs(pieces, ["user_id"], "session_start", "session_end", gap)
         slots = runs.select(F.concat_ws(" ", "slot", "user_id").alias("piece"), "run_no", "plays")
         marked = plays.withColumn("piece", F.concat_ws(" ", session_slot(gap), "user_id"))
         numbered = Lookup(slots, "piece", weight="plays").join(marked)
