@@ -37,22 +37,20 @@ def list_members(scenes: Scenes) -> DataFrame:
     same scene. ``scene_listeners`` and ``scene_tracks`` give the scene's size, and ``cohesion`` the
     part of its members' ties that stay inside it.
     """
-    placed = scenes.listeners.join(scenes.ties, columns={"community": "listener_scene"})
-    placed = scenes.tracks.join(placed, columns={"community": "track_scene"})
-    ends = [
-        F.struct(
-            F.col(f"{kind}_scene").alias("scene_id"),
+    listeners, tracks = (
+        side.table.select(
+            F.col("community").alias("scene_id"),
             F.lit(kind).alias("member_type"),
             F.col(key).alias("member_id"),
+            F.col("degree").alias("ties"),
+            F.col("inside").alias("ties_in_scene"),
+        )
+        for side, kind, key in (
+            (scenes.listeners, "listener", "user_id"),
+            (scenes.tracks, "track", "track_id"),
         )
-        for kind, key in (("listener", "user_id"), ("track", "track_id"))
-    ]
-    is_inside = F.col("listener_scene") == F.col("track_scene")
-    members = materialize(
-        placed.select(F.inline(F.array(*ends)), is_inside.alias("is_inside"))
-        .groupBy("scene_id", "member_type", "member_id")
-        .agg(F.count("*").alias("ties"), F.count_if("is_inside").alias("ties_in_scene"))
     )
+    members = materialize(listeners.union(tracks))
     summaries = members.groupBy("scene_id").agg(
         F.count("*").alias("members"),
         F.count_if(F.col("member_type") == "listener").alias("scene_listeners"),

@@ -1,22 +1,55 @@
-"""Communities in a two-sided graph, such as that of listeners and the tracks they play."""
+"""Communities in a two-sided graph, such as that of listeners and the tracks they play.
 
+Larger graphs need more sweeps, in most of which few nodes move. The edges are therefore shuffled
+only once per side, into blocks of bounded size that stay on the executors. A sweep shuffles the
+sizes of the communities and the labels that have changed, as one array per pair of blocks.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import count
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.operators.lookup import Joiner, Lookup
-from playcounts.storage.scratch import materialize, release, with_sums
+from playcounts.operators import votes
+from playcounts.operators.lookup import Lookup
+
+# The tasks take their code with them, so executors do not need this package.
+cloudpickle.register_pickle_by_value(votes)
 
 # A community with fewer nodes than this on a side is a fragment, which nodes leave if they can.
 MIN_MEMBERS = 4
 
+# Blocks hold up to about so many edges. A node with over a third as many is a hub, whose edges are
+# dealt out over several blocks.
+EDGES_PER_BLOCK = 3_000_000
+
+# Fewer edges than this are not worth a task of their own.
+_EDGES_PER_CORE = 250_000
+
+# After so many sweeps all labels are sent anew, which ends the chain of updates that tasks carry.
+_MAX_UPDATES = 32
+
 # Less than this is no gain in modularity, but rounding or the way ties are settled.
 _NO_GAIN = 1e-8
 
 
+class _Labels(NamedTuple):
+    """The communities of one side: block by block, and for the few hubs."""
+
+    blocks: RDD
+    hubs: votes.Table
+
+
 def propagate_labels(edges: DataFrame, left: str, right: str) -> tuple[Lookup, Lookup]:
-    """The ``community`` and ``degree`` of each node of the left side, and of the right side.
+    """Each node's ``community``, ``degree`` and edges ``inside`` it, for the left and right side.
 
     ``edges`` has one row for each different pair of the columns ``left`` and ``right``, and should
     be materialized. Every right node starts as a community. The sides then take turns, and each
@@ -29,56 +62,157 @@ def propagate_labels(edges: DataFrame, left: str, right: str) -> tuple[Lookup, L
 
     Once that size is reached, sweeps go on until one brings no gain. That one is not kept.
     """
-    nodes = {side: Lookup(_singletons(edges, side), side, "degree") for side in (left, right)}
-    for side, lookup in nodes.items():
-        edges = lookup.join(edges, columns={"degree": f"{side}_degree"})
-    edges = materialize(edges)
-
-    with nodes[left].pin(edges) as from_left, nodes[right].pin(edges) as from_right:
-        left_labels, modularity = _choose(left, nodes[right], from_right, min_members=1)
+    edges = edges.select(left, right).dropna()
+    total, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    width = max(math.ceil(total / EDGES_PER_BLOCK), min(total // _EDGES_PER_CORE, cores), 1)
+    lefts, rights = _Side(edges, left, total, width), _Side(edges, right, total, width)
+    try:
+        lefts.lay_out(rights)
+        left_labels, modularity = _choose(lefts, rights, rights.lay_out(lefts), min_members=1)
         kept = [left_labels]
         for sweep in count(1):
             min_members = min(sweep, MIN_MEMBERS)
-            right_labels, _ = _choose(right, kept[0], from_left, min_members)
-            left_labels, reached = _choose(left, right_labels, from_right, min_members)
+            right_labels, _ = _choose(rights, lefts, kept[0], min_members)
+            left_labels, reached = _choose(lefts, rights, right_labels, min_members)
             if sweep > MIN_MEMBERS and reached < modularity + _NO_GAIN:
                 break
             for labels in kept:
-                labels.release()
+                labels.blocks.unpersist()
             kept, modularity = [left_labels, right_labels], reached
-    for labels in (left_labels, right_labels, *nodes.values()):
-        labels.release()
-    release(edges)
-    return kept[0], kept[1]
+        return lefts.table(kept[0], rights, kept[1]), rights.table(kept[1], lefts, kept[0])
+    finally:
+        lefts.release()
+        rights.release()
+
+
+class _Side:
+    """The nodes of one side in blocks, with their edges and what they last heard of the others."""
+
+    def __init__(self, edges: DataFrame, name: str, total: int, width: int):
+        self._edges, self.name, self.total, self.width = edges, name, total, width
+        self._persisted: list[RDD] = []
+        self._last: list[RDD] = []
+        self._stale: list[RDD] = []
+        self._updates = 0
+
+        limit, own_community = math.ceil(EDGES_PER_BLOCK / 3), F.xxhash64(name)
+        degrees = edges.groupBy(name).agg(F.count("*").alias("degree"), own_community.alias("own"))
+        hubs = degrees.where(F.col("degree") > limit).collect() if total > limit else []
+        self._hub_ids = [hub[name] for hub in hubs]
+        self._hub_communities = np.array([hub.own for hub in hubs], np.int64)
+        self.hub_degrees = np.array([hub.degree for hub in hubs], np.int64)
+        salts = math.ceil(self.hub_degrees.max(initial=1) / limit)
+        salt = F.pmod(F.xxhash64(*edges.columns), F.lit(salts))
+        salt = F.when(F.col(name).isin(self._hub_ids), salt).otherwise(0)
+        self.block = F.pmod(F.hash(name).cast("bigint") + salt, F.lit(width)).cast("int")
+
+    def lay_out(self, others: "_Side") -> _Labels:
+        """Shuffle the edges into this side's blocks. Gives each node a community of its own."""
+        hub_ids, width = self._hub_ids, self.width
 
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if filled := [batch for batch in batches if batch.num_rows]:
+                edges = pa.Table.from_batches(filled)
+                packed = pickle.dumps(votes.lay_out(edges, hub_ids, width))
+                yield pa.record_batch([filled[0]["block"][:1], [packed]], ["block", "parts"])
 
-def _singletons(edges: DataFrame, side: str) -> DataFrame:
-    own_community = F.xxhash64(side).alias("community")
-    return edges.groupBy(side).agg(own_community, F.count("*").alias("degree"))
+        self._layout = (
+            self._edges.select(
+                F.col(self.name).alias("node"),
+                F.col(others.name).alias("other"),
+                self.block.alias("block"),
+                others.block.alias("other_block"),
+            )
+            .repartitionById(width, "block")
+            .withColumn("community", F.xxhash64("node"))
+            .mapInArrow(pack, "block INT, parts BINARY")
+            .rdd.flatMapValues(lambda packed: pickle.loads(packed).items())
+            .partitionBy(width)
+        )
+        self.links = self.persist(_only(self._layout, "links"))
+        self.routes = self.persist(_only(self._layout, "routes"))
+        nodes = _only(self._layout, "nodes")
+        # A hub counts as a member in just one of its blocks.
+        places = nodes.flatMapValues(lambda part: part[1]["hub"][part[1]["hub"] >= 0].tolist())
+        homes = {hub: block for block, hub in places.collect()} if hub_ids else {}
+        self.hub_homes = np.array([homes[hub] for hub in sorted(homes)], np.int64)
+        return _Labels(nodes, {"community": self._hub_communities, "home": self.hub_homes})
 
+    def hear(self, others: "_Side", labels: _Labels) -> RDD:
+        """The community of each block's neighbours, with its size on their side."""
+        width, nodes = self.width, labels.blocks
+        given = {"hubs": labels.hubs, "width": width}
+        shares = _per_block(votes.tally, nodes, **given).partitionBy(width)
+        sizes = _per_block(votes.add_up, shares, enough_members=MIN_MEMBERS).partitionBy(width)
+        described = self.persist(_in_place(votes.describe, nodes, sizes, **given))
 
-def _choose(side: str, others: Lookup, join: Joiner, min_members: int) -> tuple[Lookup, float]:
+        told, heard = [], []
+        if self._updates % _MAX_UPDATES:
+            told, heard = [self._last[0].mapValues(lambda part: ("told", part[1]))], self._last[1:]
+        news = _per_block(votes.tell, others.routes, described, *told).partitionBy(width)
+        updated = self.persist(_in_place(votes.listen, *heard, news))
+        self._stale, self._last = self._last, [described, updated]
+        self._updates += 1
+        return updated
+
+    def table(self, labels: _Labels, others: "_Side", other_labels: _Labels) -> Lookup:
+        """One row per node, written down."""
+        parts = _only(self._layout, "ids"), self.links, labels.blocks
+        rows = _per_block(votes.report, *parts, self.hear(others, other_labels), hubs=labels.hubs)
+        schema = self._edges.select(self.name).schema
+        schema = schema.add("community", "long").add("degree", "long").add("inside", "long")
+        nodes = (
+            self._edges.sparkSession.createDataFrame(rows, schema, verifySchema=False)
+            .groupBy(self.name, "community")
+            .agg(F.sum("degree").alias("degree"), F.sum("inside").alias("inside"))
+        )
+        return Lookup(nodes, self.name, "degree")
+
+    def persist(self, blocks: RDD) -> RDD:
+        """Keep the blocks on the executors until ``release``. Lost ones are computed again."""
+        self._persisted.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        return blocks
+
+    def forget(self) -> None:
+        """Free what the last result of ``hear`` replaces, once that has been computed."""
+        while self._stale:
+            self._stale.pop().unpersist()
+
+    def release(self) -> None:
+        """Free everything that this side keeps on the executors."""
+        for blocks in self._persisted:
+            if blocks.is_cached:
+                blocks.unpersist()
+
+
+def _choose(side: _Side, others: _Side, labels: _Labels, min_members: int) -> tuple[_Labels, float]:
     """The best community for each node of one side, given the other side's, and the modularity."""
-    sizes = others.table.groupBy("community").agg(
-        F.sum("degree").alias("volume"), F.count("*").alias("members")
-    )
-    votes = (
-        join(others.table.drop("degree"))
-        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
-        .count()
-    )
-    by_chance = F.col("volume") / max(others.total_weight, 1)
-    pull = F.col("count") / F.col("degree") - by_chance
-    # More than any two pulls differ by, so a fragment wins only against other fragments.
-    handicap = F.when(F.col("members") < min_members, 2).otherwise(0)
-    # Too small to outweigh a real difference, this settles ties the same way in every run.
-    nudge = F.xxhash64("community") / 2.0**63 * 1e-9
-    merit = pull - handicap + nudge
-    best = F.max_by("community", merit).alias("community"), F.max_by(pull, merit).alias("pull")
-    weighed = others.join_summary(votes, sizes, "community", weight="volume")
-    chosen, pulls = with_sums(
-        weighed.groupBy(side).agg(*best, F.max("degree").alias("degree")),
-        F.col("pull") * F.col("degree"),
-    )
-    labels = Lookup(chosen.drop("pull"), side, "degree")
-    return labels, pulls()[0] / max(labels.total_weight, 1)
+    rule = {"total": max(side.total, 1), "min_members": min_members}
+    chosen = side.persist(_in_place(votes.choose, side.links, side.hear(others, labels), **rule))
+    gain = _only(chosen, "gain").values().values().sum()
+    side.forget()
+    of_hubs = np.empty(0, np.int64)
+    if len(side.hub_degrees):
+        best = partial(votes.winning_votes, degree=side.hub_degrees, **rule)
+        ballots = _per_block(votes.deal_votes, chosen, width=side.width).partitionBy(side.width)
+        leaders = _per_block(lambda _, parts: [best(list(parts.values()))], ballots)
+        winners = leaders.reduce(lambda one, other: best([one, other]))
+        of_hubs, gain = winners["community"], gain + float(winners["gain"].sum())
+    return _Labels(chosen, {"community": of_hubs, "home": side.hub_homes}), gain / rule["total"]
+
+
+def _only(blocks: RDD, name: str) -> RDD:
+    return blocks.filter(lambda record: record[1][0] == name)
+
+
+def _per_block(step: Callable, *sources: RDD, stays: bool = False, **options: object) -> RDD:
+    """Apply the step to the parts of each block. Sources are partitioned alike, so none moves."""
+
+    def apply(block: int, records: votes.Records) -> Iterator:
+        if parts := dict(part for _, part in records):
+            yield from step(block, parts, **options)
+
+    return reduce(RDD.union, sources).mapPartitionsWithIndex(apply, preservesPartitioning=stays)
+
+
+_in_place = partial(_per_block, stays=True)

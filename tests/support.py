@@ -79,8 +79,8 @@ def bag(result, *columns):
 
 
 @contextmanager
-def measuring(spark):
-    """Gives a counter that afterwards holds the rows ``read`` and ``written`` in the block."""
+def noting_stages(spark):
+    """Gives a list that afterwards holds the figures of each stage that ran in the block."""
     context = spark.sparkContext._jsc.sc()
 
     def stages():
@@ -88,11 +88,26 @@ def measuring(spark):
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
 
-    earlier, rows = stages(), Counter()
+    earlier, noted = stages(), []
     newest = earlier.next().stageId() if earlier.hasNext() else -1
-    yield rows
+    yield noted
     later = stages()
     while later.hasNext() and (stage := later.next()).stageId() > newest:
+        noted.append(stage)
+
+
+def rows_moved(stages):
+    """How many rows the stages shuffled or wrote."""
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
+@contextmanager
+def measuring(spark):
+    """Gives a counter that afterwards holds the rows ``read`` and ``written`` in the block."""
+    rows = Counter()
+    with noting_stages(spark) as stages:
+        yield rows
+    for stage in stages:
         rows.update(read=stage.inputRecords(), written=stage.outputRecords())
 
 
