@@ -1,19 +1,24 @@
 """Suggesting tracks from what the others in a listener's scene play."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcounts.models.scenes import find_scenes
+from playcounts.models.scenes import Scenes, find_scenes
 from playcounts.operators.lookup import Lookup
 from playcounts.operators.ranking import enumerate_rows, top_rows
 from playcounts.reports.affinity import listened
 from playcounts.session import shuffle_width
-from playcounts.storage.scratch import materialize
+from playcounts.storage.scratch import materialize, release
 
 SUGGESTIONS = 10
 
+# A scene whose listeners have up to so many ties is small: its chart fits in one row.
+SMALL_SCENE_TIES = 100_000
+
+_TIES_PER_TASK = 500_000
 _PLACES_PER_ROW = 4_096
 
 
@@ -42,15 +47,86 @@ def suggest(history: DataFrame, count: int = SUGGESTIONS) -> Suggestions:
     listener with n tracks needs only the first n + ``count`` places.
     """
     scenes = find_scenes(history)
-    audiences = (
-        scenes.listeners.join(scenes.ties, columns={"community": "chart"})
-        .groupBy("chart", "track_id")
+    listeners = scenes.listeners
+    volumes = listeners.table.groupBy("community").agg(
+        F.sum("degree").alias("volume"), F.count("*").alias("members")
+    )
+    sized = materialize(listeners.join_summary(listeners.table, volumes, "community", "members"))
+    is_small = F.col("volume") <= SMALL_SCENE_TIES
+    small, large = (
+        sized.where(condition).select("user_id", "community", "degree")
+        for condition in (is_small, ~is_small)
+    )
+    suggestions = _in_small_scenes(scenes, small, count)
+    if not large.isEmpty():
+        others = _in_large_scenes(scenes, Lookup(large, "user_id", weight="degree"), count)
+        suggestions = Suggestions(*(one.union(two) for one, two in zip(suggestions, others)))
+    release(sized)
+    return suggestions
+
+
+def _share(scenes: Scenes) -> Column:
+    return F.col("degree") / (scenes.listeners.key_count + 1)
+
+
+def _in_small_scenes(scenes: Scenes, listeners: DataFrame, count: int) -> Suggestions:
+    """Take a listener's tracks off both charts in one row, so that no candidate is shuffled."""
+    cores = listeners.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(scenes.listeners.total_weight / _TIES_PER_TASK), cores)
+    repertoires = materialize(
+        scenes.ties.repartition(tasks, "user_id")
+        .join(listeners.hint("merge"), "user_id")
+        .groupBy("user_id", "community")
+        .agg(F.collect_list("track_id").alias("played"))
+    )
+
+    def chart_by(score: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct((-score).alias("deficit"), "track_id")))
+
+    ties = repertoires.select("community", F.explode("played").alias("track_id"))
+    charts = (
+        scenes.tracks.join(ties, columns={"degree": "degree"})
+        .repartition(tasks, "community")
+        .groupBy("community", "track_id", "degree")
         .count()
+        .groupBy("community")
+        .agg(chart_by(F.col("count") + _share(scenes)).alias("chart"))
+    )
+    depth = (listeners.agg(F.max("degree")).first()[0] or 0) + count
+    leaders = scenes.tracks.table.orderBy(F.desc("degree"), "track_id").limit(depth)
+    overall = leaders.agg(chart_by(_share(scenes))).scalar()
+
+    needed = F.array_size("played") + count
+    lists = [
+        F.struct(F.lit("personal").alias("list"), F.concat("own", "overall").alias("offers")),
+        F.struct(F.lit("popular").alias("list"), F.col("overall").alias("offers")),
+    ]
+    unplayed = F.slice(F.array_except("offered", "played"), 1, count)
+    deficit = F.element_at("deficit", F.array_position("offered", F.col("track_id")).cast("int"))
+    chosen = materialize(
+        repertoires.repartition(tasks, "community")
+        .join(charts.hint("merge"), "community")
+        .withColumns({"own": F.slice("chart", 1, needed), "overall": F.slice(overall, 1, needed)})
+        .select("user_id", "played", F.inline(F.array(*lists)))
+        .withColumns({"offered": F.col("offers.track_id"), "deficit": F.col("offers.deficit")})
+        .select("*", F.posexplode(unplayed).alias("place", "track_id"))
+        .withColumns({"position": F.col("place") + 1, "score": -deficit})
+        .select("list", "user_id", "position", "track_id", "score")
+    )
+    release(repertoires)
+    return Suggestions(
+        *(chosen.where(F.col("list") == name).drop("list") for name in Suggestions._fields)
     )
+
+
+def _in_large_scenes(scenes: Scenes, listeners: Lookup, count: int) -> Suggestions:
+    """The same with a row per place of a chart, so that no task holds a scene or a listener."""
+    ties = materialize(listeners.join(scenes.ties, columns={"community": "chart"}))
+    audiences = ties.groupBy("chart", "track_id").count()
     overall = scenes.tracks.table.select(
         F.lit(None).alias("chart"), "track_id", F.lit(0).alias("count"), "degree"
     )
-    share = F.col("degree") / (scenes.listeners.key_count + 1)
+    share = _share(scenes)
     personal = (F.col("count") + share).alias("personal")
     entries = materialize(
         scenes.tracks.join(audiences, columns={"degree": "degree"})
@@ -59,14 +135,14 @@ def suggest(history: DataFrame, count: int = SUGGESTIONS) -> Suggestions:
     )
     charts = materialize(enumerate_rows(entries.orderBy("chart", F.desc("personal"), "track_id")))
 
-    wanted = _places_to_consider(scenes.listeners, charts, scenes.tracks.key_count, count)
+    wanted = _places_to_consider(listeners, charts, scenes.tracks.key_count, count)
     demand = wanted.groupBy("row_no").agg(F.count("*").alias("demand"))
     unplayed = materialize(
         Lookup(charts.join(demand, "row_no"), "row_no", weight="demand")
         .join(wanted)
         .groupBy("user_id", "track_id")
         .agg(F.max("personal").alias("personal"), F.max("popular").alias("popular"))
-        .join(scenes.ties, ["user_id", "track_id"], "left_anti")
+        .join(ties, ["user_id", "track_id"], "left_anti")
     )
 
     def best_by(score: str) -> DataFrame:

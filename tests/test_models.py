@@ -17,7 +17,7 @@ from playcounts.plans.learning import CUTOFF
 from playcounts.schemas import GENRES
 from playcounts.sources.datasets import read_records
 from playcounts.storage import scratch
-from tests.support import frame, record, records_of, rows_of
+from tests.support import frame, noting_stages, record, records_of, rows_moved, rows_of
 
 
 @pytest.fixture
@@ -142,6 +142,38 @@ def test_fewer_tracks_are_suggested_only_if_fewer_are_left(spark, as_if_large):
     assert scores == sorted(scores, reverse=True)
 
 
+def test_suggestions_follow_the_charts_without_a_row_per_candidate(spark, monkeypatch):
+    draw = random.Random(16)
+    rows = [
+        record(user=f"u{scene}-{user}", track=f"t{track}")
+        for scene, (users, tracks) in enumerate([(10, 44), (12, 70), (30, 90)])
+        for user in range(users)
+        for track in [*draw.sample(range(100 * scene, 100 * scene + tracks), 40), "hit"]
+    ]
+    history = records_of(spark, rows)
+    found = scenes.find_scenes(history)
+    monkeypatch.setattr(recommender, "find_scenes", lambda _: found)
+    with noting_stages(spark) as stages:
+        suggestions = recommender.suggest(history)
+    assert rows_moved(stages) < 4 * len(rows)
+    monkeypatch.setattr(recommender, "SMALL_SCENE_TIES", 500)
+    with_a_large_scene = recommender.suggest(history)
+
+    played = tracks_by_listener(history)
+    scene = dict(rows_of(found.listeners.table, "user_id", "community"))
+    audience = Counter(track for user in played for track in played[user])
+    in_scene = Counter((scene[user], track) for user in played for track in played[user])
+    for suggested, votes in zip(suggestions + with_a_large_scene, (in_scene, Counter()) * 2):
+        expected = []
+        for user in played:
+            chart = sorted(
+                (-(votes[scene[user], track] + audience[track] / (len(played) + 1)), track)
+                for track in audience.keys() - played[user]
+            )
+            expected += [(user, n, track, -low) for n, (low, track) in enumerate(chart[:10], 1)]
+        assert sorted(rows_of(suggested)) == sorted(expected)
+
+
 def test_segments_explain_most_of_the_differences_in_taste(spark, data_dir, tmp_path):
     plays = Counter(rows_of(read_records(spark, data_dir), "user_id", "genre"))
     found = rows_of(learning.listener_taste_segments(spark, data_dir, f"{tmp_path}/summary"))
