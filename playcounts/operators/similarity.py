@@ -6,15 +6,21 @@ has its own way of doing without the pairs of frequent items.
 """
 
 import math
+from functools import partial
 from itertools import permutations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playcounts.operators import overlaps
 from playcounts.operators.lookup import Lookup
-from playcounts.operators.ranking import top_rows
+from playcounts.operators.ranking import enumerate_rows, top_rows
 from playcounts.session import shuffle_width
-from playcounts.storage.scratch import materialize, release
+from playcounts.storage.scratch import materialize, materialize_and_sum, release
+
+# The tasks take their code with them, so executors do not need this package.
+cloudpickle.register_pickle_by_value(overlaps)
 
 # An item in more sets than this is frequent.
 FREQUENT = 1_000
@@ -23,6 +29,15 @@ FREQUENT = 1_000
 # a set with even more has the least frequent of them matched like any other item.
 SIGNATURE_SIZE = 1_000
 
+# A set with more items than this is large: the lists of all its items never meet in one task.
+LARGE_SET = 20_000
+
+# For so many of the most frequent items, a set's code tells whether it holds them.
+_MASKED_ITEMS = 4
+
+_MEMBERS_PER_TASK = 1_000_000
+_MATCHES_PER_BLOCK = 200_000_000
+
 _TILE_SIDE = 512
 _MATCHES_PER_TASK = 8_000_000
 _MAX_TASKS = 100_000
@@ -74,8 +89,10 @@ def nearest_sets(
     Gives ``set_id``, ``position``, ``other_id``, ``shared`` and ``jaccard``; ties go by id.
 
     Every set carries its frequent items as a signature. What two sets have in common there
-    is read off the signatures, so only their other items have to be matched by a join. Sets that
-    meet through signatures alone are covered by ``_pairs_by_signature``.
+    is read off the signatures, so only their other items have to be matched. Nearly all of that is
+    done by ``_pairs_in_blocks``; a join takes the pairs of two large sets, and the frequent items
+    that a signature has no room for. Sets that meet through signatures alone are covered by
+    ``_pairs_by_signature``.
     """
     members = materialize(members)
     frequent_items = Lookup(
@@ -87,19 +104,32 @@ def nearest_sets(
         weight="frequency",
     )
     sets = Lookup(_describe_sets(members, frequent_items, min_shared), "set_id", weight="size")
-    is_signed = F.coalesce(F.array_contains("signature", F.col("item_no")), F.lit(False))
+    held = frequent_items.join(members, "left")
+    is_frequent = F.col("item_no").isNotNull()
     coded = materialize(
-        frequent_items.join(sets.join(members), "left").select(
-            "item", "code", is_signed.alias("is_signed")
-        )
+        sets.join(held.where(~is_frequent), columns={"code": "code"}).select("item", "code")
     )
-    pairs = _pairs_by_items(coded, min_shared)
+    first_large = sets.table.where(F.col("size") <= LARGE_SET).count()
+    pairs = _pairs_in_blocks(coded, sets, first_large, count, min_shared)
+    pairs = pairs.withColumn("joined", F.lit(0))
+
+    left_over = coded.where(F.col("code") >= first_large).withColumn("is_signed", F.lit(False))
+    if overflows := frequent_items.key_count > SIGNATURE_SIZE:
+        is_signed = F.array_contains("signature", F.col("item_no"))
+        of_frequent = sets.join(held.where(is_frequent)).select("item", "code", is_signed)
+        left_over = left_over.union(materialize(of_frequent.toDF(*left_over.columns)))
+    if overflows or sets.key_count - first_large > 1:
+        pairs = pairs.unionByName(_pairs_by_items(left_over), allowMissingColumns=True)
     if frequent_items.key_count >= min_shared:
-        pairs = pairs.unionByName(_pairs_by_signature(sets.table, count, min_shared))
-        pairs = pairs.groupBy("code", "other_code").agg(F.max("matched").alias("matched"))
+        by_signature = _pairs_by_signature(sets.table, count, min_shared)
+        pairs = pairs.unionByName(by_signature, allowMissingColumns=True)
+    # A pair that its blocks ruled out may come back with too low a count, and loses all the more.
+    matched = F.zeroifnull(F.max("matched")) + F.zeroifnull(F.max("joined"))
+    pairs = pairs.groupBy("code", "other_code").agg(matched.alias("matched"))
 
+    own = {name: name for name in ("set_id", "size", "signature")}
     other = {name: f"other_{name}" for name in ("code", "size", "signature")}
-    described = sets.join(materialize(pairs), on="code")
+    described = sets.join(materialize(pairs), columns=own, on="code")
     release(members, coded)
     frequent_items.release()
     described = sets.join(described, columns=other | {"set_id": "other_id"}, on="code")
@@ -119,7 +149,10 @@ def nearest_sets(
 
 
 def _describe_sets(members: DataFrame, frequent_items: Lookup, min_size: int) -> DataFrame:
-    """Each set's ``size``, ``signature`` and a number, ``code``, that stands in for its id."""
+    """Each set's ``size``, ``signature`` and a number, ``code``, that stands in for its id.
+
+    Codes count from 0 in the order of ``size``, ``mask`` and ``rest``; see ``overlaps.Coding``.
+    """
     most_frequent = [F.desc("frequency"), F.asc("item_no")]
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "item_no")))["item_no"]
     signatures = (
@@ -127,21 +160,27 @@ def _describe_sets(members: DataFrame, frequent_items: Lookup, min_size: int) ->
         .groupBy("set_id")
         .agg(rarest_first.alias("signature"))
     )
-    signed = F.least(F.array_size("signature"), F.lit(min_size))
-    code = F.monotonically_increasing_id() * (min_size + 1) + signed
-    return (
+    leaders = frequent_items.table.orderBy(most_frequent).take(min(_MASKED_ITEMS, SIGNATURE_SIZE))
+    bits = (
+        F.array_contains("signature", leader.item_no).cast("int") * 2**place
+        for place, leader in enumerate(leaders)
+    )
+    signed = F.array_size("signature")
+    frequent_at_most = F.when(signed < SIGNATURE_SIZE, signed).otherwise(F.col("size"))
+    unmasked = frequent_at_most - F.bit_count("mask")
+    # Rounding up to a power of two keeps the different values few.
+    rest = F.when(unmasked > 0, F.pow(2, F.ceil(F.log2(unmasked))).cast("bigint")).otherwise(0)
+    described = materialize(
         members.groupBy("set_id")
         .agg(F.count("*").alias("size"))
         .where(F.col("size") >= min_size)
         .join(signatures, "set_id", "left")
         .withColumn("signature", F.coalesce("signature", F.array()))
-        .withColumn("code", code)
+        .withColumn("mask", sum(bits, F.lit(0)))
+        .withColumn("rest", rest)
     )
-
-
-def _signature_size(code: str, min_shared: int) -> Column:
-    """A code ends in this, up to ``min_shared``, so most pairs are ruled out without a lookup."""
-    return F.col(code) % (min_shared + 1)
+    in_order = described.orderBy("size", "mask", "rest", "set_id")
+    return enumerate_rows(in_order).withColumnRenamed("row_no", "code")
 
 
 def _lower_code_first() -> list[Column]:
@@ -149,18 +188,56 @@ def _lower_code_first() -> list[Column]:
     return [F.least(*codes).alias("code"), F.greatest(*codes).alias("other_code")]
 
 
-def _pairs_by_items(coded: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs of sets, with the number of shared items that are not in both their signatures."""
+def _pairs_in_blocks(
+    coded: DataFrame, sets: Lookup, first_large: int, count: int, min_shared: int
+) -> DataFrame:
+    """The pairs that can be among the nearest, with the ``matched`` items that are not frequent.
+
+    Matches far outnumber members, so they are never shuffled. Each block of sets gets the list of
+    every item that one of them holds, counts their matches and drops the pairs that cannot win.
+
+    Sizes that add up to n take fewer than sqrt(2n) different values, so the table from which tasks
+    read the size of a code stays small.
+    """
+    cores = coded.sparkSession.sparkContext.defaultParallelism
+    length = F.array_size("codes").cast("double")
+    lists, matches = materialize_and_sum(
+        coded.repartition(max(math.ceil(sets.total_weight / _MEMBERS_PER_TASK), cores), "item")
+        .groupBy("item")
+        .agg(F.collect_list("code").alias("codes"))
+        .where(length > 1)
+        .select("codes"),
+        length * length,
+    )
+    runs = sets.table.groupBy("size", "mask", "rest").agg(F.min("code").alias("first"))
+    runs = runs.toArrow().sort_by("first")
+    coding = overlaps.Coding(
+        **{name: runs[name].to_numpy() for name in runs.column_names},
+        first_large=first_large,
+        blocks=max(math.ceil(matches / _MATCHES_PER_BLOCK), cores),
+        code_bytes=max(math.ceil(sets.key_count.bit_length() / 8), 1),
+    )
+    deal = partial(overlaps.deal_lists, coding=coding)
+    match = partial(overlaps.contenders, coding=coding, count=count, min_shared=min_shared)
+    pairs = materialize(
+        lists.mapInArrow(deal, "block INT, lengths BINARY, codes BINARY")
+        .repartitionById(coding.blocks, "block")
+        .mapInArrow(match, "code BIGINT, other_code BIGINT, matched BIGINT")
+        .select(*_lower_code_first(), "matched")
+    )
+    release(lists)
+    return pairs
+
+
+def _pairs_by_items(coded: DataFrame) -> DataFrame:
+    """Pairs of sets, with the number of ``joined`` items that are not in both their signatures."""
     unsigned = coded.where(~F.col("is_signed")).drop("is_signed")
     others = coded.withColumnRenamed("code", "other_code")
-    signed = (_signature_size(code, min_shared) for code in ("code", "other_code"))
-    at_most = F.col("matched") + F.least(*signed)
     return (
         tiled_join(unsigned, others, "item")
         .where(F.col("is_signed") | (F.col("code") < F.col("other_code")))
         .groupBy(_lower_code_first())
-        .agg(F.count("*").alias("matched"))
-        .where(at_most >= min_shared)
+        .agg(F.count("*").alias("joined"))
     )
 
 

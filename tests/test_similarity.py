@@ -6,7 +6,7 @@ from itertools import permutations
 import pytest
 
 from playcounts.operators import similarity
-from tests.support import bag, frame, rows_of
+from tests.support import bag, frame, noting_stages, rows_moved, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +71,25 @@ def test_items_that_all_sets_share_make_few_matches(spark, monkeypatch, heavy_it
         assert sorted(nearest) == nearest_by_brute_force(sets)
 
 
+def test_nearest_sets_are_exact_where_some_sets_are_large(sets, members, monkeypatch):
+    monkeypatch.setattr(similarity, "LARGE_SET", 11)
+    monkeypatch.setattr(similarity, "_MATCHES_PER_BLOCK", 500)
+    monkeypatch.setattr(similarity.overlaps, "_MATCHES_AT_ONCE", 50)
+    nearest = similarity.nearest_sets(members, count=4, min_shared=3, frequent=30)
+    assert sorted(rows_of(nearest)) == nearest_by_brute_force(sets)
+
+
+def test_matches_are_counted_without_being_shuffled(spark):
+    draw = random.Random(8)
+    sets = {number: set(draw.sample(range(40), 8)) for number in range(600)}
+    rows = [(number, item) for number in sets for item in sets[number]]
+    members = frame(spark, rows, "set_id INT, item INT")
+    with noting_stages(spark) as stages:
+        nearest = rows_of(similarity.nearest_sets(members, count=4, min_shared=3))
+    assert sorted(nearest) == nearest_by_brute_force(sets)
+    assert rows_moved(stages) < 15 * len(rows)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_no_similar_pair_is_missed(sets, members, at_either_size, threshold):
     large_enough = {name: items for name, items in sets.items() if len(items) >= 5}
