@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 100_000
 HOT_KEYS = 10_000
 
+# About so many rows go to a task that has to hold them all, to sort them or to tell them apart.
+ROWS_PER_TASK = 400_000
+
 # A frequent-items sketch with n counters errs by at most this, divided by n, of all rows.
 _SKETCH_ERROR = 3.5
 
@@ -31,6 +34,16 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | No
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The number of tasks that leaves each ``ROWS_PER_TASK`` of the rows. This costs a count.
+
+    Adaptive execution goes by compressed bytes, of which short rows have few: it would merge
+    millions of them into one task. It leaves a given number of partitions alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), cores)
+
+
 def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """Every non-null value with at least ``share`` of the rows, with ``estimate`` and ``total``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playcounts.functions.times import MICROS_PER_SECOND, MINUTE, period_number, plus_seconds
 from playcounts.operators.decoding import timed_plays
-from playcounts.operators.frequent import split_hot_keys
+from playcounts.operators.frequent import split_hot_keys, tasks_for
 
 # Silence of more than this ends a session, and parts two plays that follow each other.
 SESSION_GAP = 30 * MINUTE
@@ -24,9 +24,12 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def per_listener(records: DataFrame, whole: Step, in_slots: Step) -> DataFrame:
-    """Apply ``whole`` to the plays of ordinary listeners, and ``in_slots`` to those of hot ones."""
+    """Apply ``whole`` to the plays of ordinary listeners, and ``in_slots`` to those of hot ones.
+
+    ``whole`` gets its plays partitioned by listener, over more tasks the more plays there are.
+    """
     ordinary, hot = split_hot_keys(records.where(F.col("user_id").isNotNull()), "user_id")
-    result = whole(timed_plays(ordinary))
+    result = whole(timed_plays(ordinary).repartition(tasks_for(records), "user_id"))
     return result if hot is None else result.unionByName(in_slots(timed_plays(hot)))
 
 
@@ -96,11 +99,11 @@ def with_next_start(records: DataFrame, fields: Sequence[str]) -> DataFrame:
         return F.min("played_at").over(backwards.rangeBetween(Window.unboundedPreceding, -1))
 
     def whole(plays: DataFrame) -> DataFrame:
-        different = plays.select(play).repartition("user_id").distinct()
-        return different.withColumn("next_at", next_start("user_id"))
+        return plays.select(play).distinct().withColumn("next_at", next_start("user_id"))
 
     def in_slots(plays: DataFrame) -> DataFrame:
-        slotted = plays.select(*play, period_number("played_at", SLOT).alias("slot")).distinct()
+        slotted = plays.select(*play, period_number("played_at", SLOT).alias("slot"))
+        different = slotted.repartition(tasks_for(records), "user_id", "slot").distinct()
         following = F.lead("opening").over(Window.partitionBy("user_id").orderBy("slot"))
         slots = (
             slotted.groupBy("user_id", "slot")
@@ -108,7 +111,7 @@ def with_next_start(records: DataFrame, fields: Sequence[str]) -> DataFrame:
             .withColumn("next_opening", following)
         )
         next_at = F.coalesce(next_start("user_id", "slot"), "next_opening")
-        return slotted.join(slots, ["user_id", "slot"]).select(*play, next_at.alias("next_at"))
+        return different.join(slots, ["user_id", "slot"]).select(*play, next_at.alias("next_at"))
 
     return per_listener(records, whole, in_slots)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import MICROS_PER_SECOND, floor_div
+from playcounts.operators.frequent import split_hot_keys, tasks_for
 from playcounts.operators.timeline import SESSION_GAP, with_next_start
 from playcounts.storage.scratch import materialize
 
@@ -20,26 +21,35 @@ def skip_rates(records: DataFrame, skip: int = SKIP_SECONDS, gap: int = SESSION_
     plays = with_next_start(records.where(F.col("track_id").isNotNull()), ["track_id"])
     lasted = F.unix_micros("next_at") - F.unix_micros("played_at")
     if_timed = F.when(lasted <= gap * MICROS_PER_SECOND, lasted).alias("micros")
-    lengths = materialize(plays.groupBy("track_id", if_timed).count())
-
-    def plays_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+    lengths = materialize(plays.select("track_id", if_timed))
+    ordinary, hot = split_hot_keys(lengths, "track_id")
 
     is_skip = F.col("micros") < skip * MICROS_PER_SECOND
-    return (
-        lengths.groupBy("track_id")
-        .agg(
-            F.sum("count").alias("plays"),
-            plays_if(F.col("micros").isNotNull()).alias("timed_plays"),
-            plays_if(is_skip).alias("skips"),
-        )
-        .withColumn("skip_rate", F.try_divide("skips", "timed_plays"))
-        .join(_median_seconds(lengths.where(~is_skip)), "track_id", "left")
+    counts = [
+        F.count("*").alias("plays"),
+        F.count("micros").alias("timed_plays"),
+        F.count_if(is_skip).alias("skips"),
+        F.try_divide(F.count_if(is_skip), F.count("micros")).alias("skip_rate"),
+    ]
+    heard = F.collect_list(F.when(~is_skip, F.col("micros")))
+    median = F.get(F.sort_array(heard), floor_div(F.array_size(heard) - 1, 2).cast("int"))
+    rates = (
+        ordinary.repartition(tasks_for(lengths), "track_id")
+        .groupBy("track_id")
+        .agg(*counts, _as_usual_seconds(median))
     )
+    if hot is None:
+        return rates
+    medians = _median_seconds(hot.where(~is_skip))
+    return rates.unionByName(hot.groupBy("track_id").agg(*counts).join(medians, "track_id", "left"))
+
+
+def _as_usual_seconds(micros: Column) -> Column:
+    return (micros / MICROS_PER_SECOND).alias("usual_seconds")
 
 
 def _median_seconds(lengths: DataFrame) -> DataFrame:
-    """A histogram by whole seconds finds the median's second, and only that one is sorted.
+    """For the few hot tracks, a histogram finds the median's second, and only that one is sorted.
 
     However often a track is played, a window so holds at most a row per second, or per microsecond
     of one second.
@@ -50,16 +60,17 @@ def _median_seconds(lengths: DataFrame) -> DataFrame:
     shorter = F.sum("count").over(track.orderBy("second")) - F.col("count")
     middle_seconds = (
         lengths.groupBy("track_id", "second")
-        .agg(F.sum("count").alias("count"))
+        .count()
         .withColumn("rank", middle - shorter)
         .where(F.col("rank").between(1, F.col("count")))
         .drop("count")
     )
-    reached = F.sum("count").over(Window.partitionBy("track_id", "second").orderBy("micros"))
     return (
-        lengths.join(middle_seconds, ["track_id", "second"])
-        .withColumn("reached", reached)
+        lengths.join(F.broadcast(middle_seconds), ["track_id", "second"])
+        .groupBy("track_id", "rank", "micros")
+        .count()
+        .withColumn("reached", F.sum("count").over(track.orderBy("micros")))
         .where(F.col("reached") >= F.col("rank"))
         .groupBy("track_id")
-        .agg((F.min("micros") / MICROS_PER_SECOND).alias("usual_seconds"))
+        .agg(_as_usual_seconds(F.min("micros")))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from playcounts.operators import frequent, lookup
 from playcounts.session import session_builder
 from tests import awkward
+from tests.support import noting_stages
 
 
 @pytest.fixture(scope="session")
@@ -75,6 +76,21 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 300)
 
 
+@pytest.fixture
+def rows_per_task(spark, samples, monkeypatch):
+    """Runs a plan over 50,000 plays, sized for 2,000 a task. Gives its fullest stage's mean."""
+    monkeypatch.setattr(frequent, "ROWS_PER_TASK", 2_000)
+
+    def measure(plan):
+        with noting_stages(spark) as stages:
+            plan(spark, str(samples / "sf0.01")).toArrow()
+        # The other stages carry counts per key, not the plays.
+        with_plays = (stage for stage in stages if stage.shuffleReadRecords() > 25_000)
+        return max(stage.shuffleReadRecords() / stage.numTasks() for stage in with_plays)
+
+    return measure
+
+
 @pytest.fixture(params=["small", "large"])
 def at_either_size(request):
     """Run a test once as it is, and once ``as_if_large``."""

@@ -48,3 +48,8 @@ def test_charts_are_cut_before_their_group_meets_in_one_task(plan_of, plan):
 def test_one_scan_and_no_needless_shuffle(plan_of, plan, shuffles):
     physical = plan_of(plan)
     assert (physical.count("FileScan"), physical.count("Exchange")) == (1, shuffles)
+
+
+@pytest.mark.parametrize("plan", [tracks.track_skip_rates, listeners.listening_sessions])
+def test_more_plays_go_to_more_tasks(rows_per_task, plan):
+    assert rows_per_task(plan) < 2_500
