@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import MICROS_PER_SECOND, MINUTE, monday_of, utc_date
+from playcounts.operators.frequent import tasks_for
 from playcounts.operators.lookup import Lookup
 from playcounts.operators.timeline import (
     SESSION_GAP,
@@ -152,13 +153,14 @@ def play_bursts(records: DataFrame, seconds: int = MINUTE, min_plays: int = 10)
         )
 
     def whole(plays: DataFrame) -> DataFrame:
-        return peaks(count_spans(plays.select(play).repartition("user_id").distinct(), "user_id"))
+        return peaks(count_spans(plays.select(play).distinct(), "user_id"))
 
     def in_slots(plays: DataFrame) -> DataFrame:
         slotted = in_overlapping_slots(
-            plays.select(play).distinct(), "played_at", _SPANS_PER_SLOT * seconds, 0, seconds
+            plays.select(play), "played_at", _SPANS_PER_SLOT * seconds, 0, seconds
         )
-        return peaks(count_spans(slotted, "user_id", "slot").where(~F.col("is_copy")))
+        different = slotted.repartition(tasks_for(records), "user_id", "slot").distinct()
+        return peaks(count_spans(different, "user_id", "slot").where(~F.col("is_copy")))
 
     return per_listener(records, whole, in_slots).where(F.col("peak_plays").isNotNull())
 

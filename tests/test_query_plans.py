@@ -53,3 +53,7 @@ def test_one_scan_and_no_needless_shuffle(plan_of, plan, shuffles):
 @pytest.mark.parametrize("plan", [tracks.track_skip_rates, listeners.listening_sessions])
 def test_more_plays_go_to_more_tasks(rows_per_task, plan):
     assert rows_per_task(plan) < 2_500
+
+
+def test_bursts_are_counted_in_small_tasks_for_hot_listeners_too(rows_per_task, as_if_large):
+    assert rows_per_task(listeners.excessive_play_listeners) < 15_000
