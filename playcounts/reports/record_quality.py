@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from playcounts.functions.labels import fold_label, is_unlabelled
 from playcounts.functions.times import matches, parse_instant
+from playcounts.operators.frequent import tasks_for
 from playcounts.operators.lookup import Lookup
 from playcounts.schemas import GENRES, RECORD_FIELDS
+from playcounts.session import SHUFFLE_PARTITIONS, temporary_settings
+from playcounts.storage.scratch import materialize
+
+# A task holds every different value that it reads, which takes many times their size in a file.
+_PROFILE_BYTES_PER_TASK = 8 * 2**20
 
 
 def profile_fields(records: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
     """For each of the four fields: nulls, empty strings, different values, length and validity.
 
-    Equal values are counted together first, so each rule runs once per different value.
+    Equal values are counted together first, so each rule runs once per different value. Nearly
+    every time is different, so the profile is computed at once, in tasks of bounded size.
     """
     field, value = F.col("field"), F.col("value")
     cells = records.unpivot([], list(RECORD_FIELDS), "field", "value")
@@ -33,7 +40,7 @@ def profile_fields(records: DataFrame, genres: Sequence[str] = GENRES) -> DataFr
         F.sum(F.when(condition, F.col("count")).otherwise(0))
         for condition in (value.isNull(), value == "", value.isNotNull() & ~is_valid)
     )
-    return (
+    profile = (
         values.unionByName(blanks, allowMissingColumns=True)
         .groupBy(field)
         .agg(
@@ -45,6 +52,13 @@ def profile_fields(records: DataFrame, genres: Sequence[str] = GENRES) -> DataFr
             invalid_count.alias("invalid_count"),
         )
     )
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": _PROFILE_BYTES_PER_TASK,
+        SHUFFLE_PARTITIONS: tasks_for(records),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(records.sparkSession, small_tasks):
+        return materialize(profile)
 
 
 def audit_labels(records: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:

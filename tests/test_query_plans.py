@@ -57,3 +57,7 @@ def test_more_plays_go_to_more_tasks(rows_per_task, plan):
 
 def test_bursts_are_counted_in_small_tasks_for_hot_listeners_too(rows_per_task, as_if_large):
     assert rows_per_task(listeners.excessive_play_listeners) < 15_000
+
+
+def test_different_values_are_counted_in_small_tasks(rows_per_task):
+    assert rows_per_task(intake.play_field_profile) < 2_500
