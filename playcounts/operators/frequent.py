track_skip_rates: drop the passes that repeat earlier work

Symptom: track_skip_rates went over all plays, or all their lengths, twelve times when some listeners and tracks were hot.
Evidence: On 5.1 million plays it read 59.8 million rows in 25 stages. Three scans only counted rows to size shuffles, one parsed the hot listeners' plays again, and one counted the hot tracks apart from their histogram.
Fix: The search for hot keys also gives the row count, which sessions, bursts and play sequences now use too. A slot's first play comes from the plays already shuffled, and a hot track's counts come from its histogram.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 722 -> 676 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.27 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2990 -> 2784 s, shuffle 10.75 -> 10.73 GB, spill 0.00 -> 0.00 GB, read 28.65 -> 19.92 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 712 -> 750 s, shuffle 1.58 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.23 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 145 -> 143 MB.

@@ -1,6 +1,7 @@
 """The frequent values of a column: estimated for reports, or counted to keep them from one task."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +20,51 @@ _SKETCH_ERROR = 3.5
 _MERGE_GROUPS = 1_000
 
 
-def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+@dataclass(frozen=True)
+class KeyCount:
+    """The hashes of a table's ``hot`` keys, and its ``total`` number of rows."""
+
+    hot: list[int]
+    total: int
+
+
+def count_keys(rows: DataFrame, key: str) -> KeyCount:
+    """Find the hot keys and count all rows, in one pass that reads only the key's column."""
+    sizes = rows.groupBy(F.xxhash64(key).alias("hash")).count()
+    if_hot = F.when(F.col("count") > HOT_KEY_ROWS, F.col("hash"))
+    # Besides a row for each hot key there are two without a key: all ordinary keys, and all keys.
+    groups = sizes.withColumn("hot", if_hot).rollup("hot").agg(F.sum("count").alias("size"))
+    largest = groups.orderBy(F.desc("size")).take(HOT_KEYS + 2)
+    hot = [group.hot for group in largest if group.hot is not None]
+    return KeyCount(hot[:HOT_KEYS], largest[0].size if largest else 0)
+
+
+def split_hot_keys(
+    rows: DataFrame, key: str, counted: KeyCount | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys if there are any.
 
     An ordinary key has at most ``HOT_KEY_ROWS`` rows, or one in ``HOT_KEYS`` of all, so one task
-    can take it whole. Finding the hot ones costs a count that reads only the key's column.
+    can take it whole. This costs a ``count_keys``, unless the rows are already ``counted``.
     """
-    fingerprint = F.xxhash64(key)
-    sizes = rows.groupBy(fingerprint).count().where(F.col("count") > HOT_KEY_ROWS)
-    hot = [row[0] for row in sizes.orderBy(F.desc("count")).take(HOT_KEYS)]
+    hot = (counted or count_keys(rows, key)).hot
     if not hot:
         return rows, None
-    is_hot = fingerprint.isin(hot)
+    is_hot = F.xxhash64(key).isin(hot)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """The number of tasks that leaves each ``ROWS_PER_TASK`` of the rows. This costs a count.
+def tasks_for(rows: DataFrame, counted: KeyCount | None = None) -> int:
+    """The number of tasks that leaves each ``ROWS_PER_TASK`` of the rows.
+
+    This costs a count, unless the rows are already ``counted``.
 
     Adaptive execution goes by compressed bytes, of which short rows have few: it would merge
     millions of them into one task. It leaves a given number of partitions alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(rows.count() / ROWS_PER_TASK), cores)
+    total = counted.total if counted else rows.count()
+    return max(math.ceil(total / ROWS_PER_TASK), cores)
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:

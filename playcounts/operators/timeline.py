@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playcounts.functions.times import MICROS_PER_SECOND, MINUTE, period_number, plus_seconds
 from playcounts.operators.decoding import timed_plays
-from playcounts.operators.frequent import split_hot_keys, tasks_for
+from playcounts.operators.frequent import count_keys, split_hot_keys, tasks_for
 
 # Silence of more than this ends a session, and parts two plays that follow each other.
 SESSION_GAP = 30 * MINUTE
@@ -21,16 +21,21 @@ SESSION_GAP = 30 * MINUTE
 SLOT = MINUTE
 
 Step = Callable[[DataFrame], DataFrame]
+SlotStep = Callable[[DataFrame, int], DataFrame]
 
 
-def per_listener(records: DataFrame, whole: Step, in_slots: Step) -> DataFrame:
+def per_listener(records: DataFrame, whole: Step, in_slots: SlotStep) -> DataFrame:
     """Apply ``whole`` to the plays of ordinary listeners, and ``in_slots`` to those of hot ones.
 
     ``whole`` gets its plays partitioned by listener, over more tasks the more plays there are.
+    ``in_slots`` is given that number of tasks too.
     """
-    ordinary, hot = split_hot_keys(records.where(F.col("user_id").isNotNull()), "user_id")
-    result = whole(timed_plays(ordinary).repartition(tasks_for(records), "user_id"))
-    return result if hot is None else result.unionByName(in_slots(timed_plays(hot)))
+    heard = records.where(F.col("user_id").isNotNull())
+    counted = count_keys(heard, "user_id")
+    ordinary, hot = split_hot_keys(heard, "user_id", counted)
+    tasks = tasks_for(heard, counted)
+    result = whole(timed_plays(ordinary).repartition(tasks, "user_id"))
+    return result if hot is None else result.unionByName(in_slots(timed_plays(hot), tasks))
 
 
 def _within(earlier: Column, later: Column, gap: int) -> Column:
@@ -66,7 +71,7 @@ def play_sequences(records: DataFrame, fields: Sequence[str], gap: int = SESSION
         linked = plays.select("user_id", *order, F.lag(play).over(in_time).alias("previous"))
         return linked.where(~F.col("previous").eqNullSafe(play))
 
-    def in_slots(plays: DataFrame) -> DataFrame:
+    def in_slots(plays: DataFrame, _tasks: int) -> DataFrame:
         in_slot = Window.partitionBy("user_id", "slot").orderBy(*order)
         linked = (
             plays.select("user_id", *order)
@@ -101,17 +106,19 @@ def with_next_start(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     def whole(plays: DataFrame) -> DataFrame:
         return plays.select(play).distinct().withColumn("next_at", next_start("user_id"))
 
-    def in_slots(plays: DataFrame) -> DataFrame:
+    def in_slots(plays: DataFrame, tasks: int) -> DataFrame:
         slotted = plays.select(*play, period_number("played_at", SLOT).alias("slot"))
-        different = slotted.repartition(tasks_for(records), "user_id", "slot").distinct()
-        following = F.lead("opening").over(Window.partitionBy("user_id").orderBy("slot"))
+        # Both sides of the join take whole plays from this shuffle, so it runs only once.
+        spread = slotted.repartition(tasks, "user_id", "slot")
+        following = F.lead("opening.played_at").over(Window.partitionBy("user_id").orderBy("slot"))
         slots = (
-            slotted.groupBy("user_id", "slot")
-            .agg(F.min("played_at").alias("opening"))
+            spread.groupBy("slot", "user_id")
+            .agg(F.min(F.struct("played_at", *fields)).alias("opening"))
             .withColumn("next_opening", following)
         )
+        different = spread.distinct().join(slots, ["user_id", "slot"], "left")
         next_at = F.coalesce(next_start("user_id", "slot"), "next_opening")
-        return different.join(slots, ["user_id", "slot"]).select(*play, next_at.alias("next_at"))
+        return different.select(*play, next_at.alias("next_at"))
 
     return per_listener(records, whole, in_slots)
 

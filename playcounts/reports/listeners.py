@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import MICROS_PER_SECOND, MINUTE, monday_of, utc_date
-from playcounts.operators.frequent import tasks_for
 from playcounts.operators.lookup import Lookup
 from playcounts.operators.timeline import (
     SESSION_GAP,
@@ -117,7 +116,7 @@ def sessions(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         numbered = number_runs(plays, ["user_id"], "played_at", "played_at", gap)
         return numbered.groupBy(session).agg(*session_extent(), *sizes)
 
-    def in_slots(plays: DataFrame) -> DataFrame:
+    def in_slots(plays: DataFrame, _tasks: int) -> DataFrame:
         sizes = (F.count_distinct(of).alias(name) for name, of in variety.items())
         pieces = session_pieces(plays, gap)
         runs = number_runs(pieces, ["user_id"], "session_start", "session_end", gap)
@@ -155,11 +154,11 @@ def play_bursts(records: DataFrame, seconds: int = MINUTE, min_plays: int = 10)
     def whole(plays: DataFrame) -> DataFrame:
         return peaks(count_spans(plays.select(play).distinct(), "user_id"))
 
-    def in_slots(plays: DataFrame) -> DataFrame:
+    def in_slots(plays: DataFrame, tasks: int) -> DataFrame:
         slotted = in_overlapping_slots(
             plays.select(play), "played_at", _SPANS_PER_SLOT * seconds, 0, seconds
         )
-        different = slotted.repartition(tasks_for(records), "user_id", "slot").distinct()
+        different = slotted.repartition(tasks, "user_id", "slot").distinct()
         return peaks(count_spans(different, "user_id", "slot").where(~F.col("is_copy")))
 
     return per_listener(records, whole, in_slots).where(F.col("peak_plays").isNotNull())

@@ -4,13 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playcounts.functions.times import MICROS_PER_SECOND, floor_div
-from playcounts.operators.frequent import split_hot_keys, tasks_for
+from playcounts.operators.frequent import count_keys, split_hot_keys, tasks_for
 from playcounts.operators.timeline import SESSION_GAP, with_next_start
 from playcounts.storage.scratch import materialize
 
 # A play that lasts fewer seconds than this was skipped.
 SKIP_SECONDS = 30
 
+_COUNTS = ("plays", "timed_plays", "skips")
+
+# In a histogram by second, the place of the plays that were skipped or could not be timed.
+_NOT_HEARD = -1
+
 
 def skip_rates(records: DataFrame, skip: int = SKIP_SECONDS, gap: int = SESSION_GAP) -> DataFrame:
     """Per track: its different plays, how many could be timed, its skips, and its usual length.
@@ -22,55 +27,59 @@ def skip_rates(records: DataFrame, skip: int = SKIP_SECONDS, gap: int = SESSION_
     lasted = F.unix_micros("next_at") - F.unix_micros("played_at")
     if_timed = F.when(lasted <= gap * MICROS_PER_SECOND, lasted).alias("micros")
     lengths = materialize(plays.select("track_id", if_timed))
-    ordinary, hot = split_hot_keys(lengths, "track_id")
+    counted = count_keys(lengths, "track_id")
+    ordinary, hot = split_hot_keys(lengths, "track_id", counted)
 
     is_skip = F.col("micros") < skip * MICROS_PER_SECOND
     counts = [
         F.count("*").alias("plays"),
         F.count("micros").alias("timed_plays"),
         F.count_if(is_skip).alias("skips"),
-        F.try_divide(F.count_if(is_skip), F.count("micros")).alias("skip_rate"),
     ]
-    heard = F.collect_list(F.when(~is_skip, F.col("micros")))
+    if_heard = F.when(~is_skip, F.col("micros"))
+    heard = F.collect_list(if_heard)
     median = F.get(F.sort_array(heard), floor_div(F.array_size(heard) - 1, 2).cast("int"))
-    rates = (
-        ordinary.repartition(tasks_for(lengths), "track_id")
+    tracks = (
+        ordinary.repartition(tasks_for(lengths, counted), "track_id")
         .groupBy("track_id")
         .agg(*counts, _as_usual_seconds(median))
     )
-    if hot is None:
-        return rates
-    medians = _median_seconds(hot.where(~is_skip))
-    return rates.unionByName(hot.groupBy("track_id").agg(*counts).join(medians, "track_id", "left"))
+    if hot is not None:
+        tracks = tracks.unionByName(_median_seconds(hot.withColumn("heard", if_heard), counts))
+    skip_rate = F.try_divide("skips", "timed_plays").alias("skip_rate")
+    return tracks.select("track_id", *_COUNTS, skip_rate, "usual_seconds")
 
 
 def _as_usual_seconds(micros: Column) -> Column:
     return (micros / MICROS_PER_SECOND).alias("usual_seconds")
 
 
-def _median_seconds(lengths: DataFrame) -> DataFrame:
+def _median_seconds(lengths: DataFrame, counts: list[Column]) -> DataFrame:
     """For the few hot tracks, a histogram finds the median's second, and only that one is sorted.
 
     However often a track is played, a window so holds at most a row per second, or per microsecond
-    of one second.
+    of one second. The median is that of ``heard``; the same histogram gives the track's ``counts``.
     """
-    lengths = lengths.withColumn("second", floor_div(F.col("micros"), MICROS_PER_SECOND))
+    second = F.coalesce(floor_div(F.col("heard"), MICROS_PER_SECOND), F.lit(_NOT_HEARD))
+    lengths = lengths.withColumn("second", second)
     track = Window.partitionBy("track_id")
     middle = floor_div(F.sum("count").over(track) + 1, 2)
     shorter = F.sum("count").over(track.orderBy("second")) - F.col("count")
+    never_heard = F.col("skips") == F.col("timed_plays")
     middle_seconds = (
         lengths.groupBy("track_id", "second")
-        .count()
+        .agg(*counts, F.count("heard").alias("count"))
+        .withColumns({name: F.zeroifnull(F.sum(name).over(track)) for name in _COUNTS})
         .withColumn("rank", middle - shorter)
-        .where(F.col("rank").between(1, F.col("count")))
+        .where(F.col("rank").between(1, F.col("count")) | never_heard)
         .drop("count")
     )
     return (
         lengths.join(F.broadcast(middle_seconds), ["track_id", "second"])
-        .groupBy("track_id", "rank", "micros")
+        .groupBy("track_id", *_COUNTS, "rank", "heard")
         .count()
-        .withColumn("reached", F.sum("count").over(track.orderBy("micros")))
+        .withColumn("reached", F.sum("count").over(track.orderBy("heard")))
         .where(F.col("reached") >= F.col("rank"))
-        .groupBy("track_id")
-        .agg(_as_usual_seconds(F.min("micros")))
+        .groupBy("track_id", *_COUNTS)
+        .agg(_as_usual_seconds(F.min("heard")))
     )
