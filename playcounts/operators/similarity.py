@@ -106,19 +106,23 @@ def nearest_sets(
     sets = Lookup(_describe_sets(members, frequent_items, min_shared), "set_id", weight="size")
     held = frequent_items.join(members, "left")
     is_frequent = F.col("item_no").isNotNull()
-    coded = materialize(
-        sets.join(held.where(~is_frequent), columns={"code": "code"}).select("item", "code")
+    coded = sets.join(held.where(~is_frequent), columns={"code": "code"}).select("item", "code")
+    lists, matches = _lists_by_item(coded, sets)
+    coding = _coding(sets, matches)
+    pairs = _pairs_in_blocks(lists, coding, count, min_shared).withColumn("joined", F.lit(0))
+
+    left_over = (
+        lists.select("item", F.explode("codes").alias("code"))
+        .where(F.col("code") >= coding.first_large)
+        .withColumn("is_signed", F.lit(False))
     )
-    first_large = sets.table.where(F.col("size") <= LARGE_SET).count()
-    pairs = _pairs_in_blocks(coded, sets, first_large, count, min_shared)
-    pairs = pairs.withColumn("joined", F.lit(0))
-
-    left_over = coded.where(F.col("code") >= first_large).withColumn("is_signed", F.lit(False))
     if overflows := frequent_items.key_count > SIGNATURE_SIZE:
         is_signed = F.array_contains("signature", F.col("item_no"))
         of_frequent = sets.join(held.where(is_frequent)).select("item", "code", is_signed)
-        left_over = left_over.union(materialize(of_frequent.toDF(*left_over.columns)))
-    if overflows or sets.key_count - first_large > 1:
+        left_over = left_over.union(of_frequent)
+    if overflows or sets.key_count - coding.first_large > 1:
+        # The join measures both its sides before it reads them.
+        left_over = materialize(left_over)
         pairs = pairs.unionByName(_pairs_by_items(left_over), allowMissingColumns=True)
     if frequent_items.key_count >= min_shared:
         by_signature = _pairs_by_signature(sets.table, count, min_shared)
@@ -130,7 +134,7 @@ def nearest_sets(
     own = {name: name for name in ("set_id", "size", "signature")}
     other = {name: f"other_{name}" for name in ("code", "size", "signature")}
     described = sets.join(materialize(pairs), columns=own, on="code")
-    release(members, coded)
+    release(members, lists, left_over)
     frequent_items.release()
     described = sets.join(described, columns=other | {"set_id": "other_id"}, on="code")
     signed_by_both = F.array_size(F.array_intersect("signature", "other_signature"))
@@ -188,45 +192,54 @@ def _lower_code_first() -> list[Column]:
     return [F.least(*codes).alias("code"), F.greatest(*codes).alias("other_code")]
 
 
-def _pairs_in_blocks(
-    coded: DataFrame, sets: Lookup, first_large: int, count: int, min_shared: int
-) -> DataFrame:
-    """The pairs that can be among the nearest, with the ``matched`` items that are not frequent.
-
-    Matches far outnumber members, so they are never shuffled. Each block of sets gets the list of
-    every item that one of them holds, counts their matches and drops the pairs that cannot win.
-
-    Sizes that add up to n take fewer than sqrt(2n) different values, so the table from which tasks
-    read the size of a code stays small.
-    """
+def _lists_by_item(coded: DataFrame, sets: Lookup) -> tuple[DataFrame, float]:
+    """Each ``item`` that several sets hold with their ``codes``, and the matches in all lists."""
     cores = coded.sparkSession.sparkContext.defaultParallelism
     length = F.array_size("codes").cast("double")
-    lists, matches = materialize_and_sum(
+    return materialize_and_sum(
         coded.repartition(max(math.ceil(sets.total_weight / _MEMBERS_PER_TASK), cores), "item")
         .groupBy("item")
         .agg(F.collect_list("code").alias("codes"))
-        .where(length > 1)
-        .select("codes"),
+        .where(length > 1),
         length * length,
     )
+
+
+def _coding(sets: Lookup, matches: float) -> overlaps.Coding:
+    """What the sets' codes stand for, and the number of blocks that so many matches take.
+
+    Sizes that add up to n take fewer than sqrt(2n) different values, so the table from which tasks
+    read the size of a code stays small.
+    """
+    cores = sets.table.sparkSession.sparkContext.defaultParallelism
     runs = sets.table.groupBy("size", "mask", "rest").agg(F.min("code").alias("first"))
     runs = runs.toArrow().sort_by("first")
-    coding = overlaps.Coding(
-        **{name: runs[name].to_numpy() for name in runs.column_names},
-        first_large=first_large,
+    runs = {name: runs[name].to_numpy() for name in runs.column_names}
+    return overlaps.Coding(
+        **runs,
+        first_large=int(min(runs["first"][runs["size"] > LARGE_SET], default=sets.key_count)),
         blocks=max(math.ceil(matches / _MATCHES_PER_BLOCK), cores),
         code_bytes=max(math.ceil(sets.key_count.bit_length() / 8), 1),
     )
+
+
+def _pairs_in_blocks(
+    lists: DataFrame, coding: overlaps.Coding, count: int, min_shared: int
+) -> DataFrame:
+    """The pairs that can be among the nearest, with the ``matched`` items that are not frequent.
+
+    Matches far outnumber members, so they are never shuffled. Each block of sets gets the list of
+    every item that one of them holds, counts their matches and drops the pairs that cannot win.
+    """
     deal = partial(overlaps.deal_lists, coding=coding)
     match = partial(overlaps.contenders, coding=coding, count=count, min_shared=min_shared)
-    pairs = materialize(
-        lists.mapInArrow(deal, "block INT, lengths BINARY, codes BINARY")
+    return materialize(
+        lists.select("codes")
+        .mapInArrow(deal, "block INT, lengths BINARY, codes BINARY")
         .repartitionById(coding.blocks, "block")
         .mapInArrow(match, "code BIGINT, other_code BIGINT, matched BIGINT")
         .select(*_lower_code_first(), "matched")
     )
-    release(lists)
-    return pairs
 
 
 def _pairs_by_items(coded: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from itertools import permutations
 import pytest
 
 from playcounts.operators import similarity
-from tests.support import bag, frame, noting_stages, rows_moved, rows_of
+from playcounts.reports.affinity import neighbouring_tracks
+from tests.support import bag, frame, noting_stages, record, records_of, rows_moved, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +91,36 @@ def test_matches_are_counted_without_being_shuffled(spark):
     assert rows_moved(stages) < 15 * len(rows)
 
 
+def test_large_sets_cost_no_further_pass_over_all_members(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LARGE_SET", 60)
+    draw = random.Random(9)
+    sets = {n: set(draw.sample(range(100), 70 if n < 3 else 50)) for n in range(100)}
+    rows = [(number, item) for number in sets for item in sets[number]]
+    draw.shuffle(rows)
+    members = frame(spark, rows, "set_id INT, item INT")
+    with noting_stages(spark) as stages:
+        nearest = rows_of(similarity.nearest_sets(members, count=4, min_shared=3))
+    assert sorted(nearest) == nearest_by_brute_force(sets)
+    assert sum(stage.inputRecords() >= len(rows) for stage in stages) <= 3
+
+
+@pytest.mark.parametrize("large_set", [0, 3, 100])
+def test_neighbours_ignore_null_ids_and_repeated_plays(spark, monkeypatch, large_set):
+    monkeypatch.setattr(similarity, "LARGE_SET", large_set)
+    shared = ["", "u1", "u2", None]
+    audiences = {"": shared, "a": [*shared, "u3"], "b": [*shared, "u3", "u4"], None: shared}
+    plays = [record(user=user, track=track) for track in audiences for user in audiences[track]]
+    records = records_of(spark, [*plays, *plays, record(user="u4", track="lonely")])
+    assert sorted(rows_of(neighbouring_tracks(records))) == [
+        ("", 1, "a", 3, 3 / 4),
+        ("", 2, "b", 3, 3 / 5),
+        ("a", 1, "b", 4, 4 / 5),
+        ("a", 2, "", 3, 3 / 4),
+        ("b", 1, "a", 4, 4 / 5),
+        ("b", 2, "", 3, 3 / 5),
+    ]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_no_similar_pair_is_missed(sets, members, at_either_size, threshold):
     large_enough = {name: items for name, items in sets.items() if len(items) >= 5}
