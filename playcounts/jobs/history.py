@@ -1,25 +1,35 @@
 """The typed play history, which holds every play once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playcounts.functions.times import utc_date
+from playcounts.functions.times import instant_literal, utc_date, utc_hour
 from playcounts.operators.decoding import as_reject, decode_messages, with_play_time
+from playcounts.operators.time_ranges import TimeRanges
 from playcounts.schemas import MESSAGE_KEY, PLAY_FIELDS, RECORD_FIELDS
-from playcounts.storage.divisions import by_day
+from playcounts.storage.divisions import CALENDAR, by_day
 from playcounts.storage.scratch import cached
 from playcounts.storage.tables import Table
 
+# The history is also read whole, so its pages are larger than those of a stream's state.
+_PAGE_ROWS = 2_000
+
 
 class PlayHistory:
     """Plays by day of play time, and beside them the input that held none.
 
     Two plays are the same if listener, track, genre and instant are. A load compares its plays only
-    with the days that they fall on, and adds files without rewriting any.
+    with the days that they fall on, and adds files without rewriting any. Files are sorted by play
+    time, so that a late message does not cost a read of its whole day.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.plays = Table(spark, f"{path}/plays", by_day("played_at"))
+        self.plays = Table(
+            spark, f"{path}/plays", by_day("played_at"), order="played_at", page_rows=_PAGE_ROWS
+        )
         self.unreadable_records = Table(spark, f"{path}/unreadable_records")
         self.rejected_messages = Table(spark, f"{path}/rejected_messages", by_day("received_at"))
 
@@ -37,10 +47,50 @@ class PlayHistory:
         """Add the plays of the topic that the history lacks."""
         outcomes = decode_messages(messages).select(*PLAY_FIELDS, as_reject()).distinct()
         with cached(outcomes):
+            played, rejected = _hours_touched(outcomes)
             rejects = outcomes.where(F.col("reject").isNotNull()).select("reject.*")
-            self.rejected_messages.insert_missing(rejects, MESSAGE_KEY)
-            self._insert(outcomes.where(F.col("reject").isNull()).drop("reject"), "topic")
+            self.rejected_messages.insert_missing(rejects, MESSAGE_KEY, sizes=_per_day(rejected))
+            plays = outcomes.where(F.col("reject").isNull()).drop("reject")
+            self._insert(plays, "topic", _played_during(played), _per_day(played))
 
-    def _insert(self, plays: DataFrame, origin: str) -> None:
+    def _insert(
+        self,
+        plays: DataFrame,
+        origin: str,
+        among: Column | None = None,
+        sizes: Mapping[str, int] | None = None,
+    ) -> None:
         rows = plays.withColumns({"day": utc_date("played_at"), "origin": F.lit(origin)})
-        self.plays.insert_missing(rows, PLAY_FIELDS)
+        self.plays.insert_missing(rows, PLAY_FIELDS, among=among, sizes=sizes)
+
+
+def _hours_touched(outcomes: DataFrame) -> tuple[list[Row], list[Row]]:
+    """The hours of the plays and those of the rejects, found in one pass.
+
+    Each has its ``day``, its number of ``rows``, and their ``first`` and ``last`` microsecond.
+    """
+    is_play = F.col("reject").isNull()
+    filed_at = F.when(is_play, F.col("played_at")).otherwise(F.col("reject.received_at"))
+    micros = F.unix_micros("filed_at")
+    hours = (
+        outcomes.withColumn("filed_at", filed_at)
+        .groupBy(is_play.alias("is_play"), by_day("filed_at").alias("day"), utc_hour("filed_at"))
+        .agg(F.count("*").alias("rows"), F.min(micros).alias("first"), F.max(micros).alias("last"))
+        .collect()
+    )
+    return [hour for hour in hours if hour.is_play], [hour for hour in hours if not hour.is_play]
+
+
+def _per_day(hours: list[Row]) -> Counter[str]:
+    sizes = Counter()
+    for hour in hours:
+        sizes[hour.day] += hour.rows
+    return sizes
+
+
+def _played_during(hours: list[Row]) -> Column:
+    """A filter that keeps at least the stored plays that one of these hours' plays could equal."""
+    times = TimeRanges.covering((hour.first, hour.last) for hour in hours)
+    # Spark hands bounds to Parquet through the Julian calendar, which moves some very old ones.
+    is_very_old = F.col("played_at") < instant_literal(CALENDAR[0])
+    return times.overlap("played_at", "played_at") | is_very_old

@@ -1,5 +1,6 @@
 """The stretches of time that a batch touches, as a filter that a Parquet scan can skip data by."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,10 +33,15 @@ class TimeRanges:
             periods = rows.groupBy(period_number(start, seconds)).agg(*extent).take(_MAX_PERIODS)
             if len(periods) < _MAX_PERIODS:
                 break
-        if not periods:
-            return cls([])
         reach = margin * MICROS_PER_SECOND
-        extents = sorted((first - reach, last + reach) for _, first, last in periods)
+        return cls.covering((first - reach, last + reach) for _, first, last in periods)
+
+    @classmethod
+    def covering(cls, extents: Iterable[tuple[int, int]]) -> "TimeRanges":
+        """Cover stretches of time whose first and last microsecond are already known."""
+        extents = sorted(extents)
+        if not extents:
+            return cls([])
         pauses, reached = [], extents[0][1]
         for first, last in extents:
             if first > reached:

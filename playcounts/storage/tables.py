@@ -7,7 +7,7 @@ small file in ``versions/`` lists that folder. A write that fails leaves the tab
 
 import json
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import chain
 
@@ -43,7 +43,7 @@ _WHOLE = "all"
 
 # Parquet can skip pages by their times only if those are stored as numbers.
 _SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-_SMALL_PAGES = {"parquet.page.row.count.limit": 250}
+_SMALL_PAGE_ROWS = 250
 
 
 def _lacking_in(stored: DataFrame, rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
@@ -82,8 +82,8 @@ class Table:
     names. An update reads and rewrites only the parts that it touches, so its cost follows the size
     of the change and not the age of the table. ``schema`` is needed only to read a table that
     nothing has been written to yet. Files are sorted by the column ``order``, so that a filter on
-    it skips most of them. Folders that this object wrote go ``retention`` seconds after it replaced
-    them.
+    it skips most of their pages, which hold ``page_rows`` rows. Folders that this object wrote go
+    ``retention`` seconds after it replaced them.
     """
 
     def __init__(
@@ -94,6 +94,7 @@ class Table:
         schema: str | None = None,
         order: str | None = None,
         retention: float = RETENTION,
+        page_rows: int = _SMALL_PAGE_ROWS,
     ):
         self.path = path
         self._root = Location(spark, path)
@@ -102,6 +103,7 @@ class Table:
         self._schema = schema
         self._order = order
         self._retention = retention
+        self._pages = {"parquet.page.row.count.limit": page_rows}
         self._newest_seen = 0
         self._own_writes: dict[str, tuple[OwnFolder, set[str]]] = {}
         self._replaced_at: dict[str, float] = {}
@@ -195,15 +197,17 @@ class Table:
         key: Sequence[str],
         load: Load | None = None,
         among: Column | None = None,
+        sizes: Mapping[str, int] | None = None,
     ) -> None:
         """Append the rows whose key the table lacks. Null equals null.
 
         The rows must differ in their key, and a key must always fall into the same part. They are
         read more than once, so cache them if they are costly. ``among`` may narrow the stored rows
-        that could have one of the keys.
+        that could have one of the keys. ``sizes`` spares counting how many fall into each part.
         """
         if self.parts() and not self.has_applied(load):
-            sizes = dict(rows.groupBy(self._part).count().collect())
+            if sizes is None:
+                sizes = dict(rows.groupBy(self._part).count().collect())
             stored = self.read(sizes).where(F.lit(True) if among is None else among)
             rows = _lacking_in(stored, rows, key, sum(sizes.values()))
         self.append(rows, load)
@@ -255,7 +259,7 @@ class Table:
             # Few files for a quiet day, and many tasks for a busy one.
             rows = rows.hint("rebalance", _PART)
         if self._order:
-            rows, options = rows.sortWithinPartitions(_PART, self._order), options | _SMALL_PAGES
+            rows, options = rows.sortWithinPartitions(_PART, self._order), options | self._pages
         with temporary_settings(rows.sparkSession, _SKIPPABLE_TIMES):
             rows.write.options(**options).partitionBy(_PART).parquet(folder.path)
         place = folder.path.removeprefix(f"{self._root.path}/")

@@ -1,11 +1,14 @@
 """What the batch jobs leave in storage, above all when they are run again."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from playcounts.errors import ReconciliationError
 from playcounts.jobs import intake, ledger
 from playcounts.jobs.history import PlayHistory
 from playcounts.sources.datasets import read_ledger
+from playcounts.storage import tables
 from tests.support import (
     at,
     bag,
@@ -92,6 +95,44 @@ def test_the_history_takes_each_play_once_however_its_time_is_spelled(spark, tmp
     assert rows_of(history.rejected_messages.read(), "value") == [(b"{}",)]
 
 
+def test_late_plays_do_not_cost_a_read_of_their_whole_day(spark, tmp_path):
+    history = PlayHistory(spark, str(tmp_path))
+    history.load_archive(records_of(spark, [record(at(seconds=n)) for n in range(40_000)]))
+    late = [payload(at(seconds=second)) for second in (100, 39_100, 39_100.5)]
+    with measuring(spark) as rows:
+        history.merge_messages(messages_of(spark, late))
+    assert rows["read"] < 5_000
+    assert bag(history.plays.read(), "origin") == {("archive",): 40_000, ("topic",): 1}
+
+
+@pytest.mark.parametrize("limit", [0, 1_000])
+def test_scattered_and_odd_plays_are_found_in_the_history(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", limit)
+    wrong_clocks = [datetime(year, 10, 10, tzinfo=UTC) for year in (1, 1582, 9999)]
+    times = [*wrong_clocks, *(at(hours=n, microseconds=n * n) for n in range(50))]
+    stored = [(time, None, "", None) for time in times]
+    new = [(time, "", None, None) for time in times]
+    history = PlayHistory(spark, str(tmp_path))
+    history.load_archive(records_of(spark, [record(*play) for play in stored * 2]))
+    # Made up for the test: a message cut short, and one without a value or a time of arrival.
+    rejects = [b"{", (None, None)]
+    everything = [*rejects, *(payload(*play) for play in stored + new * 2)]
+    for values in (everything, [], rejects, everything):
+        history.merge_messages(messages_of(spark, values))
+    found = bag(history.plays.read(), "played_at", "user_id", "track_id", "genre", "origin")
+    expected = [(*play, "archive") for play in stored] + [(*play, "topic") for play in new]
+    assert found == dict.fromkeys(expected, 1)
+    assert bag(history.rejected_messages.read(), "value") == {(b"{",): 1, (None,): 1}
+
+
+def test_a_play_on_a_day_that_the_calendar_reform_skipped_is_stored_once(spark, tmp_path):
+    skipped_day = datetime(1582, 10, 10, tzinfo=UTC)
+    history = PlayHistory(spark, str(tmp_path))
+    history.load_archive(records_of(spark, [record(skipped_day)]))
+    history.merge_messages(messages_of(spark, [payload(skipped_day)]))
+    assert rows_of(history.plays.read(), "played_at", "origin") == [(skipped_day, "archive")]
+
+
 def test_compacting_again_replaces_the_table(spark, tmp_path):
     partials = counts_of(spark, [(at(), "pop", 1), (at(), "pop", 1), (at(), "pop", 3)])
     ledger.compact_ledger(partials, str(tmp_path))
